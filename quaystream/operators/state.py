@@ -42,8 +42,11 @@ def last_sensor_readings(readings: DataFrame) -> DataFrame:
         F.max_by(F.struct("zone", "event_ts"), arrival_key()).alias("_last"))
 
 
-def upsert_sensors(prior: DataFrame, last: DataFrame) -> DataFrame:
-    """Apply per-sensor last readings (``sensor_id``, ``_last``) to prior sensor state."""
+def upsert_sensors(prior: DataFrame, last: DataFrame, carry: tuple[str, ...] = ()) -> DataFrame:
+    """Apply per-sensor last readings (``sensor_id``, ``_last``) to prior sensor state.
+
+    ``carry`` names extra columns of ``last`` passed through (such as a day key).
+    """
     old = prior.select(
         "sensor_id", F.col("sensor_type").alias("_type"), F.col("zone").alias("_zone"),
         F.col("last_seen").alias("_seen"), F.col("is_active").alias("_active"), *_SENSOR_KEPT,
@@ -57,7 +60,7 @@ def upsert_sensors(prior: DataFrame, last: DataFrame) -> DataFrame:
         *_SENSOR_KEPT[:5],
         F.when(seen, F.col("_last.event_ts")).otherwise(F.col("_seen")).alias("last_seen"),
         F.when(seen, F.lit(True)).otherwise(F.col("_active")).alias("is_active"),
-        "metadata",
+        "metadata", *carry,
     )
 
 
@@ -79,8 +82,9 @@ def reduce_container_events(events: DataFrame) -> DataFrame:
     )
 
 
-def upsert_containers(prior: DataFrame, reduced: DataFrame) -> DataFrame:
-    """Apply per-container reductions to prior container state."""
+def upsert_containers(prior: DataFrame, reduced: DataFrame, carry: tuple[str, ...] = ()) -> DataFrame:
+    """Apply per-container reductions to prior container state; ``carry`` passes extra
+    columns of ``reduced`` through."""
     old = prior.select(
         "container_id", "owner", F.col("container_type").alias("_ctype"), "max_weight_kg",
         F.col("vessel_id").alias("_vessel0"), F.col("current_zone").alias("_zone0"),
@@ -108,6 +112,7 @@ def upsert_containers(prior: DataFrame, reduced: DataFrame) -> DataFrame:
         pick(F.col("_last.temperature").try_cast("decimal(5,2)"), "_temp0").alias("temperature_celsius"),
         pick(F.col("_last.event_ts"), "_seen0").alias("last_seen"),
         (F.coalesce(F.col("_flag0"), F.lit(False)) | F.coalesce(F.col("_flagged"), F.lit(False))).alias("is_flagged"),
+        *carry,
     )
 
 
