@@ -12,14 +12,20 @@ import json
 import logging
 from collections.abc import Callable
 
+from pyspark import cloudpickle
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+import quaystream
+
 from quaystream.config import DEFAULT_CONFIG, TerminalConfig
 from quaystream.functions.text import spaced_label
 
 log = logging.getLogger(__name__)
 
+# The delivery loop runs on executors, which need not have the package installed.
+cloudpickle.register_pickle_by_value(quaystream)
+
 # Fixed lines of the operators' alert layout (French), as the chat channel shows them.
 RULE_ALERT_TITLE = "🚨 *Nouvelle Anomalie : "
 SEVERITY_LINE = "Sévérité : `"

@@ -101,7 +101,7 @@ def batch_events(spark: SparkSession, lake: str, batch_id: int) -> DataFrame:
 def ingest_batch(spark: SparkSession, root: str, lake: str | None = None, batch_id: int = 0,
                  run_ts: _dt.datetime = DEFAULT_AS_OF, cfg: TerminalConfig = DEFAULT_CONFIG) -> DataFrame:
     """Ingest the stored backlog of topic records end to end; returns the accepted events."""
-    lake = lake or L.lake_root(spark)
+    lake = lake or L.lake_root(spark, "ingest_batch", root)
     ingest_records(spark, read_table(spark, root, "messages"), read_table(spark, root, "vessels"),
                    read_table(spark, root, "sensors"), read_table(spark, root, "containers"), lake, batch_id,
                    run_ts, cfg)
@@ -111,7 +111,7 @@ def ingest_batch(spark: SparkSession, root: str, lake: str | None = None, batch_
 def rebuild_from_silver(spark: SparkSession, root: str, lake: str | None = None, batch_id: int = 0,
                         cfg: TerminalConfig = DEFAULT_CONFIG) -> DataFrame:
     """Rebuild events, anomalies and state from stored silver readings (all accepted)."""
-    lake = lake or L.lake_root(spark)
+    lake = lake or L.lake_root(spark, "rebuild_from_silver", root)
     store_batch(spark, read_table(spark, root, "telemetry"), read_table(spark, root, "sensors"),
                 read_table(spark, root, "containers"), lake, batch_id, cfg)
     return batch_events(spark, lake, batch_id)
@@ -158,7 +158,7 @@ def daily_state_backfill(spark: SparkSession, root: str, lake: str | None = None
                          cfg: TerminalConfig = DEFAULT_CONFIG) -> DataFrame:
     """Per arrival day and touched container, its state at the end of the day; the
     container and sensor snapshots are written partitioned by day."""
-    lake = lake or L.lake_root(spark)
+    lake = lake or L.lake_root(spark, "daily_state_backfill", root)
     containers, telemetry = read_table(spark, root, "containers"), read_table(spark, root, "telemetry")
     per_day = daily_container_states(containers, telemetry, cfg)
     L._overwrite_partitions(per_day, L.tier_path(lake, "daily_containers"), ["day"])

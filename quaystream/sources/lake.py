@@ -11,6 +11,7 @@ become visible only once the batch's commit marker exists.
 from __future__ import annotations
 
 import datetime as _dt
+import hashlib
 import os
 import tempfile
 
@@ -23,18 +24,22 @@ from quaystream.functions.timegrid import ts_lit, utc_date
 LAKE_ROOT_CONF = "spark.quaystream.lake.root"
 
 
-def lake_root(spark: SparkSession) -> str:
-    """Where jobs that are not given a lake folder write: the configured lake root,
-    else a folder under the cluster's shared checkpoint folder. A local session
-    with neither falls back to a fresh scratch folder."""
-    conf = spark.conf.get(LAKE_ROOT_CONF, None)
-    if conf:
-        return conf
-    shared = spark.conf.get("spark.checkpoint.dir", None) or spark.sparkContext.getCheckpointDir()
-    if shared:
-        return os.path.join(shared, "quaystream-lake")
+def lake_root(spark: SparkSession, job: str, source: str) -> str:
+    """Where a job that is not given a lake folder writes.
+
+    That is a folder per job and input under the configured lake root, else
+    under the cluster's shared checkpoint folder; rerunning the same job on the
+    same input finds its own checkpoints and batches again. A local session with
+    neither setting falls back to a fresh scratch folder.
+    """
+    base = spark.conf.get(LAKE_ROOT_CONF, None)
+    if not base:
+        shared = spark.conf.get("spark.checkpoint.dir", None) or spark.sparkContext.getCheckpointDir()
+        base = os.path.join(shared, "quaystream-lake") if shared else None
+    if base:
+        return os.path.join(base, f"{job}-{hashlib.sha1(source.encode()).hexdigest()[:12]}")
     if spark.sparkContext.master.startswith("local"):
-        return tempfile.mkdtemp(prefix="quaystream-lake-")
+        return tempfile.mkdtemp(prefix=f"quaystream-{job}-")
     raise ValueError(f"set {LAKE_ROOT_CONF} or spark.checkpoint.dir to a shared folder")
 
 
@@ -51,11 +56,13 @@ def _overwrite_partitions(df: DataFrame, path: str, partition_cols: list[str], f
         writer.parquet(path)
 
 
-def read_tier(spark: SparkSession, root: str, name: str, fmt: str = "parquet") -> DataFrame | None:
+def read_tier(spark: SparkSession, root: str, name: str, fmt: str = "parquet", schema=None) -> DataFrame | None:
     """A stored tier, or None when nothing was written yet."""
     path = tier_path(root, name)
     try:
         reader = spark.read.option("basePath", path)
+        if schema is not None:
+            reader = reader.schema(schema)
         return reader.json(path) if fmt == "json" else reader.parquet(path)
     except AnalysisException:
         return None

@@ -1,0 +1,184 @@
+"""Keyed stateful streams with ``applyInPandasWithState``.
+
+* Movement: per container the state is the one stored position; each reading
+  is compared with it and then replaces it (nulls included).
+* Silence: per sensor the state is the last reading; a reading closes the
+  previous one's silence check, and the last reading of a sensor waits on an
+  event-time timer set to the sweep tick that would catch it.
+
+A group's readings may arrive as several pandas frames; they are concatenated
+and put in arrival order before the state is advanced. Crash-replay copies
+(same topic place) are dropped inside the batch.
+"""
+
+from __future__ import annotations
+
+import datetime as _dt
+import os
+from collections.abc import Iterator
+from decimal import ROUND_HALF_UP, Decimal
+
+import numpy as np
+import pandas as pd
+from pyspark import cloudpickle
+from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
+from pyspark.sql.streaming.state import GroupState, GroupStateTimeout
+
+from quaystream.config import DEFAULT_CONFIG, TerminalConfig
+from quaystream.sources import lake as L
+from quaystream.sources.tables import read_table
+from quaystream.sources.topic import read_table_stream
+
+import quaystream
+
+# Ship the state functions (and the config they close over) with the task, so
+# executors need not have the package installed.
+cloudpickle.register_pickle_by_value(quaystream)
+
+_ARRIVAL = ["arrival_us", "msg_partition", "msg_offset"]
+_PLACE = ["msg_partition", "msg_offset"]
+
+MOVEMENT_OUTPUT = "msg_partition long, msg_offset long, event_id string, container_id string, distance_m double"
+MOVEMENT_STATE = "lat double, lon double"
+SILENCE_OUTPUT = "sensor_id string, last_us long, tick_us long"
+SILENCE_STATE = "last_us long"
+
+
+def _round_half_up(x: float, places: int) -> float:
+    return float(Decimal(repr(float(x))).quantize(Decimal(1).scaleb(-places), rounding=ROUND_HALF_UP))
+
+
+def _haversine(lat1, lon1, lat2, lon2, radius):
+    p1, p2 = np.radians(lat1), np.radians(lat2)
+    dp, dl = np.radians(lat2 - lat1), np.radians(lon2 - lon1)
+    a = np.sin(dp / 2) ** 2 + np.cos(p1) * np.cos(p2) * np.sin(dl / 2) ** 2
+    a = np.clip(a, 0.0, 1.0)
+    return radius * 2 * np.arctan2(np.sqrt(a), np.sqrt(1 - a))
+
+
+def movement_step(cfg: TerminalConfig = DEFAULT_CONFIG):
+    """The per-container state function of the movement stream."""
+
+    def step(key, frames: Iterator[pd.DataFrame], state: GroupState) -> Iterator[pd.DataFrame]:
+        pdf = pd.concat(list(frames), ignore_index=True)
+        pdf = pdf.drop_duplicates(_PLACE).sort_values(_ARRIVAL, kind="stable").reset_index(drop=True)
+        if state.exists:
+            first = state.get
+        else:
+            first = (pdf["seed_lat"].iloc[0], pdf["seed_lon"].iloc[0])
+        stored_lat = pdf["lat7"].shift(1).astype("float64")
+        stored_lon = pdf["lon7"].shift(1).astype("float64")
+        stored_lat.iloc[0] = np.nan if first[0] is None else first[0]
+        stored_lon.iloc[0] = np.nan if first[1] is None else first[1]
+        lat = pdf["latitude"].astype("float64")
+        lon = pdf["longitude"].astype("float64")
+        usable = (lat.notna() & lon.notna() & stored_lat.notna() & stored_lon.notna()
+                  & (stored_lat != 0) & (stored_lon != 0))
+        dist = pd.Series(_haversine(stored_lat.to_numpy(), stored_lon.to_numpy(), lat.to_numpy(), lon.to_numpy(),
+                                    cfg.earth_radius_m))
+        fired = usable & (dist > cfg.movement_limit_m)
+        last = pdf.iloc[-1]
+        state.update((None if pd.isna(last["lat7"]) else float(last["lat7"]),
+                      None if pd.isna(last["lon7"]) else float(last["lon7"])))
+        out = pdf.loc[fired, ["msg_partition", "msg_offset", "event_id", "container_id"]].copy()
+        out["distance_m"] = [_round_half_up(d, 1) for d in dist[fired]]
+        yield out
+
+    return step
+
+
+def movement_stream(spark: SparkSession, root: str, lake: str | None = None, max_files_per_trigger: int = 1,
+                    cfg: TerminalConfig = DEFAULT_CONFIG, trigger: dict | None = None) -> DataFrame:
+    """Unexpected-movement detection on the reading stream; returns all firing readings."""
+    lake = lake or L.lake_root(spark, "movement_stream", root)
+    seeds = read_table(spark, root, "containers").select(
+        "container_id", F.col("current_lat").cast("double").alias("seed_lat"),
+        F.col("current_lon").cast("double").alias("seed_lon"))
+    readings = read_table_stream(spark, root, "telemetry", max_files_per_trigger).filter(
+        F.col("container_id").isNotNull() & (F.col("container_id") != ""))
+    rows = readings.select(
+        F.unix_micros("msg_ts").alias("arrival_us"), "msg_partition", "msg_offset", "event_id", "container_id",
+        "latitude", "longitude",
+        F.round("latitude", 7).alias("lat7"), F.round("longitude", 7).alias("lon7")).join(seeds, "container_id", "left")
+    hits = rows.groupBy("container_id").applyInPandasWithState(
+        movement_step(cfg), MOVEMENT_OUTPUT, MOVEMENT_STATE, "append", GroupStateTimeout.NoTimeout)
+    out_path = L.tier_path(lake, "movement")
+    query = (hits.writeStream.format("parquet").option("path", out_path)
+             .option("checkpointLocation", os.path.join(lake, "_checkpoints", "movement"))
+             .outputMode("append").trigger(**(trigger or {"availableNow": True})).start())
+    query.awaitTermination()
+    return spark.read.parquet(out_path)
+
+
+def _ticks(last_us: np.ndarray, cfg: TerminalConfig) -> np.ndarray:
+    """First sweep instant (microseconds) strictly after ``t + offline limit``."""
+    m = last_us + cfg.offline_minutes * 60_000_000
+    step = cfg.sweep_seconds * 1_000_000
+    return m - np.mod(m, step) + step
+
+
+def silence_step(cfg: TerminalConfig = DEFAULT_CONFIG):
+    """The per-sensor state function of the silence stream (times in epoch microseconds)."""
+
+    def step(key, frames: Iterator[pd.DataFrame], state: GroupState) -> Iterator[pd.DataFrame]:
+        sensor = key[0]
+        if state.hasTimedOut:
+            (last_us,) = state.get
+            state.remove()
+            yield pd.DataFrame({"sensor_id": [sensor], "last_us": [last_us],
+                                "tick_us": [int(_ticks(np.array([last_us]), cfg)[0])]})
+            return
+        pdf = pd.concat(list(frames), ignore_index=True)
+        pdf = pdf.drop_duplicates(_PLACE).sort_values(_ARRIVAL, kind="stable").reset_index(drop=True)
+        times = pdf["event_us"].to_numpy(dtype="int64")
+        if state.exists:
+            times = np.concatenate([np.array([state.get[0]], dtype="int64"), times])
+        ticks = _ticks(times, cfg)
+        closes = times[1:] > ticks[:-1]
+        out = pd.DataFrame({"sensor_id": sensor, "last_us": times[:-1][closes], "tick_us": ticks[:-1][closes]})
+        last_us, last_tick = int(times[-1]), int(ticks[-1])
+        watermark_us = (state.getCurrentWatermarkMs() or 0) * 1000
+        if watermark_us > 0 and last_tick < watermark_us:
+            state.remove()
+            out = pd.concat([out, pd.DataFrame({"sensor_id": [sensor], "last_us": [last_us], "tick_us": [last_tick]})])
+        else:
+            state.update((last_us,))
+            state.setTimeoutTimestamp(last_tick // 1000)
+        yield out
+
+    return step
+
+
+def offline_stream(spark: SparkSession, root: str, lake: str | None = None, max_files_per_trigger: int = 1,
+                   cfg: TerminalConfig = DEFAULT_CONFIG, trigger: dict | None = None) -> DataFrame:
+    """Silences over five minutes on the reading stream, with event time as the clock.
+
+    Each silence is written to its own store when the next reading closes it or,
+    for a sensor's last reading, when the event-time watermark passes its sweep
+    tick. Read to its end, the store equals the offline-episode replay at the
+    largest event time.
+    """
+    lake = lake or L.lake_root(spark, "offline_stream", root)
+    readings = read_table_stream(spark, root, "telemetry", max_files_per_trigger).select(
+        "sensor_id", "event_ts", F.unix_micros("event_ts").alias("event_us"),
+        F.unix_micros("msg_ts").alias("arrival_us"), "msg_partition", "msg_offset",
+    ).withWatermark("event_ts", "0 seconds")
+    silences = readings.groupBy("sensor_id").applyInPandasWithState(
+        silence_step(cfg), SILENCE_OUTPUT, SILENCE_STATE, "append", GroupStateTimeout.EventTimeTimeout
+    ).select("sensor_id", F.timestamp_micros("last_us").alias("last_event_ts"),
+             F.timestamp_micros("tick_us").alias("detected_at"))
+    out_path = L.tier_path(lake, "offline")
+    query = (silences.writeStream.format("parquet").option("path", out_path)
+             .option("checkpointLocation", os.path.join(lake, "_checkpoints", "offline"))
+             .outputMode("append").trigger(**(trigger or {"availableNow": True})).start())
+    query.awaitTermination()
+    return spark.read.parquet(out_path)
+
+
+def sensors_as_read(state: DataFrame, as_of: _dt.datetime, cfg: TerminalConfig = DEFAULT_CONFIG) -> DataFrame:
+    """Sensor state as readers see it at ``as_of``: silent sensors already inactive,
+    even when no batch has run since they went quiet."""
+    from quaystream.operators.offline import apply_sweep
+
+    return apply_sweep(state, as_of, cfg)
