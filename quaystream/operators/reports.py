@@ -20,6 +20,14 @@ from quaystream.operators.events import distinct_records
 
 _DEC = "decimal(38,2)"
 
+# Layout of a gold document line as stored.
+GOLD_JSON_SCHEMA = (
+    "snapshot_ts string, zone_statistics array<struct<zone:string,active_sensors:bigint,total_events_1h:bigint,"
+    "avg_temperature:double,max_temperature:double,avg_battery:double>>, anomalies_summary array<struct<"
+    "severity:string,count:bigint,resolved:bigint>>, containers_summary struct<total_containers:bigint,"
+    "flagged_containers:bigint>, snapshot_date date, snapshot long"
+)
+
 
 def _r2(c: str) -> Column:
     """A measure rounded half away from zero to two decimals, as an exact decimal."""

@@ -168,6 +168,6 @@ def gold_stream(spark: SparkSession, root: str, lake: str | None = None, archive
     if "processingTime" not in trig and "availableNow" not in trig:
         trig = {"processingTime": f"{cfg.gold_period_seconds} seconds"}
     _run(ticks, "gold", lake, handle, trig)
-    return L.read_tier(spark, lake, "gold", "json").select(
+    return L.read_tier(spark, lake, "gold", "json", schema=R.GOLD_JSON_SCHEMA).select(
         F.col("snapshot_ts").cast("timestamp").alias("snapshot_ts"), "zone_statistics", "anomalies_summary",
         "containers_summary")
