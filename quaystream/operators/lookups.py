@@ -60,7 +60,8 @@ def _container_view(df: DataFrame) -> DataFrame:
         "is_flagged", "last_seen")
 
 
-_NEWEST_CONTAINER = [F.col("last_seen").desc_nulls_first(), F.col("container_id").asc()]
+def _newest_container() -> list[Column]:
+    return [F.col("last_seen").desc_nulls_first(), F.col("container_id").asc()]
 
 
 def list_containers(containers: DataFrame, zone: str | None = None, is_flagged: bool | None = None,
@@ -68,8 +69,8 @@ def list_containers(containers: DataFrame, zone: str | None = None, is_flagged:
     """Most recently seen containers first (never-seen ones lead), with optional filters."""
     check_limit(limit, 1000)
     rows = _filtered(containers, current_zone=zone, is_flagged=is_flagged, vessel_id=vessel_id)
-    top = _container_view(rows).orderBy(*_NEWEST_CONTAINER).limit(limit)
-    return with_position_small(top, _NEWEST_CONTAINER)
+    top = _container_view(rows).orderBy(*_newest_container()).limit(limit)
+    return with_position_small(top, _newest_container())
 
 
 def busiest(df: DataFrame, key: str) -> DataFrame:
@@ -92,8 +93,9 @@ def _history_columns() -> list[Column]:
     ]
 
 
-_NEWEST_READING = [F.col("event_ts").desc(), F.col("msg_ts").desc(), F.col("msg_partition").desc(),
-                   F.col("msg_offset").desc()]
+def _newest_reading() -> list[Column]:
+    return [F.col("event_ts").desc(), F.col("msg_ts").desc(), F.col("msg_partition").desc(),
+            F.col("msg_offset").desc()]
 
 
 def container_history(telemetry: DataFrame, containers: DataFrame, container_id: str | None = None,
@@ -113,8 +115,8 @@ def container_history(telemetry: DataFrame, containers: DataFrame, container_id:
         mine = telemetry.filter(F.col("container_id") == F.lit(container_id))
         prior = containers.filter(F.col("container_id") == F.lit(container_id))
     events = container_events(mine, prior, cfg)
-    top = events.orderBy(*_NEWEST_READING).limit(limit)
-    numbered = top.withColumn("position", F.row_number().over(Window.orderBy(*_NEWEST_READING)).cast("int"))
+    top = events.orderBy(*_newest_reading()).limit(limit)
+    numbered = top.withColumn("position", F.row_number().over(Window.orderBy(*_newest_reading())).cast("int"))
     return numbered.select("position", *_history_columns()).orderBy("position")
 
 
@@ -126,12 +128,13 @@ def container_history_all(telemetry: DataFrame, containers: DataFrame, per_conta
     before the shuffle, so a busy container sends at most k rows per task.
     """
     events = container_events(telemetry, containers, cfg)
-    w = Window.partitionBy("container_id").orderBy(*_NEWEST_READING)
+    w = Window.partitionBy("container_id").orderBy(*_newest_reading())
     ranked = events.withColumn("position", F.row_number().over(w)).filter(F.col("position") <= per_container)
     return ranked.select("container_id", F.col("position").cast("int").alias("position"), *_history_columns())
 
 
-_NEWEST_ANOMALY = [F.col("detected_at").desc(), F.col("id").asc()]
+def _newest_anomaly() -> list[Column]:
+    return [F.col("detected_at").desc(), F.col("id").asc()]
 
 
 def list_anomalies(anomalies: DataFrame, severity: str | None = None, is_resolved: bool | None = None,
@@ -140,8 +143,8 @@ def list_anomalies(anomalies: DataFrame, severity: str | None = None, is_resolve
     check_limit(limit, 1000)
     rows = _filtered(anomalies, severity=severity, is_resolved=is_resolved, anomaly_type=anomaly_type)
     top = rows.select("id", "sensor_id", "container_id", "anomaly_type", "severity", "description",
-                      "detected_at", "is_resolved", "resolved_by", "resolved_at").orderBy(*_NEWEST_ANOMALY).limit(limit)
-    return with_position_small(top, _NEWEST_ANOMALY)
+                      "detected_at", "is_resolved", "resolved_by", "resolved_at").orderBy(*_newest_anomaly()).limit(limit)
+    return with_position_small(top, _newest_anomaly())
 
 
 def list_vessels(vessels: DataFrame, status: str | None = None) -> DataFrame:
@@ -161,7 +164,7 @@ def vessel_containers(containers: DataFrame, vessel_id: str | None = None) -> Da
         rows = containers.join(F.broadcast(busiest(containers, "vessel_id")), "vessel_id", "left_semi")
     else:
         rows = containers.filter(F.col("vessel_id") == F.lit(vessel_id))
-    return with_position(_container_view(rows), _NEWEST_CONTAINER)
+    return with_position(_container_view(rows), _newest_container())
 
 
 def container_positions(state: DataFrame, as_of: _dt.datetime, cfg: TerminalConfig = DEFAULT_CONFIG) -> DataFrame:

@@ -5,7 +5,9 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
-_VALID_BY = F.col("resolved_by").isNotNull() & F.length("resolved_by").between(1, 100)
+
+def _valid_by():
+    return F.col("resolved_by").isNotNull() & F.length("resolved_by").between(1, 100)
 
 
 def resolve_anomalies(anomalies: DataFrame, resolutions: DataFrame) -> DataFrame:
@@ -16,7 +18,7 @@ def resolve_anomalies(anomalies: DataFrame, resolutions: DataFrame) -> DataFrame
     ``resolved_at`` wins, ties to the greatest ``resolved_by``; notes are
     discarded and container flags are untouched.
     """
-    latest = resolutions.filter(_VALID_BY).groupBy(F.col("anomaly_id").alias("id")).agg(
+    latest = resolutions.filter(_valid_by()).groupBy(F.col("anomaly_id").alias("id")).agg(
         F.max(F.struct("resolved_at", "resolved_by")).alias("_r"))
     j = anomalies.select("id", "is_resolved", "resolved_at", "resolved_by").join(latest, "id", "left")
     hit = F.col("_r").isNotNull()
@@ -32,7 +34,7 @@ def resolution_rejects(anomalies: DataFrame, resolutions: DataFrame) -> DataFram
     """Requests that cannot be applied, with the reason: unknown_id or bad_resolved_by."""
     known = anomalies.select(F.col("id").alias("anomaly_id"), F.lit(True).alias("_known"))
     j = resolutions.join(known, "anomaly_id", "left")
-    reason = F.when(F.col("_known").isNull(), "unknown_id").when(~_VALID_BY, "bad_resolved_by")
+    reason = F.when(F.col("_known").isNull(), "unknown_id").when(~_valid_by(), "bad_resolved_by")
     return j.withColumn("reason", reason).filter(F.col("reason").isNotNull()).drop("_known")
 
 

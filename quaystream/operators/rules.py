@@ -23,7 +23,8 @@ SEVERITY = {
     "HIGH_TEMPERATURE": "CRITICAL", "INVALID_GPS": "HIGH", "EQUIPMENT_ERROR": "HIGH",
     "LOW_BATTERY": "MEDIUM", "SPEED_VIOLATION": "HIGH", "UNEXPECTED_MOVEMENT": "HIGH",
 }
-_NULL_DOUBLE = F.lit(None).cast("double")
+def _null_double() -> Column:
+    return F.lit(None).cast("double")
 
 
 def _num(x: float) -> str:
@@ -67,11 +68,11 @@ def rule_hits(cfg: TerminalConfig = DEFAULT_CONFIG) -> dict[str, tuple[Column, C
             F.concat(F.lit("Temperature "), py_float_text(t),
                      F.lit(f"°C exceeds threshold {_num(cfg.high_temperature)}°C"))),
         "INVALID_GPS": (
-            invalid_gps_fires(cfg), lat, _NULL_DOUBLE,
+            invalid_gps_fires(cfg), lat, _null_double(),
             F.concat(F.lit("GPS ("), py_float_text(lat), F.lit(", "), py_float_text(lon),
                      F.lit(") outside port bounds."))),
         "EQUIPMENT_ERROR": (
-            equipment_error_fires(cfg), _NULL_DOUBLE, _NULL_DOUBLE,
+            equipment_error_fires(cfg), _null_double(), _null_double(),
             F.concat(F.lit("Equipment reported status: "), F.col("equipment_status"))),
         "LOW_BATTERY": (
             low_battery_fires(cfg), b, F.lit(cfg.low_battery),
@@ -142,9 +143,9 @@ def annotate_events(telemetry: DataFrame, containers: DataFrame, cfg: TerminalCo
         loose = loose.filter(reading_rules_fire(cfg))
     loose = (
         distinct_records(loose)
-        .withColumn("stored_lat", _NULL_DOUBLE)
-        .withColumn("stored_lon", _NULL_DOUBLE)
-        .withColumn("distance_m", _NULL_DOUBLE)
+        .withColumn("stored_lat", _null_double())
+        .withColumn("stored_lon", _null_double())
+        .withColumn("distance_m", _null_double())
         .withColumn("moved", F.lit(False))
     )
     events = with_hits(walked.unionByName(loose), cfg)

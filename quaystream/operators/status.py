@@ -53,7 +53,8 @@ def sensor_online_status(health: DataFrame) -> DataFrame:
                          online_status(F.col("is_active"), F.col("minutes_since_last")).alias("online_status"))
 
 
-STALEST_FIRST = [F.col("minutes_since_last").desc_nulls_last(), F.col("sensor_id").asc()]
+def stalest_first() -> list[Column]:
+    return [F.col("minutes_since_last").desc_nulls_last(), F.col("sensor_id").asc()]
 
 
 def sensor_health_ranked(health: DataFrame) -> DataFrame:
@@ -62,7 +63,7 @@ def sensor_health_ranked(health: DataFrame) -> DataFrame:
         "sensor_id", "sensor_type", "zone", "manufacturer", "model", "avg_battery", "min_battery",
         F.col("avg_signal").alias("avg_signal_dbm"), "last_heartbeat", "minutes_since_last",
         "events_last_hour", "is_active")
-    return with_position(rows, STALEST_FIRST)
+    return with_position(rows, stalest_first())
 
 
 def sensor_health_board(health: DataFrame) -> DataFrame:
@@ -72,7 +73,7 @@ def sensor_health_board(health: DataFrame) -> DataFrame:
         F.col("avg_signal").alias("avg_signal_dbm"), signal_band(F.col("avg_signal")).alias("signal_band"),
         "minutes_since_last", "events_last_hour", "is_active",
         online_status(F.col("is_active"), F.col("minutes_since_last")).alias("online_status"))
-    return with_position(rows, STALEST_FIRST)
+    return with_position(rows, stalest_first())
 
 
 def age_label(seconds: Column) -> Column:
