@@ -18,6 +18,9 @@ def py_float_text(x: Column) -> Column:
     Spark's cast gives the JVM's shortest text, which switches to ``d.dddEn``
     outside [1e-3, 1e7). Inside [1e-4, 1e16) that text is laid out plainly
     through an exact decimal; beyond it the exponent is written ``e+NN``/``e-NN``.
+    The JVM's text is shortest for readings (magnitudes below 1e15 with up to 15
+    significant digits); some larger or 16-17 digit values print with more
+    digits than necessary, though they still read back to the same double.
     """
     s = x.cast("string")
     mag = F.abs(x)
@@ -26,7 +29,8 @@ def py_float_text(x: Column) -> Column:
     mantissa = F.regexp_replace(F.substring_index(s, "E", 1), r"\.0$", "")
     exp = F.substring_index(s, "E", -1).cast("int")
     sci = F.concat(mantissa, F.lit("e"), F.when(exp < 0, F.lit("-")).otherwise(F.lit("+")),
-                   F.lpad(F.abs(exp).cast("string"), 2, "0"))
+                   F.when(F.abs(exp) < 10, F.concat(F.lit("0"), F.abs(exp).cast("string")))
+                   .otherwise(F.abs(exp).cast("string")))
     return (
         F.when(~s.contains("E"), F.when(s == "NaN", F.lit("nan")).when(s == "Infinity", F.lit("inf"))
                .when(s == "-Infinity", F.lit("-inf")).otherwise(s))
