@@ -88,3 +88,24 @@ def offline_episodes(telemetry: DataFrame, as_of: _dt.datetime, cfg: TerminalCon
 def offline_anomaly_id() -> Column:
     """Stable id of an offline anomaly: one per opening reading."""
     return stable_uuid(F.lit("offline"), F.col("msg_partition"), F.col("msg_offset"), F.col("sensor_id"))
+
+
+# Reference SQL (DuckDB) of the offline-episode replay on the one-minute sweep grid.
+OFFLINE_EPISODES_SQL = """
+WITH ev AS (
+    SELECT * EXCLUDE (copy_no) FROM (
+        SELECT *, row_number() OVER (PARTITION BY msg_partition, msg_offset ORDER BY msg_ts) AS copy_no
+        FROM telemetry) WHERE copy_no = 1
+),
+ticks AS (
+    SELECT sensor_id, zone, event_ts,
+           make_timestamp(((epoch_us(event_ts) + 300000000) // 60000000 + 1) * 60000000) AS tick,
+           lead(event_ts) OVER (PARTITION BY sensor_id ORDER BY msg_ts, msg_partition, msg_offset) AS next_ts
+    FROM ev
+)
+SELECT sensor_id, event_ts AS last_event_ts, tick AS detected_at, zone,
+       'Sensor ' || sensor_id || ' in zone ' || coalesce(zone, 'None') || ' has not reported for over 5 minutes.'
+           AS description
+FROM ticks
+WHERE tick <= {as_of} AND (next_ts IS NULL OR next_ts > tick)
+"""

@@ -240,3 +240,76 @@ def gold_snapshot(zone_stats: DataFrame, severities: DataFrame, container_totals
         F.first("anomalies_summary", ignorenulls=True).alias("anomalies_summary"),
         F.first("containers_summary", ignorenulls=True).alias("containers_summary"),
     )
+
+
+# Reference SQL (DuckDB; {flags} is the event-flag statement, {state} the sensor
+# state statement, {as_of} a TIMESTAMPTZ literal) of the last-hour zone statistics.
+LIVE_ZONE_STATS_SQL = """
+WITH flags AS ({flags}),
+ev AS (
+    SELECT t.*, f.is_anomaly FROM (
+        SELECT * EXCLUDE (copy_no) FROM (
+            SELECT *, row_number() OVER (PARTITION BY msg_partition, msg_offset ORDER BY msg_ts) AS copy_no
+            FROM telemetry) WHERE copy_no = 1) t
+    JOIN flags f USING (msg_partition, msg_offset)
+    WHERE t.event_ts >= {as_of} - INTERVAL 1 HOUR
+),
+state AS ({state})
+SELECT s.zone,
+       count(DISTINCT ev.sensor_id) AS active_sensors,
+       count(ev.sensor_id) AS total_events_1h,
+       avg(round(ev.temperature, 2)) AS avg_temperature,
+       max(round(ev.temperature, 2)) AS max_temperature,
+       avg(round(ev.battery_level, 2)) AS avg_battery,
+       count(*) FILTER (WHERE ev.is_anomaly) AS anomaly_count
+FROM state s LEFT JOIN ev ON ev.sensor_id = s.sensor_id
+GROUP BY s.zone
+"""
+
+# Reference SQL (DuckDB) of the per-sensor last-hour health (strict window bound).
+SENSOR_HEALTH_SQL = """
+WITH ev AS (
+    SELECT * EXCLUDE (copy_no) FROM (
+        SELECT *, row_number() OVER (PARTITION BY msg_partition, msg_offset ORDER BY msg_ts) AS copy_no
+        FROM telemetry) WHERE copy_no = 1 AND event_ts > {as_of} - INTERVAL 1 HOUR
+),
+state AS ({state})
+SELECT s.sensor_id, s.sensor_type, s.zone, s.manufacturer, s.model,
+       avg(round(ev.battery_level, 2)) AS avg_battery, min(round(ev.battery_level, 2)) AS min_battery,
+       avg(round(ev.signal_strength, 2)) AS avg_signal, max(ev.event_ts) AS last_heartbeat,
+       (epoch_us({as_of}) - epoch_us(max(ev.event_ts))) / 60000000.0 AS minutes_since_last,
+       count(ev.sensor_id) AS events_last_hour, s.is_active
+FROM state s LEFT JOIN ev ON ev.sensor_id = s.sensor_id
+GROUP BY ALL
+"""
+
+ANOMALY_SUMMARY_SQL = """
+SELECT anomaly_type, severity, zone, count(*) AS total_count, count(*) FILTER (WHERE NOT is_resolved) AS open_count,
+       max(detected_at) AS latest_occurrence
+FROM anomalies WHERE detected_at >= {as_of} - INTERVAL 24 HOUR
+GROUP BY ALL
+"""
+
+VESSEL_STATUS_SQL = """
+SELECT v.vessel_id, v.vessel_name, v.flag_country, v.vessel_type, v.berth_location, v.arrival_time,
+       v.departure_time, v.status, v.captain_name, CAST(v.gross_tonnage AS DOUBLE) AS gross_tonnage,
+       count(c.container_id) AS container_count, count(c.container_id) FILTER (WHERE c.is_flagged) AS flagged_containers
+FROM vessels v LEFT JOIN containers c ON c.vessel_id = v.vessel_id
+GROUP BY ALL
+"""
+
+KPIS_SQL = """
+SELECT (SELECT count(*) FROM containers) AS total_containers,
+       (SELECT count(*) FROM anomalies WHERE NOT is_resolved) AS open_anomalies,
+       (SELECT count(*) FROM sensors WHERE is_active) AS active_sensors,
+       (SELECT count(*) FROM vessels) AS vessels_docked,
+       (SELECT count(*) FROM containers WHERE is_flagged) AS flagged_containers
+"""
+
+SEVERITY_SUMMARY_SQL = """
+SELECT severity, count(*) AS count, count(*) FILTER (WHERE is_resolved) AS resolved FROM anomalies GROUP BY severity
+"""
+
+CONTAINER_SUMMARY_SQL = """
+SELECT count(*) AS total_containers, count(*) FILTER (WHERE is_flagged) AS flagged_containers FROM containers
+"""

@@ -44,3 +44,17 @@ def seed_dimension(existing: DataFrame, seed: DataFrame, key: str, seed_order: s
              .filter(F.col("_rank") == 1).drop("_rank", seed_order))
     fresh = first.join(existing.select(key), key, "left_anti")
     return existing.unionByName(fresh.select(*existing.columns))
+
+
+# Reference SQL (DuckDB) of applying the latest valid resolution per anomaly.
+RESOLVE_ANOMALIES_SQL = """
+WITH valid AS (
+    SELECT anomaly_id, max((resolved_at, resolved_by)) AS r FROM resolutions
+    WHERE resolved_by IS NOT NULL AND length(resolved_by) BETWEEN 1 AND 100 GROUP BY anomaly_id
+)
+SELECT a.id,
+       CASE WHEN v.anomaly_id IS NOT NULL THEN true ELSE a.is_resolved END AS is_resolved,
+       CASE WHEN v.anomaly_id IS NOT NULL THEN v.r[1] ELSE a.resolved_at END AS resolved_at,
+       CASE WHEN v.anomaly_id IS NOT NULL THEN v.r[2] ELSE a.resolved_by END AS resolved_by
+FROM anomalies a LEFT JOIN valid v ON v.anomaly_id = a.id
+"""

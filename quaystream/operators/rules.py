@@ -232,3 +232,47 @@ def unexpected_movement(telemetry: DataFrame, containers: DataFrame, cfg: Termin
         value.alias("distance_m"), threshold.cast("double").alias("threshold_value"),
         description.alias("description"),
     )
+
+
+# Reference SQL (DuckDB dialect, tables as views by name) of the event flags: an
+# independent statement of the rules used to check the distributed version.
+FLAG_EVENTS_SQL = """
+WITH ev AS (
+    SELECT * EXCLUDE (copy_no) FROM (
+        SELECT *, row_number() OVER (PARTITION BY msg_partition, msg_offset ORDER BY msg_ts) AS copy_no
+        FROM telemetry) WHERE copy_no = 1
+),
+walk AS (
+    SELECT ev.msg_partition, ev.msg_offset, ev.latitude, ev.longitude,
+           CASE WHEN row_number() OVER w = 1 THEN CAST(c.current_lat AS DOUBLE)
+                ELSE lag(round(ev.latitude, 7)) OVER w END AS s_lat,
+           CASE WHEN row_number() OVER w = 1 THEN CAST(c.current_lon AS DOUBLE)
+                ELSE lag(round(ev.longitude, 7)) OVER w END AS s_lon
+    FROM ev LEFT JOIN containers c ON c.container_id = ev.container_id
+    WHERE ev.container_id IS NOT NULL AND ev.container_id <> ''
+    WINDOW w AS (PARTITION BY ev.container_id ORDER BY ev.msg_ts, ev.msg_partition, ev.msg_offset)
+),
+moved AS (
+    SELECT msg_partition, msg_offset FROM (
+        SELECT *, pow(sin(radians(latitude - s_lat) / 2), 2)
+                  + cos(radians(s_lat)) * cos(radians(latitude)) * pow(sin(radians(longitude - s_lon) / 2), 2) AS a
+        FROM walk
+        WHERE latitude IS NOT NULL AND longitude IS NOT NULL AND s_lat IS NOT NULL AND s_lon IS NOT NULL
+          AND s_lat <> 0 AND s_lon <> 0)
+    WHERE 6371000.0 * 2 * atan2(sqrt(least(a, 1.0)), sqrt(1 - least(a, 1.0))) > 200.0
+),
+hits AS (
+    SELECT ev.*,
+           CAST(coalesce(temperature > 85.0, false) AS INTEGER)
+         + CAST(coalesce(latitude IS NOT NULL AND longitude IS NOT NULL
+                         AND NOT (latitude BETWEEN 33.0 AND 34.5 AND longitude BETWEEN -8.5 AND -7.0), false) AS INTEGER)
+         + CAST(coalesce(equipment_status IN ('ERROR', 'OFFLINE'), false) AS INTEGER)
+         + CAST(coalesce(battery_level < 15.0, false) AS INTEGER)
+         + CAST(coalesce(zone IN ('YARD_NORTH', 'YARD_SOUTH', 'WAREHOUSE_1', 'WAREHOUSE_2', 'GATE_ENTRY', 'GATE_EXIT')
+                         AND speed_kmh > 25.0, false) AS INTEGER)
+         + CAST(m.msg_offset IS NOT NULL AS INTEGER) AS hit_count
+    FROM ev LEFT JOIN moved m USING (msg_partition, msg_offset)
+)
+SELECT msg_partition, msg_offset, event_id, sensor_id, container_id, event_ts, hit_count > 0 AS is_anomaly, hit_count
+FROM hits
+"""

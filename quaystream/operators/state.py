@@ -139,3 +139,27 @@ def stamp_audit(sensors: DataFrame, containers: DataFrame, telemetry: DataFrame,
     return stamps("sensor", sensors, "sensor_id", telemetry.select("sensor_id")).unionByName(
         stamps("container", containers, "container_id",
                telemetry.filter(has_container()).select("container_id")))
+
+
+# Reference SQL (DuckDB) of the sensor upsert: last reading per sensor by arrival, nulls kept.
+SENSOR_STATE_SQL = """
+WITH last AS (
+    SELECT sensor_id, zone, event_ts FROM (
+        SELECT sensor_id, zone, event_ts,
+               row_number() OVER (PARTITION BY sensor_id ORDER BY msg_ts DESC, msg_partition DESC, msg_offset DESC) AS rn
+        FROM telemetry) WHERE rn = 1
+)
+SELECT coalesce(s.sensor_id, l.sensor_id) AS sensor_id,
+       CASE WHEN s.sensor_id IS NOT NULL THEN s.sensor_type
+            WHEN contains(l.sensor_id, 'GPS') THEN 'GPS'
+            WHEN contains(l.sensor_id, 'TEMP') THEN 'TEMPERATURE'
+            WHEN contains(l.sensor_id, 'MOV') THEN 'MOVEMENT'
+            WHEN contains(l.sensor_id, 'EQP') THEN 'EQUIPMENT_STATUS'
+            ELSE 'COMBINED' END AS sensor_type,
+       CASE WHEN l.sensor_id IS NOT NULL THEN l.zone ELSE s.zone END AS zone,
+       s.location_name, s.manufacturer, s.model, s.firmware_version, s.installation_date,
+       CASE WHEN l.sensor_id IS NOT NULL THEN l.event_ts ELSE s.last_seen END AS last_seen,
+       CASE WHEN l.sensor_id IS NOT NULL THEN true ELSE s.is_active END AS is_active,
+       s.metadata
+FROM sensors s FULL OUTER JOIN last l ON s.sensor_id = l.sensor_id
+"""
