@@ -44,7 +44,12 @@ def has_container(col: Column | None = None) -> Column:
 
 
 def distinct_records(df: DataFrame) -> DataFrame:
-    """One row per topic place. Copies of a record are identical, so any survivor is the record."""
+    """One row per topic place. Copies of a record are identical, so any survivor is the record.
+
+    Keyed on the place, so columns that later steps do not use are pruned from
+    the scan. A caller that needs only a few columns can instead project them
+    (with the place) and call ``distinct()``, which runs as a hash aggregate.
+    """
     return df.dropDuplicates(list(PLACE))
 
 

@@ -17,7 +17,7 @@ from pyspark.sql import functions as F
 from quaystream.config import DEFAULT_CONFIG, TerminalConfig
 from quaystream.functions.numbering import with_position, with_position_small
 from quaystream.functions.timegrid import ts_lit
-from quaystream.operators.events import PLACE, distinct_records, has_container
+from quaystream.operators.events import PLACE, has_container
 from quaystream.operators.rules import container_events
 
 
@@ -107,8 +107,7 @@ def container_history(telemetry: DataFrame, containers: DataFrame, container_id:
     """
     check_limit(limit, 500)
     if container_id is None:
-        pick = busiest(distinct_records(telemetry.filter(has_container()).select("container_id", *PLACE)),
-                       "container_id")
+        pick = busiest(telemetry.filter(has_container()).select("container_id", *PLACE).distinct(), "container_id")
         mine = telemetry.join(F.broadcast(pick), "container_id", "left_semi")  # a single row
         prior = containers.join(F.broadcast(pick), "container_id", "left_semi")
     else:

@@ -43,8 +43,9 @@ def stored_decimal(col: Column, precision: int, scale: int) -> Column:
     return col.try_cast(f"decimal({precision},{scale})")
 
 
-def project_rows(events: DataFrame) -> DataFrame:
-    """Event-table columns of distinct readings (no de-duplication here)."""
+def project_rows(events: DataFrame, extra: tuple[str, ...] = ()) -> DataFrame:
+    """Event-table columns of distinct readings (no de-duplication here); ``extra``
+    columns such as ``is_anomaly`` are carried along."""
     return events.select(
         "msg_partition", "msg_offset", "event_id", "sensor_id", "container_id", "vessel_id",
         stored_decimal(F.col("temperature"), 5, 2).alias("temperature_celsius"),
@@ -60,6 +61,7 @@ def project_rows(events: DataFrame) -> DataFrame:
         F.col("payload").alias("raw_payload"),
         F.col("event_ts").alias("event_timestamp"),
         utc_month(F.col("event_ts")).alias("event_month"),
+        *extra,
     )
 
 

@@ -16,7 +16,6 @@ from pyspark.sql import functions as F
 
 from quaystream.config import DEFAULT_CONFIG, TerminalConfig
 from quaystream.functions.timegrid import minutes_since, ts_lit
-from quaystream.operators.events import distinct_records
 
 _DEC = "decimal(38,2)"
 
@@ -111,7 +110,8 @@ def sensor_health(state: DataFrame, telemetry: DataFrame, as_of: _dt.datetime,
     """
     at = ts_lit(as_of)
     since = at - F.expr(f"INTERVAL {cfg.stats_lookback_minutes} MINUTES")
-    win = distinct_records(telemetry.filter(F.col("event_ts") > since))
+    win = telemetry.filter(F.col("event_ts") > since).select(
+        "msg_partition", "msg_offset", "sensor_id", "event_ts", "battery_level", "signal_strength").distinct()
     per_sensor = win.groupBy("sensor_id").agg(
         F.sum(_r2("battery_level")).alias("b_sum"), F.count(_r2("battery_level")).alias("b_n"),
         F.min(_r2("battery_level")).cast("double").alias("min_battery"),

@@ -31,28 +31,29 @@ def _num(x: float) -> str:
     return repr(float(x))
 
 
+# Rule predicates are left null on null input: in a filter or a ``when`` a null
+# predicate does not fire, and the bare comparison can be pushed to the scan.
+
 def high_temperature_fires(cfg: TerminalConfig = DEFAULT_CONFIG) -> Column:
-    return F.coalesce(F.col("temperature") > F.lit(cfg.high_temperature), F.lit(False))
+    return F.col("temperature") > F.lit(cfg.high_temperature)
 
 
 def invalid_gps_fires(cfg: TerminalConfig = DEFAULT_CONFIG) -> Column:
     lat, lon = F.col("latitude"), F.col("longitude")
     outside = ~lat.between(cfg.lat_min, cfg.lat_max) | ~lon.between(cfg.lon_min, cfg.lon_max)
-    return F.coalesce(lat.isNotNull() & lon.isNotNull() & outside, F.lit(False))
+    return lat.isNotNull() & lon.isNotNull() & outside
 
 
 def equipment_error_fires(cfg: TerminalConfig = DEFAULT_CONFIG) -> Column:
-    return F.coalesce(F.col("equipment_status").isin("ERROR", "OFFLINE"), F.lit(False))
+    return F.col("equipment_status").isin("ERROR", "OFFLINE")
 
 
 def low_battery_fires(cfg: TerminalConfig = DEFAULT_CONFIG) -> Column:
-    return F.coalesce(F.col("battery_level") < F.lit(cfg.low_battery), F.lit(False))
+    return F.col("battery_level") < F.lit(cfg.low_battery)
 
 
 def speed_violation_fires(cfg: TerminalConfig = DEFAULT_CONFIG) -> Column:
-    return F.coalesce(
-        F.col("zone").isin(*cfg.speed_limited_zones) & (F.col("speed_kmh") > F.lit(cfg.speed_limit_kmh)),
-        F.lit(False))
+    return F.col("zone").isin(*cfg.speed_limited_zones) & (F.col("speed_kmh") > F.lit(cfg.speed_limit_kmh))
 
 
 def rule_hits(cfg: TerminalConfig = DEFAULT_CONFIG) -> dict[str, tuple[Column, Column, Column, Column]]:
@@ -83,7 +84,7 @@ def rule_hits(cfg: TerminalConfig = DEFAULT_CONFIG) -> dict[str, tuple[Column, C
             F.concat(F.lit("Speed "), py_float_text(v),
                      F.lit(f" km/h exceeds limit {_num(cfg.speed_limit_kmh)} km/h in "), F.col("zone"))),
         "UNEXPECTED_MOVEMENT": (
-            F.coalesce(F.col("moved"), F.lit(False)), F.round(dist, 1), F.lit(cfg.movement_limit_m),
+            F.col("moved"), F.round(dist, 1), F.lit(cfg.movement_limit_m),
             F.concat(F.lit("Container "), F.col("container_id"), F.lit(" moved "),
                      F.bround(dist, 0).cast("long").cast("string"), F.lit(" m unexpectedly."))),
     }
@@ -161,8 +162,12 @@ def rule_anomaly_id(kind: Column) -> Column:
 
 def detect_anomalies(telemetry: DataFrame, containers: DataFrame, cfg: TerminalConfig = DEFAULT_CONFIG) -> DataFrame:
     """All rule hits, one row per (event, rule), with the reading's identity and payload."""
-    hits = annotate_events(telemetry, containers, cfg, hits_only=True)
-    exploded = hits.select("*", F.explode("hits").alias("_kind"))
+    return anomaly_rows(annotate_events(telemetry, containers, cfg, hits_only=True), cfg)
+
+
+def anomaly_rows(annotated: DataFrame, cfg: TerminalConfig = DEFAULT_CONFIG) -> DataFrame:
+    """Fan annotated events out into one anomaly row per rule hit."""
+    exploded = annotated.filter(F.col("hit_count") > 0).select("*", F.explode("hits").alias("_kind"))
     exploded = exploded.select("msg_partition", "msg_offset", "event_id", "sensor_id", "container_id", "zone",
                                "payload", "event_ts", hit_detail(F.col("_kind"), cfg).alias("h"))
     return exploded.select(
@@ -189,13 +194,13 @@ def flag_events(telemetry: DataFrame, containers: DataFrame, cfg: TerminalConfig
 
 def _single_rule(telemetry: DataFrame, kind: str, cfg: TerminalConfig) -> DataFrame:
     fires, value, threshold, description = rule_hits(cfg)[kind]
-    rows = distinct_records(telemetry.filter(fires))
-    return rows.select(
+    # the output is a function of the record, so copies give equal rows
+    return telemetry.filter(fires).select(
         "msg_partition", "msg_offset", "event_id", "sensor_id",
         value.cast("double").alias("detected_value"),
         threshold.cast("double").alias("threshold_value"),
         description.alias("description"),
-    )
+    ).distinct()
 
 
 def high_temperature(telemetry: DataFrame, cfg: TerminalConfig = DEFAULT_CONFIG) -> DataFrame:

@@ -24,6 +24,7 @@ from quaystream.config import DEFAULT_CONFIG, TerminalConfig
 from quaystream.functions.ids import canonical_uuid
 from quaystream.functions.timegrid import utc_date
 from quaystream.operators.events import has_container
+from quaystream.sources.tables import spread
 
 STRING_FIELDS = ("event_id", "sensor_id", "zone", "container_id", "vessel_id", "equipment_status")
 NUMBER_FIELDS = ("battery_level", "signal_strength", "latitude", "longitude", "speed_kmh", "heading_degrees",
@@ -71,7 +72,7 @@ def decode_records(messages: DataFrame) -> DataFrame:
     white space follows the value.
     """
     text = F.col("msg_value").cast("string")
-    d = computed_once(messages, {
+    d = computed_once(spread(messages), {
         "_text": text,
         "_utf8": F.is_valid_utf8(text),
         "_v": F.try_parse_json(text),

@@ -41,36 +41,24 @@ def prior_state(spark: SparkSession, lake: str, batch_id: int, sensors: DataFram
     return L.read_state(spark, lake, "sensors", last), L.read_state(spark, lake, "containers", last)
 
 
-def apply_readings(readings: DataFrame, prior_sensors: DataFrame, prior_containers: DataFrame,
-                   cfg: TerminalConfig = DEFAULT_CONFIG) -> dict[str, DataFrame]:
-    """Rules and state of a batch of typed readings: annotated events, anomaly rows,
-    and the new sensor and container state."""
-    annotated = RU.annotate_events(readings, prior_containers, cfg)
-    anomalies = RU.detect_anomalies(readings, prior_containers, cfg)
-    sensors = ST.upsert_sensors(prior_sensors, ST.last_sensor_readings(readings))
-    containers = ST.upsert_containers(
-        prior_containers, ST.reduce_container_events(annotated.filter(has_container())))
-    return {"events": annotated, "anomalies": anomalies, "sensors": sensors, "containers": containers}
-
-
 def store_batch(spark: SparkSession, readings: DataFrame, prior_sensors: DataFrame, prior_containers: DataFrame,
                 lake: str, batch_id: int, cfg: TerminalConfig = DEFAULT_CONFIG, bot_id: str | None = None,
                 chat_id: str | None = None) -> None:
     """Write events, anomalies and state of one batch of readings, commit, then fill the outbox."""
     readings = readings.persist(StorageLevel.MEMORY_AND_DISK)
     try:
-        out = apply_readings(readings, prior_sensors, prior_containers, cfg)
-        events = out["events"].persist(StorageLevel.MEMORY_AND_DISK)
+        annotated = RU.annotate_events(readings, prior_containers, cfg).persist(StorageLevel.MEMORY_AND_DISK)
         try:
-            L.write_events(project_rows(events).join(
-                events.select("msg_partition", "msg_offset", "is_anomaly"), ["msg_partition", "msg_offset"]),
-                lake, batch_id)
-            L.write_anomalies(out["anomalies"], lake, batch_id)
-            L.write_state(out["sensors"], lake, "sensors", batch_id)
-            L.write_state(out["containers"], lake, "containers", batch_id)
+            L.write_events(project_rows(annotated, ("is_anomaly",)), lake, batch_id)
+            L.write_anomalies(RU.anomaly_rows(annotated, cfg), lake, batch_id)
+            L.write_state(ST.upsert_sensors(prior_sensors, ST.last_sensor_readings(readings)), lake, "sensors",
+                          batch_id)
+            L.write_state(ST.upsert_containers(
+                prior_containers, ST.reduce_container_events(annotated.filter(has_container()))),
+                lake, "containers", batch_id)
             L.commit_batch(spark, lake, batch_id)
         finally:
-            events.unpersist()
+            annotated.unpersist()
         written = L.read_tier(spark, lake, "anomalies").filter(F.col("batch") == batch_id)
         L.write_outbox(A.outbox_rows(written, bot_id or "", chat_id or "", cfg), lake, batch_id)
     finally:

@@ -79,8 +79,7 @@ def write_events(spark: SparkSession, root: str, lake: str | None = None, batch_
     """Write projected, flagged readings to the month-partitioned event table."""
     lake = lake or L.lake_root(spark, "write_events", root)
     events = RU.annotate_events(read_table(spark, root, "telemetry"), read_table(spark, root, "containers"), cfg)
-    L.write_events(project_rows(events).join(events.select("msg_partition", "msg_offset", "is_anomaly"),
-                                             ["msg_partition", "msg_offset"]), lake, batch_id)
+    L.write_events(project_rows(events, ("is_anomaly",)), lake, batch_id)
     return L.read_tier(spark, lake, "events").select("msg_partition", "msg_offset", "event_id", "sensor_id",
                                                      "event_timestamp", "event_month", "is_anomaly", "processed_at")
 

@@ -101,11 +101,16 @@ def write_quarantine(screened: DataFrame, root: str, batch_id: int) -> DataFrame
 
 
 def write_events(rows: DataFrame, root: str, batch_id: int) -> DataFrame:
-    """Event-table rows (with ``is_anomaly``), partitioned by event month; sorted by
-    time inside each file so time-bounded reads skip row groups."""
+    """Event-table rows (with ``is_anomaly``), partitioned by event month.
+
+    Rows are range-partitioned on (month, event time), so a busy month is spread
+    over many writers and each file holds one sorted stretch of time, which lets
+    time-bounded reads skip row groups.
+    """
     out = (rows.withColumn("processed_at", F.current_timestamp())
            .withColumn("batch", F.lit(batch_id).cast("long"))
-           .repartition("event_month").sortWithinPartitions("event_month", "event_timestamp"))
+           .repartitionByRange("event_month", "event_timestamp")
+           .sortWithinPartitions("event_month", "event_timestamp"))
     _overwrite_partitions(out, tier_path(root, "events"), ["event_month", "batch"])
     return out
 
