@@ -37,7 +37,10 @@ def lake_root(spark: SparkSession, job: str, source: str) -> str:
         shared = spark.conf.get("spark.checkpoint.dir", None) or spark.sparkContext.getCheckpointDir()
         base = os.path.join(shared, "quaystream-lake") if shared else None
     if base:
-        return os.path.join(base, f"{job}-{hashlib.sha1(source.encode()).hexdigest()[:12]}")
+        from quaystream import __version__
+
+        tag = hashlib.sha1(f"{__version__}:{source}".encode()).hexdigest()[:12]
+        return os.path.join(base, f"{job}-{tag}")
     if spark.sparkContext.master.startswith("local"):
         return tempfile.mkdtemp(prefix=f"quaystream-{job}-")
     raise ValueError(f"set {LAKE_ROOT_CONF} or spark.checkpoint.dir to a shared folder")
