@@ -175,6 +175,29 @@ def read_state(spark: SparkSession, root: str, name: str, batch_id: int) -> Data
     return snap.filter(F.col("batch") == batch_id).drop("batch")
 
 
+def applied_offsets(prior: DataFrame | None, batch: DataFrame) -> DataFrame:
+    """Highest applied offset per topic partition after ``batch`` (one row per partition)."""
+    now = batch.groupBy("msg_partition").agg(F.max("msg_offset").alias("max_offset"))
+    if prior is not None:
+        now = now.unionByName(prior.select("msg_partition", "max_offset"))
+    return now.groupBy("msg_partition").agg(F.max("max_offset").alias("max_offset"))
+
+
+def drop_replays(batch: DataFrame, prior: DataFrame | None) -> DataFrame:
+    """Records of ``batch`` not applied before.
+
+    A topic delivers each partition in offset order, so a record at or below
+    the highest offset already applied in its partition is a replay. The
+    offsets table has one row per topic partition, hence the broadcast.
+    """
+    if prior is None:
+        return batch
+    seen = prior.select("msg_partition", "max_offset")
+    return (batch.join(F.broadcast(seen), "msg_partition", "left")
+            .filter(F.col("max_offset").isNull() | (F.col("msg_offset") > F.col("max_offset")))
+            .drop("max_offset"))
+
+
 def publish_lake_day(spark: SparkSession, root: str, target: str, day: _dt.date) -> list[str]:
     """Copy one UTC day of the bronze, silver and gold tiers to ``target`` (any Hadoop
     URI), replacing that day there; tiers with nothing for the day are skipped.

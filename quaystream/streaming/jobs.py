@@ -82,12 +82,29 @@ def lake_tier_stream(spark: SparkSession, root: str, lake: str | None = None, ma
     return L.read_tier(spark, lake, "silver").select("msg_partition", "msg_offset", "payload")
 
 
+def _guarded(session: SparkSession, lake: str, batch: DataFrame, batch_id: int,
+             topic_ordered: bool) -> tuple[DataFrame, DataFrame | None]:
+    """The batch without replays of applied records, and the offsets to commit with it.
+
+    Only a source that delivers each topic partition in offset order (a live
+    topic) can tell a replay by its offset; a dump read file by file cannot.
+    """
+    if not topic_ordered:
+        return batch, None
+    last = L.last_commit(session, lake, before=batch_id)
+    prior = None if last is None else L.read_state(session, lake, "offsets", last)
+    return L.drop_replays(batch, prior), L.applied_offsets(prior, batch)
+
+
 def _state_stream(spark: SparkSession, root: str, lake: str, kind: str, cfg: TerminalConfig,
-                  max_files_per_trigger: int, trigger: dict | None) -> DataFrame:
+                  max_files_per_trigger: int, trigger: dict | None, topic_ordered: bool = False) -> DataFrame:
     sensors, containers = read_table(spark, root, "sensors"), read_table(spark, root, "containers")
 
     def handle(batch: DataFrame, batch_id: int) -> None:
         session = batch.sparkSession
+        batch, offsets = _guarded(session, lake, batch, batch_id, topic_ordered)
+        if offsets is not None:
+            L.write_state(offsets, lake, "offsets", batch_id)
         prior_s, prior_c = I.prior_state(session, lake, batch_id, sensors, containers)
         if kind == "sensors":
             new = ST.upsert_sensors(prior_s, ST.last_sensor_readings(batch))
@@ -106,19 +123,27 @@ def _state_stream(spark: SparkSession, root: str, lake: str, kind: str, cfg: Ter
 
 
 def sensor_state_stream(spark: SparkSession, root: str, lake: str | None = None, max_files_per_trigger: int = 1,
-                        trigger: dict | None = None) -> DataFrame:
-    """Sensor state kept current as readings stream in; returns the newest committed state."""
+                        trigger: dict | None = None, topic_ordered: bool = False) -> DataFrame:
+    """Sensor state kept current as readings stream in; returns the newest committed state.
+
+    With ``topic_ordered`` (files or batches that follow each topic partition's
+    offsets) a crash replay arriving in a later micro-batch is recognised and skipped.
+    """
     lake = lake or L.lake_root(spark, "sensor_state_stream", root)
-    return _state_stream(spark, root, lake, "sensors", DEFAULT_CONFIG, max_files_per_trigger, trigger).select(
-        *ST.SENSOR_STATE_COLUMNS)
+    return _state_stream(spark, root, lake, "sensors", DEFAULT_CONFIG, max_files_per_trigger, trigger,
+                         topic_ordered).select(*ST.SENSOR_STATE_COLUMNS)
 
 
 def container_state_stream(spark: SparkSession, root: str, lake: str | None = None, max_files_per_trigger: int = 1,
-                           cfg: TerminalConfig = DEFAULT_CONFIG, trigger: dict | None = None) -> DataFrame:
-    """Container state kept current as readings stream in; returns the newest committed state."""
+                           cfg: TerminalConfig = DEFAULT_CONFIG, trigger: dict | None = None,
+                           topic_ordered: bool = False) -> DataFrame:
+    """Container state kept current as readings stream in; returns the newest committed state.
+
+    With ``topic_ordered`` a crash replay arriving in a later micro-batch is skipped.
+    """
     lake = lake or L.lake_root(spark, "container_state_stream", root)
-    return _state_stream(spark, root, lake, "containers", cfg, max_files_per_trigger, trigger).select(
-        *ST.CONTAINER_STATE_COLUMNS)
+    return _state_stream(spark, root, lake, "containers", cfg, max_files_per_trigger, trigger,
+                         topic_ordered).select(*ST.CONTAINER_STATE_COLUMNS)
 
 
 def alert_stream(spark: SparkSession, root: str, lake: str | None = None, max_files_per_trigger: int = 1,

@@ -49,3 +49,25 @@ def test_ingest_is_idempotent_and_stream_equals_batch(spark, odd_dir, scratch_di
     quarantined = spark.read.parquet(scratch_dir + "-b/quarantine").count()
     messages = spark.read.parquet(f"{odd_dir}/messages.parquet").count()
     assert quarantined + len(once) == messages
+
+
+def test_replayed_record_in_a_later_batch_counts_once(spark, odd_dir, scratch_dir):
+    """A crash replay that lands in a later micro-batch is skipped when the stream
+    follows each topic partition's offsets."""
+    import os
+    import shutil
+
+    tel = spark.read.parquet(f"{odd_dir}/telemetry.parquet").dropDuplicates(["msg_partition", "msg_offset"])
+    cut = tel.selectExpr("percentile_approx(unix_micros(msg_ts), 0.5)").first()[0]
+    early = tel.filter(F.unix_micros("msg_ts") <= cut)
+    late = tel.filter(F.unix_micros("msg_ts") > cut)
+    replayed = early.orderBy(F.desc("msg_ts")).limit(25)  # copies of already-applied records, made up for the test
+    root = os.path.join(scratch_dir, "tables")
+    table = os.path.join(root, "telemetry.parquet")
+    early.coalesce(1).write.parquet(table)
+    late.unionByName(replayed).coalesce(1).write.mode("append").parquet(table)
+    for name in ("sensors", "containers"):
+        shutil.copy(f"{odd_dir}/{name}.parquet", os.path.join(root, f"{name}.parquet"))
+    streamed = J.container_state_stream(spark, root, os.path.join(scratch_dir, "lake"), topic_ordered=True)
+    whole = B.container_state(spark, odd_dir)
+    assert _same(streamed, whole)
