@@ -1,17 +1,19 @@
 """Chat alert texts, the alert outbox and its dispatch.
 
 Alerts use the terminal operators' French four-line layout. Dispatch happens on
-the executors, one partition at a time, through a sender the caller supplies;
+the executors, one Arrow batch at a time, through a sender the caller supplies;
 without both a bot id and a chat id nothing is sent, and a failed send is
-logged and skipped.
+logged, reported and skipped.
 """
 
 from __future__ import annotations
 
 import json
 import logging
+import urllib.request
 from collections.abc import Callable
 
+import pandas as pd
 from pyspark import cloudpickle
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
@@ -22,6 +24,7 @@ from quaystream.config import DEFAULT_CONFIG, TerminalConfig
 from quaystream.functions.text import spaced_label
 
 log = logging.getLogger(__name__)
+ALERT_URL_CONF = "spark.quaystream.alerts.url"
 
 # The delivery loop runs on executors, which need not have the package installed.
 cloudpickle.register_pickle_by_value(quaystream)
@@ -86,28 +89,46 @@ def outbox_rows(log_rows: DataFrame, bot_id: str, chat_id: str, cfg: TerminalCon
                            "anomaly_type", message.alias("message"))
 
 
-def alert_json(outbox: DataFrame) -> DataFrame:
-    """The outbox as one JSON request body per alert."""
-    return outbox.select(F.to_json(F.struct("bot_id", "chat_id", "sensor_id", "anomaly_type", "message")).alias("body"))
+def http_sender(url: str, timeout: float = 5.0):
+    """A sender that POSTs each alert as JSON to the chat bot service."""
 
+    def send(body: dict) -> None:
+        req = urllib.request.Request(url, data=json.dumps(body).encode("utf-8"),
+                                     headers={"Content-Type": "application/json"})
+        with urllib.request.urlopen(req, timeout=timeout):
+            pass
 
-def dispatch_alerts(outbox: DataFrame, send: Callable[[dict], None] | None) -> None:
-    """Send every outbox alert through ``send`` from the executors.
+    return send
 
-    Rows missing a bot id or chat id are skipped, as is everything when no
-    sender is configured. A failing send is logged and the next alert goes on.
+
+def delivery_report(outbox: DataFrame, send) -> DataFrame:
+    """Send every outbox alert from the executors and report each outcome.
+
+    Alerts without both a bot id and a chat id are skipped, as is everything
+    when there is no sender; a failed send is logged and reported, and the
+    next alert goes on.
     """
-    if send is None:
-        return
-    ready = outbox.filter(F.col("bot_id").isNotNull() & (F.col("bot_id") != "")
-                          & F.col("chat_id").isNotNull() & (F.col("chat_id") != ""))
-
-    def deliver(rows):
-        for row in rows:
-            body = json.loads(row["body"])
-            try:
-                send(body)
-            except Exception as exc:  # a failed alert must not stop the others
-                log.error("alert for sensor %s not delivered: %s", body.get("sensor_id"), exc)
-
-    alert_json(ready).foreachPartition(deliver)
+    def deliver(frames):
+        for pdf in frames:
+            status = []
+            for row in pdf.itertuples(index=False):
+                if not row.bot_id or not row.chat_id or send is None:
+                    status.append("skipped")
+                    continue
+                try:
+                    send({"bot_id": row.bot_id, "chat_id": row.chat_id, "sensor_id": row.sensor_id,
+                          "anomaly_type": row.anomaly_type, "message": row.message})
+                    status.append("sent")
+                except Exception as exc:  # one failed alert must not stop the others
+                    log.error("alert for sensor %s not delivered: %s", row.sensor_id, exc)
+                    status.append(f"failed: {exc}")
+            yield pd.DataFrame({"sensor_id": pdf["sensor_id"], "anomaly_type": pdf["anomaly_type"],
+                                "status": status})
+
+    return outbox.mapInPandas(deliver, "sensor_id string, anomaly_type string, status string")
+
+
+def configured_sender(spark):
+    """The HTTP sender named by ``spark.quaystream.alerts.url``, or None."""
+    url = spark.conf.get(ALERT_URL_CONF, None)
+    return http_sender(url) if url else None

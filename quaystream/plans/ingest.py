@@ -43,8 +43,10 @@ def prior_state(spark: SparkSession, lake: str, batch_id: int, sensors: DataFram
 
 def store_batch(spark: SparkSession, readings: DataFrame, prior_sensors: DataFrame, prior_containers: DataFrame,
                 lake: str, batch_id: int, cfg: TerminalConfig = DEFAULT_CONFIG, bot_id: str | None = None,
-                chat_id: str | None = None) -> None:
-    """Write events, anomalies and state of one batch of readings, commit, then fill the outbox."""
+                chat_id: str | None = None, send=None) -> None:
+    """Write events, anomalies and state of one batch of readings, commit, then fill the
+    outbox and, with a sender, deliver it and record each outcome. A replayed batch
+    delivers again: alerts leave at least once, never before their batch commits."""
     readings = readings.persist(StorageLevel.MEMORY_AND_DISK)
     try:
         annotated = RU.annotate_events(readings, prior_containers, cfg).persist(StorageLevel.MEMORY_AND_DISK)
@@ -61,6 +63,9 @@ def store_batch(spark: SparkSession, readings: DataFrame, prior_sensors: DataFra
             annotated.unpersist()
         written = L.read_tier(spark, lake, "anomalies").filter(F.col("batch") == batch_id)
         L.write_outbox(A.outbox_rows(written, bot_id or "", chat_id or "", cfg), lake, batch_id)
+        if send is not None:
+            outbox = L.read_tier(spark, lake, "outbox").filter(F.col("batch") == batch_id)
+            L.write_deliveries(A.delivery_report(outbox, send), lake, batch_id)
     finally:
         readings.unpersist()
 
@@ -68,7 +73,7 @@ def store_batch(spark: SparkSession, readings: DataFrame, prior_sensors: DataFra
 def ingest_records(spark: SparkSession, messages: DataFrame, vessels: DataFrame, sensors: DataFrame,
                    containers: DataFrame, lake: str, batch_id: int, run_ts: _dt.datetime,
                    cfg: TerminalConfig = DEFAULT_CONFIG, bot_id: str | None = None,
-                   chat_id: str | None = None) -> None:
+                   chat_id: str | None = None, send=None) -> None:
     """Screen one batch of raw records into the tiers and quarantine, then store its readings."""
     screened = V.screen_messages(messages, vessels, cfg).persist(StorageLevel.MEMORY_AND_DISK)
     try:
@@ -76,7 +81,8 @@ def ingest_records(spark: SparkSession, messages: DataFrame, vessels: DataFrame,
         L.write_silver(screened, lake, run_ts, batch_id)
         L.write_quarantine(screened, lake, batch_id)
         prior_s, prior_c = prior_state(spark, lake, batch_id, sensors, containers)
-        store_batch(spark, V.accepted_readings(screened), prior_s, prior_c, lake, batch_id, cfg, bot_id, chat_id)
+        store_batch(spark, V.accepted_readings(screened), prior_s, prior_c, lake, batch_id, cfg, bot_id, chat_id,
+                    send)
     finally:
         screened.unpersist()
 
@@ -92,7 +98,7 @@ def ingest_batch(spark: SparkSession, root: str, lake: str | None = None, batch_
     lake = lake or L.lake_root(spark, "ingest_batch", root)
     ingest_records(spark, read_table(spark, root, "messages"), read_table(spark, root, "vessels"),
                    read_table(spark, root, "sensors"), read_table(spark, root, "containers"), lake, batch_id,
-                   run_ts, cfg)
+                   run_ts, cfg, send=A.configured_sender(spark))
     return batch_events(spark, lake, batch_id)
 
 

@@ -6,12 +6,8 @@ dispatch alerts. Each writes under its own lake folder (see
 from __future__ import annotations
 
 import datetime as _dt
-import json
-import logging
 import os
-import urllib.request
 
-import pandas as pd
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -26,8 +22,6 @@ from quaystream.sources import lake as L
 from quaystream.sources.tables import TABLES, read_table
 from quaystream.sources.topic import read_telemetry as _read_records
 
-log = logging.getLogger(__name__)
-ALERT_URL_CONF = "spark.quaystream.alerts.url"
 
 
 def read_telemetry(spark: SparkSession, root: str) -> DataFrame:
@@ -152,53 +146,13 @@ def register_views(spark: SparkSession, root: str, as_of: _dt.datetime = DEFAULT
     return out
 
 
-def http_sender(url: str, timeout: float = 5.0):
-    """A sender that POSTs each alert as JSON to the chat bot service."""
-
-    def send(body: dict) -> None:
-        req = urllib.request.Request(url, data=json.dumps(body).encode("utf-8"),
-                                     headers={"Content-Type": "application/json"})
-        with urllib.request.urlopen(req, timeout=timeout):
-            pass
-
-    return send
-
-
-def delivery_report(outbox: DataFrame, send) -> DataFrame:
-    """Send every outbox alert from the executors and report each outcome.
-
-    Alerts without both a bot id and a chat id are skipped, as is everything
-    when there is no sender; a failed send is logged and reported, and the
-    next alert goes on.
-    """
-    def deliver(frames):
-        for pdf in frames:
-            status = []
-            for row in pdf.itertuples(index=False):
-                if not row.bot_id or not row.chat_id or send is None:
-                    status.append("skipped")
-                    continue
-                try:
-                    send({"bot_id": row.bot_id, "chat_id": row.chat_id, "sensor_id": row.sensor_id,
-                          "anomaly_type": row.anomaly_type, "message": row.message})
-                    status.append("sent")
-                except Exception as exc:  # one failed alert must not stop the others
-                    log.error("alert for sensor %s not delivered: %s", row.sensor_id, exc)
-                    status.append(f"failed: {exc}")
-            yield pd.DataFrame({"sensor_id": pdf["sensor_id"], "anomaly_type": pdf["anomaly_type"],
-                                "status": status})
-
-    return outbox.mapInPandas(deliver, "sensor_id string, anomaly_type string, status string")
-
-
 def dispatch_alerts(spark: SparkSession, root: str, as_of: _dt.datetime = DEFAULT_AS_OF,
                     bot_id: str | None = None, chat_id: str | None = None,
                     cfg: TerminalConfig = DEFAULT_CONFIG) -> DataFrame:
     """Dispatch the readings' alert outbox to the chat bot service named by
     ``spark.quaystream.alerts.url``; ids default to ``spark.quaystream.alerts.bot_id``
     and ``spark.quaystream.alerts.chat_id``. Returns one delivery status per alert."""
-    url = spark.conf.get(ALERT_URL_CONF, None)
     bot_id = bot_id if bot_id is not None else spark.conf.get("spark.quaystream.alerts.bot_id", None)
     chat_id = chat_id if chat_id is not None else spark.conf.get("spark.quaystream.alerts.chat_id", None)
     outbox = A.outbox_rows(B.anomaly_log(spark, root, as_of, cfg), bot_id or "", chat_id or "", cfg)
-    return delivery_report(outbox, http_sender(url) if url else None)
+    return A.delivery_report(outbox, A.configured_sender(spark))

@@ -145,6 +145,13 @@ def write_outbox(alerts: DataFrame, root: str, batch_id: int) -> DataFrame:
     return out
 
 
+def write_deliveries(report: DataFrame, root: str, batch_id: int) -> DataFrame:
+    """Delivery outcome of each outbox alert of a batch."""
+    out = report.withColumn("batch", F.lit(batch_id).cast("long"))
+    _overwrite_partitions(out, tier_path(root, "deliveries"), ["batch"])
+    return out
+
+
 # -- state snapshots ------------------------------------------------------------
 
 def write_state(state: DataFrame, root: str, name: str, batch_id: int) -> None:

@@ -55,8 +55,11 @@ def ingest_stream(spark: SparkSession, root: str, lake: str | None = None, max_f
     lake = lake or L.lake_root(spark, "ingest_stream", root)
     vessels, sensors, containers = (read_table(spark, root, t) for t in ("vessels", "sensors", "containers"))
 
+    send = A.configured_sender(spark)
+
     def handle(batch: DataFrame, batch_id: int) -> None:
-        I.ingest_records(batch.sparkSession, batch, vessels, sensors, containers, lake, batch_id, _now(), cfg)
+        I.ingest_records(batch.sparkSession, batch, vessels, sensors, containers, lake, batch_id, _now(), cfg,
+                         send=send)
 
     _run(read_table_stream(spark, root, "messages", max_files_per_trigger), "ingest", lake, handle, trigger)
     return L.read_tier(spark, lake, "events").select(*I.EVENT_RESULT)

@@ -82,3 +82,22 @@ def test_empty_tables_give_one_row_of_zeros(spark):
     assert [tuple(r) for r in R.kpis(containers, anomalies, sensors, vessels).collect()] == [(0, 0, 0, 0, 0)]
     assert [tuple(r) for r in R.container_summary(containers).collect()] == [(0, 0)]
     assert R.severity_summary(anomalies).count() == 0
+
+
+def test_delivery_report_skips_and_goes_on(spark):
+    from quaystream.operators.alerts import delivery_report
+
+    outbox = spark.createDataFrame(
+        [("bot", "chat", "S-1", "LOW_BATTERY", "m1"), ("bot", "chat", "S-FAIL", "LOW_BATTERY", "m2"),
+         ("", "chat", "S-2", "LOW_BATTERY", "m3"), ("bot", None, "S-3", "LOW_BATTERY", "m4"),
+         ("bot", "chat", "S-4", "HIGH_TEMPERATURE", "m5")],
+        "bot_id string, chat_id string, sensor_id string, anomaly_type string, message string")
+
+    def send(body):
+        if body["sensor_id"] == "S-FAIL":
+            raise RuntimeError("bot service down")
+
+    got = {r["sensor_id"]: r["status"] for r in delivery_report(outbox, send).collect()}
+    assert got == {"S-1": "sent", "S-FAIL": "failed: bot service down", "S-2": "skipped", "S-3": "skipped",
+                   "S-4": "sent"}
+    assert {r["status"] for r in delivery_report(outbox, None).collect()} == {"skipped"}
