@@ -22,6 +22,8 @@ from pyspark.sql import functions as F
 from quaystream.functions.timegrid import ts_lit, utc_date
 
 LAKE_ROOT_CONF = "spark.quaystream.lake.root"
+# JSON tiers keep full microsecond precision (Spark's default keeps milliseconds).
+JSON_TIMESTAMP_FORMAT = "yyyy-MM-dd'T'HH:mm:ss.SSSSSSXXX"
 
 
 def lake_root(spark: SparkSession, job: str, source: str) -> str:
@@ -54,7 +56,8 @@ def _overwrite_partitions(df: DataFrame, path: str, partition_cols: list[str], f
     writer = (df.write.mode("overwrite").option("partitionOverwriteMode", "dynamic")
               .partitionBy(*partition_cols))
     if fmt == "json":
-        writer.option("ignoreNullFields", "false").option("timeZone", "UTC").json(path)
+        writer.option("ignoreNullFields", "false").option("timeZone", "UTC").option(
+            "timestampFormat", JSON_TIMESTAMP_FORMAT).json(path)
     else:
         writer.parquet(path)
 
@@ -66,7 +69,9 @@ def read_tier(spark: SparkSession, root: str, name: str, fmt: str = "parquet", s
         reader = spark.read.option("basePath", path)
         if schema is not None:
             reader = reader.schema(schema)
-        return reader.json(path) if fmt == "json" else reader.parquet(path)
+        if fmt == "json":
+            return reader.option("timestampFormat", JSON_TIMESTAMP_FORMAT).json(path)
+        return reader.parquet(path)
     except AnalysisException:
         return None
 
@@ -74,7 +79,7 @@ def read_tier(spark: SparkSession, root: str, name: str, fmt: str = "parquet", s
 def write_bronze(decoded: DataFrame, root: str, run_ts: _dt.datetime, batch_id: int) -> DataFrame:
     """Every decoded record (valid or not), by UTC processing date."""
     rows = decoded.filter(F.col("payload").isNotNull()).select(
-        "msg_partition", "msg_offset", utc_date(ts_lit(run_ts)).alias("ingest_date"), "payload",
+        "msg_partition", "msg_offset", "msg_ts", utc_date(ts_lit(run_ts)).alias("ingest_date"), "payload",
         F.lit(batch_id).cast("long").alias("batch"))
     _overwrite_partitions(rows, tier_path(root, "bronze"), ["ingest_date", "batch"], fmt="json")
     return rows

@@ -14,6 +14,10 @@ from pyspark.sql import functions as F
 
 RECORD_COLUMNS = ("value", "msg_partition", "msg_offset", "ingest_ts")
 
+# Layout of a replayable JSON line (the bronze tier writes it): the record's place,
+# arrival time and decoded text.
+JSONL_RECORD_SCHEMA = "msg_partition long, msg_offset long, msg_ts timestamp, payload string"
+
 
 def stream_path(root: str, name: str) -> str:
     """A path the file stream source accepts for a table stored as one file or a folder."""
@@ -35,7 +39,9 @@ def read_telemetry(spark: SparkSession, source: str, streaming: bool = False, fm
 
     ``fmt="kafka"`` reads topic ``source`` through the Kafka source with
     ``kafka_options`` (bootstrap servers and so on); ``fmt="parquet"`` reads a
-    stored dump ``<source>/messages.parquet``. Nothing is decoded or dropped.
+    stored dump ``<source>/messages.parquet``; ``fmt="jsonl"`` replays JSON-lines
+    files under ``source`` (such as the bronze tier) whose lines carry the
+    record's place, arrival time and text. Nothing is decoded or dropped.
     """
     if fmt == "kafka":
         reader = spark.readStream if streaming else spark.read
@@ -43,6 +49,12 @@ def read_telemetry(spark: SparkSession, source: str, streaming: bool = False, fm
                .option("startingOffsets", "earliest").load())
         out = raw.select(F.col("value"), F.col("partition").cast("long").alias("msg_partition"),
                          F.col("offset").cast("long").alias("msg_offset"), F.col("timestamp").alias("ingest_ts"))
+    elif fmt == "jsonl":
+        reader = (spark.readStream if streaming else spark.read).schema(JSONL_RECORD_SCHEMA)
+        raw = (reader.option("recursiveFileLookup", "true").option("timeZone", "UTC")
+               .option("timestampFormat", "yyyy-MM-dd'T'HH:mm:ss.SSSSSSXXX").json(source))
+        out = raw.select(F.encode("payload", "UTF-8").alias("value"), "msg_partition", "msg_offset",
+                         F.col("msg_ts").alias("ingest_ts"))
     else:
         raw = (read_table_stream(spark, source, "messages") if streaming
                else spark.read.parquet(os.path.join(source, "messages.parquet")))

@@ -71,3 +71,18 @@ def test_replayed_record_in_a_later_batch_counts_once(spark, odd_dir, scratch_di
     streamed = J.container_state_stream(spark, root, os.path.join(scratch_dir, "lake"), topic_ordered=True)
     whole = B.container_state(spark, odd_dir)
     assert _same(streamed, whole)
+
+
+def test_bronze_replays_through_the_jsonl_reader(spark, odd_dir, scratch_dir):
+    import os
+
+    from quaystream.plans import lake_jobs as LJ
+    from quaystream.sources.topic import as_messages, read_telemetry
+
+    lake = os.path.join(scratch_dir, "lake")
+    LJ.write_bronze(spark, odd_dir, lake)
+    replay = read_telemetry(spark, os.path.join(lake, "bronze"), fmt="jsonl")
+    original = read_telemetry(spark, odd_dir)
+    decoded = original.join(replay.select("msg_partition", "msg_offset"), ["msg_partition", "msg_offset"], "left_semi")
+    assert _same(replay, decoded.select(*replay.columns))
+    assert as_messages(replay).columns == ["msg_partition", "msg_offset", "msg_ts", "msg_key", "msg_value"]
