@@ -31,34 +31,54 @@ EVENT_RESULT = ("msg_partition", "msg_offset", "event_id", "sensor_id", "contain
                 "is_anomaly")
 
 
+COMPACT_EVERY = 16
+
+
 def prior_state(spark: SparkSession, lake: str, batch_id: int, sensors: DataFrame,
-                containers: DataFrame) -> tuple[DataFrame, DataFrame]:
-    """State before ``batch_id``: the newest committed snapshot of an earlier batch,
-    else the stored tables."""
+                containers: DataFrame) -> tuple[DataFrame, DataFrame, bool]:
+    """State before ``batch_id`` and whether this batch writes a full base.
+
+    The state is the newest snapshot committed before the batch, else the
+    stored tables. A base is written for the first batch and after
+    ``COMPACT_EVERY`` delta batches; other batches write deltas.
+    """
     last = L.last_commit(spark, lake, before=batch_id)
     if last is None:
-        return sensors, containers
-    return L.read_state(spark, lake, "sensors", last), L.read_state(spark, lake, "containers", last)
+        return sensors, containers, True
+    full = L.batches_since_base(spark, lake, last) + 1 >= COMPACT_EVERY
+    return L.read_state(spark, lake, "sensors", last), L.read_state(spark, lake, "containers", last), full
+
+
+def touched_prior(readings: DataFrame, prior_sensors: DataFrame, prior_containers: DataFrame,
+                  full: bool) -> tuple[DataFrame, DataFrame]:
+    """For a delta batch, the prior rows of only the keys the readings touch."""
+    if full:
+        return prior_sensors, prior_containers
+    sensors = readings.select("sensor_id").distinct()
+    containers = readings.filter(has_container()).select("container_id").distinct()
+    return (prior_sensors.join(sensors, "sensor_id", "left_semi"),
+            prior_containers.join(containers, "container_id", "left_semi"))
 
 
 def store_batch(spark: SparkSession, readings: DataFrame, prior_sensors: DataFrame, prior_containers: DataFrame,
                 lake: str, batch_id: int, cfg: TerminalConfig = DEFAULT_CONFIG, bot_id: str | None = None,
-                chat_id: str | None = None, send=None) -> None:
+                chat_id: str | None = None, send=None, full: bool = True) -> None:
     """Write events, anomalies and state of one batch of readings, commit, then fill the
     outbox and, with a sender, deliver it and record each outcome. A replayed batch
     delivers again: alerts leave at least once, never before their batch commits."""
     readings = readings.persist(StorageLevel.MEMORY_AND_DISK)
     try:
+        prior_sensors, prior_containers = touched_prior(readings, prior_sensors, prior_containers, full)
         annotated = RU.annotate_events(readings, prior_containers, cfg).persist(StorageLevel.MEMORY_AND_DISK)
         try:
             L.write_events(project_rows(annotated, ("is_anomaly",)), lake, batch_id)
             L.write_anomalies(RU.anomaly_rows(annotated, cfg), lake, batch_id)
             L.write_state(ST.upsert_sensors(prior_sensors, ST.last_sensor_readings(readings)), lake, "sensors",
-                          batch_id)
+                          batch_id, full)
             L.write_state(ST.upsert_containers(
                 prior_containers, ST.reduce_container_events(annotated.filter(has_container()))),
-                lake, "containers", batch_id)
-            L.commit_batch(spark, lake, batch_id)
+                lake, "containers", batch_id, full)
+            L.commit_batch(spark, lake, batch_id, base=full)
         finally:
             annotated.unpersist()
         written = L.read_tier(spark, lake, "anomalies").filter(F.col("batch") == batch_id)
@@ -80,9 +100,9 @@ def ingest_records(spark: SparkSession, messages: DataFrame, vessels: DataFrame,
         L.write_bronze(screened, lake, run_ts, batch_id)
         L.write_silver(screened, lake, run_ts, batch_id)
         L.write_quarantine(screened, lake, batch_id)
-        prior_s, prior_c = prior_state(spark, lake, batch_id, sensors, containers)
+        prior_s, prior_c, full = prior_state(spark, lake, batch_id, sensors, containers)
         store_batch(spark, V.accepted_readings(screened), prior_s, prior_c, lake, batch_id, cfg, bot_id, chat_id,
-                    send)
+                    send, full)
     finally:
         screened.unpersist()
 

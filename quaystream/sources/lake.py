@@ -157,23 +157,38 @@ def write_deliveries(report: DataFrame, root: str, batch_id: int) -> DataFrame:
     return out
 
 
-# -- state snapshots ------------------------------------------------------------
+# -- state --------------------------------------------------------------------
+#
+# Keyed state is stored as a base snapshot plus per-batch deltas. A batch writes
+# only the keys it touched, so its cost follows the batch, not the fleet; every
+# so many batches a new base is written (compaction). Readers take, per key, the
+# row of the newest committed batch. A batch's commit marker records whether it
+# wrote a base.
 
-def write_state(state: DataFrame, root: str, name: str, batch_id: int) -> None:
-    """Write a state snapshot for ``batch_id``; it is read only after the batch commits."""
-    _overwrite_partitions(state.withColumn("batch", F.lit(batch_id).cast("long")),
-                          tier_path(root, f"state_{name}"), ["batch"])
+STATE_KEYS = {"sensors": "sensor_id", "containers": "container_id"}
 
 
-def commit_batch(spark: SparkSession, root: str, batch_id: int) -> None:
-    marker = spark.range(1).select(F.lit(batch_id).cast("long").alias("batch"),
+def write_state(state: DataFrame | None, root: str, name: str, batch_id: int, full: bool) -> None:
+    """Write ``state`` for ``batch_id``: a full base snapshot, or the delta of touched keys."""
+    if state is None:
+        return
+    tier = f"state_{name}_base" if full else f"state_{name}_delta"
+    _overwrite_partitions(state.withColumn("batch", F.lit(batch_id).cast("long")), tier_path(root, tier), ["batch"])
+
+
+def commit_batch(spark: SparkSession, root: str, batch_id: int, base: bool = True) -> None:
+    marker = spark.range(1).select(F.lit(batch_id).cast("long").alias("batch"), F.lit(base).alias("base"),
                                    F.current_timestamp().alias("committed_at"))
     _overwrite_partitions(marker.coalesce(1), tier_path(root, "commits"), ["batch"])
 
 
+def _commits(spark: SparkSession, root: str) -> DataFrame | None:
+    return read_tier(spark, root, "commits")
+
+
 def last_commit(spark: SparkSession, root: str, before: int | None = None) -> int | None:
     """The newest committed batch id (optionally strictly before ``before``)."""
-    commits = read_tier(spark, root, "commits")
+    commits = _commits(spark, root)
     if commits is None:
         return None
     if before is not None:
@@ -182,9 +197,39 @@ def last_commit(spark: SparkSession, root: str, before: int | None = None) -> in
     return None if row is None or row["b"] is None else int(row["b"])
 
 
-def read_state(spark: SparkSession, root: str, name: str, batch_id: int) -> DataFrame:
-    snap = spark.read.parquet(tier_path(root, f"state_{name}"))
-    return snap.filter(F.col("batch") == batch_id).drop("batch")
+def batches_since_base(spark: SparkSession, root: str, upto: int) -> int:
+    """Committed delta batches after the newest base, up to ``upto``."""
+    commits = _commits(spark, root).filter(F.col("batch") <= upto)
+    b0 = commits.filter(F.col("base")).agg(F.max("batch")).first()[0]
+    return 0 if b0 is None else commits.filter(F.col("batch") > b0).count()
+
+
+def read_state(spark: SparkSession, root: str, name: str, upto: int) -> DataFrame:
+    """State ``name`` as of committed batch ``upto``: the newest base and the deltas after it."""
+    commits = _commits(spark, root).filter(F.col("batch") <= upto)
+    b0 = commits.filter(F.col("base")).agg(F.max("batch")).first()[0]
+    base = spark.read.parquet(tier_path(root, f"state_{name}_base")).filter(F.col("batch") == b0)
+    deltas = read_tier(spark, root, f"state_{name}_delta")
+    if deltas is None:
+        return base.drop("batch")
+    committed = commits.filter(F.col("batch") > b0).select("batch")
+    # the committed batch ids after the base: at most the compaction interval
+    recent = deltas.filter((F.col("batch") > b0) & (F.col("batch") <= upto)).join(
+        F.broadcast(committed), "batch", "left_semi")
+    rows = base.unionByName(recent.select(*base.columns))
+    key = STATE_KEYS[name]
+    cols = [c for c in base.columns if c not in (key, "batch")]
+    latest = rows.groupBy(key).agg(F.max_by(F.struct(*cols), F.col("batch")).alias("_s"))
+    return latest.select(key, *[F.col(f"_s.{c}").alias(c) for c in cols])
+
+
+def write_snapshot(df: DataFrame, root: str, name: str, batch_id: int) -> None:
+    """A small table (one row per topic partition) written whole with each batch."""
+    _overwrite_partitions(df.withColumn("batch", F.lit(batch_id).cast("long")), tier_path(root, name), ["batch"])
+
+
+def read_snapshot(spark: SparkSession, root: str, name: str, batch_id: int) -> DataFrame:
+    return spark.read.parquet(tier_path(root, name)).filter(F.col("batch") == batch_id).drop("batch")
 
 
 def applied_offsets(prior: DataFrame | None, batch: DataFrame) -> DataFrame:

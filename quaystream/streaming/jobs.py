@@ -95,7 +95,7 @@ def _guarded(session: SparkSession, lake: str, batch: DataFrame, batch_id: int,
     if not topic_ordered:
         return batch, None
     last = L.last_commit(session, lake, before=batch_id)
-    prior = None if last is None else L.read_state(session, lake, "offsets", last)
+    prior = None if last is None else L.read_snapshot(session, lake, "offsets", last)
     return L.drop_replays(batch, prior), L.applied_offsets(prior, batch)
 
 
@@ -107,18 +107,18 @@ def _state_stream(spark: SparkSession, root: str, lake: str, kind: str, cfg: Ter
         session = batch.sparkSession
         batch, offsets = _guarded(session, lake, batch, batch_id, topic_ordered)
         if offsets is not None:
-            L.write_state(offsets, lake, "offsets", batch_id)
-        prior_s, prior_c = I.prior_state(session, lake, batch_id, sensors, containers)
+            L.write_snapshot(offsets, lake, "offsets", batch_id)
+        prior_s, prior_c, full = I.prior_state(session, lake, batch_id, sensors, containers)
+        prior_s, prior_c = I.touched_prior(batch, prior_s, prior_c, full)
         if kind == "sensors":
-            new = ST.upsert_sensors(prior_s, ST.last_sensor_readings(batch))
-            L.write_state(new, lake, "sensors", batch_id)
-            L.write_state(prior_c, lake, "containers", batch_id)
+            L.write_state(ST.upsert_sensors(prior_s, ST.last_sensor_readings(batch)), lake, "sensors", batch_id, full)
+            L.write_state(prior_c if full else None, lake, "containers", batch_id, full)
         else:
             walked = RU.container_events(batch, prior_c, cfg)
-            new = ST.upsert_containers(prior_c, ST.reduce_container_events(walked))
-            L.write_state(prior_s, lake, "sensors", batch_id)
-            L.write_state(new, lake, "containers", batch_id)
-        L.commit_batch(session, lake, batch_id)
+            L.write_state(prior_s if full else None, lake, "sensors", batch_id, full)
+            L.write_state(ST.upsert_containers(prior_c, ST.reduce_container_events(walked)), lake, "containers",
+                          batch_id, full)
+        L.commit_batch(session, lake, batch_id, base=full)
 
     _run(read_table_stream(spark, root, "telemetry", max_files_per_trigger), f"state_{kind}", lake, handle, trigger)
     last = L.last_commit(spark, lake)
@@ -158,13 +158,15 @@ def alert_stream(spark: SparkSession, root: str, lake: str | None = None, max_fi
 
     def handle(batch: DataFrame, batch_id: int) -> None:
         session = batch.sparkSession
-        prior_s, prior_c = I.prior_state(session, lake, batch_id, sensors, containers)
+        prior_s, prior_c, full = I.prior_state(session, lake, batch_id, sensors, containers)
+        prior_s, prior_c = I.touched_prior(batch, prior_s, prior_c, full)
         hits = RU.detect_anomalies(batch, prior_c, cfg)
         L.write_anomalies(hits, lake, batch_id)
         walked = RU.container_events(batch, prior_c, cfg)
-        L.write_state(prior_s, lake, "sensors", batch_id)
-        L.write_state(ST.upsert_containers(prior_c, ST.reduce_container_events(walked)), lake, "containers", batch_id)
-        L.commit_batch(session, lake, batch_id)
+        L.write_state(prior_s if full else None, lake, "sensors", batch_id, full)
+        L.write_state(ST.upsert_containers(prior_c, ST.reduce_container_events(walked)), lake, "containers",
+                      batch_id, full)
+        L.commit_batch(session, lake, batch_id, base=full)
         written = L.read_tier(session, lake, "anomalies").filter(F.col("batch") == batch_id)
         alerts = written.select("msg_partition", "msg_offset", "sensor_id", "anomaly_type", A.rule_alert_text(
             F.col("anomaly_type"), F.col("severity"), F.col("sensor_id"), F.col("zone"),

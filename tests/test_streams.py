@@ -86,3 +86,35 @@ def test_bronze_replays_through_the_jsonl_reader(spark, odd_dir, scratch_dir):
     decoded = original.join(replay.select("msg_partition", "msg_offset"), ["msg_partition", "msg_offset"], "left_semi")
     assert _same(replay, decoded.select(*replay.columns))
     assert as_messages(replay).columns == ["msg_partition", "msg_offset", "msg_ts", "msg_key", "msg_value"]
+
+
+def test_delta_state_with_compaction_equals_batch(spark, odd_dir, scratch_dir, monkeypatch):
+    """Four micro-batches: a base, deltas of touched keys only, and a compacted base."""
+    import os
+    import shutil
+
+    from quaystream.sources import lake as L
+
+    monkeypatch.setattr(I, "COMPACT_EVERY", 2)
+    tel = spark.read.parquet(f"{odd_dir}/telemetry.parquet")
+    cuts = tel.selectExpr("percentile_approx(unix_micros(msg_ts), array(0.25, 0.5, 0.75))").first()[0]
+    root = os.path.join(scratch_dir, "tables")
+    table = os.path.join(root, "telemetry.parquet")
+    bounds = [None, *cuts, None]
+    for i in range(4):
+        part = tel
+        if bounds[i] is not None:
+            part = part.filter(F.unix_micros("msg_ts") > bounds[i])
+        if bounds[i + 1] is not None:
+            part = part.filter(F.unix_micros("msg_ts") <= bounds[i + 1])
+        part.coalesce(1).write.mode("append").parquet(table)
+    for name in ("sensors", "containers"):
+        shutil.copy(f"{odd_dir}/{name}.parquet", os.path.join(root, f"{name}.parquet"))
+    lake = os.path.join(scratch_dir, "lake")
+    streamed = J.container_state_stream(spark, root, lake)
+    assert _same(streamed, B.container_state(spark, odd_dir))
+    bases = sorted(r["batch"] for r in spark.read.parquet(os.path.join(lake, "commits")).filter("base").collect())
+    assert bases == [0, 2]
+    delta = spark.read.parquet(os.path.join(lake, "state_containers_delta")).filter("batch = 1").count()
+    assert delta < spark.read.parquet(f"{odd_dir}/containers.parquet").count()
+    assert L.last_commit(spark, lake) == 3
