@@ -12,7 +12,7 @@ from __future__ import annotations
 
 import datetime as _dt
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from quaystream.config import DEFAULT_AS_OF, DEFAULT_CONFIG, TerminalConfig
@@ -47,6 +47,27 @@ def stored_events(spark: SparkSession, lake: str, since: _dt.datetime) -> DataFr
         F.col("signal_strength").cast("double").alias("signal_strength"), "is_anomaly")
 
 
+def container_history(spark: SparkSession, lake: str, container_id: str, limit: int = 50) -> DataFrame:
+    """The latest stored events of one container, newest event time first.
+
+    The id filter reaches the Parquet scan, where row-group statistics and the
+    event table's bloom filters skip the row groups of other containers.
+    """
+    Q.check_limit(limit, 500)
+    last = L.last_commit(spark, lake)
+    events = spark.read.parquet(L.tier_path(lake, "events")).filter(
+        (F.col("container_id") == F.lit(container_id)) & (F.col("batch") <= F.lit(last)))
+    order = [F.col("event_timestamp").desc(), F.col("msg_partition").desc(), F.col("msg_offset").desc()]
+    top = events.orderBy(*order).limit(limit).select(
+        "event_id", "sensor_id", "zone",
+        *[F.col(c).cast("double").alias(c) for c in ("temperature_celsius", "humidity", "latitude", "longitude",
+                                                      "speed_kmh", "battery_level")],
+        "equipment_status", "is_anomaly", "event_timestamp", "msg_partition", "msg_offset")
+    numbered = top.withColumn("position", F.row_number().over(Window.orderBy(*order)).cast("int"))
+    return numbered.select("position", *[c for c in top.columns if c not in ("msg_partition", "msg_offset")]) \
+        .orderBy("position")
+
+
 def _lookback(as_of: _dt.datetime, cfg: TerminalConfig) -> _dt.datetime:
     return as_of - _dt.timedelta(minutes=cfg.stats_lookback_minutes)
 

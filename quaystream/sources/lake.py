@@ -52,9 +52,10 @@ def tier_path(root: str, name: str) -> str:
     return os.path.join(root, name)
 
 
-def _overwrite_partitions(df: DataFrame, path: str, partition_cols: list[str], fmt: str = "parquet") -> None:
+def _overwrite_partitions(df: DataFrame, path: str, partition_cols: list[str], fmt: str = "parquet",
+                          options: dict | None = None) -> None:
     writer = (df.write.mode("overwrite").option("partitionOverwriteMode", "dynamic")
-              .partitionBy(*partition_cols))
+              .partitionBy(*partition_cols).options(**(options or {})))
     if fmt == "json":
         writer.option("ignoreNullFields", "false").option("timeZone", "UTC").option(
             "timestampFormat", JSON_TIMESTAMP_FORMAT).json(path)
@@ -113,13 +114,16 @@ def write_events(rows: DataFrame, root: str, batch_id: int) -> DataFrame:
 
     Rows are range-partitioned on (month, event time), so a busy month is spread
     over many writers and each file holds one sorted stretch of time, which lets
-    time-bounded reads skip row groups.
+    time-bounded reads skip row groups; container lookups use the bloom filters.
     """
     out = (rows.withColumn("processed_at", F.current_timestamp())
            .withColumn("batch", F.lit(batch_id).cast("long"))
            .repartitionByRange("event_month", "event_timestamp")
            .sortWithinPartitions("event_month", "event_timestamp"))
-    _overwrite_partitions(out, tier_path(root, "events"), ["event_month", "batch"])
+    # a bloom filter per row group lets one container's history skip the others' row groups
+    # (Parquet writes it once a row group holds too many containers for a dictionary)
+    _overwrite_partitions(out, tier_path(root, "events"), ["event_month", "batch"],
+                          options={"parquet.bloom.filter.enabled#container_id": "true"})
     return out
 
 

@@ -6,6 +6,8 @@ import contextlib
 import datetime as dt
 import io
 
+from pyspark.sql import functions as F
+
 from quaystream.plans import batch as B
 from quaystream.plans import ingest as I
 from quaystream.plans import stored_reports as SR
@@ -31,3 +33,20 @@ def test_last_hour_read_prunes_months(spark, odd_dir, scratch_dir):
     text = buf.getvalue()
     assert "PartitionFilters: [isnotnull(event_month" in text and "2026-06-01" in text
     assert "GreaterThanOrEqual(event_timestamp" in text
+
+
+def test_stored_container_history_equals_direct(spark, odd_dir, scratch_dir):
+    I.rebuild_from_silver(spark, odd_dir, scratch_dir)
+    direct = B.container_history(spark, odd_dir, limit=30)
+    cid = B.container_history(spark, odd_dir, limit=1).collect()
+    busiest = spark.read.parquet(f"{odd_dir}/telemetry.parquet").filter("container_id <> ''").dropDuplicates(
+        ["msg_partition", "msg_offset"]).groupBy("container_id").count().orderBy(
+        F.desc("count"), "container_id").first()["container_id"]
+    stored = SR.container_history(spark, scratch_dir, busiest, limit=30)
+    got = [tuple(r) for r in stored.collect()]
+    want = [tuple(r) for r in direct.collect()]
+    assert len(cid) == 1 and got == want
+    buf = io.StringIO()
+    with contextlib.redirect_stdout(buf):
+        stored.explain(mode="formatted")
+    assert f"EqualTo(container_id,{busiest})" in buf.getvalue()
