@@ -281,3 +281,37 @@ hits AS (
 SELECT msg_partition, msg_offset, event_id, sensor_id, container_id, event_ts, hit_count > 0 AS is_anomaly, hit_count
 FROM hits
 """
+
+
+def recent_events(telemetry: DataFrame, containers: DataFrame, since: Column,
+                  cfg: TerminalConfig = DEFAULT_CONFIG) -> DataFrame:
+    """Distinct events with ``event_ts >= since``, annotated like :func:`annotate_events`.
+
+    The movement rule needs each container reading's predecessor in arrival
+    order, which may lie anywhere in the history. Only a container's readings
+    from its first window arrival on take part in the walk; the reading just
+    before them comes from a map-side ``max_by`` per container and seeds the
+    walk in place of the stored container row. So the history is scanned once
+    and reduced, and only the recent readings are shuffled and sorted.
+    """
+    arrival = F.struct(*[F.col(c) for c in ("msg_ts", "msg_partition", "msg_offset")])
+    in_window = F.col("event_ts") >= since
+    boxed = telemetry.filter(has_container())
+    first = boxed.filter(in_window).groupBy("container_id").agg(F.min(arrival).alias("_a0"))
+    tagged = boxed.join(first, "container_id").withColumn("_before", arrival < F.col("_a0"))
+    recent = tagged.filter(~F.col("_before")).drop("_a0", "_before")
+    before = tagged.filter(F.col("_before")).groupBy("container_id").agg(
+        F.max_by(F.struct(F.round("latitude", 7).alias("lat"), F.round("longitude", 7).alias("lon")),
+                 arrival).alias("_pred"))
+    stored = containers.select("container_id", "current_lat", "current_lon")
+    seeds = (first.select("container_id").join(before, "container_id", "left").join(stored, "container_id", "left")
+             .select("container_id",
+                     F.when(F.col("_pred").isNotNull(), F.col("_pred.lat").try_cast("decimal(10,7)"))
+                     .otherwise(F.col("current_lat")).alias("current_lat"),
+                     F.when(F.col("_pred").isNotNull(), F.col("_pred.lon").try_cast("decimal(10,7)"))
+                     .otherwise(F.col("current_lon")).alias("current_lon")))
+    walked = walk_containers(recent, seeds, cfg).filter(in_window)
+    loose = distinct_records(telemetry.filter(~has_container() & in_window))
+    loose = (loose.withColumn("stored_lat", _null_double()).withColumn("stored_lon", _null_double())
+             .withColumn("distance_m", _null_double()).withColumn("moved", F.lit(False)))
+    return with_hits(walked.unionByName(loose), cfg)

@@ -22,6 +22,7 @@ from quaystream.operators import resolve as S
 from quaystream.operators import rules as RU
 from quaystream.operators import state as ST
 from quaystream.operators import status as D
+from quaystream.functions.timegrid import ts_lit
 from quaystream.sources.tables import read_table
 
 
@@ -123,14 +124,19 @@ def _annotated(spark: SparkSession, root: str, cfg: TerminalConfig) -> DataFrame
     return RU.annotate_events(_t(spark, root, "telemetry"), _t(spark, root, "containers"), cfg)
 
 
+def _last_hour(spark: SparkSession, root: str, as_of: _dt.datetime, cfg: TerminalConfig) -> DataFrame:
+    since = ts_lit(as_of) - F.expr(f"INTERVAL {cfg.stats_lookback_minutes} MINUTES")
+    return RU.recent_events(_t(spark, root, "telemetry"), _t(spark, root, "containers"), since, cfg)
+
+
 def live_zone_stats(spark: SparkSession, root: str, as_of: _dt.datetime = DEFAULT_AS_OF,
                     cfg: TerminalConfig = DEFAULT_CONFIG) -> DataFrame:
-    return R.live_zone_stats(sensor_state(spark, root), _annotated(spark, root, cfg), as_of, cfg)
+    return R.live_zone_stats(sensor_state(spark, root), _last_hour(spark, root, as_of, cfg), as_of, cfg)
 
 
 def live_zone_stats_approx(spark: SparkSession, root: str, as_of: _dt.datetime = DEFAULT_AS_OF,
                            cfg: TerminalConfig = DEFAULT_CONFIG) -> DataFrame:
-    return R.live_zone_stats_approx(sensor_state(spark, root), _annotated(spark, root, cfg), as_of, cfg)
+    return R.live_zone_stats_approx(sensor_state(spark, root), _last_hour(spark, root, as_of, cfg), as_of, cfg)
 
 
 def sensor_health(spark: SparkSession, root: str, as_of: _dt.datetime = DEFAULT_AS_OF,

@@ -149,3 +149,17 @@ def test_walk_crosses_arrival_slices(spark, odd_dir):
     wide = RU.unexpected_movement(tel, con, TerminalConfig(sequence_slice_seconds=10 ** 9))
     narrow = RU.unexpected_movement(tel, con, TerminalConfig(sequence_slice_seconds=60))
     assert wide.exceptAll(narrow).count() == 0 and narrow.exceptAll(wide).count() == 0
+
+
+@pytest.mark.parametrize("hour", ["2026-05-30 06:00:00", "2026-05-31 13:30:00", "2026-06-01 23:00:00"])
+def test_recent_events_equal_full_history_in_window(spark, odd_dir, hour):
+    from pyspark.sql import functions as F
+
+    tel = spark.read.parquet(f"{odd_dir}/telemetry.parquet")
+    con = spark.read.parquet(f"{odd_dir}/containers.parquet")
+    since = F.to_timestamp(F.lit(hour))
+    cols = ["msg_partition", "msg_offset", "is_anomaly", "hit_count", "distance_m"]
+    recent = RU.recent_events(tel, con, since).select(*cols)
+    full = RU.annotate_events(tel, con).filter(F.col("event_ts") >= since).select(*cols)
+    assert recent.count() > 0
+    assert recent.exceptAll(full).count() == 0 and full.exceptAll(recent).count() == 0
