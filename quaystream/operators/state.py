@@ -163,3 +163,19 @@ SELECT coalesce(s.sensor_id, l.sensor_id) AS sensor_id,
        s.metadata
 FROM sensors s FULL OUTER JOIN last l ON s.sensor_id = l.sensor_id
 """
+
+
+def with_audit_stamps(new_state: DataFrame, prior: DataFrame, key: str, touched: DataFrame,
+                      run_ts: _dt.datetime) -> DataFrame:
+    """Add ``created_at`` and ``updated_at`` to upserted state.
+
+    A key new in this run is created and updated at ``run_ts``; an existing key
+    touched by a reading keeps its creation time and is updated at ``run_ts``,
+    even when no value changed; an untouched key keeps both stamps.
+    """
+    run = ts_lit(run_ts)
+    old = prior.select(key, F.col("created_at").alias("_c"), F.col("updated_at").alias("_u"))
+    hit = touched.select(key).distinct().withColumn("_touched", F.lit(True))
+    j = new_state.join(old, key, "left").join(hit, key, "left")
+    return j.withColumn("created_at", F.coalesce(F.col("_c"), run)).withColumn(
+        "updated_at", F.when(F.col("_touched"), run).otherwise(F.col("_u"))).drop("_c", "_u", "_touched")

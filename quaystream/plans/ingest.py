@@ -62,10 +62,12 @@ def touched_prior(readings: DataFrame, prior_sensors: DataFrame, prior_container
 
 def store_batch(spark: SparkSession, readings: DataFrame, prior_sensors: DataFrame, prior_containers: DataFrame,
                 lake: str, batch_id: int, cfg: TerminalConfig = DEFAULT_CONFIG, bot_id: str | None = None,
-                chat_id: str | None = None, send=None, full: bool = True) -> None:
+                chat_id: str | None = None, send=None, full: bool = True,
+                run_ts: _dt.datetime | None = None) -> None:
     """Write events, anomalies and state of one batch of readings, commit, then fill the
     outbox and, with a sender, deliver it and record each outcome. A replayed batch
     delivers again: alerts leave at least once, never before their batch commits."""
+    run_ts = run_ts or _dt.datetime.now(_dt.timezone.utc)
     readings = readings.persist(StorageLevel.MEMORY_AND_DISK)
     try:
         prior_sensors, prior_containers = touched_prior(readings, prior_sensors, prior_containers, full)
@@ -73,11 +75,14 @@ def store_batch(spark: SparkSession, readings: DataFrame, prior_sensors: DataFra
         try:
             L.write_events(project_rows(annotated, ("is_anomaly",)), lake, batch_id)
             L.write_anomalies(RU.anomaly_rows(annotated, cfg), lake, batch_id)
-            L.write_state(ST.upsert_sensors(prior_sensors, ST.last_sensor_readings(readings)), lake, "sensors",
-                          batch_id, full)
-            L.write_state(ST.upsert_containers(
-                prior_containers, ST.reduce_container_events(annotated.filter(has_container()))),
-                lake, "containers", batch_id, full)
+            sensors = ST.upsert_sensors(prior_sensors, ST.last_sensor_readings(readings))
+            L.write_state(ST.with_audit_stamps(sensors, prior_sensors, "sensor_id", readings, run_ts), lake,
+                          "sensors", batch_id, full)
+            containers = ST.upsert_containers(
+                prior_containers, ST.reduce_container_events(annotated.filter(has_container())))
+            L.write_state(ST.with_audit_stamps(containers, prior_containers, "container_id",
+                                               readings.filter(has_container()), run_ts),
+                          lake, "containers", batch_id, full)
             L.commit_batch(spark, lake, batch_id, base=full)
         finally:
             annotated.unpersist()
@@ -102,7 +107,7 @@ def ingest_records(spark: SparkSession, messages: DataFrame, vessels: DataFrame,
         L.write_quarantine(screened, lake, batch_id)
         prior_s, prior_c, full = prior_state(spark, lake, batch_id, sensors, containers)
         store_batch(spark, V.accepted_readings(screened), prior_s, prior_c, lake, batch_id, cfg, bot_id, chat_id,
-                    send, full)
+                    send, full, run_ts)
     finally:
         screened.unpersist()
 
@@ -123,11 +128,11 @@ def ingest_batch(spark: SparkSession, root: str, lake: str | None = None, batch_
 
 
 def rebuild_from_silver(spark: SparkSession, root: str, lake: str | None = None, batch_id: int = 0,
-                        cfg: TerminalConfig = DEFAULT_CONFIG) -> DataFrame:
+                        run_ts: _dt.datetime = DEFAULT_AS_OF, cfg: TerminalConfig = DEFAULT_CONFIG) -> DataFrame:
     """Rebuild events, anomalies and state from stored silver readings (all accepted)."""
     lake = lake or L.lake_root(spark, "rebuild_from_silver", root)
     store_batch(spark, read_table(spark, root, "telemetry"), read_table(spark, root, "sensors"),
-                read_table(spark, root, "containers"), lake, batch_id, cfg)
+                read_table(spark, root, "containers"), lake, batch_id, cfg, run_ts=run_ts)
     return batch_events(spark, lake, batch_id)
 
 

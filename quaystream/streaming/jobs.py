@@ -110,14 +110,18 @@ def _state_stream(spark: SparkSession, root: str, lake: str, kind: str, cfg: Ter
             L.write_snapshot(offsets, lake, "offsets", batch_id)
         prior_s, prior_c, full = I.prior_state(session, lake, batch_id, sensors, containers)
         prior_s, prior_c = I.touched_prior(batch, prior_s, prior_c, full)
+        run_ts = _now()
         if kind == "sensors":
-            L.write_state(ST.upsert_sensors(prior_s, ST.last_sensor_readings(batch)), lake, "sensors", batch_id, full)
+            new = ST.upsert_sensors(prior_s, ST.last_sensor_readings(batch))
+            L.write_state(ST.with_audit_stamps(new, prior_s, "sensor_id", batch, run_ts), lake, "sensors",
+                          batch_id, full)
             L.write_state(prior_c if full else None, lake, "containers", batch_id, full)
         else:
             walked = RU.container_events(batch, prior_c, cfg)
             L.write_state(prior_s if full else None, lake, "sensors", batch_id, full)
-            L.write_state(ST.upsert_containers(prior_c, ST.reduce_container_events(walked)), lake, "containers",
-                          batch_id, full)
+            new = ST.upsert_containers(prior_c, ST.reduce_container_events(walked))
+            L.write_state(ST.with_audit_stamps(new, prior_c, "container_id", batch.filter(has_container()), run_ts),
+                          lake, "containers", batch_id, full)
         L.commit_batch(session, lake, batch_id, base=full)
 
     _run(read_table_stream(spark, root, "telemetry", max_files_per_trigger), f"state_{kind}", lake, handle, trigger)
@@ -164,8 +168,9 @@ def alert_stream(spark: SparkSession, root: str, lake: str | None = None, max_fi
         L.write_anomalies(hits, lake, batch_id)
         walked = RU.container_events(batch, prior_c, cfg)
         L.write_state(prior_s if full else None, lake, "sensors", batch_id, full)
-        L.write_state(ST.upsert_containers(prior_c, ST.reduce_container_events(walked)), lake, "containers",
-                      batch_id, full)
+        new = ST.upsert_containers(prior_c, ST.reduce_container_events(walked))
+        L.write_state(ST.with_audit_stamps(new, prior_c, "container_id", batch.filter(has_container()), _now()),
+                      lake, "containers", batch_id, full)
         L.commit_batch(session, lake, batch_id, base=full)
         written = L.read_tier(session, lake, "anomalies").filter(F.col("batch") == batch_id)
         alerts = written.select("msg_partition", "msg_offset", "sensor_id", "anomaly_type", A.rule_alert_text(

@@ -50,3 +50,14 @@ def test_stored_container_history_equals_direct(spark, odd_dir, scratch_dir):
     with contextlib.redirect_stdout(buf):
         stored.explain(mode="formatted")
     assert f"EqualTo(container_id,{busiest})" in buf.getvalue()
+
+
+def test_stored_state_carries_audit_stamps(spark, odd_dir, scratch_dir):
+    run_ts = dt.datetime(2026, 6, 2, tzinfo=dt.timezone.utc)
+    I.rebuild_from_silver(spark, odd_dir, scratch_dir, run_ts=run_ts)
+    stamps = B.stamp_audit(spark, odd_dir, run_ts)
+    for kind, name, key in (("sensor", "sensors", "sensor_id"), ("container", "containers", "container_id")):
+        stored = SR.committed_state(spark, scratch_dir, name).select(
+            F.col(key).alias("entity_id"), "created_at", "updated_at")
+        expected = stamps.filter(F.col("kind") == kind).drop("kind")
+        assert _same(stored, expected), kind
