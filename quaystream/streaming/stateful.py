@@ -156,8 +156,9 @@ def offline_stream(spark: SparkSession, root: str, lake: str | None = None, max_
 
     Each silence is written to its own store when the next reading closes it or,
     for a sensor's last reading, when the event-time watermark passes its sweep
-    tick. Read to its end, the store equals the offline-episode replay at the
-    largest event time.
+    tick. The watermark drives only these timers: readings behind it are still
+    applied in arrival order. Read to its end, the store equals the
+    offline-episode replay at the largest event time.
     """
     lake = lake or L.lake_root(spark, "offline_stream", root)
     readings = read_table_stream(spark, root, "telemetry", max_files_per_trigger).select(

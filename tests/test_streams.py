@@ -118,3 +118,28 @@ def test_delta_state_with_compaction_equals_batch(spark, odd_dir, scratch_dir, m
     delta = spark.read.parquet(os.path.join(lake, "state_containers_delta")).filter("batch = 1").count()
     assert delta < spark.read.parquet(f"{odd_dir}/containers.parquet").count()
     assert L.last_commit(spark, lake) == 3
+
+
+def test_offline_stream_over_several_batches(spark, odd_dir, scratch_dir):
+    """Readings split by arrival into four micro-batches, late readings included."""
+    import os
+
+    tel = spark.read.parquet(f"{odd_dir}/telemetry.parquet")
+    cuts = tel.selectExpr("percentile_approx(unix_micros(msg_ts), array(0.25, 0.5, 0.75))").first()[0]
+    root = os.path.join(scratch_dir, "tables")
+    table = os.path.join(root, "telemetry.parquet")
+    bounds = [None, *cuts, None]
+    for i in range(4):
+        part = tel
+        if bounds[i] is not None:
+            part = part.filter(F.unix_micros("msg_ts") > bounds[i])
+        if bounds[i + 1] is not None:
+            part = part.filter(F.unix_micros("msg_ts") <= bounds[i + 1])
+        part.coalesce(1).write.mode("append").parquet(table)
+    streamed = S.offline_stream(spark, root, os.path.join(scratch_dir, "lake"))
+    last = tel.agg(F.max("event_ts")).first()[0]
+    replay = B.offline_episodes(spark, odd_dir, as_of=last.replace(tzinfo=dt.timezone.utc)).select(
+        "sensor_id", "last_event_ts", "detected_at")
+    missing = replay.exceptAll(streamed).count()
+    extra = streamed.exceptAll(replay).count()
+    assert (missing, extra) == (0, 0)
