@@ -120,14 +120,15 @@ def test_delta_state_with_compaction_equals_batch(spark, odd_dir, scratch_dir, m
     assert L.last_commit(spark, lake) == 3
 
 
-def test_offline_stream_over_several_batches(spark, odd_dir, scratch_dir):
-    """Readings split by arrival into four micro-batches, late readings included."""
+def _split_by_arrival(spark, odd_dir, scratch_dir, name, copies=("sensors", "containers", "vessels")):
+    """Write table ``name`` as four files in arrival order, plus copies of the other tables."""
     import os
+    import shutil
 
-    tel = spark.read.parquet(f"{odd_dir}/telemetry.parquet")
+    tel = spark.read.parquet(f"{odd_dir}/{name}.parquet")
     cuts = tel.selectExpr("percentile_approx(unix_micros(msg_ts), array(0.25, 0.5, 0.75))").first()[0]
     root = os.path.join(scratch_dir, "tables")
-    table = os.path.join(root, "telemetry.parquet")
+    table = os.path.join(root, f"{name}.parquet")
     bounds = [None, *cuts, None]
     for i in range(4):
         part = tel
@@ -136,6 +137,16 @@ def test_offline_stream_over_several_batches(spark, odd_dir, scratch_dir):
         if bounds[i + 1] is not None:
             part = part.filter(F.unix_micros("msg_ts") <= bounds[i + 1])
         part.coalesce(1).write.mode("append").parquet(table)
+    for other in copies:
+        shutil.copy(f"{odd_dir}/{other}.parquet", os.path.join(root, f"{other}.parquet"))
+    return root, tel
+
+
+def test_offline_stream_over_several_batches(spark, odd_dir, scratch_dir):
+    """Readings split by arrival into four micro-batches, late readings included."""
+    import os
+
+    root, tel = _split_by_arrival(spark, odd_dir, scratch_dir, "telemetry")
     streamed = S.offline_stream(spark, root, os.path.join(scratch_dir, "lake"))
     last = tel.agg(F.max("event_ts")).first()[0]
     replay = B.offline_episodes(spark, odd_dir, as_of=last.replace(tzinfo=dt.timezone.utc)).select(
@@ -143,3 +154,23 @@ def test_offline_stream_over_several_batches(spark, odd_dir, scratch_dir):
     missing = replay.exceptAll(streamed).count()
     extra = streamed.exceptAll(replay).count()
     assert (missing, extra) == (0, 0)
+
+
+def test_movement_and_ingest_streams_over_several_batches(spark, odd_dir, scratch_dir):
+    import os
+
+    root, _ = _split_by_arrival(spark, odd_dir, scratch_dir, "telemetry")
+    moved = S.movement_stream(spark, root, os.path.join(scratch_dir, "lake-m"))
+    batch = B.unexpected_movement(spark, odd_dir).select("msg_partition", "msg_offset", "event_id", "container_id",
+                                                         "distance_m")
+    assert _same(moved, batch)
+    root2, _ = _split_by_arrival(spark, odd_dir, os.path.join(scratch_dir, "m"), "messages")
+    streamed = sorted(J.ingest_stream(spark, root2, os.path.join(scratch_dir, "lake-i")).collect())
+    once = sorted(I.ingest_batch(spark, odd_dir, os.path.join(scratch_dir, "lake-b")).collect())
+    assert streamed == once
+    state_s = spark.read.parquet(os.path.join(scratch_dir, "lake-b", "state_containers_base"))
+    from quaystream.sources import lake as L
+    streamed_state = L.read_state(spark, os.path.join(scratch_dir, "lake-i"), "containers",
+                                  L.last_commit(spark, os.path.join(scratch_dir, "lake-i")))
+    cols = ["container_id", "vessel_id", "current_lat", "current_lon", "prev_lat", "prev_lon", "is_flagged"]
+    assert _same(streamed_state.select(*cols), state_s.select(*cols))
