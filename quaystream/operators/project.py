@@ -68,3 +68,15 @@ def project_rows(events: DataFrame, extra: tuple[str, ...] = ()) -> DataFrame:
 def project_events(telemetry: DataFrame) -> DataFrame:
     """One event-table row per distinct reading, at stored precision, keeping the raw payload."""
     return project_rows(distinct_records(telemetry))
+
+
+# Reference SQL (DuckDB) of the sensor classification.
+CLASSIFY_SENSORS_SQL = """
+SELECT DISTINCT sensor_id,
+       CASE WHEN contains(sensor_id, 'GPS') THEN 'GPS'
+            WHEN contains(sensor_id, 'TEMP') THEN 'TEMPERATURE'
+            WHEN contains(sensor_id, 'MOV') THEN 'MOVEMENT'
+            WHEN contains(sensor_id, 'EQP') THEN 'EQUIPMENT_STATUS'
+            ELSE 'COMBINED' END AS sensor_type
+FROM telemetry
+"""

@@ -315,3 +315,30 @@ def recent_events(telemetry: DataFrame, containers: DataFrame, since: Column,
     loose = (loose.withColumn("stored_lat", _null_double()).withColumn("stored_lon", _null_double())
              .withColumn("distance_m", _null_double()).withColumn("moved", F.lit(False)))
     return with_hits(walked.unionByName(loose), cfg)
+
+
+# Reference SQL (DuckDB) of the single-reading rules, one statement per rule.
+_RULE_SQL = """
+SELECT DISTINCT msg_partition, msg_offset, event_id, sensor_id, {value} AS detected_value,
+       {threshold} AS threshold_value, {description} AS description
+FROM telemetry WHERE {condition}
+"""
+HIGH_TEMPERATURE_SQL = _RULE_SQL.format(
+    value="temperature", threshold="85.0", condition="temperature > 85.0",
+    description="'Temperature ' || CAST(temperature AS VARCHAR) || '°C exceeds threshold 85.0°C'")
+INVALID_GPS_SQL = _RULE_SQL.format(
+    value="latitude", threshold="CAST(NULL AS DOUBLE)",
+    condition=("latitude IS NOT NULL AND longitude IS NOT NULL "
+               "AND NOT (latitude BETWEEN 33.0 AND 34.5 AND longitude BETWEEN -8.5 AND -7.0)"),
+    description="'GPS (' || CAST(latitude AS VARCHAR) || ', ' || CAST(longitude AS VARCHAR) || ') outside port bounds.'")
+EQUIPMENT_ERROR_SQL = _RULE_SQL.format(
+    value="CAST(NULL AS DOUBLE)", threshold="CAST(NULL AS DOUBLE)", condition="equipment_status IN ('ERROR', 'OFFLINE')",
+    description="'Equipment reported status: ' || equipment_status")
+LOW_BATTERY_SQL = _RULE_SQL.format(
+    value="battery_level", threshold="15.0", condition="battery_level < 15.0",
+    description="'Sensor ' || sensor_id || ' battery at ' || printf('%.1f', battery_level) || '% (threshold 15.0%)'")
+SPEED_VIOLATION_SQL = _RULE_SQL.format(
+    value="speed_kmh", threshold="25.0",
+    condition=("zone IN ('YARD_NORTH', 'YARD_SOUTH', 'WAREHOUSE_1', 'WAREHOUSE_2', 'GATE_ENTRY', 'GATE_EXIT') "
+               "AND speed_kmh > 25.0"),
+    description="'Speed ' || CAST(speed_kmh AS VARCHAR) || ' km/h exceeds limit 25.0 km/h in ' || zone")

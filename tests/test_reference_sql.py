@@ -8,7 +8,7 @@ import math
 import duckdb
 import pytest
 
-from quaystream.operators import offline, reports, resolve, rules, state
+from quaystream.operators import offline, project, reports, resolve, rules, state
 from quaystream.plans import batch as B
 from tests.conftest import data_dir
 
@@ -52,6 +52,12 @@ CASES = {
     "container_summary": (lambda s, r: B.container_summary(s, r), reports.CONTAINER_SUMMARY_SQL),
     "offline_episodes": (lambda s, r: B.offline_episodes(s, r), offline.OFFLINE_EPISODES_SQL.format(as_of=AS_OF)),
     "resolve_anomalies": (lambda s, r: B.resolve_anomalies(s, r), resolve.RESOLVE_ANOMALIES_SQL),
+    "high_temperature": (lambda s, r: B.high_temperature(s, r), rules.HIGH_TEMPERATURE_SQL),
+    "invalid_gps": (lambda s, r: B.invalid_gps(s, r), rules.INVALID_GPS_SQL),
+    "equipment_error": (lambda s, r: B.equipment_error(s, r), rules.EQUIPMENT_ERROR_SQL),
+    "low_battery": (lambda s, r: B.low_battery(s, r), rules.LOW_BATTERY_SQL),
+    "speed_violation": (lambda s, r: B.speed_violation(s, r), rules.SPEED_VIOLATION_SQL),
+    "classify_sensors": (lambda s, r: B.classify_sensors(s, r), project.CLASSIFY_SENSORS_SQL),
 }
 
 
