@@ -132,3 +132,22 @@ def configured_sender(spark):
     """The HTTP sender named by ``spark.quaystream.alerts.url``, or None."""
     url = spark.conf.get(ALERT_URL_CONF, None)
     return http_sender(url) if url else None
+
+
+# Reference SQL (DuckDB) of the alert texts of logged anomalies.
+_ZONE_TEXT_SQL = "CASE WHEN zone IS NULL OR zone = '' THEN 'Inconnue' ELSE replace(zone, '_', ' ') END"
+ANOMALY_ALERTS_SQL = f"""
+SELECT id, sensor_id, anomaly_type,
+       '🚨 *Nouvelle Anomalie : ' || replace(anomaly_type, '_', ' ') || '*' || chr(10)
+       || 'Sévérité : `' || severity || '`' || chr(10)
+       || 'Capteur : `' || sensor_id || '` (Zone: ' || {_ZONE_TEXT_SQL} || ')' || chr(10)
+       || 'Détails : ' || description AS message
+FROM anomalies WHERE anomaly_type <> 'SENSOR_OFFLINE'
+"""
+OFFLINE_ALERTS_SQL = f"""
+SELECT id, sensor_id, anomaly_type,
+       '⚠️ *Alerte Capteur Hors Ligne*' || chr(10) || 'Sévérité : `HIGH`' || chr(10)
+       || 'Capteur : `' || sensor_id || '` (Zone: ' || {_ZONE_TEXT_SQL} || ')' || chr(10)
+       || 'Détails : Le capteur ne répond plus depuis plus de 5 minutes.' AS message
+FROM anomalies WHERE anomaly_type = 'SENSOR_OFFLINE'
+"""

@@ -175,3 +175,16 @@ def container_positions(state: DataFrame, as_of: _dt.datetime, cfg: TerminalConf
         F.col("current_lon").cast("double").alias("longitude"),
         "equipment_status", F.col("temperature_celsius").cast("double").alias("temperature_celsius"),
         "is_flagged", "last_seen")
+
+
+# Reference SQL (DuckDB) of the first page of sensors and of anomalies with default filters.
+LIST_SENSORS_SQL = """
+SELECT CAST(row_number() OVER (ORDER BY sensor_id) AS INTEGER) AS position, sensor_id, sensor_type, zone,
+       is_active, last_seen
+FROM sensors ORDER BY sensor_id LIMIT 100
+"""
+LIST_ANOMALIES_SQL = """
+SELECT CAST(row_number() OVER (ORDER BY detected_at DESC, id) AS INTEGER) AS position, id, sensor_id, container_id,
+       anomaly_type, severity, description, detected_at, is_resolved, resolved_by, resolved_at
+FROM anomalies ORDER BY detected_at DESC, id LIMIT 50
+"""

@@ -93,3 +93,31 @@ def open_anomaly_feed(anomalies: DataFrame, as_of: _dt.datetime, size: int = 20)
         "id", "anomaly_type", "severity", "sensor_id", "zone", "detected_at").orderBy(*order).limit(size)
     labelled = top.withColumn("age", age_label(seconds_since(ts_lit(as_of), F.col("detected_at"))))
     return with_position_small(labelled, order)
+
+
+# Reference SQL (DuckDB) of the board classifications; {health} and {zone_stats}
+# are the sensor-health and zone-statistics statements.
+BATTERY_BANDS_SQL = """
+SELECT sensor_id, avg_battery,
+       CASE WHEN avg_battery IS NULL THEN 'unknown' WHEN avg_battery < 15 THEN 'red'
+            WHEN avg_battery < 35 THEN 'orange' ELSE 'green' END AS battery_band
+FROM ({health})
+"""
+SIGNAL_BANDS_SQL = """
+SELECT sensor_id, avg_signal AS avg_signal_dbm,
+       CASE WHEN avg_signal IS NULL THEN 'unknown' WHEN avg_signal > -65 THEN 'green'
+            WHEN avg_signal > -80 THEN 'yellow' ELSE 'red' END AS signal_band
+FROM ({health})
+"""
+SENSOR_ONLINE_STATUS_SQL = """
+SELECT sensor_id, is_active, minutes_since_last,
+       CASE WHEN is_active = false OR coalesce(minutes_since_last > 5, false) THEN 'OFFLINE' ELSE 'ONLINE' END
+           AS online_status
+FROM ({health})
+"""
+ZONE_HEALTH_SQL = """
+SELECT zone, anomaly_count,
+       CASE WHEN anomaly_count > 5 THEN 'danger' WHEN anomaly_count > 0 THEN 'warn' ELSE 'ok' END AS level,
+       CASE WHEN zone IS NULL THEN '?' ELSE replace(zone, '_', ' ') END AS label
+FROM ({zone_stats})
+"""

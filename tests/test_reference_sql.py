@@ -8,7 +8,7 @@ import math
 import duckdb
 import pytest
 
-from quaystream.operators import offline, project, reports, resolve, rules, state
+from quaystream.operators import alerts, lookups, offline, project, reports, resolve, rules, state, status
 from quaystream.plans import batch as B
 from tests.conftest import data_dir
 
@@ -38,6 +38,9 @@ def duck(root, sql):
     return con.execute(sql).fetchall()
 
 
+HEALTH = reports.SENSOR_HEALTH_SQL.format(state=state.SENSOR_STATE_SQL, as_of=AS_OF)
+ZONES = reports.LIVE_ZONE_STATS_SQL.format(flags=rules.FLAG_EVENTS_SQL, state=state.SENSOR_STATE_SQL, as_of=AS_OF)
+
 CASES = {
     "flag_events": (lambda s, r: B.flag_events(s, r), rules.FLAG_EVENTS_SQL),
     "sensor_state": (lambda s, r: B.sensor_state(s, r), state.SENSOR_STATE_SQL),
@@ -58,6 +61,15 @@ CASES = {
     "low_battery": (lambda s, r: B.low_battery(s, r), rules.LOW_BATTERY_SQL),
     "speed_violation": (lambda s, r: B.speed_violation(s, r), rules.SPEED_VIOLATION_SQL),
     "classify_sensors": (lambda s, r: B.classify_sensors(s, r), project.CLASSIFY_SENSORS_SQL),
+    "anomaly_alerts": (lambda s, r: B.anomaly_alerts(s, r), alerts.ANOMALY_ALERTS_SQL),
+    "offline_alerts": (lambda s, r: B.offline_alerts(s, r), alerts.OFFLINE_ALERTS_SQL),
+    "battery_bands": (lambda s, r: B.battery_bands(s, r), status.BATTERY_BANDS_SQL.format(health=HEALTH)),
+    "signal_bands": (lambda s, r: B.signal_bands(s, r), status.SIGNAL_BANDS_SQL.format(health=HEALTH)),
+    "sensor_online_status": (lambda s, r: B.sensor_online_status(s, r),
+                             status.SENSOR_ONLINE_STATUS_SQL.format(health=HEALTH)),
+    "zone_health": (lambda s, r: B.zone_health(s, r), status.ZONE_HEALTH_SQL.format(zone_stats=ZONES)),
+    "list_sensors": (lambda s, r: B.list_sensors(s, r), lookups.LIST_SENSORS_SQL),
+    "list_anomalies": (lambda s, r: B.list_anomalies(s, r), lookups.LIST_ANOMALIES_SQL),
 }
 
 
