@@ -188,3 +188,12 @@ SELECT CAST(row_number() OVER (ORDER BY detected_at DESC, id) AS INTEGER) AS pos
        anomaly_type, severity, description, detected_at, is_resolved, resolved_by, resolved_at
 FROM anomalies ORDER BY detected_at DESC, id LIMIT 50
 """
+
+# Reference SQL (DuckDB; {state} is the container-state statement, {as_of} a TIMESTAMPTZ literal)
+# of the containers seen in the last 15 minutes.
+CONTAINER_POSITIONS_SQL = """
+SELECT container_id, vessel_id, current_zone AS zone, CAST(current_lat AS DOUBLE) AS latitude,
+       CAST(current_lon AS DOUBLE) AS longitude, equipment_status,
+       CAST(temperature_celsius AS DOUBLE) AS temperature_celsius, is_flagged, last_seen
+FROM ({state}) WHERE last_seen >= {as_of} - INTERVAL 15 MINUTE
+"""

@@ -179,3 +179,50 @@ def with_audit_stamps(new_state: DataFrame, prior: DataFrame, key: str, touched:
     j = new_state.join(old, key, "left").join(hit, key, "left")
     return j.withColumn("created_at", F.coalesce(F.col("_c"), run)).withColumn(
         "updated_at", F.when(F.col("_touched"), run).otherwise(F.col("_u"))).drop("_c", "_u", "_touched")
+
+
+# Reference SQL (DuckDB; {flags} is the event-flag statement) of the container upsert: last
+# reading's values with nulls, the last non-null vessel, the pair held before the last reading,
+# and the flag carried over.
+CONTAINER_STATE_SQL = """
+WITH flags AS ({flags}),
+ev AS (
+    SELECT t.*, f.is_anomaly FROM (
+        SELECT * EXCLUDE (copy_no) FROM (
+            SELECT *, row_number() OVER (PARTITION BY msg_partition, msg_offset ORDER BY msg_ts) AS copy_no
+            FROM telemetry) WHERE copy_no = 1 AND container_id IS NOT NULL AND container_id <> '') t
+    JOIN flags f USING (msg_partition, msg_offset)
+),
+walked AS (
+    SELECT *,
+           row_number() OVER (PARTITION BY container_id ORDER BY msg_ts DESC, msg_partition DESC, msg_offset DESC) AS rn,
+           row_number() OVER w AS fwd,
+           lag(round(latitude, 7)) OVER w AS plat, lag(round(longitude, 7)) OVER w AS plon
+    FROM ev WINDOW w AS (PARTITION BY container_id ORDER BY msg_ts, msg_partition, msg_offset)
+),
+per AS (
+    SELECT container_id,
+           arg_max(vessel_id, (msg_ts, msg_partition, msg_offset)) FILTER (WHERE vessel_id IS NOT NULL) AS vessel,
+           bool_or(is_anomaly) AS flagged
+    FROM ev GROUP BY container_id
+),
+last AS (SELECT w.*, p.vessel, p.flagged FROM walked w JOIN per p USING (container_id) WHERE rn = 1)
+SELECT coalesce(c.container_id, l.container_id) AS container_id, c.owner,
+       CASE WHEN c.container_id IS NOT NULL THEN c.container_type ELSE '20ft' END AS container_type,
+       c.max_weight_kg,
+       coalesce(l.vessel, c.vessel_id) AS vessel_id,
+       CASE WHEN l.container_id IS NOT NULL THEN l.zone ELSE c.current_zone END AS current_zone,
+       CASE WHEN l.container_id IS NOT NULL THEN CAST(round(l.latitude, 7) AS DECIMAL(10,7)) ELSE c.current_lat END AS current_lat,
+       CASE WHEN l.container_id IS NOT NULL THEN CAST(round(l.longitude, 7) AS DECIMAL(10,7)) ELSE c.current_lon END AS current_lon,
+       CASE WHEN l.container_id IS NULL THEN c.prev_lat WHEN l.fwd = 1 THEN c.current_lat
+            ELSE CAST(l.plat AS DECIMAL(10,7)) END AS prev_lat,
+       CASE WHEN l.container_id IS NULL THEN c.prev_lon WHEN l.fwd = 1 THEN c.current_lon
+            ELSE CAST(l.plon AS DECIMAL(10,7)) END AS prev_lon,
+       CASE WHEN l.container_id IS NOT NULL THEN coalesce(l.equipment_status, 'ACTIVE') ELSE c.equipment_status END
+           AS equipment_status,
+       CASE WHEN l.container_id IS NOT NULL THEN TRY_CAST(round(l.temperature, 2) AS DECIMAL(5,2))
+            ELSE c.temperature_celsius END AS temperature_celsius,
+       CASE WHEN l.container_id IS NOT NULL THEN l.event_ts ELSE c.last_seen END AS last_seen,
+       coalesce(c.is_flagged, false) OR coalesce(l.flagged, false) AS is_flagged
+FROM containers c FULL OUTER JOIN last l ON c.container_id = l.container_id
+"""

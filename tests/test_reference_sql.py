@@ -41,6 +41,8 @@ def duck(root, sql):
 HEALTH = reports.SENSOR_HEALTH_SQL.format(state=state.SENSOR_STATE_SQL, as_of=AS_OF)
 ZONES = reports.LIVE_ZONE_STATS_SQL.format(flags=rules.FLAG_EVENTS_SQL, state=state.SENSOR_STATE_SQL, as_of=AS_OF)
 
+CONTAINERS = state.CONTAINER_STATE_SQL.format(flags=rules.FLAG_EVENTS_SQL)
+
 CASES = {
     "flag_events": (lambda s, r: B.flag_events(s, r), rules.FLAG_EVENTS_SQL),
     "sensor_state": (lambda s, r: B.sensor_state(s, r), state.SENSOR_STATE_SQL),
@@ -70,6 +72,9 @@ CASES = {
     "zone_health": (lambda s, r: B.zone_health(s, r), status.ZONE_HEALTH_SQL.format(zone_stats=ZONES)),
     "list_sensors": (lambda s, r: B.list_sensors(s, r), lookups.LIST_SENSORS_SQL),
     "list_anomalies": (lambda s, r: B.list_anomalies(s, r), lookups.LIST_ANOMALIES_SQL),
+    "container_state": (lambda s, r: B.container_state(s, r), CONTAINERS),
+    "container_positions": (lambda s, r: B.container_positions(s, r),
+                            lookups.CONTAINER_POSITIONS_SQL.format(state=CONTAINERS, as_of=AS_OF)),
 }
 
 
