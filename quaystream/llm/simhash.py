@@ -80,6 +80,18 @@ def _variants(fp: Column, max_bits: int) -> Column:
     return F.array(*keys)
 
 
+def _meets_first(x: Column, bit: Column, max_bits: int) -> Column:
+    """Whether ``bit`` names the first variant that fingerprints with difference ``x`` share,
+    so that a pair sharing several variants comes out of the join once."""
+    first = F.lit(False)
+    for start, length in reversed(_segments(max_bits)):
+        mask = (1 << length) - 1 << start
+        part = x.bitwiseAND(F.lit(mask - (1 << BITS) if mask >> 63 else mask))
+        here = bit.between(start, start + length - 1) & ((part != 0) | (bit == start))
+        first = F.when(F.bit_count(part) <= 1, here).otherwise(first)
+    return first
+
+
 def _certain_links(values: DataFrame, max_bits: int) -> DataFrame:
     """Links between fingerprints that differ only inside one aligned run of ``max_bits`` bits."""
     keys = []
@@ -105,9 +117,10 @@ def linked_fingerprints(values: DataFrame, max_bits: int) -> DataFrame:
     index = merged.select("fp", "family", F.explode(_variants(F.col("fp"), max_bits)).alias("key")).select(
         "fp", "family", "key.bit", "key.rest")
     other = index.select(F.col("fp").alias("fp2"), F.col("family").alias("family2"), "bit", "rest")
+    difference = F.col("fp").bitwiseXOR(F.col("fp2"))
     links = (index.join(other, ["bit", "rest"])
              .filter(F.col("family") < F.col("family2"))
-             .filter(F.bit_count(F.col("fp").bitwiseXOR(F.col("fp2"))) <= max_bits)
+             .filter((F.bit_count(difference) <= max_bits) & _meets_first(difference, F.col("bit"), max_bits))
              .select(F.col("family").alias("a"), F.col("family2").alias("b")).distinct())
     joined = components(links)
     return merged.join(joined, F.col("family") == F.col("node"), "left").select(
