@@ -219,14 +219,14 @@ def removed_spans(starts: list[dict], length: int) -> list[tuple[int, int]]:
 
 
 def remove_repeats(docs: DataFrame, key: str = "doc_id", text: str = "text", length: int = 400,
-                   keep_first: bool = True) -> DataFrame:
+                   keep_first: bool = True, as_bytes: bool = False) -> DataFrame:
     """``docs`` with repeated passages cut out, and ``removed``: the cut (from, to) byte ranges of its text.
 
     A byte is cut if a string of ``length`` bytes over it also starts elsewhere,
     in this or another document; with ``keep_first`` only if it starts earlier,
-    in the order of ``key`` and place, so that the first copy stays. The column
-    ``text`` becomes binary: the remaining UTF-8 bytes, since a passage may begin
-    or end inside a character.
+    in the order of ``key`` and place, so that the first copy stays. A passage may
+    begin or end inside a character: the rest of that character goes too, unless
+    ``as_bytes`` asks for the exact remaining UTF-8 bytes in a binary column.
 
     Null texts count as empty. Rows that repeat both key and text are one
     document when deciding which copy is first; without ``keep_first`` they are
@@ -243,8 +243,10 @@ def remove_repeats(docs: DataFrame, key: str = "doc_id", text: str = "text", len
                 kept.append(b"".join(data[a:b] for a, b in zip(edges[::2], edges[1::2])))
                 spans.append([{"from": a, "to": b} for a, b in gone])
             others = [c for c in batch.schema.names if c not in ("_text", "starts")]
+            left = pa.array(kept, pa.binary()) if as_bytes else pa.array(
+                [data.decode("utf-8", "ignore") for data in kept], pa.string())
             yield pa.RecordBatch.from_arrays(
-                [*(batch.column(c) for c in others), pa.array(kept, pa.binary()),
+                [*(batch.column(c) for c in others), left,
                  pa.array(spans, pa.list_(pa.struct([("from", pa.int64()), ("to", pa.int64())])))],
                 [*others, text, "removed"])
 
@@ -255,13 +257,13 @@ def remove_repeats(docs: DataFrame, key: str = "doc_id", text: str = "text", len
     joined = docs.select(*others, body.alias("_text"), doc.alias("_doc")).join(
         starts.withColumnRenamed("doc", "_doc"), "_doc", "left").drop("_doc")
     kinds = ", ".join(f"`{f.name}` {f.dataType.simpleString()}" for f in joined.schema if f.name in others)
-    return joined.mapInArrow(cut, f"{kinds}, `{text}` binary, removed array<struct<from: long, to: long>>")
+    return joined.mapInArrow(cut, f"{kinds}, `{text}` {'binary' if as_bytes else 'string'}, removed array<struct<from: long, to: long>>")
 
 
 def document_repeats(spark: SparkSession, root: str) -> DataFrame:
     """Per document, what goes when every copy of a repeated 400-byte string is cut."""
     docs = read_table(spark, root, "documents").select("doc_id", "text")
-    cut = remove_repeats(docs, keep_first=False)
+    cut = remove_repeats(docs, keep_first=False, as_bytes=True)
     gone = F.aggregate("removed", F.lit(0).cast("long"), lambda n, r: n + r["to"] - r["from"])
     return cut.select("doc_id", (F.octet_length("text") + gone).cast("long").alias("n_bytes"),
                       gone.alias("n_removed"), F.size("removed").cast("long").alias("n_spans"),

@@ -101,6 +101,29 @@ def _terms(text: str | None) -> set[str]:
     return words | {w[:n] + "*" for w in words for n in _PREFIXES if len(w) > n}
 
 
+def _independent(docs: DataFrame, terms: set[str], least: int) -> set[str]:
+    """The terms seen in at least ``least`` different surroundings and in mostly different ones.
+
+    A rare word of one toxic text that has many copies is not evidence; its neighbours never change.
+    """
+
+    def look(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for batch in batches:
+            seen = []
+            for body in batch.column("_text").to_pylist():
+                words = ["", *_TOKEN.findall((body or "").lower()), ""]
+                for before, word, after in zip(words, words[1:], words[2:]):
+                    for term in (word, *(word[:n] + "*" for n in _PREFIXES if len(word) > n)):
+                        if term in terms:
+                            seen.append((term, f"{before} {after}"))
+            yield pa.RecordBatch.from_arrays([pa.array([s[k] for s in seen], pa.string()) for k in (0, 1)],
+                                             ["term", "around"])
+
+    places = docs.mapInArrow(look, "term string, around string").groupBy("term", "around").count()
+    found = places.groupBy("term").agg(F.count(F.lit(1)).alias("kinds"), F.sum("count").alias("all"))
+    return {r.term for r in found.filter((F.col("kinds") >= least) & (2 * F.col("kinds") > F.col("all"))).collect()}
+
+
 def _association(hits: Column, others: Column, toxic: int, clean: int):
     """The log-likelihood ratio of a term's documents against the labels' shares."""
     n, share = hits + others, toxic / (toxic + clean)
@@ -152,9 +175,10 @@ def fit(labelled: DataFrame, text: str = "text", label: str = "toxic", key: str
     if toxic and clean:
         terms = chosen.mapInArrow(count, "term string, hits long, others long").groupBy("term").agg(
             F.sum("hits").alias("hits"), F.sum("others").alias("others"))
-        strong = terms.filter((F.col("hits") * clean > 20 * F.col("others") * toxic)
+        strong = terms.filter((F.col("hits") > 50 * F.col("others"))
                               & (_association(F.col("hits"), F.col("others"), toxic, clean) > min_association))
         words = {r.term for r in strong.select("term").collect()}  # bounded by the sample
+        words = _independent(chosen.filter("_label = 1"), words, least=5)
     beginnings = frozenset(w[:-1] for w in words if w.endswith("*"))
     model = ToxicityModel(frozenset(w for w in words if not w.endswith("*")), beginnings,
                           (START_BIAS, *(w for _, _, w in KINDS)))
