@@ -9,7 +9,7 @@ _HEX32 = "[0-9a-fA-F]{32}"
 _HEX_DASHED = "[0-9a-fA-F]{8}-[0-9a-fA-F]{4}-[0-9a-fA-F]{4}-[0-9a-fA-F]{4}-[0-9a-fA-F]{12}"
 _UUID_BODY = f"(?:{_HEX32}|{_HEX_DASHED})"
 # Accepted spellings: bare, in braces, or after the urn:uuid: prefix.
-UUID_PATTERN = rf"^(?:\{{({_UUID_BODY})\}}|urn:uuid:({_UUID_BODY})|({_UUID_BODY}))$"
+UUID_PATTERN = rf"^(?:\{{({_UUID_BODY})\}}|urn:uuid:({_UUID_BODY})|({_UUID_BODY}))\z"
 
 
 def _dashed(hex32: Column) -> Column:

@@ -128,6 +128,12 @@ def delivery_report(outbox: DataFrame, send) -> DataFrame:
     return outbox.mapInPandas(deliver, "sensor_id string, anomaly_type string, status string")
 
 
+def configured_ids(spark) -> tuple[str | None, str | None]:
+    """The bot and chat id set for the session."""
+    return (spark.conf.get("spark.quaystream.alerts.bot_id", None),
+            spark.conf.get("spark.quaystream.alerts.chat_id", None))
+
+
 def configured_sender(spark):
     """The HTTP sender named by ``spark.quaystream.alerts.url``, or None."""
     url = spark.conf.get(ALERT_URL_CONF, None)

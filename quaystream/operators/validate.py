@@ -24,7 +24,6 @@ from quaystream.config import DEFAULT_CONFIG, TerminalConfig
 from quaystream.functions.ids import canonical_uuid
 from quaystream.functions.timegrid import utc_date
 from quaystream.operators.events import has_container
-from quaystream.sources.tables import spread
 
 STRING_FIELDS = ("event_id", "sensor_id", "zone", "container_id", "vessel_id", "equipment_status")
 NUMBER_FIELDS = ("battery_level", "signal_strength", "latitude", "longitude", "speed_kmh", "heading_degrees",
@@ -46,9 +45,11 @@ STAGES = ("parse_payloads", "validate_payloads", "enforce_constraints", "check_v
 _JSON_WS = "^[ \\t\\n\\r]+"
 _DECIMAL_TEXT = r"^[+-]?([0-9]+(\.[0-9]*)?|\.[0-9]+)([eE][+-]?[0-9]+)?$"
 _EPOCH_TEXT = r"^[+-]?[0-9]+(\.[0-9]+)?$"
-_ISO_TEXT = (r"^[0-9]{4}-[0-9]{2}-[0-9]{2}([Tt ][0-9]{2}:[0-9]{2}(:[0-9]{2}(\.[0-9]{1,9})?)?"
-             r"([Zz]|[+-][0-9]{2}(:?[0-9]{2})?)?)?$")
+# date, hours and minutes, seconds, offset
+_ISO_TEXT = (r"^([0-9]{4}-[0-9]{2}-[0-9]{2})(?:[Tt ]([0-9]{2}:[0-9]{2})(:[0-9]{2}(?:\.[0-9]{1,9})?)?"
+             r"([Zz]|[+-][0-9]{2}(?::?[0-9]{2})?)?)?$")
 _MS_THRESHOLD = 2e10
+_TIMESTAMP_MICROS = (-62_135_596_800_000_000.0, 253_402_300_799_000_000.0)
 
 
 def computed_once(df: DataFrame, exprs: dict[str, Column]) -> DataFrame:
@@ -68,23 +69,24 @@ def decode_records(messages: DataFrame) -> DataFrame:
 
     Spark's JSON parser already refuses NaN, Infinity and repeated keys; it
     stops after the first value, so the text is also parsed inside an array
-    with a trailing sentinel element, which only succeeds when nothing but
-    white space follows the value.
+    with a trailing sentinel element and as an object's only value. Text after
+    the value may close one of the two early, but not both.
     """
     text = F.col("msg_value").cast("string")
-    d = computed_once(spread(messages), {
+    d = computed_once(messages, {
         "_text": text,
         "_utf8": F.is_valid_utf8(text),
         "_v": F.try_parse_json(text),
         "_boxed": F.try_parse_json(F.concat(F.lit("["), text, F.lit(",0]"))),
+        "_keyed": F.try_parse_json(F.concat(F.lit('{"v":'), text, F.lit("}"))),
     })
     sentinel_ok = ((F.try_variant_get(F.col("_boxed"), "$[1]", "int") == 0)
                    & F.expr("try_variant_get(_boxed, '$[2]')").isNull())
-    strict = F.col("_v").isNotNull() & F.coalesce(sentinel_ok, F.lit(False))
+    strict = F.col("_v").isNotNull() & F.col("_keyed").isNotNull() & F.coalesce(sentinel_ok, F.lit(False))
     d = d.withColumn("parse_reason", F.when(~F.col("_utf8"), F.lit("not_utf8")).when(~strict, F.lit("not_json")))
     ok = F.col("parse_reason").isNull()
     return (d.withColumns({"payload": F.when(ok, F.col("_text")), "_v": F.when(ok, F.col("_v"))})
-            .drop("_text", "_utf8", "_boxed"))
+            .drop("_text", "_utf8", "_boxed", "_keyed"))
 
 
 def _get(name: str, kind: str | None = None) -> Column:
@@ -98,9 +100,9 @@ def _finite(value: Column) -> Column:
 
 
 def _epoch(x: Column) -> Column:
-    """Epoch seconds, or milliseconds above 2e10, to a timestamp."""
+    """Epoch seconds, or milliseconds above 2e10, to a timestamp; null outside the years 1 to 9999."""
     micros = F.when(F.abs(x) > F.lit(_MS_THRESHOLD), x * F.lit(1000.0)).otherwise(x * F.lit(1_000_000.0))
-    return F.timestamp_micros(F.round(micros).cast("long"))
+    return F.timestamp_micros(F.when(micros.between(*_TIMESTAMP_MICROS), F.round(micros)).try_cast("long"))
 
 
 _JSON_NUMBER = r"^-?[0-9]"
@@ -124,11 +126,10 @@ def _timestamp_from_json(j: Column) -> Column:
     """The timestamp field's value from its JSON text: epoch numbers or numeric strings
     (milliseconds above 2e10), or ISO-8601 text where no offset means UTC."""
     text = F.when(j.rlike(_QUOTED), _unquote(j)).when(j.rlike(_JSON_NUMBER), j)
-    iso = F.regexp_replace(text, r"^([0-9]{4}-[0-9]{2}-[0-9]{2})[Tt ]", "$1T")
-    zoned = text.rlike(r"[T ][0-9:.]+([Zz]|[+-][0-9]{2}(:?[0-9]{2})?)$")
+    part = lambda k, default: F.coalesce(F.nullif(F.regexp_extract(text, _ISO_TEXT, k), F.lit("")), F.lit(default))
+    iso = F.concat(part(1, ""), F.lit("T"), part(2, "00:00"), part(3, ":00"), F.upper(part(4, "Z")))
     return (F.when(text.rlike(_EPOCH_TEXT) | (j.rlike(_JSON_NUMBER)), _epoch(text.try_cast("double")))
-            .when(text.rlike(_ISO_TEXT),
-                  F.when(zoned, iso).otherwise(F.concat(iso, F.lit("Z"))).try_cast("timestamp")))
+            .when(text.rlike(_ISO_TEXT), iso.try_cast("timestamp")))
 
 
 def type_payloads(decoded: DataFrame) -> DataFrame:

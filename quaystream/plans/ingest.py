@@ -29,7 +29,8 @@ from quaystream.sources.tables import read_table
 
 EVENT_RESULT = ("msg_partition", "msg_offset", "event_id", "sensor_id", "container_id", "event_timestamp",
                 "is_anomaly")
-
+EVENT_RESULT_SCHEMA = ("msg_partition long, msg_offset long, event_id string, sensor_id string, container_id string, "
+                       "event_timestamp timestamp, is_anomaly boolean")
 
 COMPACT_EVERY = 16
 
@@ -74,7 +75,7 @@ def store_batch(spark: SparkSession, readings: DataFrame, prior_sensors: DataFra
         annotated = RU.annotate_events(readings, prior_containers, cfg).persist(StorageLevel.MEMORY_AND_DISK)
         try:
             L.write_events(project_rows(annotated, ("is_anomaly",)), lake, batch_id)
-            L.write_anomalies(RU.anomaly_rows(annotated, cfg), lake, batch_id)
+            anomalies = L.write_anomalies(RU.anomaly_rows(annotated, cfg), lake, batch_id)
             sensors = ST.upsert_sensors(prior_sensors, ST.last_sensor_readings(readings))
             L.write_state(ST.with_audit_stamps(sensors, prior_sensors, "sensor_id", readings, run_ts), lake,
                           "sensors", batch_id, full)
@@ -86,11 +87,10 @@ def store_batch(spark: SparkSession, readings: DataFrame, prior_sensors: DataFra
             L.commit_batch(spark, lake, batch_id, base=full)
         finally:
             annotated.unpersist()
-        written = L.read_tier(spark, lake, "anomalies").filter(F.col("batch") == batch_id)
-        L.write_outbox(A.outbox_rows(written, bot_id or "", chat_id or "", cfg), lake, batch_id)
+        written = L.read_batch(anomalies, lake, "anomalies", batch_id)
+        outbox = L.write_outbox(A.outbox_rows(written, bot_id or "", chat_id or "", cfg), lake, batch_id)
         if send is not None:
-            outbox = L.read_tier(spark, lake, "outbox").filter(F.col("batch") == batch_id)
-            L.write_deliveries(A.delivery_report(outbox, send), lake, batch_id)
+            L.write_deliveries(A.delivery_report(L.read_batch(outbox, lake, "outbox", batch_id), send), lake, batch_id)
     finally:
         readings.unpersist()
 
@@ -114,6 +114,8 @@ def ingest_records(spark: SparkSession, messages: DataFrame, vessels: DataFrame,
 
 def batch_events(spark: SparkSession, lake: str, batch_id: int) -> DataFrame:
     events = L.read_tier(spark, lake, "events")
+    if events is None:  # no record was ever accepted
+        return spark.createDataFrame([], EVENT_RESULT_SCHEMA)
     return events.filter(F.col("batch") == batch_id).select(*EVENT_RESULT)
 
 
@@ -121,9 +123,10 @@ def ingest_batch(spark: SparkSession, root: str, lake: str | None = None, batch_
                  run_ts: _dt.datetime = DEFAULT_AS_OF, cfg: TerminalConfig = DEFAULT_CONFIG) -> DataFrame:
     """Ingest the stored backlog of topic records end to end; returns the accepted events."""
     lake = lake or L.lake_root(spark, "ingest_batch", root)
+    bot_id, chat_id = A.configured_ids(spark)
     ingest_records(spark, read_table(spark, root, "messages"), read_table(spark, root, "vessels"),
                    read_table(spark, root, "sensors"), read_table(spark, root, "containers"), lake, batch_id,
-                   run_ts, cfg, send=A.configured_sender(spark))
+                   run_ts, cfg, bot_id, chat_id, A.configured_sender(spark))
     return batch_events(spark, lake, batch_id)
 
 

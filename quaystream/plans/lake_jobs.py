@@ -13,7 +13,9 @@ from pyspark.sql import functions as F
 
 from quaystream.config import DEFAULT_AS_OF, DEFAULT_CONFIG, TerminalConfig
 from quaystream.operators import alerts as A
+from quaystream.operators import offline as K
 from quaystream.operators import reports as R
+from quaystream.operators import resolve as S
 from quaystream.operators import rules as RU
 from quaystream.operators import validate as V
 from quaystream.operators.project import project_rows
@@ -23,28 +25,63 @@ from quaystream.sources.tables import TABLES, read_table
 from quaystream.sources.topic import read_telemetry as _read_records
 
 
-
 def read_telemetry(spark: SparkSession, root: str) -> DataFrame:
     """The stored topic dump as ``(value, msg_partition, msg_offset, ingest_ts)``, earliest first."""
     return _read_records(spark, root, streaming=False)
 
 
-def parse_payloads(spark: SparkSession, root: str) -> DataFrame:
+def _screened(spark: SparkSession, root: str, job: str, lake: str | None, cfg: TerminalConfig) -> str:
+    """Store what one screening stage rejects, with its reason; returns the lake folder."""
+    lake = lake or L.lake_root(spark, job, root)
+    rows = V.screen_messages(read_table(spark, root, "messages"), read_table(spark, root, "vessels"), cfg)
+    L.write_quarantine(rows.filter(F.col("stage") == job), lake, 0)
+    return lake
+
+
+def parse_payloads(spark: SparkSession, root: str, lake: str | None = None) -> DataFrame:
+    """Every record decoded or rejected; rejects go to the quarantine."""
+    _screened(spark, root, "parse_payloads", lake, DEFAULT_CONFIG)
     return V.parse_payloads(read_table(spark, root, "messages"))
 
 
-def validate_payloads(spark: SparkSession, root: str) -> DataFrame:
+def validate_payloads(spark: SparkSession, root: str, lake: str | None = None,
+                      run_ts: _dt.datetime = DEFAULT_AS_OF) -> DataFrame:
+    """Decoded records against the reading schema; rejects go to the quarantine, valid text to silver."""
+    lake = _screened(spark, root, "validate_payloads", lake, DEFAULT_CONFIG)
+    L.write_silver(V.type_payloads(V.decode_records(read_table(spark, root, "messages"))), lake, run_ts, 0)
     return V.validate_payloads(read_table(spark, root, "messages"))
 
 
-def enforce_constraints(spark: SparkSession, root: str, cfg: TerminalConfig = DEFAULT_CONFIG) -> DataFrame:
+def enforce_constraints(spark: SparkSession, root: str, cfg: TerminalConfig = DEFAULT_CONFIG,
+                        lake: str | None = None) -> DataFrame:
+    """Valid readings against the event table's constraints; rejects go to the quarantine."""
+    _screened(spark, root, "enforce_constraints", lake, cfg)
     return V.enforce_constraints(read_table(spark, root, "messages"), cfg)
 
 
-def check_vessel_refs(spark: SparkSession, root: str, cfg: TerminalConfig = DEFAULT_CONFIG) -> DataFrame:
+def check_vessel_refs(spark: SparkSession, root: str, cfg: TerminalConfig = DEFAULT_CONFIG,
+                      lake: str | None = None) -> DataFrame:
+    """Readings whose container names an unknown vessel are rejected, into the quarantine."""
+    _screened(spark, root, "check_vessel_refs", lake, cfg)
     return V.check_vessel_refs(read_table(spark, root, "messages"), read_table(spark, root, "vessels"), cfg)
 
 
+def offline_sweep(spark: SparkSession, root: str, as_of: _dt.datetime = DEFAULT_AS_OF,
+                  cfg: TerminalConfig = DEFAULT_CONFIG, lake: str | None = None) -> DataFrame:
+    """One offline sweep; the sensor state is stored with the silent sensors inactive."""
+    lake = lake or L.lake_root(spark, "offline_sweep", root)
+    L.write_state(K.apply_sweep(B.sensor_state(spark, root), as_of, cfg), lake, "sensors", 0, full=True)
+    return B.offline_sweep(spark, root, as_of, cfg)
+
+
+def resolve_anomalies(spark: SparkSession, root: str, lake: str | None = None) -> DataFrame:
+    """The anomaly log with resolutions applied; requests that can't be are stored with their reason."""
+    lake = lake or L.lake_root(spark, "resolve_anomalies", root)
+    anomalies, requests = read_table(spark, root, "anomalies"), read_table(spark, root, "resolutions")
+    L.write_snapshot(S.resolution_rejects(anomalies, requests), lake, "resolution_rejects", 0)
+    return S.resolve_anomalies(anomalies, requests)
+
+
 def quarantine_report(spark: SparkSession, root: str, cfg: TerminalConfig = DEFAULT_CONFIG) -> DataFrame:
     return V.quarantine_report(read_table(spark, root, "messages"), read_table(spark, root, "vessels"), cfg)
 
@@ -148,11 +185,14 @@ def register_views(spark: SparkSession, root: str, as_of: _dt.datetime = DEFAULT
 
 def dispatch_alerts(spark: SparkSession, root: str, as_of: _dt.datetime = DEFAULT_AS_OF,
                     bot_id: str | None = None, chat_id: str | None = None,
-                    cfg: TerminalConfig = DEFAULT_CONFIG) -> DataFrame:
+                    cfg: TerminalConfig = DEFAULT_CONFIG, lake: str | None = None, send=None) -> DataFrame:
     """Dispatch the readings' alert outbox to the chat bot service named by
-    ``spark.quaystream.alerts.url``; ids default to ``spark.quaystream.alerts.bot_id``
-    and ``spark.quaystream.alerts.chat_id``. Returns one delivery status per alert."""
-    bot_id = bot_id if bot_id is not None else spark.conf.get("spark.quaystream.alerts.bot_id", None)
-    chat_id = chat_id if chat_id is not None else spark.conf.get("spark.quaystream.alerts.chat_id", None)
+    ``spark.quaystream.alerts.url`` (or with ``send``); ids default to
+    ``spark.quaystream.alerts.bot_id`` and ``spark.quaystream.alerts.chat_id``.
+    The alerts are sent once, by this call; the result reads the stored outcomes."""
+    lake = lake or L.lake_root(spark, "dispatch_alerts", root)
+    own = A.configured_ids(spark)
+    bot_id, chat_id = (given if given is not None else default for given, default in zip((bot_id, chat_id), own))
     outbox = A.outbox_rows(B.anomaly_log(spark, root, as_of, cfg), bot_id or "", chat_id or "", cfg)
-    return A.delivery_report(outbox, A.configured_sender(spark))
+    report = L.write_deliveries(A.delivery_report(outbox, send or A.configured_sender(spark)), lake, 0)
+    return L.read_batch(report, lake, "deliveries", 0).drop("batch")

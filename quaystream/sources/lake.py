@@ -1,10 +1,10 @@
 """The terminal lake: bronze, silver and gold tiers, the event and anomaly
 tables, the quarantine, state snapshots and the alert outbox.
 
-Every writer is idempotent per batch: rows are written under their natural
-partition (a day or a month) and a ``batch`` partition, with dynamic partition
-overwrite, so replaying a batch after a failure replaces exactly what that
-batch wrote and never duplicates it. State snapshots are written per batch and
+Every writer is idempotent per batch: a batch's rows lie in a ``batch`` partition
+of their own, divided by day or month inside it, and writing a batch again
+replaces that partition whole. So a batch replayed after a failure, on another
+day or with other input leaves nothing of its first attempt. State snapshots are written per batch and
 become visible only once the batch's commit marker exists.
 """
 
@@ -63,6 +63,17 @@ def _overwrite_partitions(df: DataFrame, path: str, partition_cols: list[str], f
         writer.parquet(path)
 
 
+def _replace_partition(df: DataFrame, path: str, partition: str, value, inner: tuple[str, ...] = (),
+                       fmt: str = "parquet", options: dict | None = None) -> None:
+    """Write ``df`` as the whole content of one partition, whatever was there before."""
+    writer = (df.drop(partition).write.mode("overwrite").option("partitionOverwriteMode", "static")
+              .partitionBy(*inner).options(**(options or {})))
+    if fmt == "json":
+        writer = writer.option("ignoreNullFields", "false").option("timeZone", "UTC").option(
+            "timestampFormat", JSON_TIMESTAMP_FORMAT)
+    writer.format(fmt).save(os.path.join(path, f"{partition}={value}"))
+
+
 def read_tier(spark: SparkSession, root: str, name: str, fmt: str = "parquet", schema=None) -> DataFrame | None:
     """A stored tier, or None when nothing was written yet."""
     path = tier_path(root, name)
@@ -73,16 +84,28 @@ def read_tier(spark: SparkSession, root: str, name: str, fmt: str = "parquet", s
         if fmt == "json":
             return reader.option("timestampFormat", JSON_TIMESTAMP_FORMAT).json(path)
         return reader.parquet(path)
-    except AnalysisException:
+    except AnalysisException as error:
+        if error.getCondition() not in ("PATH_NOT_FOUND", "UNABLE_TO_INFER_SCHEMA"):
+            raise
         return None
 
 
+def read_batch(like: DataFrame, root: str, name: str, batch_id: int) -> DataFrame:
+    """What one batch wrote to a tier; ``like`` is what was written and gives the columns,
+    so that a batch without rows reads as an empty table."""
+    spark = like.sparkSession
+    stored = read_tier(spark, root, name, schema=like.schema)
+    if stored is None:
+        return spark.createDataFrame([], like.schema)
+    return stored.filter(F.col("batch") == batch_id)
+
+
 def write_bronze(decoded: DataFrame, root: str, run_ts: _dt.datetime, batch_id: int) -> DataFrame:
     """Every decoded record (valid or not), by UTC processing date."""
     rows = decoded.filter(F.col("payload").isNotNull()).select(
         "msg_partition", "msg_offset", "msg_ts", utc_date(ts_lit(run_ts)).alias("ingest_date"), "payload",
         F.lit(batch_id).cast("long").alias("batch"))
-    _overwrite_partitions(rows, tier_path(root, "bronze"), ["ingest_date", "batch"], fmt="json")
+    _replace_partition(rows, tier_path(root, "bronze"), "batch", batch_id, ("ingest_date",), fmt="json")
     return rows
 
 
@@ -96,7 +119,7 @@ def write_silver(screened: DataFrame, root: str, run_ts: _dt.datetime, batch_id:
     rows = screened.filter(F.col("payload").isNotNull() & F.col("schema_reason").isNull()).select(
         "msg_partition", "msg_offset", "msg_ts", utc_date(ts_lit(run_ts)).alias("ingest_date"), "payload",
         *SILVER_TYPED, F.lit(batch_id).cast("long").alias("batch"))
-    _overwrite_partitions(rows, tier_path(root, "silver"), ["ingest_date", "batch"])
+    _replace_partition(rows, tier_path(root, "silver"), "batch", batch_id, ("ingest_date",))
     return rows
 
 
@@ -105,7 +128,7 @@ def write_quarantine(screened: DataFrame, root: str, batch_id: int) -> DataFrame
     rows = screened.filter(F.col("stage") != "accepted").select(
         "msg_partition", "msg_offset", "msg_ts", "msg_value", "stage", "reject_reason",
         utc_date(F.col("msg_ts")).alias("day"), F.lit(batch_id).cast("long").alias("batch"))
-    _overwrite_partitions(rows, tier_path(root, "quarantine"), ["day", "batch"])
+    _replace_partition(rows, tier_path(root, "quarantine"), "batch", batch_id, ("day",))
     return rows
 
 
@@ -122,7 +145,7 @@ def write_events(rows: DataFrame, root: str, batch_id: int) -> DataFrame:
            .sortWithinPartitions("event_month", "event_timestamp"))
     # a bloom filter per row group lets one container's history skip the others' row groups
     # (Parquet writes it once a row group holds too many containers for a dictionary)
-    _overwrite_partitions(out, tier_path(root, "events"), ["event_month", "batch"],
+    _replace_partition(out, tier_path(root, "events"), "batch", batch_id, ("event_month",),
                           options={"parquet.bloom.filter.enabled#container_id": "true"})
     return out
 
@@ -135,7 +158,7 @@ def write_anomalies(rows: DataFrame, root: str, batch_id: int) -> DataFrame:
            .withColumn("created_at", F.current_timestamp())
            .withColumn("detected_date", utc_date(F.col("detected_at")))
            .withColumn("batch", F.lit(batch_id).cast("long")))
-    _overwrite_partitions(out, tier_path(root, "anomalies"), ["detected_date", "batch"])
+    _replace_partition(out, tier_path(root, "anomalies"), "batch", batch_id, ("detected_date",))
     return out
 
 
@@ -150,14 +173,14 @@ def write_gold(snapshot: DataFrame, root: str) -> DataFrame:
 
 def write_outbox(alerts: DataFrame, root: str, batch_id: int) -> DataFrame:
     out = alerts.withColumn("batch", F.lit(batch_id).cast("long"))
-    _overwrite_partitions(out, tier_path(root, "outbox"), ["batch"])
+    _replace_partition(out, tier_path(root, "outbox"), "batch", batch_id)
     return out
 
 
 def write_deliveries(report: DataFrame, root: str, batch_id: int) -> DataFrame:
     """Delivery outcome of each outbox alert of a batch."""
     out = report.withColumn("batch", F.lit(batch_id).cast("long"))
-    _overwrite_partitions(out, tier_path(root, "deliveries"), ["batch"])
+    _replace_partition(out, tier_path(root, "deliveries"), "batch", batch_id)
     return out
 
 
@@ -177,13 +200,13 @@ def write_state(state: DataFrame | None, root: str, name: str, batch_id: int, fu
     if state is None:
         return
     tier = f"state_{name}_base" if full else f"state_{name}_delta"
-    _overwrite_partitions(state.withColumn("batch", F.lit(batch_id).cast("long")), tier_path(root, tier), ["batch"])
+    _replace_partition(state, tier_path(root, tier), "batch", batch_id)
 
 
 def commit_batch(spark: SparkSession, root: str, batch_id: int, base: bool = True) -> None:
     marker = spark.range(1).select(F.lit(batch_id).cast("long").alias("batch"), F.lit(base).alias("base"),
                                    F.current_timestamp().alias("committed_at"))
-    _overwrite_partitions(marker.coalesce(1), tier_path(root, "commits"), ["batch"])
+    _replace_partition(marker.coalesce(1), tier_path(root, "commits"), "batch", batch_id)
 
 
 def _commits(spark: SparkSession, root: str) -> DataFrame | None:
@@ -229,7 +252,7 @@ def read_state(spark: SparkSession, root: str, name: str, upto: int) -> DataFram
 
 def write_snapshot(df: DataFrame, root: str, name: str, batch_id: int) -> None:
     """A small table (one row per topic partition) written whole with each batch."""
-    _overwrite_partitions(df.withColumn("batch", F.lit(batch_id).cast("long")), tier_path(root, name), ["batch"])
+    _replace_partition(df, tier_path(root, name), "batch", batch_id)
 
 
 def read_snapshot(spark: SparkSession, root: str, name: str, batch_id: int) -> DataFrame:
@@ -272,7 +295,7 @@ def publish_lake_day(spark: SparkSession, root: str, target: str, day: _dt.date)
         part = tier.filter(F.col(key) == F.lit(day))
         if part.isEmpty():
             continue
-        parts = [key, "batch"] if "batch" in tier.columns else [key, "snapshot"]
-        _overwrite_partitions(part, tier_path(target, name), parts, fmt=fmt)
+        inner = "batch" if "batch" in tier.columns else "snapshot"
+        _replace_partition(part, tier_path(target, name), key, day.isoformat(), (inner,), fmt=fmt)
         published.append(name)
     return published

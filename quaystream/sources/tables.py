@@ -22,15 +22,3 @@ def read_table(spark: SparkSession, root: str, name: str) -> DataFrame:
     """One stored table as a DataFrame."""
     return spark.read.parquet(table_path(root, name))
 
-
-def spread(df: DataFrame) -> DataFrame:
-    """Spread a scan over the session's cores when it yields fewer partitions than that.
-
-    CPU-heavy row work (payload parsing) on a small table stored as one row
-    group would otherwise run in a single task. Large inputs come in many
-    splits already and are returned untouched, without a shuffle.
-    """
-    cores = df.sparkSession.sparkContext.defaultParallelism
-    if df.rdd.getNumPartitions() >= cores:
-        return df
-    return df.repartition(cores)

@@ -55,14 +55,16 @@ def ingest_stream(spark: SparkSession, root: str, lake: str | None = None, max_f
     lake = lake or L.lake_root(spark, "ingest_stream", root)
     vessels, sensors, containers = (read_table(spark, root, t) for t in ("vessels", "sensors", "containers"))
 
+    bot_id, chat_id = A.configured_ids(spark)
     send = A.configured_sender(spark)
 
     def handle(batch: DataFrame, batch_id: int) -> None:
         I.ingest_records(batch.sparkSession, batch, vessels, sensors, containers, lake, batch_id, _now(), cfg,
-                         send=send)
+                         bot_id, chat_id, send)
 
     _run(read_table_stream(spark, root, "messages", max_files_per_trigger), "ingest", lake, handle, trigger)
-    return L.read_tier(spark, lake, "events").select(*I.EVENT_RESULT)
+    events = L.read_tier(spark, lake, "events")
+    return spark.createDataFrame([], I.EVENT_RESULT_SCHEMA) if events is None else events.select(*I.EVENT_RESULT)
 
 
 def lake_tier_stream(spark: SparkSession, root: str, lake: str | None = None, max_files_per_trigger: int = 1,
@@ -156,8 +158,9 @@ def container_state_stream(spark: SparkSession, root: str, lake: str | None = No
 def alert_stream(spark: SparkSession, root: str, lake: str | None = None, max_files_per_trigger: int = 1,
                  cfg: TerminalConfig = DEFAULT_CONFIG, trigger: dict | None = None, bot_id: str = "bot-0",
                  chat_id: str = "chat-0") -> DataFrame:
-    """Rule-hit alerts from the reading stream, written to the outbox after each batch commits."""
+    """Rule-hit alerts from the reading stream, written to the outbox and sent after each batch commits."""
     lake = lake or L.lake_root(spark, "alert_stream", root)
+    send = A.configured_sender(spark)
     sensors, containers = read_table(spark, root, "sensors"), read_table(spark, root, "containers")
 
     def handle(batch: DataFrame, batch_id: int) -> None:
@@ -165,19 +168,21 @@ def alert_stream(spark: SparkSession, root: str, lake: str | None = None, max_fi
         prior_s, prior_c, full = I.prior_state(session, lake, batch_id, sensors, containers)
         prior_s, prior_c = I.touched_prior(batch, prior_s, prior_c, full)
         hits = RU.detect_anomalies(batch, prior_c, cfg)
-        L.write_anomalies(hits, lake, batch_id)
+        anomalies = L.write_anomalies(hits, lake, batch_id)
         walked = RU.container_events(batch, prior_c, cfg)
         L.write_state(prior_s if full else None, lake, "sensors", batch_id, full)
         new = ST.upsert_containers(prior_c, ST.reduce_container_events(walked))
         L.write_state(ST.with_audit_stamps(new, prior_c, "container_id", batch.filter(has_container()), _now()),
                       lake, "containers", batch_id, full)
         L.commit_batch(session, lake, batch_id, base=full)
-        written = L.read_tier(session, lake, "anomalies").filter(F.col("batch") == batch_id)
+        written = L.read_batch(anomalies, lake, "anomalies", batch_id)
         alerts = written.select("msg_partition", "msg_offset", "sensor_id", "anomaly_type", A.rule_alert_text(
             F.col("anomaly_type"), F.col("severity"), F.col("sensor_id"), F.col("zone"),
             F.col("description")).alias("message"))
-        L.write_outbox(alerts.withColumn("bot_id", F.lit(bot_id)).withColumn("chat_id", F.lit(chat_id)),
-                       lake, batch_id)
+        outbox = L.write_outbox(alerts.withColumn("bot_id", F.lit(bot_id)).withColumn("chat_id", F.lit(chat_id)),
+                                lake, batch_id)
+        if send is not None:
+            L.write_deliveries(A.delivery_report(L.read_batch(outbox, lake, "outbox", batch_id), send), lake, batch_id)
 
     _run(read_table_stream(spark, root, "telemetry", max_files_per_trigger), "alerts", lake, handle, trigger)
     return L.read_tier(spark, lake, "outbox").select("msg_partition", "msg_offset", "sensor_id", "anomaly_type",
