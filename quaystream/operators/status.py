@@ -5,7 +5,7 @@ from __future__ import annotations
 
 import datetime as _dt
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from quaystream.functions.numbering import with_position, with_position_small
@@ -95,6 +95,27 @@ def open_anomaly_feed(anomalies: DataFrame, as_of: _dt.datetime, size: int = 20)
     return with_position_small(labelled, order)
 
 
+def open_anomaly_feed_by_zone(anomalies: DataFrame, as_of: _dt.datetime, per_zone: int = 20) -> DataFrame:
+    """The newest unresolved anomalies of every zone, numbered from 1, with a human age label.
+
+    The rank limit is applied before the shuffle too, so a busy zone sends only
+    ``per_zone`` rows per task.
+    """
+    newest = Window.partitionBy("zone").orderBy(F.col("detected_at").desc(), F.col("id").asc())
+    top = anomalies.filter(~F.col("is_resolved")).withColumn("position", F.row_number().over(newest)).filter(
+        F.col("position") <= per_zone)
+    return top.select("zone", "position", "id", "anomaly_type", "severity", "sensor_id", "detected_at",
+                      age_label(seconds_since(ts_lit(as_of), F.col("detected_at"))).alias("age"))
+
+
+# Reference SQL (DuckDB) of the zone feed without its age label.
+ZONE_FEED_SQL = """
+SELECT zone, row_number() OVER (PARTITION BY zone ORDER BY detected_at DESC, id) AS position, id, anomaly_type,
+       severity, sensor_id, detected_at
+FROM anomalies WHERE NOT is_resolved
+QUALIFY position <= 20
+"""
+
 # Reference SQL (DuckDB) of the board classifications; {health} and {zone_stats}
 # are the sensor-health and zone-statistics statements.
 BATTERY_BANDS_SQL = """

@@ -14,6 +14,7 @@ from pyspark.sql import functions as F
 
 from quaystream.config import DEFAULT_AS_OF, DEFAULT_CONFIG, TerminalConfig
 from quaystream.operators import alerts as A
+from quaystream.operators import dwell
 from quaystream.operators import lookups as Q
 from quaystream.operators import offline as K
 from quaystream.operators import project as P
@@ -246,6 +247,15 @@ def open_anomaly_feed(spark: SparkSession, root: str, as_of: _dt.datetime = DEFA
     return D.open_anomaly_feed(_t(spark, root, "anomalies"), as_of)
 
 
+def open_anomaly_feed_by_zone(spark: SparkSession, root: str, as_of: _dt.datetime = DEFAULT_AS_OF,
+                              per_zone: int = 20) -> DataFrame:
+    return D.open_anomaly_feed_by_zone(_t(spark, root, "anomalies"), as_of, per_zone)
+
+
+def container_dwell(spark: SparkSession, root: str, cfg: TerminalConfig = DEFAULT_CONFIG) -> DataFrame:
+    return dwell.container_dwell(_t(spark, root, "telemetry"), cfg)
+
+
 # -- alerts and the anomaly log ------------------------------------------------
 
 def anomaly_alerts(spark: SparkSession, root: str) -> DataFrame:

@@ -8,7 +8,7 @@ import math
 import duckdb
 import pytest
 
-from quaystream.operators import alerts, lookups, offline, project, reports, resolve, rules, state, status
+from quaystream.operators import alerts, dwell, lookups, offline, project, reports, resolve, rules, state, status
 from quaystream.plans import batch as B
 from tests.conftest import data_dir
 
@@ -44,6 +44,8 @@ ZONES = reports.LIVE_ZONE_STATS_SQL.format(flags=rules.FLAG_EVENTS_SQL, state=st
 CONTAINERS = state.CONTAINER_STATE_SQL.format(flags=rules.FLAG_EVENTS_SQL)
 
 CASES = {
+    "container_dwell": (lambda s, r: B.container_dwell(s, r), dwell.CONTAINER_DWELL_SQL),
+    "open_anomaly_feed_by_zone": (lambda s, r: B.open_anomaly_feed_by_zone(s, r).drop("age"), status.ZONE_FEED_SQL),
     "flag_events": (lambda s, r: B.flag_events(s, r), rules.FLAG_EVENTS_SQL),
     "sensor_state": (lambda s, r: B.sensor_state(s, r), state.SENSOR_STATE_SQL),
     "live_zone_stats": (lambda s, r: B.live_zone_stats(s, r), reports.LIVE_ZONE_STATS_SQL.format(
