@@ -127,9 +127,9 @@ def _runs(docs: DataFrame, length: int) -> DataFrame:
 
 def _cut(docs: DataFrame, wanted: DataFrame, length: int) -> DataFrame:
     """The bytes of the wanted stretches."""
-    lists = wanted.groupBy("doc").agg(F.collect_list(F.struct("gram", "first", "n", "hot")).alias("cuts"))
+    lists = wanted.groupBy("doc").agg(F.collect_list(F.struct("gram", "first", "n", "hot", "times")).alias("cuts"))
     return docs.join(lists, "doc").select("doc", F.encode("text", "utf-8").alias("data"), F.explode("cuts").alias("c")).select(
-        "doc", "c.gram", "c.first", "c.hot",
+        "doc", "c.gram", "c.first", "c.hot", "c.times",
         F.expr(f"substring(data, int(c.first) + 1, c.n + {length - 1})").alias("piece"))
 
 
@@ -172,20 +172,22 @@ def _count(pieces: DataFrame, length: int, keep_first: bool) -> DataFrame:
 
     def starts(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
-            for k, row in enumerate(batch.select(["gram", "first", "piece"]).to_pylist()):
+            for k, row in enumerate(batch.select(["gram", "first", "piece", "times"]).to_pylist()):
                 whole = _hashes(row["piece"], length)[1].view(np.int64)
                 doc = batch.column("doc").take(pa.array(np.full(len(whole), k)))
                 yield pa.RecordBatch.from_arrays(
                     [doc, pa.array(np.full(len(whole), row["gram"])), pa.array(whole),
-                     pa.array(row["first"] + np.arange(len(whole)))], ["doc", "gram", "whole", "a"])
+                     pa.array(row["first"] + np.arange(len(whole))), pa.array(np.full(len(whole), row["times"]))],
+                    ["doc", "gram", "whole", "a", "copies"])
 
     doc_type = pieces.schema["doc"].dataType.simpleString()
     found = pieces.filter("hot").dropDuplicates(["doc", "gram", "first"]).mapInArrow(
-        starts, f"doc {doc_type}, gram long, whole long, a long")
+        starts, f"doc {doc_type}, gram long, whole long, a long, copies long")
     again = stored(found.groupBy("gram", "whole").agg(F.count(F.lit(1)).alias("times"),
                                                       F.min(F.struct("doc", "a")).alias("earliest"))
                    .filter("times > 1"))
-    hits = found.join(again, ["gram", "whole"])
+    # A stretch with equal copies is known to repeat; only which copy is first is still open.
+    hits = (found if keep_first else found.filter("copies = 1")).join(again, ["gram", "whole"])
     if keep_first:
         hits = hits.filter(F.struct("doc", "a") != F.col("earliest"))
     return hits.select("doc", "a", F.col("a").alias("b"))
@@ -197,7 +199,7 @@ def repeated_starts(docs: DataFrame, length: int, keep_first: bool) -> DataFrame
     kinds = stored(runs.groupBy("gram", "stretch").agg(
         F.count(F.lit(1)).alias("times"), F.min(F.struct("doc", "first", "n")).alias("earliest")))
     grams = stored(kinds.groupBy("gram").agg(F.count(F.lit(1)).alias("kinds")).filter("kinds > 1"))
-    wanted = kinds.join(grams, "gram").select("gram", "earliest.*", (F.col("kinds") > GROUP_LIMIT).alias("hot"))
+    wanted = kinds.join(grams, "gram").select("gram", "earliest.*", "times", (F.col("kinds") > GROUP_LIMIT).alias("hot"))
     pieces = stored(_cut(docs, wanted, length))
     equal = runs.join(kinds.filter("times > 1"), ["gram", "stretch"])
     if keep_first:
