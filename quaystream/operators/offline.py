@@ -85,6 +85,37 @@ def offline_episodes(telemetry: DataFrame, as_of: _dt.datetime, cfg: TerminalCon
                          offline_description(F.col("sensor_id"), F.col("zone"), cfg).alias("description"))
 
 
+def slice_silences(readings: DataFrame, cfg: TerminalConfig = DEFAULT_CONFIG) -> DataFrame:
+    """Silences opened inside each (sensor, arrival slice), for keeping them up to date.
+
+    A slice's last reading is always returned (``is_last``), since only the
+    sensor's next slice can tell whether it opened a silence. That row also
+    carries the slice's first and largest event time.
+    """
+    rows = readings.withColumn("slice", arrival_slice(cfg))
+    w = Window.partitionBy("sensor_id", "slice").orderBy(*[F.col(c) for c in ARRIVAL])
+    so_far = w.rowsBetween(Window.unboundedPreceding, Window.currentRow)
+    marked = rows.withColumns({
+        "_next": F.lead("event_ts").over(w),
+        "head_ts": F.first("event_ts").over(so_far),
+        "latest_ts": F.max("event_ts").over(so_far),
+        "detected_at": next_sweep_tick(F.col("event_ts"), cfg.offline_minutes, cfg.sweep_seconds),
+    }).withColumn("is_last", F.col("_next").isNull())
+    return marked.filter(F.col("is_last") | (F.col("_next") > F.col("detected_at"))).select(
+        "sensor_id", "slice", F.col("event_ts").alias("last_event_ts"), "detected_at", "is_last", "head_ts",
+        "latest_ts")
+
+
+def join_slices(slices: DataFrame) -> DataFrame:
+    """The silences of whole histories from those of their slices, as of the largest event time."""
+    latest = slices.agg(F.max(F.unix_micros("latest_ts"))).first()[0]
+    following = F.lead("head_ts").over(Window.partitionBy("sensor_id").orderBy("slice"))
+    lasts = slices.filter("is_last").withColumn("_next", following).filter(
+        F.col("_next").isNull() | (F.col("_next") > F.col("detected_at"))).drop("_next")
+    return lasts.unionByName(slices.filter("NOT is_last")).filter(
+        F.unix_micros("detected_at") <= F.lit(latest)).select("sensor_id", "last_event_ts", "detected_at")
+
+
 def offline_anomaly_id() -> Column:
     """Stable id of an offline anomaly: one per opening reading."""
     return stable_uuid(F.lit("offline"), F.col("msg_partition"), F.col("msg_offset"), F.col("sensor_id"))

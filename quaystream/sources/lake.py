@@ -184,6 +184,19 @@ def write_deliveries(report: DataFrame, root: str, batch_id: int) -> DataFrame:
     return out
 
 
+def write_heartbeats(readings: DataFrame, root: str, batch_id: int) -> DataFrame:
+    """When each sensor reported, by UTC arrival day."""
+    out = readings.select("sensor_id", "event_ts", "msg_ts", "msg_partition", "msg_offset", "day",
+                          F.lit(batch_id).cast("long").alias("batch"))
+    _replace_partition(out, tier_path(root, "heartbeats"), "batch", batch_id, ("day",))
+    return out
+
+
+def write_silences(silences: DataFrame, root: str, batch_id: int) -> None:
+    """Silences of the (sensor, slice) pairs a batch touched; the newest batch of a pair counts."""
+    _replace_partition(silences, tier_path(root, "offline"), "batch", batch_id)
+
+
 # -- state --------------------------------------------------------------------
 #
 # Keyed state is stored as a base snapshot plus per-batch deltas. A batch writes

@@ -16,9 +16,12 @@ import os
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
+from pyspark.sql.streaming import StreamingQuery
 
 from quaystream.config import DEFAULT_CONFIG, TerminalConfig
+from quaystream.functions.timegrid import utc_date
 from quaystream.operators import alerts as A
+from quaystream.operators import offline as O
 from quaystream.operators import reports as R
 from quaystream.operators import rules as RU
 from quaystream.operators import state as ST
@@ -189,6 +192,51 @@ def alert_stream(spark: SparkSession, root: str, lake: str | None = None, max_fi
                                                      "message")
 
 
+SILENCE_SCHEMA = ("sensor_id string, slice long, last_event_ts timestamp, detected_at timestamp, is_last boolean, "
+                  "head_ts timestamp, latest_ts timestamp, batch long")
+
+
+def start_offline_stream(spark: SparkSession, root: str, lake: str, max_files_per_trigger: int = 1,
+                         cfg: TerminalConfig = DEFAULT_CONFIG, trigger: dict | None = None) -> StreamingQuery:
+    """Start keeping the silences of the reading stream; returns the running query.
+
+    Each micro-batch stores its heartbeats, then works out anew the silences of
+    the (sensor, arrival slice) pairs it touched, from all their heartbeats. So
+    a reading may come any number of batches late, or twice.
+    """
+    def handle(batch: DataFrame, batch_id: int) -> None:
+        beats = L.write_heartbeats(batch.withColumn("day", utc_date(F.col("msg_ts"))), lake, batch_id)
+        stored = L.read_tier(batch.sparkSession, lake, "heartbeats", schema=beats.schema)
+        new = stored.filter(F.col("batch") == batch_id)
+        first, last = new.agg(F.min("day"), F.max("day")).first()
+        in_slice = stored.filter((F.col("batch") <= batch_id) & F.col("day").between(F.lit(first), F.lit(last))
+                                 ).withColumn("slice", O.arrival_slice(cfg))
+        touched = new.select("sensor_id", O.arrival_slice(cfg).alias("slice")).distinct()
+        L.write_silences(O.slice_silences(in_slice.join(touched, ["sensor_id", "slice"], "left_semi"), cfg), lake,
+                         batch_id)
+
+    return (read_table_stream(spark, root, "telemetry", max_files_per_trigger).writeStream.foreachBatch(handle)
+            .option("checkpointLocation", _checkpoint(lake, "offline"))
+            .trigger(**(trigger or {"availableNow": True})).start())
+
+
+def stored_silences(spark: SparkSession, lake: str) -> DataFrame:
+    """The silences known so far, as of the largest event time seen."""
+    stored = L.read_tier(spark, lake, "offline", schema=SILENCE_SCHEMA)
+    if stored is None:
+        stored = spark.createDataFrame([], SILENCE_SCHEMA)
+    newest = stored.groupBy("sensor_id", "slice").agg(F.max("batch").alias("batch"))
+    return O.join_slices(stored.join(newest, ["sensor_id", "slice", "batch"], "left_semi"))
+
+
+def offline_stream(spark: SparkSession, root: str, lake: str | None = None, max_files_per_trigger: int = 1,
+                   cfg: TerminalConfig = DEFAULT_CONFIG) -> DataFrame:
+    """Silences over five minutes on the reading stream, read to its present end."""
+    lake = lake or L.lake_root(spark, "offline_stream", root)
+    start_offline_stream(spark, root, lake, max_files_per_trigger, cfg).awaitTermination()
+    return stored_silences(spark, lake)
+
+
 def gold_stream(spark: SparkSession, root: str, lake: str | None = None, archive: str | None = None,
                 cfg: TerminalConfig = DEFAULT_CONFIG, trigger: dict | None = None) -> DataFrame:
     """Every trigger (10 s when run continuously) compute the gold document at the

@@ -1,10 +1,7 @@
-"""Keyed stateful streams with ``applyInPandasWithState``.
+"""Unexpected movement on the live stream with ``applyInPandasWithState``.
 
-* Movement: per container the state is the one stored position; each reading
-  is compared with it and then replaces it (nulls included).
-* Silence: per sensor the state is the last reading; a reading closes the
-  previous one's silence check, and the last reading of a sensor waits on an
-  event-time timer set to the sweep tick that would catch it.
+Per container the state is the one stored position; each reading is compared
+with it and then replaces it (nulls included).
 
 A group's readings may arrive as several pandas frames; they are concatenated
 and put in arrival order before the state is advanced. Crash-replay copies
@@ -13,7 +10,6 @@ and put in arrival order before the state is advanced. Crash-replay copies
 
 from __future__ import annotations
 
-import datetime as _dt
 import os
 from collections.abc import Iterator
 from decimal import ROUND_HALF_UP, Decimal
@@ -41,8 +37,6 @@ _PLACE = ["msg_partition", "msg_offset"]
 
 MOVEMENT_OUTPUT = "msg_partition long, msg_offset long, event_id string, container_id string, distance_m double"
 MOVEMENT_STATE = "lat double, lon double"
-SILENCE_OUTPUT = "sensor_id string, last_us long, tick_us long"
-SILENCE_STATE = "last_us long"
 
 
 def _round_half_up(x: float, places: int) -> float:
@@ -109,77 +103,3 @@ def movement_stream(spark: SparkSession, root: str, lake: str | None = None, max
              .outputMode("append").trigger(**(trigger or {"availableNow": True})).start())
     query.awaitTermination()
     return spark.read.parquet(out_path)
-
-
-def _ticks(last_us: np.ndarray, cfg: TerminalConfig) -> np.ndarray:
-    """First sweep instant (microseconds) strictly after ``t + offline limit``."""
-    m = last_us + cfg.offline_minutes * 60_000_000
-    step = cfg.sweep_seconds * 1_000_000
-    return m - np.mod(m, step) + step
-
-
-def silence_step(cfg: TerminalConfig = DEFAULT_CONFIG):
-    """The per-sensor state function of the silence stream (times in epoch microseconds)."""
-
-    def step(key, frames: Iterator[pd.DataFrame], state: GroupState) -> Iterator[pd.DataFrame]:
-        sensor = key[0]
-        if state.hasTimedOut:
-            (last_us,) = state.get
-            state.remove()
-            yield pd.DataFrame({"sensor_id": [sensor], "last_us": [last_us],
-                                "tick_us": [int(_ticks(np.array([last_us]), cfg)[0])]})
-            return
-        pdf = pd.concat(list(frames), ignore_index=True)
-        pdf = pdf.drop_duplicates(_PLACE).sort_values(_ARRIVAL, kind="stable").reset_index(drop=True)
-        times = pdf["event_us"].to_numpy(dtype="int64")
-        if state.exists:
-            times = np.concatenate([np.array([state.get[0]], dtype="int64"), times])
-        ticks = _ticks(times, cfg)
-        closes = times[1:] > ticks[:-1]
-        out = pd.DataFrame({"sensor_id": sensor, "last_us": times[:-1][closes], "tick_us": ticks[:-1][closes]})
-        last_us, last_tick = int(times[-1]), int(ticks[-1])
-        watermark_us = (state.getCurrentWatermarkMs() or 0) * 1000
-        if watermark_us > 0 and last_tick < watermark_us:
-            state.remove()
-            out = pd.concat([out, pd.DataFrame({"sensor_id": [sensor], "last_us": [last_us], "tick_us": [last_tick]})])
-        else:
-            state.update((last_us,))
-            state.setTimeoutTimestamp(last_tick // 1000)
-        yield out
-
-    return step
-
-
-def offline_stream(spark: SparkSession, root: str, lake: str | None = None, max_files_per_trigger: int = 1,
-                   cfg: TerminalConfig = DEFAULT_CONFIG, trigger: dict | None = None) -> DataFrame:
-    """Silences over five minutes on the reading stream, with event time as the clock.
-
-    Each silence is written to its own store when the next reading closes it or,
-    for a sensor's last reading, when the event-time watermark passes its sweep
-    tick. The watermark drives only these timers: readings behind it are still
-    applied in arrival order. Read to its end, the store equals the
-    offline-episode replay at the largest event time.
-    """
-    lake = lake or L.lake_root(spark, "offline_stream", root)
-    readings = read_table_stream(spark, root, "telemetry", max_files_per_trigger).select(
-        "sensor_id", "event_ts", F.unix_micros("event_ts").alias("event_us"),
-        F.unix_micros("msg_ts").alias("arrival_us"), "msg_partition", "msg_offset",
-    ).withWatermark("event_ts", "0 seconds")
-    silences = readings.groupBy("sensor_id").applyInPandasWithState(
-        silence_step(cfg), SILENCE_OUTPUT, SILENCE_STATE, "append", GroupStateTimeout.EventTimeTimeout
-    ).select("sensor_id", F.timestamp_micros("last_us").alias("last_event_ts"),
-             F.timestamp_micros("tick_us").alias("detected_at"))
-    out_path = L.tier_path(lake, "offline")
-    query = (silences.writeStream.format("parquet").option("path", out_path)
-             .option("checkpointLocation", os.path.join(lake, "_checkpoints", "offline"))
-             .outputMode("append").trigger(**(trigger or {"availableNow": True})).start())
-    query.awaitTermination()
-    return spark.read.parquet(out_path)
-
-
-def sensors_as_read(state: DataFrame, as_of: _dt.datetime, cfg: TerminalConfig = DEFAULT_CONFIG) -> DataFrame:
-    """Sensor state as readers see it at ``as_of``: silent sensors already inactive,
-    even when no batch has run since they went quiet."""
-    from quaystream.operators.offline import apply_sweep
-
-    return apply_sweep(state, as_of, cfg)

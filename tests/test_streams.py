@@ -24,7 +24,7 @@ def test_movement_stream_equals_batch(spark, odd_dir, scratch_dir):
 
 
 def test_offline_stream_equals_replay_at_last_event(spark, odd_dir, scratch_dir):
-    streamed = S.offline_stream(spark, odd_dir, scratch_dir)
+    streamed = J.offline_stream(spark, odd_dir, scratch_dir)
     last = spark.read.parquet(f"{odd_dir}/telemetry.parquet").agg(F.max("event_ts")).first()[0]
     replay = B.offline_episodes(spark, odd_dir, as_of=last.replace(tzinfo=dt.timezone.utc)).select(
         "sensor_id", "last_event_ts", "detected_at")
@@ -147,7 +147,7 @@ def test_offline_stream_over_several_batches(spark, odd_dir, scratch_dir):
     import os
 
     root, tel = _split_by_arrival(spark, odd_dir, scratch_dir, "telemetry")
-    streamed = S.offline_stream(spark, root, os.path.join(scratch_dir, "lake"))
+    streamed = J.offline_stream(spark, root, os.path.join(scratch_dir, "lake"))
     last = tel.agg(F.max("event_ts")).first()[0]
     replay = B.offline_episodes(spark, odd_dir, as_of=last.replace(tzinfo=dt.timezone.utc)).select(
         "sensor_id", "last_event_ts", "detected_at")
@@ -156,6 +156,24 @@ def test_offline_stream_over_several_batches(spark, odd_dir, scratch_dir):
     assert (missing, extra) == (0, 0)
 
 
+def test_offline_stream_takes_readings_in_any_order_and_twice(spark, odd_dir, scratch_dir):
+    """The newest arrivals come first and older ones many batches late; copies of the first file come last."""
+    import os
+
+    tel = spark.read.parquet(f"{odd_dir}/telemetry.parquet")
+    cuts = tel.selectExpr("percentile_approx(unix_micros(msg_ts), array(0.25, 0.5, 0.75))").first()[0]
+    root = os.path.join(scratch_dir, "tables")
+    part = sum((F.unix_micros("msg_ts") > c).cast("int") for c in cuts)
+    for i in (3, 2, 1, 0, 3):
+        tel.filter(part == i).coalesce(1).write.mode("append").parquet(os.path.join(root, "telemetry.parquet"))
+    streamed = J.offline_stream(spark, root, os.path.join(scratch_dir, "lake"))
+    last = tel.agg(F.max("event_ts")).first()[0]
+    replay = B.offline_episodes(spark, odd_dir, as_of=last.replace(tzinfo=dt.timezone.utc)).select(
+        "sensor_id", "last_event_ts", "detected_at")
+    assert replay.count() > 0
+    assert _same(streamed, replay)
+
+
 def test_movement_and_ingest_streams_over_several_batches(spark, odd_dir, scratch_dir):
     import os
 
