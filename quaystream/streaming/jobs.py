@@ -196,7 +196,7 @@ SILENCE_SCHEMA = ("sensor_id string, slice long, last_event_ts timestamp, detect
                   "head_ts timestamp, latest_ts timestamp, batch long")
 
 
-def start_offline_stream(spark: SparkSession, root: str, lake: str, max_files_per_trigger: int = 1,
+def start_offline_stream(spark: SparkSession, lake: str, root: str, max_files_per_trigger: int = 1,
                          cfg: TerminalConfig = DEFAULT_CONFIG, trigger: dict | None = None) -> StreamingQuery:
     """Start keeping the silences of the reading stream; returns the running query.
 
@@ -233,7 +233,7 @@ def offline_stream(spark: SparkSession, root: str, lake: str | None = None, max_
                    cfg: TerminalConfig = DEFAULT_CONFIG) -> DataFrame:
     """Silences over five minutes on the reading stream, read to its present end."""
     lake = lake or L.lake_root(spark, "offline_stream", root)
-    start_offline_stream(spark, root, lake, max_files_per_trigger, cfg).awaitTermination()
+    start_offline_stream(spark, lake, root, max_files_per_trigger, cfg).awaitTermination()
     return stored_silences(spark, lake)
 
 
