@@ -19,9 +19,9 @@ from pyspark.sql import SparkSession
 
 from quaystream.plans import batch, ingest, lake_jobs
 from quaystream.streaming import jobs as stream_jobs
-from quaystream.streaming import stateful
+from quaystream.streaming import containers as container_streams
 
-MODULES = (batch, ingest, lake_jobs, stream_jobs, stateful)
+MODULES = (batch, ingest, lake_jobs, stream_jobs, container_streams)
 
 
 def jobs() -> dict:

@@ -57,21 +57,37 @@ def _round7(c: Column) -> Column:
     return F.round(c, 7)
 
 
-def walk_containers(telemetry: DataFrame, containers: DataFrame, cfg: TerminalConfig = DEFAULT_CONFIG) -> DataFrame:
-    """Distinct container readings with the position stored before each of them.
+def _position() -> Column:
+    return F.struct(_round7(F.col("latitude")).alias("lat"), _round7(F.col("longitude")).alias("lon"))
 
-    Returns the readings with a non-empty ``container_id`` (one row per record),
-    plus ``stored_lat``/``stored_lon`` (the container's position just before the
-    reading, seeded from ``containers``), ``distance_m`` (haversine to the
-    reading, when both pairs are usable) and ``moved`` (the movement rule fired).
-    """
-    slice_col = "_slice"
-    rows = telemetry.filter(has_container()).withColumn(slice_col, arrival_slice(cfg))
-    order = [F.col(c) for c in ARRIVAL]
-    w = Window.partitionBy("container_id", slice_col).orderBy(*order)
-    pos = F.struct(_round7(F.col("latitude")).alias("lat"), _round7(F.col("longitude")).alias("lon"))
+
+def sliced(telemetry: DataFrame, cfg: TerminalConfig = DEFAULT_CONFIG) -> DataFrame:
+    """Readings with a container and the arrival slice they belong to."""
+    return telemetry.filter(has_container()).withColumn("slice", arrival_slice(cfg))
+
+
+def slice_tails(rows: DataFrame) -> DataFrame:
+    """The position that each (container, slice) leaves behind."""
+    return rows.groupBy("container_id", "slice").agg(F.max_by(_position(), arrival_key()).alias("tail"))
+
+
+def slice_carries(tails: DataFrame, containers: DataFrame) -> DataFrame:
+    """The position carried into each slice: the previous slice's tail, else the stored container row's."""
+    seeds = containers.select(
+        "container_id",
+        F.struct(F.col("current_lat").cast("double").alias("lat"),
+                 F.col("current_lon").cast("double").alias("lon")).alias("_seed"))
+    before = F.lag("tail").over(Window.partitionBy("container_id").orderBy("slice"))
+    return (tails.withColumn("_before", before).join(seeds, "container_id", "left")
+            .withColumn("carry", F.when(F.col("_before").isNull(), F.col("_seed")).otherwise(F.col("_before")))
+            .drop("_before", "_seed", "tail"))
+
+
+def walk_slices(rows: DataFrame, carries: DataFrame, cfg: TerminalConfig = DEFAULT_CONFIG) -> DataFrame:
+    """Walk whole slices, each from the position carried into it; see :func:`walk_containers`."""
+    w = Window.partitionBy("container_id", "slice").orderBy(*ARRIVAL)
     prev = F.lag(F.struct(F.col("msg_partition").alias("p"), F.col("msg_offset").alias("o"),
-                          pos.alias("pos"))).over(w)
+                          _position().alias("pos"))).over(w)
     walked = (
         rows.withColumn("_prev", prev)
         .withColumn("_first", F.row_number().over(w) == 1)
@@ -81,24 +97,9 @@ def walk_containers(telemetry: DataFrame, containers: DataFrame, cfg: TerminalCo
                 | (F.col("_prev.p") != F.col("msg_partition"))
                 | (F.col("_prev.o") != F.col("msg_offset")))
     )
-
-    # Last position of each (container, slice), and the position carried into each slice.
-    tails = rows.groupBy("container_id", slice_col).agg(
-        F.max_by(pos, F.struct(*order)).alias("_last"))
-    seeds = containers.select(
-        "container_id",
-        F.struct(F.col("current_lat").cast("double").alias("lat"),
-                 F.col("current_lon").cast("double").alias("lon")).alias("_seed"))
-    w_slices = Window.partitionBy("container_id").orderBy(slice_col)
-    carries = (
-        tails.join(seeds, "container_id", "left")
-        .withColumn("_before", F.lag("_last").over(w_slices))
-        .select("container_id", slice_col,
-                F.when(F.col("_before").isNull(), F.col("_seed")).otherwise(F.col("_before")).alias("_carry"))
-    )
-
-    stored = F.when(F.col("_first"), F.col("_carry")).otherwise(F.col("_prev.pos"))
-    joined = walked.join(carries, ["container_id", slice_col], "left").withColumn("_stored", stored)
+    stored = F.when(F.col("_first"), F.col("carry")).otherwise(F.col("_prev.pos"))
+    joined = walked.join(carries.select("container_id", "slice", "carry"), ["container_id", "slice"],
+                         "left").withColumn("_stored", stored)
     s_lat, s_lon = F.col("_stored.lat"), F.col("_stored.lon")
     usable = (
         F.col("latitude").isNotNull() & F.col("longitude").isNotNull()
@@ -110,5 +111,17 @@ def walk_containers(telemetry: DataFrame, containers: DataFrame, cfg: TerminalCo
         .withColumn("stored_lon", s_lon)
         .withColumn("distance_m", F.when(usable, dist))
         .withColumn("moved", F.coalesce(F.col("distance_m") > F.lit(cfg.movement_limit_m), F.lit(False)))
-        .drop("_prev", "_first", "_carry", "_stored", slice_col)
+        .drop("_prev", "_first", "carry", "_stored")
     )
+
+
+def walk_containers(telemetry: DataFrame, containers: DataFrame, cfg: TerminalConfig = DEFAULT_CONFIG) -> DataFrame:
+    """Distinct container readings with the position stored before each of them.
+
+    Returns the readings with a non-empty ``container_id`` (one row per record),
+    plus ``stored_lat``/``stored_lon`` (the container's position just before the
+    reading, seeded from ``containers``), ``distance_m`` (haversine to the
+    reading, when both pairs are usable) and ``moved`` (the movement rule fired).
+    """
+    rows = sliced(telemetry, cfg)
+    return walk_slices(rows, slice_carries(slice_tails(rows), containers), cfg).drop("slice")

@@ -127,6 +127,12 @@ def container_events(telemetry: DataFrame, containers: DataFrame, cfg: TerminalC
     return with_hits(walk_containers(telemetry, containers, cfg), cfg)
 
 
+def unmoved(loose: DataFrame) -> DataFrame:
+    """Distinct readings without a container, in the layout of walked ones."""
+    return (distinct_records(loose).withColumn("stored_lat", _null_double()).withColumn("stored_lon", _null_double())
+            .withColumn("distance_m", _null_double()).withColumn("moved", F.lit(False)))
+
+
 def annotate_events(telemetry: DataFrame, containers: DataFrame, cfg: TerminalConfig = DEFAULT_CONFIG,
                     hits_only: bool = False) -> DataFrame:
     """Distinct events with their rule hits.
@@ -142,14 +148,7 @@ def annotate_events(telemetry: DataFrame, containers: DataFrame, cfg: TerminalCo
     loose = telemetry.filter(~has_container())
     if hits_only:
         loose = loose.filter(reading_rules_fire(cfg))
-    loose = (
-        distinct_records(loose)
-        .withColumn("stored_lat", _null_double())
-        .withColumn("stored_lon", _null_double())
-        .withColumn("distance_m", _null_double())
-        .withColumn("moved", F.lit(False))
-    )
-    events = with_hits(walked.unionByName(loose), cfg)
+    events = with_hits(walked.unionByName(unmoved(loose)), cfg)
     if hits_only:
         events = events.filter(F.col("is_anomaly"))
     return events
@@ -165,11 +164,11 @@ def detect_anomalies(telemetry: DataFrame, containers: DataFrame, cfg: TerminalC
     return anomaly_rows(annotate_events(telemetry, containers, cfg, hits_only=True), cfg)
 
 
-def anomaly_rows(annotated: DataFrame, cfg: TerminalConfig = DEFAULT_CONFIG) -> DataFrame:
-    """Fan annotated events out into one anomaly row per rule hit."""
+def anomaly_rows(annotated: DataFrame, cfg: TerminalConfig = DEFAULT_CONFIG, carry: tuple[str, ...] = ()) -> DataFrame:
+    """Fan annotated events out into one anomaly row per rule hit; ``carry`` passes extra columns through."""
     exploded = annotated.filter(F.col("hit_count") > 0).select("*", F.explode("hits").alias("_kind"))
     exploded = exploded.select("msg_partition", "msg_offset", "event_id", "sensor_id", "container_id", "zone",
-                               "payload", "event_ts", hit_detail(F.col("_kind"), cfg).alias("h"))
+                               "payload", "event_ts", hit_detail(F.col("_kind"), cfg).alias("h"), *carry)
     return exploded.select(
         "msg_partition", "msg_offset",
         rule_anomaly_id(F.col("h.anomaly_type")).alias("anomaly_id"),
@@ -181,7 +180,7 @@ def anomaly_rows(annotated: DataFrame, cfg: TerminalConfig = DEFAULT_CONFIG) ->
         F.col("h.threshold_value").try_cast("decimal(12,4)").alias("threshold_value"),
         "zone",
         F.col("payload").alias("raw_payload"),
-        F.col("event_ts").alias("detected_at"),
+        F.col("event_ts").alias("detected_at"), *carry,
     )
 
 
@@ -311,10 +310,7 @@ def recent_events(telemetry: DataFrame, containers: DataFrame, since: Column,
                      F.when(F.col("_pred").isNotNull(), F.col("_pred.lon").try_cast("decimal(10,7)"))
                      .otherwise(F.col("current_lon")).alias("current_lon")))
     walked = walk_containers(recent, seeds, cfg).filter(in_window)
-    loose = distinct_records(telemetry.filter(~has_container() & in_window))
-    loose = (loose.withColumn("stored_lat", _null_double()).withColumn("stored_lon", _null_double())
-             .withColumn("distance_m", _null_double()).withColumn("moved", F.lit(False)))
-    return with_hits(walked.unionByName(loose), cfg)
+    return with_hits(walked.unionByName(unmoved(telemetry.filter(~has_container() & in_window))), cfg)
 
 
 # Reference SQL (DuckDB) of the single-reading rules, one statement per rule.

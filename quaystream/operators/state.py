@@ -42,6 +42,19 @@ def last_sensor_readings(readings: DataFrame) -> DataFrame:
         F.max_by(F.struct("zone", "event_ts"), arrival_key()).alias("_last"))
 
 
+def fold_sensor_readings(prior: DataFrame, readings: DataFrame) -> DataFrame:
+    """Like :func:`last_sensor_readings`, but over the readings already in ``prior`` too.
+
+    State kept by a stream has ``applied``, the arrival key of the reading behind
+    each row, so an older reading or a copy that comes in later changes nothing.
+    """
+    seen = readings.select("sensor_id", arrival_key().alias("applied"), F.struct("zone", "event_ts").alias("_beat"))
+    if "applied" in prior.columns:
+        seen = seen.unionByName(prior.filter(F.col("applied").isNotNull()).select(
+            "sensor_id", "applied", F.struct("zone", F.col("last_seen").alias("event_ts")).alias("_beat")))
+    return seen.groupBy("sensor_id").agg(F.max_by("_beat", "applied").alias("_last"), F.max("applied").alias("applied"))
+
+
 def upsert_sensors(prior: DataFrame, last: DataFrame, carry: tuple[str, ...] = ()) -> DataFrame:
     """Apply per-sensor last readings (``sensor_id``, ``_last``) to prior sensor state.
 
@@ -69,19 +82,27 @@ def sensor_state(sensors: DataFrame, telemetry: DataFrame) -> DataFrame:
     return upsert_sensors(sensors, last_sensor_readings(telemetry))
 
 
-def reduce_container_events(events: DataFrame) -> DataFrame:
-    """Per container, what its walked and flagged readings leave behind."""
+def reduce_container_events(events: DataFrame, *keys: str) -> DataFrame:
+    """Per container (and ``keys``), what its walked and flagged readings leave behind."""
     last = F.struct(
         F.col("zone"), F.round("latitude", 7).alias("lat"), F.round("longitude", 7).alias("lon"),
         F.col("stored_lat"), F.col("stored_lon"), F.col("equipment_status"),
         F.round("temperature", 2).alias("temperature"), F.col("event_ts"))
-    return events.groupBy("container_id").agg(
+    return events.groupBy("container_id", *keys).agg(
         F.max_by(last, arrival_key()).alias("_last"),
         F.max_by("vessel_id", F.when(F.col("vessel_id").isNotNull(), arrival_key())).alias("_vessel"),
         F.bool_or("is_anomaly").alias("_flagged"),
     )
 
 
+def join_slices(slices: DataFrame) -> DataFrame:
+    """Per container, the reductions of its arrival slices put together."""
+    return slices.groupBy("container_id").agg(
+        F.max_by("_last", "slice").alias("_last"),
+        F.max_by("_vessel", F.when(F.col("_vessel").isNotNull(), F.col("slice"))).alias("_vessel"),
+        F.bool_or("_flagged").alias("_flagged"))
+
+
 def upsert_containers(prior: DataFrame, reduced: DataFrame, carry: tuple[str, ...] = ()) -> DataFrame:
     """Apply per-container reductions to prior container state; ``carry`` passes extra
     columns of ``reduced`` through."""

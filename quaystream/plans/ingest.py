@@ -35,19 +35,24 @@ EVENT_RESULT_SCHEMA = ("msg_partition long, msg_offset long, event_id string, se
 COMPACT_EVERY = 16
 
 
-def prior_state(spark: SparkSession, lake: str, batch_id: int, sensors: DataFrame,
-                containers: DataFrame) -> tuple[DataFrame, DataFrame, bool]:
-    """State before ``batch_id`` and whether this batch writes a full base.
+def prior_table(spark: SparkSession, lake: str, batch_id: int, name: str, table: DataFrame) -> tuple[DataFrame, bool]:
+    """One state table before ``batch_id`` and whether this batch writes a full base.
 
     The state is the newest snapshot committed before the batch, else the
-    stored tables. A base is written for the first batch and after
+    stored ``table``. A base is written for the first batch and after
     ``COMPACT_EVERY`` delta batches; other batches write deltas.
     """
     last = L.last_commit(spark, lake, before=batch_id)
     if last is None:
-        return sensors, containers, True
-    full = L.batches_since_base(spark, lake, last) + 1 >= COMPACT_EVERY
-    return L.read_state(spark, lake, "sensors", last), L.read_state(spark, lake, "containers", last), full
+        return table, True
+    return L.read_state(spark, lake, name, last), L.batches_since_base(spark, lake, last) + 1 >= COMPACT_EVERY
+
+
+def prior_state(spark: SparkSession, lake: str, batch_id: int, sensors: DataFrame,
+                containers: DataFrame) -> tuple[DataFrame, DataFrame, bool]:
+    """Sensor and container state before ``batch_id``; see :func:`prior_table`."""
+    prior_sensors, full = prior_table(spark, lake, batch_id, "sensors", sensors)
+    return prior_sensors, prior_table(spark, lake, batch_id, "containers", containers)[0], full
 
 
 def touched_prior(readings: DataFrame, prior_sensors: DataFrame, prior_containers: DataFrame,

@@ -93,11 +93,16 @@ def read_tier(spark: SparkSession, root: str, name: str, fmt: str = "parquet", s
 def read_batch(like: DataFrame, root: str, name: str, batch_id: int) -> DataFrame:
     """What one batch wrote to a tier; ``like`` is what was written and gives the columns,
     so that a batch without rows reads as an empty table."""
+    return read_upto(like, root, name, batch_id).filter(F.col("batch") == batch_id)
+
+
+def read_upto(like: DataFrame, root: str, name: str, batch_id: int) -> DataFrame:
+    """What all batches up to ``batch_id`` wrote to a tier, in the layout of ``like``."""
     spark = like.sparkSession
     stored = read_tier(spark, root, name, schema=like.schema)
     if stored is None:
         return spark.createDataFrame([], like.schema)
-    return stored.filter(F.col("batch") == batch_id)
+    return stored.filter(F.col("batch") <= batch_id)
 
 
 def write_bronze(decoded: DataFrame, root: str, run_ts: _dt.datetime, batch_id: int) -> DataFrame:
@@ -197,6 +202,13 @@ def write_silences(silences: DataFrame, root: str, batch_id: int) -> None:
     _replace_partition(silences, tier_path(root, "offline"), "batch", batch_id)
 
 
+def write_rows(rows: DataFrame, root: str, name: str, batch_id: int, inner: tuple[str, ...] = ()) -> DataFrame:
+    """Working rows of a stream, as that batch's whole part of tier ``name``."""
+    out = rows.withColumn("batch", F.lit(batch_id).cast("long"))
+    _replace_partition(out, tier_path(root, name), "batch", batch_id, inner)
+    return out
+
+
 # -- state --------------------------------------------------------------------
 #
 # Keyed state is stored as a base snapshot plus per-batch deltas. A batch writes
@@ -272,29 +284,6 @@ def read_snapshot(spark: SparkSession, root: str, name: str, batch_id: int) -> D
     return spark.read.parquet(tier_path(root, name)).filter(F.col("batch") == batch_id).drop("batch")
 
 
-def applied_offsets(prior: DataFrame | None, batch: DataFrame) -> DataFrame:
-    """Highest applied offset per topic partition after ``batch`` (one row per partition)."""
-    now = batch.groupBy("msg_partition").agg(F.max("msg_offset").alias("max_offset"))
-    if prior is not None:
-        now = now.unionByName(prior.select("msg_partition", "max_offset"))
-    return now.groupBy("msg_partition").agg(F.max("max_offset").alias("max_offset"))
-
-
-def drop_replays(batch: DataFrame, prior: DataFrame | None) -> DataFrame:
-    """Records of ``batch`` not applied before.
-
-    A topic delivers each partition in offset order, so a record at or below
-    the highest offset already applied in its partition is a replay. The
-    offsets table has one row per topic partition, hence the broadcast.
-    """
-    if prior is None:
-        return batch
-    seen = prior.select("msg_partition", "max_offset")
-    return (batch.join(F.broadcast(seen), "msg_partition", "left")
-            .filter(F.col("max_offset").isNull() | (F.col("msg_offset") > F.col("max_offset")))
-            .drop("max_offset"))
-
-
 def publish_lake_day(spark: SparkSession, root: str, target: str, day: _dt.date) -> list[str]:
     """Copy one UTC day of the bronze, silver and gold tiers to ``target`` (any Hadoop
     URI), replacing that day there; tiers with nothing for the day are skipped.

@@ -23,10 +23,8 @@ from quaystream.functions.timegrid import utc_date
 from quaystream.operators import alerts as A
 from quaystream.operators import offline as O
 from quaystream.operators import reports as R
-from quaystream.operators import rules as RU
 from quaystream.operators import state as ST
 from quaystream.operators import validate as V
-from quaystream.operators.events import has_container
 from quaystream.plans import batch as B
 from quaystream.plans import ingest as I
 from quaystream.sources import lake as L
@@ -90,106 +88,26 @@ def lake_tier_stream(spark: SparkSession, root: str, lake: str | None = None, ma
     return L.read_tier(spark, lake, "silver").select("msg_partition", "msg_offset", "payload")
 
 
-def _guarded(session: SparkSession, lake: str, batch: DataFrame, batch_id: int,
-             topic_ordered: bool) -> tuple[DataFrame, DataFrame | None]:
-    """The batch without replays of applied records, and the offsets to commit with it.
-
-    Only a source that delivers each topic partition in offset order (a live
-    topic) can tell a replay by its offset; a dump read file by file cannot.
-    """
-    if not topic_ordered:
-        return batch, None
-    last = L.last_commit(session, lake, before=batch_id)
-    prior = None if last is None else L.read_snapshot(session, lake, "offsets", last)
-    return L.drop_replays(batch, prior), L.applied_offsets(prior, batch)
-
-
-def _state_stream(spark: SparkSession, root: str, lake: str, kind: str, cfg: TerminalConfig,
-                  max_files_per_trigger: int, trigger: dict | None, topic_ordered: bool = False) -> DataFrame:
-    sensors, containers = read_table(spark, root, "sensors"), read_table(spark, root, "containers")
-
-    def handle(batch: DataFrame, batch_id: int) -> None:
-        session = batch.sparkSession
-        batch, offsets = _guarded(session, lake, batch, batch_id, topic_ordered)
-        if offsets is not None:
-            L.write_snapshot(offsets, lake, "offsets", batch_id)
-        prior_s, prior_c, full = I.prior_state(session, lake, batch_id, sensors, containers)
-        prior_s, prior_c = I.touched_prior(batch, prior_s, prior_c, full)
-        run_ts = _now()
-        if kind == "sensors":
-            new = ST.upsert_sensors(prior_s, ST.last_sensor_readings(batch))
-            L.write_state(ST.with_audit_stamps(new, prior_s, "sensor_id", batch, run_ts), lake, "sensors",
-                          batch_id, full)
-            L.write_state(prior_c if full else None, lake, "containers", batch_id, full)
-        else:
-            walked = RU.container_events(batch, prior_c, cfg)
-            L.write_state(prior_s if full else None, lake, "sensors", batch_id, full)
-            new = ST.upsert_containers(prior_c, ST.reduce_container_events(walked))
-            L.write_state(ST.with_audit_stamps(new, prior_c, "container_id", batch.filter(has_container()), run_ts),
-                          lake, "containers", batch_id, full)
-        L.commit_batch(session, lake, batch_id, base=full)
-
-    _run(read_table_stream(spark, root, "telemetry", max_files_per_trigger), f"state_{kind}", lake, handle, trigger)
-    last = L.last_commit(spark, lake)
-    return L.read_state(spark, lake, kind, last)
-
-
 def sensor_state_stream(spark: SparkSession, root: str, lake: str | None = None, max_files_per_trigger: int = 1,
-                        trigger: dict | None = None, topic_ordered: bool = False) -> DataFrame:
+                        trigger: dict | None = None) -> DataFrame:
     """Sensor state kept current as readings stream in; returns the newest committed state.
 
-    With ``topic_ordered`` (files or batches that follow each topic partition's
-    offsets) a crash replay arriving in a later micro-batch is recognised and skipped.
+    Readings may come in any order and more than once: the latest arrival wins.
     """
     lake = lake or L.lake_root(spark, "sensor_state_stream", root)
-    return _state_stream(spark, root, lake, "sensors", DEFAULT_CONFIG, max_files_per_trigger, trigger,
-                         topic_ordered).select(*ST.SENSOR_STATE_COLUMNS)
-
-
-def container_state_stream(spark: SparkSession, root: str, lake: str | None = None, max_files_per_trigger: int = 1,
-                           cfg: TerminalConfig = DEFAULT_CONFIG, trigger: dict | None = None,
-                           topic_ordered: bool = False) -> DataFrame:
-    """Container state kept current as readings stream in; returns the newest committed state.
-
-    With ``topic_ordered`` a crash replay arriving in a later micro-batch is skipped.
-    """
-    lake = lake or L.lake_root(spark, "container_state_stream", root)
-    return _state_stream(spark, root, lake, "containers", cfg, max_files_per_trigger, trigger,
-                         topic_ordered).select(*ST.CONTAINER_STATE_COLUMNS)
-
-
-def alert_stream(spark: SparkSession, root: str, lake: str | None = None, max_files_per_trigger: int = 1,
-                 cfg: TerminalConfig = DEFAULT_CONFIG, trigger: dict | None = None, bot_id: str = "bot-0",
-                 chat_id: str = "chat-0") -> DataFrame:
-    """Rule-hit alerts from the reading stream, written to the outbox and sent after each batch commits."""
-    lake = lake or L.lake_root(spark, "alert_stream", root)
-    send = A.configured_sender(spark)
-    sensors, containers = read_table(spark, root, "sensors"), read_table(spark, root, "containers")
+    sensors = read_table(spark, root, "sensors")
 
     def handle(batch: DataFrame, batch_id: int) -> None:
         session = batch.sparkSession
-        prior_s, prior_c, full = I.prior_state(session, lake, batch_id, sensors, containers)
-        prior_s, prior_c = I.touched_prior(batch, prior_s, prior_c, full)
-        hits = RU.detect_anomalies(batch, prior_c, cfg)
-        anomalies = L.write_anomalies(hits, lake, batch_id)
-        walked = RU.container_events(batch, prior_c, cfg)
-        L.write_state(prior_s if full else None, lake, "sensors", batch_id, full)
-        new = ST.upsert_containers(prior_c, ST.reduce_container_events(walked))
-        L.write_state(ST.with_audit_stamps(new, prior_c, "container_id", batch.filter(has_container()), _now()),
-                      lake, "containers", batch_id, full)
+        prior, full = I.prior_table(session, lake, batch_id, "sensors", sensors)
+        if not full:
+            prior = prior.join(batch.select("sensor_id").distinct(), "sensor_id", "left_semi")
+        new = ST.upsert_sensors(prior, ST.fold_sensor_readings(prior, batch), carry=("applied",))
+        L.write_state(ST.with_audit_stamps(new, prior, "sensor_id", batch, _now()), lake, "sensors", batch_id, full)
         L.commit_batch(session, lake, batch_id, base=full)
-        written = L.read_batch(anomalies, lake, "anomalies", batch_id)
-        alerts = written.select("msg_partition", "msg_offset", "sensor_id", "anomaly_type", A.rule_alert_text(
-            F.col("anomaly_type"), F.col("severity"), F.col("sensor_id"), F.col("zone"),
-            F.col("description")).alias("message"))
-        outbox = L.write_outbox(alerts.withColumn("bot_id", F.lit(bot_id)).withColumn("chat_id", F.lit(chat_id)),
-                                lake, batch_id)
-        if send is not None:
-            L.write_deliveries(A.delivery_report(L.read_batch(outbox, lake, "outbox", batch_id), send), lake, batch_id)
-
-    _run(read_table_stream(spark, root, "telemetry", max_files_per_trigger), "alerts", lake, handle, trigger)
-    return L.read_tier(spark, lake, "outbox").select("msg_partition", "msg_offset", "sensor_id", "anomaly_type",
-                                                     "message")
+
+    _run(read_table_stream(spark, root, "telemetry", max_files_per_trigger), "state_sensors", lake, handle, trigger)
+    return L.read_state(spark, lake, "sensors", L.last_commit(spark, lake)).select(*ST.SENSOR_STATE_COLUMNS)
 
 
 SILENCE_SCHEMA = ("sensor_id string, slice long, last_event_ts timestamp, detected_at timestamp, is_last boolean, "

@@ -3,13 +3,15 @@
 from __future__ import annotations
 
 import datetime as dt
+import os
+import shutil
 
 from pyspark.sql import functions as F
 
 from quaystream.plans import batch as B
 from quaystream.plans import ingest as I
 from quaystream.streaming import jobs as J
-from quaystream.streaming import stateful as S
+from quaystream.streaming import containers as C
 
 
 def _same(a, b):
@@ -17,7 +19,7 @@ def _same(a, b):
 
 
 def test_movement_stream_equals_batch(spark, odd_dir, scratch_dir):
-    streamed = S.movement_stream(spark, odd_dir, scratch_dir)
+    streamed = C.movement_stream(spark, odd_dir, scratch_dir)
     batch = B.unexpected_movement(spark, odd_dir).select("msg_partition", "msg_offset", "event_id", "container_id",
                                                          "distance_m")
     assert _same(streamed, batch)
@@ -32,9 +34,9 @@ def test_offline_stream_equals_replay_at_last_event(spark, odd_dir, scratch_dir)
 
 
 def test_state_streams_equal_batch_and_restart_adds_nothing(spark, odd_dir, scratch_dir):
-    first = J.container_state_stream(spark, odd_dir, scratch_dir)
+    first = C.container_state_stream(spark, odd_dir, scratch_dir)
     assert _same(first, B.container_state(spark, odd_dir))
-    again = J.container_state_stream(spark, odd_dir, scratch_dir)
+    again = C.container_state_stream(spark, odd_dir, scratch_dir)
     assert _same(again, first)
     sensors = J.sensor_state_stream(spark, odd_dir, scratch_dir + "-s")
     assert _same(sensors, B.sensor_state(spark, odd_dir))
@@ -51,31 +53,36 @@ def test_ingest_is_idempotent_and_stream_equals_batch(spark, odd_dir, scratch_di
     assert quarantined + len(once) == messages
 
 
-def test_replayed_record_in_a_later_batch_counts_once(spark, odd_dir, scratch_dir):
-    """A crash replay that lands in a later micro-batch is skipped when the stream
-    follows each topic partition's offsets."""
-    import os
-    import shutil
-
-    tel = spark.read.parquet(f"{odd_dir}/telemetry.parquet").dropDuplicates(["msg_partition", "msg_offset"])
-    cut = tel.selectExpr("percentile_approx(unix_micros(msg_ts), 0.5)").first()[0]
-    early = tel.filter(F.unix_micros("msg_ts") <= cut)
-    late = tel.filter(F.unix_micros("msg_ts") > cut)
-    replayed = early.orderBy(F.desc("msg_ts")).limit(25)  # copies of already-applied records, made up for the test
+def test_streams_take_readings_in_any_order_and_twice(spark, odd_dir, scratch_dir):
+    """The newest arrivals come first, older ones later, and copies of the first file last."""
     root = os.path.join(scratch_dir, "tables")
-    table = os.path.join(root, "telemetry.parquet")
-    early.coalesce(1).write.parquet(table)
-    late.unionByName(replayed).coalesce(1).write.mode("append").parquet(table)
+    tel = spark.read.parquet(f"{odd_dir}/telemetry.parquet")
+    cuts = tel.selectExpr("percentile_approx(unix_micros(msg_ts), array(0.3, 0.6))").first()[0]
+    part = sum((F.unix_micros("msg_ts") > c).cast("int") for c in cuts)
+    for i in (2, 0, 1, 2):
+        tel.filter(part == i).coalesce(1).write.mode("append").parquet(os.path.join(root, "telemetry.parquet"))
     for name in ("sensors", "containers"):
         shutil.copy(f"{odd_dir}/{name}.parquet", os.path.join(root, f"{name}.parquet"))
-    streamed = J.container_state_stream(spark, root, os.path.join(scratch_dir, "lake"), topic_ordered=True)
-    whole = B.container_state(spark, odd_dir)
-    assert _same(streamed, whole)
+    sent = os.path.join(scratch_dir, "sent")
 
+    def send(alert):
+        with open(sent, "a") as out:
+            out.write(alert["message"].replace("\n", " ") + "\n")
 
-def test_bronze_replays_through_the_jsonl_reader(spark, odd_dir, scratch_dir):
-    import os
+    assert _same(J.sensor_state_stream(spark, root, os.path.join(scratch_dir, "s")), B.sensor_state(spark, odd_dir))
+    assert _same(C.container_state_stream(spark, root, os.path.join(scratch_dir, "c")), B.container_state(spark, odd_dir))
+    moved = B.unexpected_movement(spark, odd_dir).select("msg_partition", "msg_offset", "event_id", "container_id",
+                                                         "distance_m")
+    assert _same(C.movement_stream(spark, root, os.path.join(scratch_dir, "m")), moved)
+    alerts = C.alert_stream(spark, root, os.path.join(scratch_dir, "a"), bot_id="bot", chat_id="chat", send=send)
+    hits = B.detect_anomalies(spark, odd_dir)
+    place = ["msg_partition", "msg_offset", "sensor_id", "anomaly_type"]
+    assert _same(alerts.select(*place), hits.select(*place))
+    with open(sent) as lines:
+        assert {r.message.replace("\n", " ") for r in alerts.collect()} <= {line.rstrip("\n") for line in lines}
 
+
+def test_bronze_replays_through_the_jsonl_reader(spark, odd_dir, scratch_dir):
     from quaystream.plans import lake_jobs as LJ
     from quaystream.sources.topic import as_messages, read_telemetry
 
@@ -90,9 +97,6 @@ def test_bronze_replays_through_the_jsonl_reader(spark, odd_dir, scratch_dir):
 
 def test_delta_state_with_compaction_equals_batch(spark, odd_dir, scratch_dir, monkeypatch):
     """Four micro-batches: a base, deltas of touched keys only, and a compacted base."""
-    import os
-    import shutil
-
     from quaystream.sources import lake as L
 
     monkeypatch.setattr(I, "COMPACT_EVERY", 2)
@@ -111,7 +115,7 @@ def test_delta_state_with_compaction_equals_batch(spark, odd_dir, scratch_dir, m
     for name in ("sensors", "containers"):
         shutil.copy(f"{odd_dir}/{name}.parquet", os.path.join(root, f"{name}.parquet"))
     lake = os.path.join(scratch_dir, "lake")
-    streamed = J.container_state_stream(spark, root, lake)
+    streamed = C.container_state_stream(spark, root, lake)
     assert _same(streamed, B.container_state(spark, odd_dir))
     bases = sorted(r["batch"] for r in spark.read.parquet(os.path.join(lake, "commits")).filter("base").collect())
     assert bases == [0, 2]
@@ -122,9 +126,6 @@ def test_delta_state_with_compaction_equals_batch(spark, odd_dir, scratch_dir, m
 
 def _split_by_arrival(spark, odd_dir, scratch_dir, name, copies=("sensors", "containers", "vessels")):
     """Write table ``name`` as four files in arrival order, plus copies of the other tables."""
-    import os
-    import shutil
-
     tel = spark.read.parquet(f"{odd_dir}/{name}.parquet")
     cuts = tel.selectExpr("percentile_approx(unix_micros(msg_ts), array(0.25, 0.5, 0.75))").first()[0]
     root = os.path.join(scratch_dir, "tables")
@@ -144,8 +145,6 @@ def _split_by_arrival(spark, odd_dir, scratch_dir, name, copies=("sensors", "con
 
 def test_offline_stream_over_several_batches(spark, odd_dir, scratch_dir):
     """Readings split by arrival into four micro-batches, late readings included."""
-    import os
-
     root, tel = _split_by_arrival(spark, odd_dir, scratch_dir, "telemetry")
     streamed = J.offline_stream(spark, root, os.path.join(scratch_dir, "lake"))
     last = tel.agg(F.max("event_ts")).first()[0]
@@ -158,8 +157,6 @@ def test_offline_stream_over_several_batches(spark, odd_dir, scratch_dir):
 
 def test_offline_stream_takes_readings_in_any_order_and_twice(spark, odd_dir, scratch_dir):
     """The newest arrivals come first and older ones many batches late; copies of the first file come last."""
-    import os
-
     tel = spark.read.parquet(f"{odd_dir}/telemetry.parquet")
     cuts = tel.selectExpr("percentile_approx(unix_micros(msg_ts), array(0.25, 0.5, 0.75))").first()[0]
     root = os.path.join(scratch_dir, "tables")
@@ -175,10 +172,8 @@ def test_offline_stream_takes_readings_in_any_order_and_twice(spark, odd_dir, sc
 
 
 def test_movement_and_ingest_streams_over_several_batches(spark, odd_dir, scratch_dir):
-    import os
-
     root, _ = _split_by_arrival(spark, odd_dir, scratch_dir, "telemetry")
-    moved = S.movement_stream(spark, root, os.path.join(scratch_dir, "lake-m"))
+    moved = C.movement_stream(spark, root, os.path.join(scratch_dir, "lake-m"))
     batch = B.unexpected_movement(spark, odd_dir).select("msg_partition", "msg_offset", "event_id", "container_id",
                                                          "distance_m")
     assert _same(moved, batch)
