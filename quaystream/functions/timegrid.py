@@ -27,11 +27,11 @@ def utc_month(ts: Column) -> Column:
     return F.trunc(utc_date(ts), "month")
 
 
-def next_sweep_tick(ts: Column, offline_minutes: int = 5, sweep_seconds: int = 60) -> Column:
+def next_sweep_tick(ts: Column, offline_minutes: float = 5, sweep_seconds: int = 60) -> Column:
     """The first sweep instant (a whole multiple of ``sweep_seconds`` since the epoch)
     strictly after ``ts + offline_minutes``."""
     step = sweep_seconds * 1_000_000
-    m = F.unix_micros(ts) + F.lit(offline_minutes * 60_000_000)
+    m = F.unix_micros(ts) + F.lit(round(offline_minutes * 60_000_000))
     return F.timestamp_micros(m - F.pmod(m, F.lit(step)) + F.lit(step))
 
 

@@ -17,7 +17,7 @@ from pyspark.sql import functions as F
 from quaystream.config import DEFAULT_CONFIG, TerminalConfig
 from quaystream.functions.numbering import with_position, with_position_small
 from quaystream.functions.timegrid import ts_lit
-from quaystream.operators.events import PLACE, has_container
+from quaystream.operators.events import ARRIVAL, PLACE, has_container
 from quaystream.operators.rules import container_events
 
 
@@ -177,6 +177,37 @@ def container_positions(state: DataFrame, as_of: _dt.datetime, cfg: TerminalConf
         "is_flagged", "last_seen")
 
 
+def stale_positions(telemetry: DataFrame, containers: DataFrame, as_of: _dt.datetime, hours: float = 6) -> DataFrame:
+    """Containers last located over ``hours`` ago although their sensors report since.
+
+    The stored container row counts as a position too; at equal times a reading
+    wins over it, and a later arrival over an earlier one. Coordinates of zero
+    are no position.
+    """
+    cutoff = ts_lit(as_of - _dt.timedelta(hours=hours))
+
+    def position(at: str, lat: str, lon: str, *arrival: Column) -> Column:
+        lat7, lon7 = (F.round(F.col(c).cast("double"), 7) for c in (lat, lon))
+        known = F.col(at).isNotNull() & (lat7 != 0) & (lon7 != 0)
+        return F.when(known, F.struct(F.col(at).alias("at"), *arrival, lat7.alias("lat"), lon7.alias("lon")))
+
+    readings = telemetry.filter(has_container()).select(
+        "container_id", "sensor_id", "event_ts",
+        position("event_ts", "latitude", "longitude", *[F.col(c) for c in ARRIVAL]).alias("_p"))
+    stored = containers.select(
+        "container_id", F.lit(None).cast("string").alias("sensor_id"), F.lit(None).cast("timestamp").alias("event_ts"),
+        position("last_seen", "current_lat", "current_lon", F.lit(None).cast("timestamp").alias("msg_ts"),
+                 *[F.lit(None).cast("long").alias(c) for c in ARRIVAL[1:]]).alias("_p"))
+    per_sensor = readings.unionByName(stored).groupBy("container_id", "sensor_id").agg(
+        F.max("_p").alias("_p"), F.max("event_ts").alias("_seen"))
+    return per_sensor.groupBy("container_id").agg(
+        F.max("_p").alias("_p"), F.max("_seen").alias("last_report_ts"),
+        F.count_if(F.col("_seen") >= cutoff).alias("reporting_sensors"),
+    ).filter((F.col("_p.at") < cutoff) & (F.col("last_report_ts") >= cutoff)).select(
+        "container_id", F.col("_p.lat").alias("latitude"), F.col("_p.lon").alias("longitude"),
+        F.col("_p.at").alias("position_ts"), "last_report_ts", "reporting_sensors")
+
+
 # Reference SQL (DuckDB) of the first page of sensors and of anomalies with default filters.
 LIST_SENSORS_SQL = """
 SELECT CAST(row_number() OVER (ORDER BY sensor_id) AS INTEGER) AS position, sensor_id, sensor_type, zone,
@@ -197,3 +228,25 @@ SELECT container_id, vessel_id, current_zone AS zone, CAST(current_lat AS DOUBLE
        CAST(temperature_celsius AS DOUBLE) AS temperature_celsius, is_flagged, last_seen
 FROM ({state}) WHERE last_seen >= {as_of} - INTERVAL 15 MINUTE
 """
+
+# Reference SQL (DuckDB; {as_of} is the report time) of containers not located for six hours.
+STALE_POSITIONS_SQL = """
+WITH r AS (SELECT DISTINCT msg_ts, msg_partition, msg_offset, container_id, sensor_id, event_ts, latitude, longitude
+           FROM telemetry WHERE container_id <> ''),
+p AS (
+    SELECT container_id, event_ts AS located, 1 AS live, msg_ts, msg_partition AS p, msg_offset AS o,
+           round(latitude, 7) AS lat, round(longitude, 7) AS lon FROM r
+    UNION ALL
+    SELECT container_id, last_seen, 0, NULL, NULL, NULL, CAST(current_lat AS DOUBLE), CAST(current_lon AS DOUBLE)
+    FROM containers
+),
+best AS (
+    SELECT * FROM p WHERE located IS NOT NULL AND lat <> 0 AND lon <> 0
+    QUALIFY row_number() OVER (PARTITION BY container_id ORDER BY located DESC, live DESC, msg_ts DESC, p DESC, o DESC) = 1
+)
+SELECT container_id, any_value(lat) AS latitude, any_value(lon) AS longitude, any_value(located) AS position_ts,
+       max(event_ts) AS last_report_ts, count(DISTINCT sensor_id) AS reporting_sensors
+FROM best JOIN r USING (container_id)
+WHERE located < {as_of} - INTERVAL 6 HOUR AND event_ts >= {as_of} - INTERVAL 6 HOUR
+GROUP BY container_id
+"""

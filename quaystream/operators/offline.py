@@ -52,30 +52,41 @@ def apply_sweep(state: DataFrame, as_of: _dt.datetime, cfg: TerminalConfig = DEF
     return state.withColumn("is_active", F.when(fired, F.lit(False)).otherwise(F.col("is_active")))
 
 
-def silence_openings(telemetry: DataFrame, as_of: _dt.datetime, cfg: TerminalConfig = DEFAULT_CONFIG) -> DataFrame:
-    """Readings that open a silence, with the sweep tick that catches it.
-
-    Returns the opening reading's topic place, ``sensor_id``, ``zone``,
-    ``last_event_ts`` and ``detected_at`` (the tick). Crash-replay copies sit
-    next to each other in arrival order, so only the last copy can open a silence.
-    """
+def with_next_reading(telemetry: DataFrame, cfg: TerminalConfig = DEFAULT_CONFIG) -> DataFrame:
+    """Each reading's place, sensor, zone and time, with the time of the sensor's next one (``next_ts``)."""
     rows = telemetry.select("sensor_id", "zone", "event_ts", *ARRIVAL).withColumn("_slice", arrival_slice(cfg))
     w = Window.partitionBy("sensor_id", "_slice").orderBy(*[F.col(c) for c in ARRIVAL])
-    rows = rows.withColumn("_next", F.lead("event_ts").over(w)).withColumn(
+    rows = rows.withColumn("next_ts", F.lead("event_ts").over(w)).withColumn(
         "_last_in_slice", F.lead(F.lit(1)).over(w).isNull())
     heads = rows.groupBy("sensor_id", "_slice").agg(F.min_by("event_ts", arrival_key()).alias("_head"))
     carries = heads.select(
         "sensor_id", "_slice",
         F.lead("_head").over(Window.partitionBy("sensor_id").orderBy("_slice")).alias("_carry"))
-    tick = next_sweep_tick(F.col("event_ts"), cfg.offline_minutes, cfg.sweep_seconds)
     # only a slice's last reading needs the carried value
-    lasts = rows.filter(F.col("_last_in_slice")).join(carries, ["sensor_id", "_slice"], "left")
-    inner = rows.filter(~F.col("_last_in_slice")).withColumn("_carry", F.lit(None).cast("timestamp"))
-    both = lasts.unionByName(inner).withColumn("detected_at", tick)
-    nxt = F.when(F.col("_last_in_slice"), F.col("_carry")).otherwise(F.col("_next"))
-    opens = (F.col("detected_at") <= ts_lit(as_of)) & (nxt.isNull() | (nxt > F.col("detected_at")))
-    return both.filter(opens).select(
-        "msg_partition", "msg_offset", "sensor_id", "zone", F.col("event_ts").alias("last_event_ts"), "detected_at")
+    lasts = rows.filter(F.col("_last_in_slice")).join(carries, ["sensor_id", "_slice"], "left").withColumn(
+        "next_ts", F.col("_carry"))
+    return lasts.drop("_carry").unionByName(rows.filter(~F.col("_last_in_slice"))).drop("_slice", "_last_in_slice")
+
+
+def _tick(cfg: TerminalConfig) -> Column:
+    return next_sweep_tick(F.col("event_ts"), cfg.offline_minutes, cfg.sweep_seconds)
+
+
+def opens_silence(as_of: _dt.datetime, cfg: TerminalConfig = DEFAULT_CONFIG) -> Column:
+    """Whether a sweep up to ``as_of`` comes before the sensor's next reading."""
+    return (_tick(cfg) <= ts_lit(as_of)) & (F.col("next_ts").isNull() | (F.col("next_ts") > _tick(cfg)))
+
+
+def silence_openings(telemetry: DataFrame, as_of: _dt.datetime, cfg: TerminalConfig = DEFAULT_CONFIG) -> DataFrame:
+    """Readings that open a silence, with the sweep tick that catches it.
+
+    Returns the opening reading's topic place, ``sensor_id``, ``zone``,
+    ``last_event_ts`` and ``detected_at`` (the tick). Crash-replay copies sit
+    next to each other in arrival order, so only the last copy can open a silence.
+    """
+    return with_next_reading(telemetry, cfg).filter(opens_silence(as_of, cfg)).select(
+        "msg_partition", "msg_offset", "sensor_id", "zone", F.col("event_ts").alias("last_event_ts"),
+        _tick(cfg).alias("detected_at"))
 
 
 def offline_episodes(telemetry: DataFrame, as_of: _dt.datetime, cfg: TerminalConfig = DEFAULT_CONFIG) -> DataFrame:

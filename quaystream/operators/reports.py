@@ -28,12 +28,12 @@ GOLD_JSON_SCHEMA = (
 )
 
 
-def _r2(c: str) -> Column:
+def rounded(c: str) -> Column:
     """A measure rounded half away from zero to two decimals, as an exact decimal."""
     return F.round(F.col(c), 2).try_cast(_DEC)
 
 
-def _mean(total: Column, count: Column) -> Column:
+def mean(total: Column, count: Column) -> Column:
     return F.when(count > 0, total.cast("double") / count)
 
 
@@ -42,9 +42,9 @@ def zone_window_by_sensor(events: DataFrame, since: Column) -> DataFrame:
     win = events.filter(F.col("event_ts") >= since)
     return win.groupBy("sensor_id").agg(
         F.count(F.lit(1)).alias("n"),
-        F.sum(_r2("temperature")).alias("t_sum"), F.count(_r2("temperature")).alias("t_n"),
-        F.max(_r2("temperature")).alias("t_max"),
-        F.sum(_r2("battery_level")).alias("b_sum"), F.count(_r2("battery_level")).alias("b_n"),
+        F.sum(rounded("temperature")).alias("t_sum"), F.count(rounded("temperature")).alias("t_n"),
+        F.max(rounded("temperature")).alias("t_max"),
+        F.sum(rounded("battery_level")).alias("b_sum"), F.count(rounded("battery_level")).alias("b_n"),
         F.count_if(F.col("is_anomaly")).alias("flagged"),
     )
 
@@ -63,9 +63,9 @@ def live_zone_stats(state: DataFrame, events: DataFrame, as_of: _dt.datetime,
     return zoned.groupBy("zone").agg(
         F.count_if(F.col("n") > 0).alias("active_sensors"),
         F.coalesce(F.sum("n"), F.lit(0)).cast("long").alias("total_events_1h"),
-        _mean(F.sum("t_sum"), F.sum("t_n")).alias("avg_temperature"),
+        mean(F.sum("t_sum"), F.sum("t_n")).alias("avg_temperature"),
         F.max("t_max").cast("double").alias("max_temperature"),
-        _mean(F.sum("b_sum"), F.sum("b_n")).alias("avg_battery"),
+        mean(F.sum("b_sum"), F.sum("b_n")).alias("avg_battery"),
         F.coalesce(F.sum("flagged"), F.lit(0)).cast("long").alias("anomaly_count"),
     )
 
@@ -79,14 +79,14 @@ def live_zone_stats_approx(state: DataFrame, events: DataFrame, as_of: _dt.datet
     """
     since = ts_lit(as_of) - F.expr(f"INTERVAL {cfg.stats_lookback_minutes} MINUTES")
     win = events.filter(F.col("event_ts") >= since).select(
-        "sensor_id", _r2("temperature").alias("t"), _r2("battery_level").alias("b"), "is_anomaly")
+        "sensor_id", rounded("temperature").alias("t"), rounded("battery_level").alias("b"), "is_anomaly")
     zoned = win.join(state.select("sensor_id", "zone"), "sensor_id")
     by_zone = zoned.groupBy("zone").agg(
         F.approx_count_distinct("sensor_id", rsd).alias("active_sensors"),
         F.count(F.lit(1)).alias("total_events_1h"),
-        _mean(F.sum("t"), F.count("t")).alias("avg_temperature"),
+        mean(F.sum("t"), F.count("t")).alias("avg_temperature"),
         F.max("t").cast("double").alias("max_temperature"),
-        _mean(F.sum("b"), F.count("b")).alias("avg_battery"),
+        mean(F.sum("b"), F.count("b")).alias("avg_battery"),
         F.count_if(F.col("is_anomaly")).alias("anomaly_count"),
     )
     zones = state.select("zone").distinct()
@@ -113,9 +113,9 @@ def sensor_health(state: DataFrame, telemetry: DataFrame, as_of: _dt.datetime,
     win = telemetry.filter(F.col("event_ts") > since).select(
         "msg_partition", "msg_offset", "sensor_id", "event_ts", "battery_level", "signal_strength").distinct()
     per_sensor = win.groupBy("sensor_id").agg(
-        F.sum(_r2("battery_level")).alias("b_sum"), F.count(_r2("battery_level")).alias("b_n"),
-        F.min(_r2("battery_level")).cast("double").alias("min_battery"),
-        F.sum(_r2("signal_strength")).alias("s_sum"), F.count(_r2("signal_strength")).alias("s_n"),
+        F.sum(rounded("battery_level")).alias("b_sum"), F.count(rounded("battery_level")).alias("b_n"),
+        F.min(rounded("battery_level")).cast("double").alias("min_battery"),
+        F.sum(rounded("signal_strength")).alias("s_sum"), F.count(rounded("signal_strength")).alias("s_n"),
         F.max("event_ts").alias("last_heartbeat"),
         F.count(F.lit(1)).alias("events_last_hour"),
     )
@@ -123,9 +123,9 @@ def sensor_health(state: DataFrame, telemetry: DataFrame, as_of: _dt.datetime,
         per_sensor, "sensor_id", "left")
     return j.select(
         "sensor_id", "sensor_type", "zone", "manufacturer", "model",
-        _mean(F.col("b_sum"), F.col("b_n")).alias("avg_battery"),
+        mean(F.col("b_sum"), F.col("b_n")).alias("avg_battery"),
         "min_battery",
-        _mean(F.col("s_sum"), F.col("s_n")).alias("avg_signal"),
+        mean(F.col("s_sum"), F.col("s_n")).alias("avg_signal"),
         "last_heartbeat",
         minutes_since(at, F.col("last_heartbeat")).alias("minutes_since_last"),
         F.coalesce(F.col("events_last_hour"), F.lit(0)).cast("long").alias("events_last_hour"),

@@ -14,7 +14,9 @@ from pyspark.sql import functions as F
 
 from quaystream.config import DEFAULT_AS_OF, DEFAULT_CONFIG, TerminalConfig
 from quaystream.operators import alerts as A
+from quaystream.operators import backtest
 from quaystream.operators import dwell
+from quaystream.operators import history
 from quaystream.operators import lookups as Q
 from quaystream.operators import offline as K
 from quaystream.operators import project as P
@@ -216,6 +218,22 @@ def container_positions(spark: SparkSession, root: str, as_of: _dt.datetime = DE
     return Q.container_positions(container_state(spark, root, cfg), as_of, cfg)
 
 
+def stale_positions(spark: SparkSession, root: str, as_of: _dt.datetime = DEFAULT_AS_OF,
+                    hours: float = 6) -> DataFrame:
+    return Q.stale_positions(_t(spark, root, "telemetry"), _t(spark, root, "containers"), as_of, hours)
+
+
+def threshold_backtest(spark: SparkSession, root: str, as_of: _dt.datetime = DEFAULT_AS_OF,
+                       trials: dict | None = None, cfg: TerminalConfig = DEFAULT_CONFIG) -> DataFrame:
+    return backtest.threshold_backtest(_t(spark, root, "telemetry"), as_of, trials, cfg)
+
+
+def zone_stats_history(spark: SparkSession, root: str, as_of: _dt.datetime = DEFAULT_AS_OF,
+                       cfg: TerminalConfig = DEFAULT_CONFIG) -> DataFrame:
+    return history.zone_stats_history(_t(spark, root, "sensors"), _t(spark, root, "containers"),
+                                      _t(spark, root, "telemetry"), as_of, cfg)
+
+
 # -- status board ------------------------------------------------------------
 
 def zone_health(spark: SparkSession, root: str, as_of: _dt.datetime = DEFAULT_AS_OF,

@@ -20,6 +20,8 @@ from quaystream.operators import rules as RU
 from quaystream.operators import validate as V
 from quaystream.operators.project import project_rows
 from quaystream.plans import batch as B
+from quaystream.plans import ingest as I
+from quaystream.plans import stored_reports as SR
 from quaystream.sources import lake as L
 from quaystream.sources.tables import TABLES, read_table
 from quaystream.sources.topic import read_telemetry as _read_records
@@ -82,6 +84,43 @@ def resolve_anomalies(spark: SparkSession, root: str, lake: str | None = None) -
     return S.resolve_anomalies(anomalies, requests)
 
 
+VESSEL_COLUMNS = ("vessel_id", "vessel_name", "flag_country", "vessel_type", "imo_number", "berth_location",
+                  "arrival_time", "departure_time", "status", "captain_name", "gross_tonnage")
+
+
+def vessels_named_by(messages: DataFrame, vessels: DataFrame, run_ts: _dt.datetime,
+                     cfg: TerminalConfig = DEFAULT_CONFIG) -> DataFrame:
+    """A seed row for each vessel that well-formed readings name, known or not."""
+    rows = V.screen_messages(messages, vessels, cfg).filter(F.col("stage").isin("accepted", "check_vessel_refs"))
+    given = {"vessel_name": F.col("vessel_id"), "vessel_type": F.lit("Container Ship"), "status": F.lit("DOCKED"),
+             "created_at": F.lit(run_ts), "updated_at": F.lit(run_ts), "vessel_id": F.col("vessel_id")}
+    return rows.filter(F.col("vessel_id") != "").select("vessel_id").distinct().select(
+        *[given.get(f.name, F.lit(None)).cast(f.dataType).alias(f.name) for f in vessels.schema])
+
+
+def seed_vessels(spark: SparkSession, root: str, seed: DataFrame | None = None, lake: str | None = None,
+                 run_ts: _dt.datetime = DEFAULT_AS_OF) -> DataFrame:
+    """The vessel table with the seed vessels that it lacks, stored in the lake; existing vessels win."""
+    lake = lake or L.lake_root(spark, "seed_vessels", root)
+    vessels = read_table(spark, root, "vessels")
+    if seed is None:
+        seed = vessels_named_by(read_table(spark, root, "messages"), vessels, run_ts)
+    if "seed_order" not in seed.columns:
+        seed = seed.withColumn("seed_order", F.monotonically_increasing_id())
+    stored = L.write_rows(S.seed_dimension(vessels, seed, "vessel_id"), lake, "vessels", 0)
+    return L.read_batch(stored, lake, "vessels", 0).select(*VESSEL_COLUMNS)
+
+
+def zone_stats_from_lake(spark: SparkSession, root: str, lake: str | None = None,
+                         as_of: _dt.datetime = DEFAULT_AS_OF, cfg: TerminalConfig = DEFAULT_CONFIG) -> DataFrame:
+    """Last-hour zone statistics from the stored events and committed sensor state of ``lake``;
+    without one, the topic records are ingested into the job's own lake first."""
+    if lake is None:
+        lake = L.lake_root(spark, "zone_stats_from_lake", root)
+        I.ingest_batch(spark, root, lake, cfg=cfg)
+    return SR.live_zone_stats(spark, lake, as_of, cfg)
+
+
 def quarantine_report(spark: SparkSession, root: str, cfg: TerminalConfig = DEFAULT_CONFIG) -> DataFrame:
     return V.quarantine_report(read_table(spark, root, "messages"), read_table(spark, root, "vessels"), cfg)
 

@@ -44,6 +44,7 @@ ZONES = reports.LIVE_ZONE_STATS_SQL.format(flags=rules.FLAG_EVENTS_SQL, state=st
 CONTAINERS = state.CONTAINER_STATE_SQL.format(flags=rules.FLAG_EVENTS_SQL)
 
 CASES = {
+    "stale_positions": (lambda s, r: B.stale_positions(s, r), lookups.STALE_POSITIONS_SQL.format(as_of=AS_OF)),
     "container_dwell": (lambda s, r: B.container_dwell(s, r), dwell.CONTAINER_DWELL_SQL),
     "open_anomaly_feed_by_zone": (lambda s, r: B.open_anomaly_feed_by_zone(s, r).drop("age"), status.ZONE_FEED_SQL),
     "flag_events": (lambda s, r: B.flag_events(s, r), rules.FLAG_EVENTS_SQL),
