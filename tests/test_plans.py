@@ -5,6 +5,7 @@ from __future__ import annotations
 
 import contextlib
 import io
+import re
 
 import pytest
 
@@ -51,4 +52,4 @@ def test_rule_scan_reads_only_needed_columns(spark, small_dir):
 
 def test_walk_partitions_by_container_and_slice(spark, small_dir):
     text = plan(B.unexpected_movement(spark, small_dir))
-    assert "hashpartitioning(container_id" in text and "_slice" in text
+    assert re.search(r"hashpartitioning\(container_id#\d+, slice#", text)
