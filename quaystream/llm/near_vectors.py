@@ -5,6 +5,12 @@ bits and sorts the vectors by them: near vectors agree in most bits and tend to
 stand close together. Every vector is compared with a bounded number of
 neighbours, and the verified pairs of all passes are united to components.
 
+The passes settle dense groups cheaply, but a pair can miss each other in all of
+them, the more so the larger its label is and the more its vectors point one way.
+So the vectors of a label are then compared in full, block by block, for links
+between components. That work grows with the square of a label's size; no task
+holds more than two blocks.
+
 Counting a vector's links must not depend on who stood near whom, so links are
 counted inside the components exactly. Vectors within half the allowed angle of
 their component's first member are certainly linked to each other, and are
@@ -26,6 +32,10 @@ from quaystream.llm.storage import stored
 from quaystream.sources.tables import read_table
 
 HASH_BITS = 62
+#: Numbers in the vectors of one block of the full comparison.
+BLOCK_VALUES = 4 << 20
+#: Vectors of either block whose cosines are computed at once.
+TILE = 2048
 
 
 def _cosine(a: Column, b: Column) -> Column:
@@ -71,6 +81,33 @@ def _neighbours(signed: DataFrame, threshold: float, window: int) -> DataFrame:
             .mapInArrow(compare, "a long, b long"))
 
 
+def _links_between(points: DataFrame, groups: DataFrame, threshold: float) -> DataFrame:
+    """Every two components of ``groups`` that a link joins; a vector without one is its own component."""
+
+    def compare(cell: pa.Table) -> pa.Table:
+        units = np.concatenate([c.flatten().to_numpy() for c in cell["unit"].chunks]).reshape(cell.num_rows, -1)
+        component, block, i, j = (cell[c].to_numpy() for c in ("component", "block", "i", "j"))
+        sides = [(units[at], component[at]) for at in (block == i, block == j)]
+        found = [np.zeros((0, 2), np.int64)]
+        for m in range(0, len(sides[0][0]), TILE):
+            for n in range(m if i[0] == j[0] else 0, len(sides[1][0]), TILE):
+                (x, a), (y, b) = ((v[k:k + TILE], c[k:k + TILE]) for (v, c), k in zip(sides, (m, n)))
+                p, q = np.nonzero(x @ y.T >= threshold)
+                apart = a[p] != b[q]
+                if apart.any():
+                    found.append(np.unique(np.stack([a[p[apart]], b[q[apart]]], axis=1), axis=0))
+        pairs = np.concatenate(found)
+        return pa.table({"a": pairs[:, 0], "b": pairs[:, 1]})
+
+    blocks = points.groupBy("kind").agg(F.ceil(F.sum(F.size("unit")) / BLOCK_VALUES).cast("int").alias("blocks"))
+    cells = (points.join(groups, "id", "left").join(blocks, "kind")
+             .select("kind", "unit", F.coalesce("component", "id").alias("component"),
+                     F.pmod(F.xxhash64("id"), "blocks").cast("int").alias("block"),
+                     F.explode(F.sequence(F.lit(0), F.col("blocks") - 1)).alias("other"))
+             .withColumns({"i": F.least("block", "other"), "j": F.greatest("block", "other")}))
+    return cells.groupBy("kind", "i", "j").applyInArrow(compare, "a long, b long")
+
+
 def vector_groups(vectors: DataFrame, key: str = "vec_id", vector: str = "embedding", label: str = "label",
                   threshold: float = 0.93, passes: int = 16, window: int = 12) -> DataFrame:
     """(key, n_links, component_id, kept) for every row of ``vectors``; keys are whole numbers.
@@ -81,7 +118,8 @@ def vector_groups(vectors: DataFrame, key: str = "vec_id", vector: str = "embedd
     vector that has it. Equal vectors are compared once. A vector that is null,
     empty or zero, or holds a null or a component that isn't finite, and one with a
     null label or key has no links and is its own component. Repeated rows are
-    links of each other. An empty table gives an empty result.
+    links of each other. An empty table gives an empty result. ``passes`` and
+    ``window`` change the running time, not the result.
     """
     values = F.col(vector).cast("array<double>")
     length = F.sqrt(_cosine(values, values))
@@ -97,7 +135,9 @@ def vector_groups(vectors: DataFrame, key: str = "vec_id", vector: str = "embedd
     for number in range(passes):
         found = _neighbours(stored(_signatures(points.select("id", "kind", "unit"), number)), threshold, window)
         pairs = found if pairs is None else pairs.union(found)
-    groups = stored(components(pairs).withColumnRenamed("node", "id"))
+    near = stored(components(pairs).withColumnRenamed("node", "id"))
+    links = near.select("id", "component").union(_links_between(points.select("id", "kind", "unit"), near, threshold))
+    groups = stored(components(links, "id", "component").withColumnRenamed("node", "id"))
 
     members = stored(points.join(groups, "id"))
     pivots = stored(members.filter("id = component").select("component", F.col("unit").alias("pivot")))

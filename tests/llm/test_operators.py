@@ -195,6 +195,19 @@ def test_vector_links_equal_brute_force(spark):
     assert all(got[k].n_links == 0 and got[k].kept for k in (300, 301, 302, 303, 304, 306, 307))
 
 
+@pytest.mark.parametrize("block_values", [near_vectors.BLOCK_VALUES, 20_000])
+def test_vector_links_are_complete_when_all_vectors_point_one_way(spark, monkeypatch, block_values):
+    monkeypatch.setattr(near_vectors, "BLOCK_VALUES", block_values)
+    rng = np.random.default_rng(5)
+    x = rng.standard_normal((1500, 32)) + 2  # unrelated vectors have a mean cosine of 0.8
+    x = np.concatenate([x, x + rng.standard_normal(x.shape) * 0.55])
+    table = spark.createDataFrame([(k, v.tolist(), 1) for k, v in enumerate(x)],
+                                  "vec_id long, embedding array<double>, label int")
+    got = {r.vec_id: r.n_links for r in near_vectors.vector_groups(table, passes=2, window=4).collect()}
+    x /= np.linalg.norm(x, axis=1, keepdims=True)
+    assert [got[k] for k in range(len(x))] == ((x @ x.T >= 0.93).sum(axis=1) - 1).tolist()
+
+
 def test_archive_records_round_trip(spark):
     page = b"<title>A &amp; B</title><a href='/x'>link</a><p>caf\xe9</p>"
     http = b"HTTP/1.1 200 OK\r\nContent-Type: text/html; charset=latin-1\r\nX-A: 1\r\n\r\n" + page
