@@ -28,11 +28,11 @@ def drop_near_copies(spark: SparkSession, docs: DataFrame, root: str) -> DataFra
 
 
 def cut_repeats(spark: SparkSession, docs: DataFrame, root: str) -> DataFrame:
-    """Documents without passages that an earlier document, or they themselves, already have.
+    """Documents without passages of over 50 words that an earlier document, or they themselves, already have.
 
     Documents that lose their whole text go; those without a cut stay as they are.
     """
-    cut = repeats.remove_repeats(docs, keep_first=True)
+    cut = repeats.remove_repeats(docs, keep_first=True, words=51)
     left = cut.filter((F.size("removed") == 0) | (F.length("text") > 0))
     length = F.when(F.size("removed") > 0, F.length("text")).otherwise(F.col("n_chars"))
     return left.withColumn("n_chars", length.cast(docs.schema["n_chars"].dataType)).select(*docs.columns)

@@ -17,11 +17,17 @@ first dealt to groups that hold every copy of a string:
 4. Grams with very many different stretches (the edge of a passage that a large
    part of the corpus quotes) would put them all in one task. Their positions are
    spread by a 128-bit hash of the string itself and compared by counting.
+
+Passages can be measured in words instead: then each word is replaced by a hash of
+WORD_BYTES bytes, and the same search runs on the hashes.
 """
 
 from __future__ import annotations
 
+import re
 from collections.abc import Iterator
+from functools import lru_cache
+from hashlib import blake2b
 
 import numpy as np
 import pyarrow as pa
@@ -36,6 +42,10 @@ GRAM = 64
 GROUP_LIMIT = 500
 #: Bytes of text whose suffixes are sorted at once.
 SORT_BYTES = 4 << 20
+WORD_BYTES = 8
+#: Chinese and Japanese characters, written without spaces, count as a word each.
+_SINGLE = "\u3040-\u30ff\u3400-\u4dbf\u4e00-\u9fff\uf900-\ufaff\U00020000-\U000323af"
+_WORD = re.compile(rf"[{_SINGLE}]|[^\s{_SINGLE}]+")
 _ODD = (np.uint64(0x9E3779B97F4A7C15), np.uint64(0xC2B2AE3D27D4EB4F))
 
 
@@ -128,7 +138,7 @@ def _runs(docs: DataFrame, length: int) -> DataFrame:
 def _cut(docs: DataFrame, wanted: DataFrame, length: int) -> DataFrame:
     """The bytes of the wanted stretches."""
     lists = wanted.groupBy("doc").agg(F.collect_list(F.struct("gram", "first", "n", "hot", "times")).alias("cuts"))
-    return docs.join(lists, "doc").select("doc", F.encode("text", "utf-8").alias("data"), F.explode("cuts").alias("c")).select(
+    return docs.join(lists, "doc").select("doc", F.col("text").cast("binary").alias("data"), F.explode("cuts").alias("c")).select(
         "doc", "c.gram", "c.first", "c.hot", "c.times",
         F.expr(f"substring(data, int(c.first) + 1, c.n + {length - 1})").alias("piece"))
 
@@ -220,8 +230,36 @@ def removed_spans(starts: list[dict], length: int) -> list[tuple[int, int]]:
     return spans
 
 
+@lru_cache(1 << 17)
+def _word_hash(word: str) -> bytes:
+    return blake2b(word.encode("utf-8", "surrogateescape"), digest_size=WORD_BYTES).digest()
+
+
+def _hashed_words(docs: DataFrame) -> DataFrame:
+    """``docs`` with the hashes of its words in place of the text."""
+
+    def convert(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for batch in batches:
+            texts = (data.decode("utf-8", "surrogateescape") for data in _text_bytes(batch.column("text")))
+            hashes = [b"".join(map(_word_hash, _WORD.findall(t))) for t in texts]
+            yield pa.RecordBatch.from_arrays([batch.column("doc"), pa.array(hashes, pa.binary())], ["doc", "text"])
+
+    return docs.mapInArrow(convert, f"doc {docs.schema['doc'].dataType.simpleString()}, text binary")
+
+
+def removed_word_spans(data: bytes, starts: list[dict], words: int) -> list[tuple[int, int]]:
+    """The same for starts among hashed words, as bytes of the text; a word goes with the space after it."""
+    whole = [{"a": -(-s["a"] // WORD_BYTES), "b": s["b"] // WORD_BYTES} for s in starts or ()]
+    spans = removed_spans([s for s in whole if s["a"] <= s["b"]], words)
+    if not spans:
+        return []
+    text = data.decode("utf-8", "surrogateescape")
+    edges = [0, *[m.start() for m in _WORD.finditer(text)][1:], len(text)]
+    return [tuple(len(text[:edges[k]].encode("utf-8", "surrogateescape")) for k in span) for span in spans]
+
+
 def remove_repeats(docs: DataFrame, key: str = "doc_id", text: str = "text", length: int = 400,
-                   keep_first: bool = True, as_bytes: bool = False) -> DataFrame:
+                   keep_first: bool = True, as_bytes: bool = False, words: int | None = None) -> DataFrame:
     """``docs`` with repeated passages cut out, and ``removed``: the cut (from, to) byte ranges of its text.
 
     A byte is cut if a string of ``length`` bytes over it also starts elsewhere,
@@ -234,13 +272,16 @@ def remove_repeats(docs: DataFrame, key: str = "doc_id", text: str = "text", len
     document when deciding which copy is first; without ``keep_first`` they are
     copies of each other. Null keys come first. Other columns are kept, but for
     one named ``removed``. ``length`` must be at least 128.
+
+    With ``words``, strings of that many words (at least 16) are looked for instead,
+    however long they are and whatever white space parts them.
     """
 
     def cut(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
             kept, spans = [], []
             for data, starts in zip(_text_bytes(batch.column("_text")), batch.column("starts").to_pylist()):
-                gone = removed_spans(starts, length)
+                gone = removed_word_spans(data, starts, words) if words else removed_spans(starts, length)
                 edges = [0, *(e for span in gone for e in span), len(data)]
                 kept.append(b"".join(data[a:b] for a, b in zip(edges[::2], edges[1::2])))
                 spans.append([{"from": a, "to": b} for a, b in gone])
@@ -254,7 +295,9 @@ def remove_repeats(docs: DataFrame, key: str = "doc_id", text: str = "text", len
 
     body = F.coalesce(F.col(text), F.lit(""))
     doc = F.struct(F.col(key).alias("key"), F.xxhash64(body).alias("print"))
-    starts = stored(repeated_starts(docs.select(doc.alias("doc"), body.alias("text")), length, keep_first))
+    texts = docs.select(doc.alias("doc"), body.alias("text"))
+    starts = stored(repeated_starts(_hashed_words(texts), words * WORD_BYTES, keep_first) if words
+                    else repeated_starts(texts, length, keep_first))
     others = [c for c in docs.columns if c not in (text, "removed")]
     joined = docs.select(*others, body.alias("_text"), doc.alias("_doc")).join(
         starts.withColumnRenamed("doc", "_doc"), "_doc", "left").drop("_doc")

@@ -10,6 +10,7 @@ import numpy as np
 import pytest
 from tokenizers import Tokenizer
 
+import corpus_pipeline
 from quaystream.llm import (benchmark_leaks, components, main_text, near_vectors, packing, repeats, ring, simhash,
                             toxicity, url_rules, web_archive)
 
@@ -85,6 +86,18 @@ def test_repeats_equal_brute_force(spark, monkeypatch, keep_first, group_limit):
     assert got[0].shard == "x"
 
 
+def test_corpus_loses_repeated_passages_of_over_50_words(spark):
+    long, short = words(11, 51), words(12, 50)
+    assert len(long) < 400
+    chinese = "".join(chr(0x4e00 + 7 * k) for k in range(51))
+    texts = [(1, f"one {long} two"), (2, f"thr\u00e9e {long.replace(' ', '  ')}\nfour"), (3, f"five {short} six"),
+             (4, f"seven {short} eight"), (5, long), (6, f"nine {chinese}"), (7, f"ten {chinese} eleven"), (8, None)]
+    docs = spark.createDataFrame([(k, t, len(t or "")) for k, t in texts], "doc_id long, text string, n_chars long")
+    got = {r.doc_id: (r.text, r.n_chars) for r in corpus_pipeline.cut_repeats(spark, docs, "").collect()}
+    left = dict(texts) | {2: "thr\u00e9e four", 7: "ten eleven", 8: ""}
+    assert got == {k: (t, len(t)) for k, t in left.items() if k != 5}
+
+
 def test_benchmark_leaks_tolerate_replaced_words(spark):
     item = words(9, 40).split()
     changed = [w if k % 9 else "other" for k, w in enumerate(item)]
