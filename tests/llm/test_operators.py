@@ -190,6 +190,18 @@ def test_main_text_drops_marked_and_shared_lines(spark):
     assert got == {1: "First & only", 2: "Second", 3: "T a bc", 4: "", 5: "", 6: "text <p"}
 
 
+def test_main_text_keeps_the_article_of_copied_pages(spark):
+    frame = "<div>Site name</div><p>{}</p><div>All rights reserved</div>"
+    rows = [(k, f"http://h/a?copy={k}", frame.format("First")) for k in range(3)] + [
+        (3, "http://h/b", frame.format("Second")), (4, "http://h/z", frame.format("First")),
+        (5, "http://g/a", "<p>Alone"), (6, "http://g/a", "<p>Alone"),
+        (7, None, frame.format("Third")), (8, None, frame.format("Third")), (9, None, frame.format("Fourth"))]
+    got = {r.id: r.text for r in main_text.main_text(
+        spark.createDataFrame(rows, "id int, url string, html string")).collect()}
+    assert got == {0: "First", 1: "First", 2: "First", 3: "Second", 4: "First", 5: "Alone", 6: "Alone",
+                   7: "Third", 8: "Third", 9: "Fourth"}
+
+
 def test_vector_links_equal_brute_force(spark):
     rng = np.random.default_rng(3)
     centres = rng.standard_normal((12, 16))
