@@ -100,7 +100,7 @@ def derive(record: bytes | None) -> list[dict]:
     status, fields, body = read_headers(rest[:int(length)] if length.isdigit() else rest)
     page = payload_text(fields, body)
     title = _TITLE.search(page)
-    about = {"source": dict(source), "status": status, "headers": fields, "payload-digest":
+    about = {"source": source, "status": status, "headers": fields, "payload-digest":
              _named(source, "WARC-Payload-Digest") or _digest(body),
              "title": " ".join(html.unescape(title[1]).split()) if title else None,
              "links": [html.unescape(next(filter(None, m.groups()), "")) for m in _LINK.finditer(page)]}

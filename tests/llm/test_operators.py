@@ -237,6 +237,7 @@ def test_archive_records_round_trip(spark):
     page = b"<title>A &amp; B</title><a href='/x'>link</a><p>caf\xe9</p>"
     http = b"HTTP/1.1 200 OK\r\nContent-Type: text/html; charset=latin-1\r\nX-A: 1\r\n\r\n" + page
     record = (b"WARC/1.0\r\nWARC-Type: response\r\nWARC-Record-ID: <urn:uuid:1>\r\nWARC-Target-URI: http://h/\r\n"
+              b"WARC-Concurrent-To: <urn:uuid:2>\r\nWARC-Concurrent-To: <urn:uuid:3>\r\n"
               b"WARC-Payload-Digest: sha1:ABC\r\nContent-Length: %d\r\n\r\n" % len(http)) + http + b"\r\n\r\n"
     rows = [(bytearray(r) if r is not None else None,) for r in (record, None, b"", b"junk", b"WARC/1.0\r\n\r\n")]
     got = {r.record_type: r for r in web_archive.derived_records(
@@ -253,3 +254,4 @@ def test_archive_records_round_trip(spark):
         else:
             about = json.loads(block)
             assert about["payload-digest"] == "sha1:ABC" and ["X-A", "1"] in about["headers"] and about["links"] == ["/x"]
+            assert [v for n, v in about["source"] if n == "WARC-Concurrent-To"] == ["<urn:uuid:2>", "<urn:uuid:3>"]
