@@ -41,7 +41,7 @@ _NONE = np.zeros(0, np.int32)
 
 
 class PieceTokens:
-    """Encodes texts by a ``sentencepiece`` model; ``pieces`` holds the bytes of every id."""
+    """Encodes texts by a ``sentencepiece`` model; ``pieces`` holds the bytes of every id, ``lengths`` their numbers."""
 
     def __init__(self, model: str):
         self._model = sentencepiece.SentencePieceProcessor(model_file=model)
@@ -50,6 +50,7 @@ class PieceTokens:
             raise ValueError("a piece spans two words, so long texts cannot be cut between words")
         self.pieces = [bytes([int(name[3:5], 16)]) if self._model.is_byte(k) else name.replace("▁", " ").encode()
                        for k, name in enumerate(names)]
+        self.lengths = np.array([len(piece) for piece in self.pieces])
 
     def encode(self, text: str) -> list[int]:
         """The ids of a text that begins with a space, which the model adds itself."""
@@ -79,29 +80,27 @@ class Fragment:
     sound: bool = True  # both tokenizers spell the text
 
 
-def _decimal_digits(limit: int) -> tuple[np.ndarray, np.ndarray]:
-    """For each number below ``limit`` its digits, right-aligned, and which of them are written."""
-    places = 10 ** np.arange(len(str(limit)) - 1, -1, -1)
-    numbers = np.arange(limit)[:, None]
-    return (numbers // places % 10 + ord("0")).astype(np.uint8), (numbers >= places) | (places == 1)
+def _decimal_digits(limit: int) -> np.ndarray:
+    """For each number below ``limit`` its digits and a comma, right-aligned after zero bytes."""
+    return np.array([f"{k},".rjust(len(str(limit)) + 1, "\0").encode() for k in range(limit)]).view(np.uint8).reshape(
+        limit, -1)
 
 
-_DIGITS, _WRITTEN = _decimal_digits(1 << 16)
+_DIGITS = _decimal_digits(1 << 16)
 
 
 def groups_text(ids: tuple[np.ndarray, np.ndarray], ends: tuple[np.ndarray, np.ndarray]) -> bytes:
     """Groups as ``a1,a2|b1;a3|b2;``: ``ends`` holds the number of tokens before each group's end."""
     (a, b), (a_ends, b_ends) = ids, ends
-    a_group = np.searchsorted(a_ends, np.arange(len(a)), side="right")
-    b_group = np.searchsorted(b_ends, np.arange(len(b)), side="right")
-    a_at = np.arange(len(a)) + np.concatenate([[0], b_ends])[a_group]
-    b_at = np.arange(len(b)) + a_ends[b_group]
-    tokens = np.empty(len(a) + len(b), np.int64)
-    tokens[a_at], tokens[b_at] = a, b
-    after = np.full((len(tokens), 1), ord(","), np.uint8)
-    after[a_at[a_ends - 1]], after[b_at[b_ends - 1]] = ord("|"), ord(";")
-    written = np.concatenate([_WRITTEN[tokens], np.ones_like(after, bool)], axis=1)
-    return np.concatenate([_DIGITS[tokens], after], axis=1)[written].tobytes()
+    # where the runs of a and b end when they take turns, and which tokens are a's
+    runs = np.stack([np.diff(a_ends, prepend=0), np.diff(b_ends, prepend=0)], axis=1).ravel()
+    from_a = np.repeat(np.tile([True, False], len(a_ends)), runs)
+    tokens = np.empty(len(from_a), np.int32)
+    tokens[from_a], tokens[~from_a] = a, b
+    letters = _DIGITS[tokens]
+    last = np.cumsum(runs) - 1
+    letters[last[::2], -1], letters[last[1::2], -1] = ord("|"), ord(";")
+    return letters[letters > 0].tobytes()
 
 
 def fragment(a: np.ndarray, a_bytes: np.ndarray, b: np.ndarray, b_bytes: np.ndarray, size: int) -> Fragment:
@@ -178,16 +177,15 @@ def ranges(text: str, size: int, reach: int) -> Iterator[tuple[str, int, int]]:
 
 
 def _align_range(text: str, low: int, high: int, first: ByteTokens, second: PieceTokens) -> Fragment:
-    data, sides, sound = text.encode(), [], True
+    sides = []
     for tokens in (first, second):
         ids = tokens.encode(text)
-        pieces = [tokens.pieces[k] for k in ids]
-        sound = sound and b"".join(pieces) == data
-        ends = np.cumsum(np.fromiter(map(len, pieces), np.int64, len(pieces)))
+        if b"".join(map(tokens.pieces.__getitem__, ids)) != text.encode():
+            return Fragment(False, (_NONE, _NONE), b"", _NONE, (_NONE, _NONE), np.zeros(2, np.int64), False)
+        ids = np.array(ids, np.int32)
+        ends = np.cumsum(tokens.lengths[ids])
         inside = slice(*np.searchsorted(ends, [low, high], side="right"))
-        sides += [np.array(ids, np.int32)[inside], ends[inside]]
-    if not sound:
-        return Fragment(False, (_NONE, _NONE), b"", _NONE, (_NONE, _NONE), np.zeros(2, np.int64), False)
+        sides += [ids[inside], ends[inside]]
     return fragment(*sides, len(second.pieces))
 
 

@@ -10,6 +10,7 @@ from __future__ import annotations
 import functools
 import re
 
+import numpy as np
 import tiktoken
 from tokenizers import Tokenizer
 
@@ -27,7 +28,7 @@ def _byte_letters() -> dict[str, int]:
 
 
 class ByteTokens:
-    """Encodes texts; ``pieces`` holds the bytes of every id."""
+    """Encodes texts; ``pieces`` holds the bytes of every id, ``lengths`` their numbers."""
 
     def __init__(self, vocabulary: str):
         self._exact, self._plain = Tokenizer.from_file(vocabulary), Tokenizer.from_file(vocabulary)
@@ -42,6 +43,7 @@ class ByteTokens:
         self.pieces = [b""] * self._exact.get_vocab_size()
         for piece, k in ranks.items():
             self.pieces[k] = piece
+        self.lengths = np.array([len(piece) for piece in self.pieces])
 
     def encode(self, text: str, added: bool = False) -> list[int]:
         """The ids of ``text``; with ``added``, the strings of added tokens in it become those tokens."""
