@@ -17,11 +17,11 @@ import sys
 
 from pyspark.sql import SparkSession
 
-from quaystream.plans import batch, ingest, lake_jobs
+from quaystream.plans import batch, cycle, dashboard, ingest, lake_jobs
 from quaystream.streaming import containers as container_streams
 from quaystream.streaming import jobs as stream_jobs
 
-MODULES = (batch, ingest, lake_jobs, stream_jobs, container_streams)
+MODULES = (batch, ingest, lake_jobs, cycle, dashboard, stream_jobs, container_streams)
 
 
 def jobs() -> dict:
@@ -29,7 +29,7 @@ def jobs() -> dict:
     found = {}
     for module in MODULES:
         for name, fn in inspect.getmembers(module, inspect.isfunction):
-            if name.startswith("_") or fn.__module__ != module.__name__:
+            if name.startswith(("_", "start_")) or fn.__module__ != module.__name__:
                 continue
             params = list(inspect.signature(fn).parameters)
             if params[:2] == ["spark", "root"]:

@@ -79,14 +79,17 @@ def offline_alerts(anomalies: DataFrame, cfg: TerminalConfig = DEFAULT_CONFIG) -
                        offline_alert_text(F.col("sensor_id"), F.col("zone"), cfg).alias("message"))
 
 
+def alert_text(cfg: TerminalConfig = DEFAULT_CONFIG) -> Column:
+    """The alert of an anomaly-log row of either kind."""
+    return F.when(F.col("anomaly_type") == "SENSOR_OFFLINE", offline_alert_text(
+        F.col("sensor_id"), F.col("zone"), cfg)).otherwise(rule_alert_text(
+            F.col("anomaly_type"), F.col("severity"), F.col("sensor_id"), F.col("zone"), F.col("description")))
+
+
 def outbox_rows(log_rows: DataFrame, bot_id: str, chat_id: str, cfg: TerminalConfig = DEFAULT_CONFIG) -> DataFrame:
     """Alert messages of anomaly-log rows, addressed to the configured bot and chat."""
-    is_offline = F.col("anomaly_type") == "SENSOR_OFFLINE"
-    message = F.when(is_offline, offline_alert_text(F.col("sensor_id"), F.col("zone"), cfg)).otherwise(
-        rule_alert_text(F.col("anomaly_type"), F.col("severity"), F.col("sensor_id"), F.col("zone"),
-                        F.col("description")))
     return log_rows.select(F.lit(bot_id).alias("bot_id"), F.lit(chat_id).alias("chat_id"), "sensor_id",
-                           "anomaly_type", message.alias("message"))
+                           "anomaly_type", alert_text(cfg).alias("message"))
 
 
 def http_sender(url: str, timeout: float = 5.0):

@@ -46,13 +46,17 @@ def fold_sensor_readings(prior: DataFrame, readings: DataFrame) -> DataFrame:
     """Like :func:`last_sensor_readings`, but over the readings already in ``prior`` too.
 
     State kept by a stream has ``applied``, the arrival key of the reading behind
-    each row, so an older reading or a copy that comes in later changes nothing.
+    each row, so an older reading or a copy that comes in later does not replace it.
+    ``_reported`` marks the sensors of ``readings``.
     """
-    seen = readings.select("sensor_id", arrival_key().alias("applied"), F.struct("zone", "event_ts").alias("_beat"))
+    seen = readings.select("sensor_id", arrival_key().alias("applied"), F.struct("zone", "event_ts").alias("_beat"),
+                           F.lit(True).alias("_now"))
     if "applied" in prior.columns:
         seen = seen.unionByName(prior.filter(F.col("applied").isNotNull()).select(
-            "sensor_id", "applied", F.struct("zone", F.col("last_seen").alias("event_ts")).alias("_beat")))
-    return seen.groupBy("sensor_id").agg(F.max_by("_beat", "applied").alias("_last"), F.max("applied").alias("applied"))
+            "sensor_id", "applied", F.struct("zone", F.col("last_seen").alias("event_ts")).alias("_beat"),
+            F.lit(False).alias("_now")))
+    return seen.groupBy("sensor_id").agg(F.max_by("_beat", "applied").alias("_last"), F.max("applied").alias("applied"),
+                                         F.bool_or("_now").alias("_reported"))
 
 
 def upsert_sensors(prior: DataFrame, last: DataFrame, carry: tuple[str, ...] = ()) -> DataFrame:
@@ -66,13 +70,14 @@ def upsert_sensors(prior: DataFrame, last: DataFrame, carry: tuple[str, ...] = (
         F.lit(True).alias("_known"))
     j = old.join(last, "sensor_id", "full_outer")
     seen = F.col("_last").isNotNull()
+    reported = F.col("_reported") if "_reported" in last.columns else seen
     return j.select(
         "sensor_id",
         F.when(F.col("_known"), F.col("_type")).otherwise(sensor_type_of(F.col("sensor_id"))).alias("sensor_type"),
         F.when(seen, F.col("_last.zone")).otherwise(F.col("_zone")).alias("zone"),
         *_SENSOR_KEPT[:5],
         F.when(seen, F.col("_last.event_ts")).otherwise(F.col("_seen")).alias("last_seen"),
-        F.when(seen, F.lit(True)).otherwise(F.col("_active")).alias("is_active"),
+        F.when(reported, F.lit(True)).otherwise(F.col("_active")).alias("is_active"),
         "metadata", *carry,
     )
 

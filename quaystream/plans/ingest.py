@@ -5,7 +5,8 @@ batch backfill and the streaming ingest (which calls it per micro-batch). A
 batch is committed by a marker written after its event, anomaly and state
 writes; alerts are written to the outbox only after the commit, so they leave
 at least once. Every write replaces what the same batch id wrote before, so a
-replayed batch adds nothing.
+replayed batch adds nothing. Records may come in any order and more than once:
+the stored tables end up as if one batch had held them all.
 """
 
 from __future__ import annotations
@@ -22,8 +23,9 @@ from quaystream.operators import alerts as A
 from quaystream.operators import rules as RU
 from quaystream.operators import state as ST
 from quaystream.operators import validate as V
-from quaystream.operators.events import arrival_key, has_container
+from quaystream.operators.events import ARRIVAL, PLACE, arrival_key, has_container
 from quaystream.operators.project import project_rows
+from quaystream.plans import slices as SL
 from quaystream.sources import lake as L
 from quaystream.sources.tables import read_table
 
@@ -48,80 +50,119 @@ def prior_table(spark: SparkSession, lake: str, batch_id: int, name: str, table:
     return L.read_state(spark, lake, name, last), L.batches_since_base(spark, lake, last) + 1 >= COMPACT_EVERY
 
 
-def prior_state(spark: SparkSession, lake: str, batch_id: int, sensors: DataFrame,
-                containers: DataFrame) -> tuple[DataFrame, DataFrame, bool]:
-    """Sensor and container state before ``batch_id``; see :func:`prior_table`."""
-    prior_sensors, full = prior_table(spark, lake, batch_id, "sensors", sensors)
-    return prior_sensors, prior_table(spark, lake, batch_id, "containers", containers)[0], full
-
-
-def touched_prior(readings: DataFrame, prior_sensors: DataFrame, prior_containers: DataFrame,
-                  full: bool) -> tuple[DataFrame, DataFrame]:
-    """For a delta batch, the prior rows of only the keys the readings touch."""
-    if full:
-        return prior_sensors, prior_containers
-    sensors = readings.select("sensor_id").distinct()
-    containers = readings.filter(has_container()).select("container_id").distinct()
-    return (prior_sensors.join(sensors, "sensor_id", "left_semi"),
-            prior_containers.join(containers, "container_id", "left_semi"))
-
-
-def store_batch(spark: SparkSession, readings: DataFrame, prior_sensors: DataFrame, prior_containers: DataFrame,
-                lake: str, batch_id: int, cfg: TerminalConfig = DEFAULT_CONFIG, bot_id: str | None = None,
-                chat_id: str | None = None, send=None, full: bool = True,
-                run_ts: _dt.datetime | None = None) -> None:
-    """Write events, anomalies and state of one batch of readings, commit, then fill the
-    outbox and, with a sender, deliver it and record each outcome. A replayed batch
-    delivers again: alerts leave at least once, never before their batch commits."""
+def _write_sensors(spark: SparkSession, new: DataFrame, sensors: DataFrame, lake: str, batch_id: int,
+                   run_ts: _dt.datetime) -> bool:
+    """Fold a batch's readings into the sensor state; returns whether a full base was written."""
+    prior, full = prior_table(spark, lake, batch_id, "sensors", sensors)
+    if not full:
+        prior = prior.join(new.select("sensor_id").distinct(), "sensor_id", "left_semi")
+    state = ST.upsert_sensors(prior, ST.fold_sensor_readings(prior, new), carry=("applied",))
+    L.write_state(ST.with_audit_stamps(state, prior, "sensor_id", new, run_ts), lake, "sensors", batch_id, full)
+    return full
+
+
+def _write_containers(spark: SparkSession, new: DataFrame, containers: DataFrame, lake: str, batch_id: int,
+                      batches: DataFrame, run_ts: _dt.datetime) -> None:
+    """The state of the containers a batch touches, put together from the newest walk of their slices."""
+    before, full = prior_table(spark, lake, batch_id, "containers", containers)
+    new = new.filter(has_container())
+    seeds, slices = containers, SL.newest_slices(spark, lake, batches=batches)
+    if not full:
+        touched = new.select("container_id").distinct()
+        seeds, slices, before = (t.join(touched, "container_id", "left_semi") for t in (seeds, slices, before))
+    state = ST.upsert_containers(seeds, ST.join_slices(slices))
+    L.write_state(ST.with_audit_stamps(state, before, "container_id", new, run_ts), lake, "containers", batch_id, full)
+
+
+def deliver_alerts(anomalies: DataFrame, lake: str, batch_id: int, cfg: TerminalConfig = DEFAULT_CONFIG,
+                   bot_id: str | None = None, chat_id: str | None = None, send=None) -> None:
+    """Fill the outbox with a committed batch's anomalies and, with a sender, deliver it and record each outcome."""
+    outbox = L.write_outbox(A.outbox_rows(anomalies, bot_id or "", chat_id or "", cfg), lake, batch_id)
+    if send is not None:
+        L.write_deliveries(A.delivery_report(L.read_batch(outbox, lake, "outbox", batch_id), send), lake, batch_id)
+
+
+def store_batch(spark: SparkSession, readings: DataFrame, sensors: DataFrame, containers: DataFrame, lake: str,
+                batch_id: int, cfg: TerminalConfig = DEFAULT_CONFIG, bot_id: str | None = None,
+                chat_id: str | None = None, send=None, run_ts: _dt.datetime | None = None, source: str = "",
+                recovered: bool = False) -> None:
+    """Write events, anomalies and state of one batch of readings, commit, then send the alerts.
+
+    ``sensors`` and ``containers`` are the tables before any batch. A reading takes its
+    place in arrival order however late it comes: where it changes what an earlier
+    batch found about the container's next reading, that reading's event and
+    anomalies are written again and replace the old ones. So do ``recovered``
+    readings for their place in the quarantine. Each alert leaves at least once,
+    never before its batch commits, and again only if its text has changed.
+    """
     run_ts = run_ts or _dt.datetime.now(_dt.timezone.utc)
-    readings = readings.persist(StorageLevel.MEMORY_AND_DISK)
+    earlier = L.committed(spark, lake, batch_id - 1)
+    new = SL.store_readings(readings, lake, batch_id, cfg)
+    walked = SL.walk_changed(new, batch_id, containers, lake, cfg, earlier)
+    loose = RU.with_hits(RU.unmoved(new.filter(~has_container()).drop("batch")), cfg).withColumns(
+        {"is_new": F.lit(True), "revised": F.lit(False)})
+    rows = walked.unionByName(loose).persist(StorageLevel.MEMORY_AND_DISK)
     try:
-        prior_sensors, prior_containers = touched_prior(readings, prior_sensors, prior_containers, full)
-        annotated = RU.annotate_events(readings, prior_containers, cfg).persist(StorageLevel.MEMORY_AND_DISK)
-        try:
-            L.write_events(project_rows(annotated, ("is_anomaly",)), lake, batch_id)
-            anomalies = L.write_anomalies(RU.anomaly_rows(annotated, cfg), lake, batch_id)
-            sensors = ST.upsert_sensors(prior_sensors, ST.last_sensor_readings(readings))
-            L.write_state(ST.with_audit_stamps(sensors, prior_sensors, "sensor_id", readings, run_ts), lake,
-                          "sensors", batch_id, full)
-            containers = ST.upsert_containers(
-                prior_containers, ST.reduce_container_events(annotated.filter(has_container())))
-            L.write_state(ST.with_audit_stamps(containers, prior_containers, "container_id",
-                                               readings.filter(has_container()), run_ts),
-                          lake, "containers", batch_id, full)
-            L.commit_batch(spark, lake, batch_id, base=full)
-        finally:
-            annotated.unpersist()
-        written = L.read_batch(anomalies, lake, "anomalies", batch_id)
-        outbox = L.write_outbox(A.outbox_rows(written, bot_id or "", chat_id or "", cfg), lake, batch_id)
-        if send is not None:
-            L.write_deliveries(A.delivery_report(L.read_batch(outbox, lake, "outbox", batch_id), send), lake, batch_id)
+        L.write_rows(ST.reduce_container_events(rows.filter(has_container()), "slice", "day"), lake, "slices", batch_id)
+        replaced = F.col("revised") | (F.col("is_new") & F.lit(recovered))
+        revisions = L.write_rows(rows.filter(replaced).select(*PLACE), lake, "revisions", batch_id)
+        changed = rows.filter("is_new OR revised")
+        L.write_events(project_rows(changed, ("is_anomaly",)), lake, batch_id)
+        known = L.current(spark, lake, "anomalies", batch_id - 1)
+        anomalies = L.write_anomalies(RU.anomaly_rows(changed, cfg), lake, batch_id)
+        full = _write_sensors(spark, new, sensors, lake, batch_id, run_ts)
+        own = spark.range(batch_id, batch_id + 1).toDF("batch")
+        _write_containers(spark, new, containers, lake, batch_id, earlier.union(own), run_ts)
+        L.commit_batch(spark, lake, batch_id, full, source)
     finally:
-        readings.unpersist()
+        rows.unpersist()
+    alerts = L.read_batch(anomalies, lake, "anomalies", batch_id)
+    if known is not None:  # only revised readings can have raised the same anomaly before
+        told = known.join(L.read_batch(revisions, lake, "revisions", batch_id), list(PLACE), "left_semi")
+        alerts = alerts.join(told, ["anomaly_id", "description"], "left_anti")
+    deliver_alerts(alerts, lake, batch_id, cfg, bot_id, chat_id, send)
+
+
+def _first_received(messages: DataFrame, lake: str, batch_id: int, earlier: DataFrame) -> DataFrame:
+    """``messages`` without the records that an earlier batch received; notes the others as received."""
+    rows = messages.select(*ARRIVAL, utc_date(F.col("msg_ts")).alias("day"), F.lit(batch_id).cast("long").alias("batch"))
+    first, last = messages.agg(F.min("msg_ts"), F.max("msg_ts")).first()
+    if first is not None and L.read_tier(messages.sparkSession, lake, "received") is not None:
+        # a copy has its record's arrival time, so only that stretch of what was received is read
+        known = L.read_upto(rows, lake, "received", batch_id - 1).filter(
+            F.col("day").between(utc_date(F.lit(first)), utc_date(F.lit(last)))
+            & F.col("msg_ts").between(F.lit(first), F.lit(last))).join(earlier, "batch", "left_semi").select(*PLACE)
+        messages, rows = (t.join(known, list(PLACE), "left_anti") for t in (messages, rows))
+    L.write_rows(rows, lake, "received", batch_id, ("day",))
+    return messages
 
 
 def ingest_records(spark: SparkSession, messages: DataFrame, vessels: DataFrame, sensors: DataFrame,
                    containers: DataFrame, lake: str, batch_id: int, run_ts: _dt.datetime,
                    cfg: TerminalConfig = DEFAULT_CONFIG, bot_id: str | None = None,
-                   chat_id: str | None = None, send=None) -> None:
-    """Screen one batch of raw records into the tiers and quarantine, then store its readings."""
+                   chat_id: str | None = None, send=None, source: str = "") -> None:
+    """Screen one batch of raw records into the tiers and quarantine, then store its readings.
+
+    Records that an earlier batch received are left out.
+    """
+    messages = _first_received(messages, lake, batch_id, L.committed(spark, lake, batch_id - 1))
     screened = V.screen_messages(messages, vessels, cfg).persist(StorageLevel.MEMORY_AND_DISK)
     try:
         L.write_bronze(screened, lake, run_ts, batch_id)
         L.write_silver(screened, lake, run_ts, batch_id)
         L.write_quarantine(screened, lake, batch_id)
-        prior_s, prior_c, full = prior_state(spark, lake, batch_id, sensors, containers)
-        store_batch(spark, V.accepted_readings(screened), prior_s, prior_c, lake, batch_id, cfg, bot_id, chat_id,
-                    send, full, run_ts)
+        store_batch(spark, V.accepted_readings(screened), sensors, containers, lake, batch_id, cfg, bot_id, chat_id,
+                    send, run_ts, source)
     finally:
         screened.unpersist()
 
 
-def batch_events(spark: SparkSession, lake: str, batch_id: int) -> DataFrame:
-    events = L.read_tier(spark, lake, "events")
+def stored_events(spark: SparkSession, lake: str) -> DataFrame:
+    """The accepted records of all committed batches, each as last judged."""
+    events = L.current(spark, lake, "events")
     if events is None:  # no record was ever accepted
         return spark.createDataFrame([], EVENT_RESULT_SCHEMA)
-    return events.filter(F.col("batch") == batch_id).select(*EVENT_RESULT)
+    return events.select(*EVENT_RESULT)
 
 
 def ingest_batch(spark: SparkSession, root: str, lake: str | None = None, batch_id: int = 0,
@@ -132,7 +173,7 @@ def ingest_batch(spark: SparkSession, root: str, lake: str | None = None, batch_
     ingest_records(spark, read_table(spark, root, "messages"), read_table(spark, root, "vessels"),
                    read_table(spark, root, "sensors"), read_table(spark, root, "containers"), lake, batch_id,
                    run_ts, cfg, bot_id, chat_id, A.configured_sender(spark))
-    return batch_events(spark, lake, batch_id)
+    return stored_events(spark, lake)
 
 
 def rebuild_from_silver(spark: SparkSession, root: str, lake: str | None = None, batch_id: int = 0,
@@ -141,7 +182,7 @@ def rebuild_from_silver(spark: SparkSession, root: str, lake: str | None = None,
     lake = lake or L.lake_root(spark, "rebuild_from_silver", root)
     store_batch(spark, read_table(spark, root, "telemetry"), read_table(spark, root, "sensors"),
                 read_table(spark, root, "containers"), lake, batch_id, cfg, run_ts=run_ts)
-    return batch_events(spark, lake, batch_id)
+    return stored_events(spark, lake)
 
 
 # -- daily backfill --------------------------------------------------------------

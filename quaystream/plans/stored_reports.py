@@ -23,23 +23,21 @@ from quaystream.operators import reports as R
 from quaystream.sources import lake as L
 
 
-def committed_state(spark: SparkSession, lake: str, name: str) -> DataFrame:
-    """The newest committed snapshot of ``sensors`` or ``containers``."""
-    last = L.last_commit(spark, lake)
+def committed_state(spark: SparkSession, lake: str, name: str, upto: int | None = None) -> DataFrame:
+    """``sensors`` or ``containers`` as of a committed batch (default: the newest)."""
+    last = L.last_commit(spark, lake) if upto is None else upto
     if last is None:
         raise ValueError(f"no committed batch under {lake}")
     return L.read_state(spark, lake, name, last)
 
 
-def stored_events(spark: SparkSession, lake: str, since: _dt.datetime) -> DataFrame:
-    """Committed event-table rows with ``event_timestamp >= since``, in reading layout."""
+def stored_events(spark: SparkSession, lake: str, since: _dt.datetime, upto: int | None = None) -> DataFrame:
+    """Event-table rows with ``event_timestamp >= since`` as of a committed batch, in reading layout."""
     if since.tzinfo is None:
         since = since.replace(tzinfo=_dt.timezone.utc)
     first_month = since.astimezone(_dt.timezone.utc).date().replace(day=1)
-    last = L.last_commit(spark, lake)
-    events = spark.read.parquet(L.tier_path(lake, "events"))
-    recent = events.filter((F.col("event_month") >= F.lit(first_month)) & (F.col("batch") <= F.lit(last))
-                           & (F.col("event_timestamp") >= ts_lit(since)))
+    recent = L.current(spark, lake, "events", upto).filter(
+        (F.col("event_month") >= F.lit(first_month)) & (F.col("event_timestamp") >= ts_lit(since)))
     return recent.select(
         "msg_partition", "msg_offset", "sensor_id", F.col("event_timestamp").alias("event_ts"),
         F.col("temperature_celsius").cast("double").alias("temperature"),
@@ -54,9 +52,7 @@ def container_history(spark: SparkSession, lake: str, container_id: str, limit:
     event table's bloom filters skip the row groups of other containers.
     """
     Q.check_limit(limit, 500)
-    last = L.last_commit(spark, lake)
-    events = spark.read.parquet(L.tier_path(lake, "events")).filter(
-        (F.col("container_id") == F.lit(container_id)) & (F.col("batch") <= F.lit(last)))
+    events = L.current(spark, lake, "events").filter(F.col("container_id") == F.lit(container_id))
     order = [F.col("event_timestamp").desc(), F.col("msg_partition").desc(), F.col("msg_offset").desc()]
     top = events.orderBy(*order).limit(limit).select(
         "event_id", "sensor_id", "zone",
@@ -73,17 +69,17 @@ def _lookback(as_of: _dt.datetime, cfg: TerminalConfig) -> _dt.datetime:
 
 
 def live_zone_stats(spark: SparkSession, lake: str, as_of: _dt.datetime = DEFAULT_AS_OF,
-                    cfg: TerminalConfig = DEFAULT_CONFIG) -> DataFrame:
+                    cfg: TerminalConfig = DEFAULT_CONFIG, upto: int | None = None) -> DataFrame:
     """Last-hour zone statistics from the event table and the committed sensor state."""
-    return R.live_zone_stats(committed_state(spark, lake, "sensors"),
-                             stored_events(spark, lake, _lookback(as_of, cfg)), as_of, cfg)
+    return R.live_zone_stats(committed_state(spark, lake, "sensors", upto),
+                             stored_events(spark, lake, _lookback(as_of, cfg), upto), as_of, cfg)
 
 
 def sensor_health(spark: SparkSession, lake: str, as_of: _dt.datetime = DEFAULT_AS_OF,
-                  cfg: TerminalConfig = DEFAULT_CONFIG) -> DataFrame:
+                  cfg: TerminalConfig = DEFAULT_CONFIG, upto: int | None = None) -> DataFrame:
     """Per-sensor last-hour health from the event table and the committed sensor state."""
-    return R.sensor_health(committed_state(spark, lake, "sensors"),
-                           stored_events(spark, lake, _lookback(as_of, cfg)), as_of, cfg)
+    return R.sensor_health(committed_state(spark, lake, "sensors", upto),
+                           stored_events(spark, lake, _lookback(as_of, cfg), upto), as_of, cfg)
 
 
 def container_positions(spark: SparkSession, lake: str, as_of: _dt.datetime = DEFAULT_AS_OF,

@@ -228,9 +228,10 @@ def write_state(state: DataFrame | None, root: str, name: str, batch_id: int, fu
     _replace_partition(state, tier_path(root, tier), "batch", batch_id)
 
 
-def commit_batch(spark: SparkSession, root: str, batch_id: int, base: bool = True) -> None:
+def commit_batch(spark: SparkSession, root: str, batch_id: int, base: bool = True, source: str = "") -> None:
+    """Make a batch visible; ``source`` names what it was made from, such as a stream's own batch."""
     marker = spark.range(1).select(F.lit(batch_id).cast("long").alias("batch"), F.lit(base).alias("base"),
-                                   F.current_timestamp().alias("committed_at"))
+                                   F.lit(source).alias("source"), F.current_timestamp().alias("committed_at"))
     _replace_partition(marker.coalesce(1), tier_path(root, "commits"), "batch", batch_id)
 
 
@@ -249,6 +250,55 @@ def last_commit(spark: SparkSession, root: str, before: int | None = None) -> in
     return None if row is None or row["b"] is None else int(row["b"])
 
 
+def committed(spark: SparkSession, root: str, upto: int | None = None) -> DataFrame:
+    """The ids of the committed batches (up to one), as column ``batch``."""
+    commits = _commits(spark, root)
+    if commits is None:
+        return spark.createDataFrame([], "batch long")
+    return (commits if upto is None else commits.filter(F.col("batch") <= upto)).select(F.col("batch").cast("long"))
+
+
+#: Jobs that write batches of different kinds to one lake.
+LANES = ("records", "sweep", "recovery", "resolutions")
+
+
+def next_batch(spark: SparkSession, root: str, lane: str, source: str | None = None) -> int:
+    """The id for a job's next batch: after all committed ones, unless ``source`` was committed before.
+
+    Every lane has ids of its own. So what a job left behind when it stopped is either
+    replaced by the same job or never committed.
+    """
+    commits = _commits(spark, root)
+    last, same = (None, None) if commits is None else commits.agg(
+        F.max("batch"), F.max(F.when(F.col("source") == F.lit(source), F.col("batch")))).first()
+    if same is not None:
+        return int(same)
+    return (0 if last is None else (int(last) // len(LANES) + 1) * len(LANES)) + LANES.index(lane)
+
+
+REVISION_SCHEMA = "msg_partition long, msg_offset long, batch long"
+
+
+def current(spark: SparkSession, root: str, name: str, upto: int | None = None, schema=None,
+            fmt: str = "parquet") -> DataFrame | None:
+    """The rows of a tier as of committed batch ``upto`` (default: the newest), or None when there is no tier.
+
+    A batch may revise records of earlier ones; what those stored about the record is left out.
+    """
+    rows = read_tier(spark, root, name, fmt, schema)
+    if rows is None:
+        return None
+    batches = committed(spark, root, upto)
+    rows = rows.join(batches, "batch", "left_semi")
+    revisions = read_tier(spark, root, "revisions", schema=REVISION_SCHEMA)
+    if revisions is None or "msg_partition" not in rows.columns:
+        return rows
+    newer = revisions.join(batches, "batch", "left_semi").select(
+        F.col("msg_partition").alias("_p"), F.col("msg_offset").alias("_o"), F.col("batch").alias("_b"))
+    return rows.join(newer, (F.col("msg_partition") == F.col("_p")) & (F.col("msg_offset") == F.col("_o"))
+                     & (F.col("batch") < F.col("_b")), "left_anti")
+
+
 def batches_since_base(spark: SparkSession, root: str, upto: int) -> int:
     """Committed delta batches after the newest base, up to ``upto``."""
     commits = _commits(spark, root).filter(F.col("batch") <= upto)

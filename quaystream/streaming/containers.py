@@ -1,13 +1,6 @@
 """Streams that follow each container: its state, unexpected movements and alerts.
 
-A reading is judged against the container's position just before it, so a
-reading that arrives late, or in an earlier file than its predecessors, changes
-what its successor shows. Each micro-batch therefore stores its readings and
-walks anew the (container, arrival slice) pairs that it touches, and for each
-the container's next slice, whose first reading starts from the changed
-position. The newest walk of a pair counts. Nothing depends on how readings are
-split into micro-batches, copies count once, and the cost of a batch follows
-the slices it touches.
+Readings may come in any order and more than once; see :mod:`quaystream.plans.slices`.
 """
 
 from __future__ import annotations
@@ -15,62 +8,32 @@ from __future__ import annotations
 from collections.abc import Callable
 
 from pyspark import StorageLevel
-from pyspark.sql import DataFrame, SparkSession, Window
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
+from pyspark.sql.streaming import StreamingQuery
 
 from quaystream.config import DEFAULT_CONFIG, TerminalConfig
-from quaystream.functions.timegrid import utc_date
 from quaystream.operators import alerts as A
 from quaystream.operators import events as E
 from quaystream.operators import rules as RU
 from quaystream.operators import state as ST
 from quaystream.plans import ingest as I
+from quaystream.plans.slices import PAIR, newest_slices, store_readings, walk_changed
 from quaystream.sources import lake as L
 from quaystream.sources.tables import read_table
 from quaystream.sources.topic import read_table_stream
-from quaystream.streaming.jobs import _now, _run
-
-PAIR = ["container_id", "slice"]
-SLICE_SCHEMA = (
-    "container_id string, slice long, day date, _last struct<zone:string,lat:double,lon:double,stored_lat:double,"
-    "stored_lon:double,equipment_status:string,temperature:double,event_ts:timestamp>, _vessel string, "
-    "_flagged boolean, batch long")
-
-
-def newest_slices(spark: SparkSession, lake: str, before: int | None = None) -> DataFrame:
-    """The newest walk of every (container, slice), optionally of batches before one."""
-    stored = L.read_tier(spark, lake, "slices", schema=SLICE_SCHEMA)
-    if stored is None:
-        return spark.createDataFrame([], SLICE_SCHEMA)
-    if before is not None:
-        stored = stored.filter(F.col("batch") < before)
-    return stored.join(stored.groupBy(*PAIR).agg(F.max("batch").alias("batch")), [*PAIR, "batch"], "left_semi")
+from quaystream.streaming.jobs import _now, start
 
 
 def walk_touched(batch: DataFrame, batch_id: int, containers: DataFrame, lake: str,
                  cfg: TerminalConfig = DEFAULT_CONFIG) -> DataFrame:
     """Store a micro-batch's container readings; returns all readings of the slices it changes, walked anew."""
-    # the day of a slice's start, so that a slice lies in one partition
-    day = utc_date(F.timestamp_seconds(F.col("slice") * cfg.sequence_slice_seconds))
-    new = L.write_rows(E.sliced(batch, cfg).withColumn("day", day), lake, "readings", batch_id, ("day",))
-    stored = L.read_upto(new, lake, "readings", batch_id)
-    touched = L.read_batch(new, lake, "readings", batch_id).select(*PAIR, "day").distinct()
-    tails = E.slice_tails(stored.join(touched, [*PAIR, "day"], "left_semi")).withColumn("_new", F.lit(True))
-    others = (newest_slices(batch.sparkSession, lake, before=batch_id)
-              .join(touched.select("container_id").distinct(), "container_id", "left_semi")
-              .join(touched, PAIR, "left_anti")
-              .select(*PAIR, F.struct("_last.lat", "_last.lon").alias("tail"), F.lit(False).alias("_new")))
-    in_order = Window.partitionBy("container_id").orderBy("slice")
-    changed = (tails.unionByName(others)
-               .withColumn("_changed", F.col("_new") | F.coalesce(F.lag("_new").over(in_order), F.lit(False))))
-    carries = E.slice_carries(changed, containers).filter("_changed").withColumn("day", day)
-    # joined on the day too, so that only the partitions of changed slices are read
-    rows = stored.drop("batch").join(carries.select(*PAIR, "day"), [*PAIR, "day"], "left_semi")
-    return RU.with_hits(E.walk_slices(rows, carries, cfg), cfg)
+    new = store_readings(batch.filter(E.has_container()), lake, batch_id, cfg)
+    return walk_changed(new, batch_id, containers, lake, cfg).drop("is_new", "revised")
 
 
 def _follow(spark: SparkSession, root: str, lake: str, name: str, max_files_per_trigger: int, cfg: TerminalConfig,
-            trigger: dict | None, then: Callable[[DataFrame, DataFrame, int], None]) -> None:
+            trigger: dict | None, then: Callable[[DataFrame, DataFrame, int], None]) -> StreamingQuery:
     """Per micro-batch, walk the changed slices, do ``then(batch, walked, batch_id)`` and store the slices."""
     containers = read_table(spark, root, "containers")
 
@@ -82,13 +45,12 @@ def _follow(spark: SparkSession, root: str, lake: str, name: str, max_files_per_
         finally:
             walked.unpersist()
 
-    _run(read_table_stream(spark, root, "telemetry", max_files_per_trigger), name, lake, handle, trigger)
+    return start(read_table_stream(spark, root, "telemetry", max_files_per_trigger), name, lake, handle, trigger)
 
 
-def container_state_stream(spark: SparkSession, root: str, lake: str | None = None, max_files_per_trigger: int = 1,
-                           cfg: TerminalConfig = DEFAULT_CONFIG, trigger: dict | None = None) -> DataFrame:
-    """Container state kept current as readings stream in; returns the newest committed state."""
-    lake = lake or L.lake_root(spark, "container_state_stream", root)
+def start_container_state_stream(spark: SparkSession, root: str, lake: str, max_files_per_trigger: int = 1,
+                                 cfg: TerminalConfig = DEFAULT_CONFIG, trigger: dict | None = None) -> StreamingQuery:
+    """Start keeping the container state current; returns the running query."""
     containers = read_table(spark, root, "containers")
 
     def store(batch: DataFrame, walked: DataFrame, batch_id: int) -> None:
@@ -103,21 +65,34 @@ def container_state_stream(spark: SparkSession, root: str, lake: str | None = No
                       lake, "containers", batch_id, full)
         L.commit_batch(session, lake, batch_id, base=full)
 
-    _follow(spark, root, lake, "state_containers", max_files_per_trigger, cfg, trigger, store)
+    return _follow(spark, root, lake, "state_containers", max_files_per_trigger, cfg, trigger, store)
+
+
+def container_state_stream(spark: SparkSession, root: str, lake: str | None = None, max_files_per_trigger: int = 1,
+                           cfg: TerminalConfig = DEFAULT_CONFIG) -> DataFrame:
+    """Container state kept current as readings stream in; returns the newest committed state."""
+    lake = lake or L.lake_root(spark, "container_state_stream", root)
+    start_container_state_stream(spark, root, lake, max_files_per_trigger, cfg).awaitTermination()
     return L.read_state(spark, lake, "containers", L.last_commit(spark, lake)).select(*ST.CONTAINER_STATE_COLUMNS)
 
 
-def movement_stream(spark: SparkSession, root: str, lake: str | None = None, max_files_per_trigger: int = 1,
-                    cfg: TerminalConfig = DEFAULT_CONFIG, trigger: dict | None = None) -> DataFrame:
-    """Unexpected movements on the reading stream; returns all firing readings."""
-    lake = lake or L.lake_root(spark, "movement_stream", root)
+def start_movement_stream(spark: SparkSession, root: str, lake: str, max_files_per_trigger: int = 1,
+                          cfg: TerminalConfig = DEFAULT_CONFIG, trigger: dict | None = None) -> StreamingQuery:
+    """Start storing unexpected movements; returns the running query."""
     distance = RU.rule_hits(cfg)["UNEXPECTED_MOVEMENT"][1]
 
     def store(batch: DataFrame, walked: DataFrame, batch_id: int) -> None:
         L.write_rows(walked.filter("moved").select(*E.PLACE, "event_id", *PAIR, distance.alias("distance_m")), lake,
                      "movement", batch_id)
 
-    _follow(spark, root, lake, "movement", max_files_per_trigger, cfg, trigger, store)
+    return _follow(spark, root, lake, "movement", max_files_per_trigger, cfg, trigger, store)
+
+
+def movement_stream(spark: SparkSession, root: str, lake: str | None = None, max_files_per_trigger: int = 1,
+                    cfg: TerminalConfig = DEFAULT_CONFIG) -> DataFrame:
+    """Unexpected movements on the reading stream; returns all firing readings."""
+    lake = lake or L.lake_root(spark, "movement_stream", root)
+    start_movement_stream(spark, root, lake, max_files_per_trigger, cfg).awaitTermination()
     hits = L.read_tier(spark, lake, "movement", schema="msg_partition long, msg_offset long, event_id string, "
                                                        "container_id string, slice long, distance_m double, batch long")
     return hits.join(newest_slices(spark, lake), [*PAIR, "batch"], "left_semi").select(
@@ -130,16 +105,15 @@ def _alert_rows(hits: DataFrame) -> DataFrame:
         F.col("description")).alias("message"))
 
 
-def alert_stream(spark: SparkSession, root: str, lake: str | None = None, max_files_per_trigger: int = 1,
-                 cfg: TerminalConfig = DEFAULT_CONFIG, trigger: dict | None = None, bot_id: str | None = None,
-                 chat_id: str | None = None, send=None) -> DataFrame:
-    """Rule-hit alerts from the reading stream; returns the alerts that hold after all batches.
+def start_alert_stream(spark: SparkSession, root: str, lake: str, max_files_per_trigger: int = 1,
+                       cfg: TerminalConfig = DEFAULT_CONFIG, trigger: dict | None = None, bot_id: str | None = None,
+                       chat_id: str | None = None, send=None) -> StreamingQuery:
+    """Start sending the alerts of rule hits; returns the running query.
 
     After a batch commits, its alerts go to the outbox and, with a sender, to
     the chat bot service. An alert already in the outbox isn't sent again,
     unless its text changed because an older reading came in.
     """
-    lake = lake or L.lake_root(spark, "alert_stream", root)
     own = A.configured_ids(spark)
     bot, chat = (given if given is not None else default or "" for given, default in zip((bot_id, chat_id), own))
     send = send or A.configured_sender(spark)
@@ -157,7 +131,15 @@ def alert_stream(spark: SparkSession, root: str, lake: str | None = None, max_fi
         if send is not None:
             L.write_deliveries(A.delivery_report(L.read_batch(outbox, lake, "outbox", batch_id), send), lake, batch_id)
 
-    _follow(spark, root, lake, "alerts", max_files_per_trigger, cfg, trigger, store)
+    return _follow(spark, root, lake, "alerts", max_files_per_trigger, cfg, trigger, store)
+
+
+def alert_stream(spark: SparkSession, root: str, lake: str | None = None, max_files_per_trigger: int = 1,
+                 cfg: TerminalConfig = DEFAULT_CONFIG, bot_id: str | None = None, chat_id: str | None = None,
+                 send=None) -> DataFrame:
+    """Rule-hit alerts from the reading stream; returns the alerts that hold after all batches."""
+    lake = lake or L.lake_root(spark, "alert_stream", root)
+    start_alert_stream(spark, root, lake, max_files_per_trigger, cfg, None, bot_id, chat_id, send).awaitTermination()
     stored = L.read_tier(spark, lake, "anomalies")
     if stored is None:
         return spark.createDataFrame([], "msg_partition long, msg_offset long, sensor_id string, anomaly_type string, "

@@ -1,5 +1,8 @@
 """Micro-batch jobs built on ``foreachBatch``.
 
+Every stream has a start function that returns the running query, for services,
+and a job that reads the input to its present end and returns the result.
+
 Each micro-batch is handed to the same batch operators as the backfill, keyed
 by Spark's batch id: writes replace what the same batch id wrote, state for
 batch N is folded onto the newest snapshot committed before N, and a commit
@@ -29,7 +32,7 @@ from quaystream.plans import batch as B
 from quaystream.plans import ingest as I
 from quaystream.sources import lake as L
 from quaystream.sources.tables import read_table
-from quaystream.sources.topic import read_table_stream
+from quaystream.sources.topic import as_messages, read_table_stream
 
 
 def _now() -> _dt.datetime:
@@ -40,38 +43,45 @@ def _checkpoint(lake: str, name: str) -> str:
     return os.path.join(lake, "_checkpoints", name)
 
 
-def _run(stream: DataFrame, name: str, lake: str, handler, trigger: dict | None = None) -> None:
-    """Run ``handler(batch_df, batch_id)`` over the stream; by default until the
-    currently available input is processed."""
-    writer = stream.writeStream.foreachBatch(handler).option("checkpointLocation", _checkpoint(lake, name))
-    writer = writer.trigger(**(trigger or {"availableNow": True}))
-    query = writer.queryName(f"quaystream_{name}_{os.getpid()}_{abs(hash(lake)) % 10**6}").start()
-    if "availableNow" in (trigger or {"availableNow": True}):
-        query.awaitTermination()
+def start(stream: DataFrame, name: str, lake: str, handler, trigger: dict | None = None) -> StreamingQuery:
+    """Start ``handler(batch_df, batch_id)`` over the stream; by default until the input available now is read."""
+    return (stream.writeStream.foreachBatch(handler).option("checkpointLocation", _checkpoint(lake, name))
+            .trigger(**(trigger or {"availableNow": True})).start())
 
 
-def ingest_stream(spark: SparkSession, root: str, lake: str | None = None, max_files_per_trigger: int = 1,
-                  cfg: TerminalConfig = DEFAULT_CONFIG, trigger: dict | None = None) -> DataFrame:
-    """Continuous ingestion of the topic dump; returns the accepted events of all batches."""
-    lake = lake or L.lake_root(spark, "ingest_stream", root)
+def start_ingest_stream(spark: SparkSession, root: str, lake: str, records: DataFrame | None = None,
+                        max_files_per_trigger: int = 1, cfg: TerminalConfig = DEFAULT_CONFIG,
+                        trigger: dict | None = None, alerts: tuple | None = None) -> StreamingQuery:
+    """Start ingesting the telemetry topic; returns the running query.
+
+    ``records`` is a stream of topic records, such as ``read_telemetry(spark, topic, streaming=True,
+    fmt="kafka", ...)``; without it the stored dump of the topic is followed. For a service, give a
+    ``trigger`` such as ``{"processingTime": "10 seconds"}``. Other jobs may write to the lake between
+    two micro-batches, not during one. ``alerts`` is the bot id, chat id and sender in place of the configured ones.
+    """
     vessels, sensors, containers = (read_table(spark, root, t) for t in ("vessels", "sensors", "containers"))
+    bot_id, chat_id, send = alerts or (*A.configured_ids(spark), A.configured_sender(spark))
+    messages = read_table_stream(spark, root, "messages", max_files_per_trigger) if records is None else as_messages(records)
 
-    bot_id, chat_id = A.configured_ids(spark)
-    send = A.configured_sender(spark)
+    def handle(batch: DataFrame, number: int) -> None:
+        session, source = batch.sparkSession, f"stream {number}"
+        I.ingest_records(session, batch, vessels, sensors, containers, lake, L.next_batch(session, lake, "records", source),
+                         _now(), cfg, bot_id, chat_id, send, source)
 
-    def handle(batch: DataFrame, batch_id: int) -> None:
-        I.ingest_records(batch.sparkSession, batch, vessels, sensors, containers, lake, batch_id, _now(), cfg,
-                         bot_id, chat_id, send)
+    return start(messages, "ingest", lake, handle, trigger)
 
-    _run(read_table_stream(spark, root, "messages", max_files_per_trigger), "ingest", lake, handle, trigger)
-    events = L.read_tier(spark, lake, "events")
-    return spark.createDataFrame([], I.EVENT_RESULT_SCHEMA) if events is None else events.select(*I.EVENT_RESULT)
 
+def ingest_stream(spark: SparkSession, root: str, lake: str | None = None, max_files_per_trigger: int = 1,
+                  cfg: TerminalConfig = DEFAULT_CONFIG) -> DataFrame:
+    """Ingest the topic dump to its present end; returns the accepted events of all batches."""
+    lake = lake or L.lake_root(spark, "ingest_stream", root)
+    start_ingest_stream(spark, root, lake, None, max_files_per_trigger, cfg).awaitTermination()
+    return I.stored_events(spark, lake)
 
-def lake_tier_stream(spark: SparkSession, root: str, lake: str | None = None, max_files_per_trigger: int = 1,
-                     cfg: TerminalConfig = DEFAULT_CONFIG, trigger: dict | None = None) -> DataFrame:
-    """Raw records into bronze, silver and the quarantine as they arrive; returns silver's records."""
-    lake = lake or L.lake_root(spark, "lake_tier_stream", root)
+
+def start_lake_tier_stream(spark: SparkSession, root: str, lake: str, max_files_per_trigger: int = 1,
+                           cfg: TerminalConfig = DEFAULT_CONFIG, trigger: dict | None = None) -> StreamingQuery:
+    """Start writing raw records to bronze, silver and the quarantine; returns the running query."""
     vessels = read_table(spark, root, "vessels")
 
     def handle(batch: DataFrame, batch_id: int) -> None:
@@ -84,17 +94,20 @@ def lake_tier_stream(spark: SparkSession, root: str, lake: str | None = None, ma
         finally:
             screened.unpersist()
 
-    _run(read_table_stream(spark, root, "messages", max_files_per_trigger), "lake_tiers", lake, handle, trigger)
-    return L.read_tier(spark, lake, "silver").select("msg_partition", "msg_offset", "payload")
+    return start(read_table_stream(spark, root, "messages", max_files_per_trigger), "lake_tiers", lake, handle, trigger)
 
 
-def sensor_state_stream(spark: SparkSession, root: str, lake: str | None = None, max_files_per_trigger: int = 1,
-                        trigger: dict | None = None) -> DataFrame:
-    """Sensor state kept current as readings stream in; returns the newest committed state.
+def lake_tier_stream(spark: SparkSession, root: str, lake: str | None = None, max_files_per_trigger: int = 1,
+                     cfg: TerminalConfig = DEFAULT_CONFIG) -> DataFrame:
+    """Raw records into bronze, silver and the quarantine as they arrive; returns silver's records."""
+    lake = lake or L.lake_root(spark, "lake_tier_stream", root)
+    start_lake_tier_stream(spark, root, lake, max_files_per_trigger, cfg).awaitTermination()
+    return L.read_tier(spark, lake, "silver").select("msg_partition", "msg_offset", "payload")
 
-    Readings may come in any order and more than once: the latest arrival wins.
-    """
-    lake = lake or L.lake_root(spark, "sensor_state_stream", root)
+
+def start_sensor_state_stream(spark: SparkSession, root: str, lake: str, max_files_per_trigger: int = 1,
+                              trigger: dict | None = None) -> StreamingQuery:
+    """Start keeping the sensor state current; returns the running query."""
     sensors = read_table(spark, root, "sensors")
 
     def handle(batch: DataFrame, batch_id: int) -> None:
@@ -106,7 +119,18 @@ def sensor_state_stream(spark: SparkSession, root: str, lake: str | None = None,
         L.write_state(ST.with_audit_stamps(new, prior, "sensor_id", batch, _now()), lake, "sensors", batch_id, full)
         L.commit_batch(session, lake, batch_id, base=full)
 
-    _run(read_table_stream(spark, root, "telemetry", max_files_per_trigger), "state_sensors", lake, handle, trigger)
+    return start(read_table_stream(spark, root, "telemetry", max_files_per_trigger), "state_sensors", lake, handle,
+                 trigger)
+
+
+def sensor_state_stream(spark: SparkSession, root: str, lake: str | None = None,
+                        max_files_per_trigger: int = 1) -> DataFrame:
+    """Sensor state kept current as readings stream in; returns the newest committed state.
+
+    Readings may come in any order and more than once: the latest arrival wins.
+    """
+    lake = lake or L.lake_root(spark, "sensor_state_stream", root)
+    start_sensor_state_stream(spark, root, lake, max_files_per_trigger).awaitTermination()
     return L.read_state(spark, lake, "sensors", L.last_commit(spark, lake)).select(*ST.SENSOR_STATE_COLUMNS)
 
 
@@ -123,7 +147,9 @@ def start_offline_stream(spark: SparkSession, lake: str, root: str, max_files_pe
     a reading may come any number of batches late, or twice.
     """
     def handle(batch: DataFrame, batch_id: int) -> None:
-        beats = L.write_heartbeats(batch.withColumn("day", utc_date(F.col("msg_ts"))), lake, batch_id)
+        # the day of the slice's start, so that a slice lies in one partition
+        day = utc_date(F.timestamp_seconds(O.arrival_slice(cfg) * cfg.sequence_slice_seconds))
+        beats = L.write_heartbeats(batch.withColumn("day", day), lake, batch_id)
         stored = L.read_tier(batch.sparkSession, lake, "heartbeats", schema=beats.schema)
         new = stored.filter(F.col("batch") == batch_id)
         first, last = new.agg(F.min("day"), F.max("day")).first()
@@ -133,9 +159,7 @@ def start_offline_stream(spark: SparkSession, lake: str, root: str, max_files_pe
         L.write_silences(O.slice_silences(in_slice.join(touched, ["sensor_id", "slice"], "left_semi"), cfg), lake,
                          batch_id)
 
-    return (read_table_stream(spark, root, "telemetry", max_files_per_trigger).writeStream.foreachBatch(handle)
-            .option("checkpointLocation", _checkpoint(lake, "offline"))
-            .trigger(**(trigger or {"availableNow": True})).start())
+    return start(read_table_stream(spark, root, "telemetry", max_files_per_trigger), "offline", lake, handle, trigger)
 
 
 def stored_silences(spark: SparkSession, lake: str) -> DataFrame:
@@ -155,25 +179,32 @@ def offline_stream(spark: SparkSession, root: str, lake: str | None = None, max_
     return stored_silences(spark, lake)
 
 
-def gold_stream(spark: SparkSession, root: str, lake: str | None = None, archive: str | None = None,
-                cfg: TerminalConfig = DEFAULT_CONFIG, trigger: dict | None = None) -> DataFrame:
-    """Every trigger (10 s when run continuously) compute the gold document at the
-    trigger's time, append it under its UTC date, then publish that day's tiers."""
-    lake = lake or L.lake_root(spark, "gold_stream", root)
+def start_gold_stream(spark: SparkSession, root: str, lake: str, archive: str | None = None,
+                      cfg: TerminalConfig = DEFAULT_CONFIG, trigger: dict | None = None) -> StreamingQuery:
+    """Start writing a gold document and publishing the day's tiers every ten seconds; returns the running query."""
     archive = archive or os.path.join(lake, "archive")
     ticks = spark.readStream.format("rate").option("rowsPerSecond", 1).load()
 
     def handle(batch: DataFrame, batch_id: int) -> None:
-        session = batch.sparkSession
-        at = _now()
-        snapshot = B.gold_snapshot(session, root, at, cfg)
-        L.write_gold(snapshot, lake)
+        session, at = batch.sparkSession, _now()
+        L.write_gold(B.gold_snapshot(session, root, at, cfg), lake)
         L.publish_lake_day(session, lake, archive, at.date())
 
-    trig = trigger or {"availableNow": True}
-    if "processingTime" not in trig and "availableNow" not in trig:
-        trig = {"processingTime": f"{cfg.gold_period_seconds} seconds"}
-    _run(ticks, "gold", lake, handle, trig)
-    return L.read_tier(spark, lake, "gold", "json", schema=R.GOLD_JSON_SCHEMA).select(
-        F.col("snapshot_ts").cast("timestamp").alias("snapshot_ts"), "zone_statistics", "anomalies_summary",
-        "containers_summary")
+    return start(ticks, "gold", lake, handle, trigger or {"processingTime": f"{cfg.gold_period_seconds} seconds"})
+
+
+def gold_documents(spark: SparkSession, lake: str) -> DataFrame:
+    """The stored gold documents; none before the first is written."""
+    stored = L.read_tier(spark, lake, "gold", "json", schema=R.GOLD_JSON_SCHEMA)
+    if stored is None:
+        stored = spark.createDataFrame([], R.GOLD_JSON_SCHEMA)
+    return stored.select(F.col("snapshot_ts").cast("timestamp").alias("snapshot_ts"), "zone_statistics",
+                         "anomalies_summary", "containers_summary")
+
+
+def gold_stream(spark: SparkSession, root: str, lake: str | None = None, archive: str | None = None,
+                cfg: TerminalConfig = DEFAULT_CONFIG) -> DataFrame:
+    """One turn of the gold stream: the document at this time, appended under its UTC date, and the day published."""
+    lake = lake or L.lake_root(spark, "gold_stream", root)
+    start_gold_stream(spark, root, lake, archive, cfg, {"availableNow": True}).awaitTermination()
+    return gold_documents(spark, lake)

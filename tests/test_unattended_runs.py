@@ -37,7 +37,7 @@ def test_odd_records_are_rejected_one_by_one(spark, small_dir, scratch_dir):
             reading(5, "2026-05-30T10:00+02:00")]
     bad = [reading(6, 1780000000000000000), reading(7) + ",0]", reading(8) + "}", reading(9, event_id=f"{UUID}9\n")]
     ingest_all(spark, small_dir, scratch_dir, messages(spark, good + bad))
-    assert ingest.batch_events(spark, scratch_dir, 0).count() == len(good)
+    assert ingest.stored_events(spark, scratch_dir).count() == len(good)
     rejects = L.read_tier(spark, scratch_dir, "quarantine").orderBy("msg_offset").collect()
     assert [r.reject_reason for r in rejects] == ["bad_type", "not_json", "not_json", "bad_event_id"]
     times = V.validate_payloads(messages(spark, good)).orderBy("msg_offset").select(
@@ -47,9 +47,9 @@ def test_odd_records_are_rejected_one_by_one(spark, small_dir, scratch_dir):
 
 def test_first_batch_may_be_quiet_or_wholly_rejected(spark, small_dir, scratch_dir):
     ingest_all(spark, small_dir, os.path.join(scratch_dir, "quiet"), messages(spark, [reading()]))
-    assert ingest.batch_events(spark, os.path.join(scratch_dir, "quiet"), 0).count() == 1
+    assert ingest.stored_events(spark, os.path.join(scratch_dir, "quiet")).count() == 1
     ingest_all(spark, small_dir, os.path.join(scratch_dir, "bad"), messages(spark, ["junk"]))
-    assert ingest.batch_events(spark, os.path.join(scratch_dir, "bad"), 0).count() == 0
+    assert ingest.stored_events(spark, os.path.join(scratch_dir, "bad")).count() == 0
 
 
 def test_writing_a_batch_again_replaces_it_whole(spark, small_dir, scratch_dir):
