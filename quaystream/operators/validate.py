@@ -64,6 +64,10 @@ def computed_once(df: DataFrame, exprs: dict[str, Column]) -> DataFrame:
     return df.select("*", F.inline(F.array(packed)))
 
 
+#: A stored topic record, as the quarantine keeps it.
+RECORD_COLUMNS = ("msg_partition", "msg_offset", "msg_ts", "msg_value")
+
+
 def decode_records(messages: DataFrame) -> DataFrame:
     """Add ``payload`` (decoded text or null), ``parse_reason`` and the parsed variant ``_v``.
 
@@ -234,21 +238,24 @@ def validate_payloads(messages: DataFrame) -> DataFrame:
     return t.select("msg_partition", "msg_offset", F.col("schema_reason").alias("reject_reason"), *TYPED_COLUMNS)
 
 
-def enforce_constraints(messages: DataFrame, cfg: TerminalConfig = DEFAULT_CONFIG) -> DataFrame:
-    """Schema-valid records checked against the event table's constraints."""
+def enforce_constraints(messages: DataFrame, cfg: TerminalConfig = DEFAULT_CONFIG,
+                        carry: tuple[str, ...] = ()) -> DataFrame:
+    """Schema-valid records checked against the event table's constraints; ``carry`` passes extra columns through."""
     t = type_payloads(decode_records(messages))
     t = t.filter(F.col("payload").isNotNull() & F.col("schema_reason").isNull())
     t = t.withColumn("reject_reason", constraint_reason(cfg))
     return t.select("msg_partition", "msg_offset",
                     F.when(F.col("reject_reason").isNull(), canonical_uuid(F.col("event_id"))).alias("event_uuid"),
-                    "reject_reason")
+                    "reject_reason", *carry)
 
 
-def check_vessel_refs(messages: DataFrame, vessels: DataFrame, cfg: TerminalConfig = DEFAULT_CONFIG) -> DataFrame:
-    """Constraint-passing records, rejected when they name a container with an unknown vessel."""
+def check_vessel_refs(messages: DataFrame, vessels: DataFrame, cfg: TerminalConfig = DEFAULT_CONFIG,
+                      carry: tuple[str, ...] = ()) -> DataFrame:
+    """Constraint-passing records, rejected when they name a container with an unknown vessel; ``carry``
+    passes extra columns through."""
     s = screen_messages(messages, vessels, cfg)
     s = s.filter(F.col("stage").isin("accepted", "check_vessel_refs"))
-    return s.select("msg_partition", "msg_offset", F.col("vessel_reason").alias("reject_reason"))
+    return s.select("msg_partition", "msg_offset", F.col("vessel_reason").alias("reject_reason"), *carry)
 
 
 def quarantine_report(messages: DataFrame, vessels: DataFrame, cfg: TerminalConfig = DEFAULT_CONFIG) -> DataFrame:

@@ -14,10 +14,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from quaystream.config import DEFAULT_AS_OF, DEFAULT_CONFIG, TerminalConfig
-from quaystream.functions.ids import stable_uuid
-from quaystream.functions.timegrid import ts_lit
 from quaystream.operators import alerts as A
-from quaystream.operators import offline as K
 from quaystream.operators import resolve as S
 from quaystream.operators import validate as V
 from quaystream.plans import ingest as I
@@ -31,26 +28,6 @@ LOG_COLUMNS = ("origin", "ref", "anomaly_type", "severity", "sensor_id", "zone",
                "resolved_at", "resolved_by", "message")
 
 
-def sweep(spark: SparkSession, lake: str, as_of: _dt.datetime, cfg: TerminalConfig = DEFAULT_CONFIG,
-          bot_id: str | None = None, chat_id: str | None = None, send=None) -> None:
-    """Turn the stored sensors that are silent at ``as_of`` inactive, log an anomaly for each and send its alert.
-
-    A sensor swept before stays inactive until it reports, so sweeping twice adds nothing.
-    """
-    batch_id = L.next_batch(spark, lake, "sweep")
-    state = L.read_state(spark, lake, "sensors", L.last_commit(spark, lake))
-    fired = K.offline_sweep(state, as_of, cfg)
-    nothing = {"msg_partition": "long", "msg_offset": "long", "event_id": "string", "container_id": "string",
-               "detected_value": "decimal(12,4)", "threshold_value": "decimal(12,4)", "raw_payload": "string"}
-    anomalies = L.write_anomalies(fired.select(
-        stable_uuid(F.lit("sweep"), F.col("sensor_id"), F.col("detected_at")).alias("anomaly_id"), *fired.columns,
-        *[F.lit(None).cast(kind).alias(name) for name, kind in nothing.items()]), lake, batch_id)
-    silent = K.apply_sweep(state, as_of, cfg).join(fired.select("sensor_id"), "sensor_id", "left_semi")
-    L.write_state(silent.withColumn("updated_at", ts_lit(as_of)), lake, "sensors", batch_id, full=False)
-    L.commit_batch(spark, lake, batch_id, base=False)
-    I.deliver_alerts(L.read_batch(anomalies, lake, "anomalies", batch_id), lake, batch_id, cfg, bot_id, chat_id, send)
-
-
 def anomaly_log(spark: SparkSession, lake: str, before: DataFrame, cfg: TerminalConfig = DEFAULT_CONFIG,
                 upto: int | None = None) -> DataFrame:
     """The whole anomaly log as of a committed batch; ``before`` is the log before any batch.
@@ -101,7 +78,7 @@ def terminal_cycle(spark: SparkSession, root: str, lake: str | None = None, as_o
     bot_id, chat_id = (given if given is not None else default for given, default in zip((bot_id, chat_id), own))
     send = send or A.configured_sender(spark)
     J.start_ingest_stream(spark, root, lake, records, cfg=cfg, alerts=(bot_id, chat_id, send)).awaitTermination()
-    sweep(spark, lake, as_of, cfg, bot_id, chat_id, send)
+    LJ.sweep(spark, lake, as_of, cfg, bot_id, chat_id, send)
     before = read_table(spark, root, "anomalies")
     resolve(spark, lake, before, read_table(spark, root, "resolutions"), cfg)
     return anomaly_log(spark, lake, before, cfg).select(*LOG_COLUMNS)

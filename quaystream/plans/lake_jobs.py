@@ -12,6 +12,8 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from quaystream.config import DEFAULT_AS_OF, DEFAULT_CONFIG, TerminalConfig
+from quaystream.functions.ids import stable_uuid
+from quaystream.functions.timegrid import ts_lit
 from quaystream.operators import alerts as A
 from quaystream.operators import offline as K
 from quaystream.operators import reports as R
@@ -32,48 +34,88 @@ def read_telemetry(spark: SparkSession, root: str) -> DataFrame:
     return _read_records(spark, root, streaming=False)
 
 
-def _screened(spark: SparkSession, root: str, job: str, lake: str | None, cfg: TerminalConfig) -> str:
-    """Store what one screening stage rejects, with its reason; returns the lake folder."""
-    lake = lake or L.lake_root(spark, job, root)
-    rows = V.screen_messages(read_table(spark, root, "messages"), read_table(spark, root, "vessels"), cfg)
-    L.write_quarantine(rows.filter(F.col("stage") == job), lake, 0)
-    return lake
+def _screened(spark: SparkSession, root: str, job: str, lake: str | None, rows: DataFrame) -> DataFrame:
+    """Screen the records once: store them as the stage sees them, and what it rejects in a quarantine of its own."""
+    lake = os.path.join(lake or L.lake_root(spark, job, root), job)
+    seen = L.read_batch(L.write_rows(rows, lake, "screened", 0), lake, "screened", 0)
+    rejected = seen.withColumn("stage", F.lit(job)).filter(F.col("reject_reason").isNotNull())
+    L.write_quarantine(rejected, lake, 0)
+    return seen
 
 
 def parse_payloads(spark: SparkSession, root: str, lake: str | None = None) -> DataFrame:
     """Every record decoded or rejected; rejects go to the quarantine."""
-    _screened(spark, root, "parse_payloads", lake, DEFAULT_CONFIG)
-    return V.parse_payloads(read_table(spark, root, "messages"))
+    rows = V.decode_records(read_table(spark, root, "messages")).select(
+        *V.RECORD_COLUMNS, "payload", F.col("parse_reason").alias("reject_reason"))
+    return _screened(spark, root, "parse_payloads", lake, rows).select(
+        "msg_partition", "msg_offset", "msg_ts", "payload", "reject_reason")
 
 
 def validate_payloads(spark: SparkSession, root: str, lake: str | None = None,
                       run_ts: _dt.datetime = DEFAULT_AS_OF) -> DataFrame:
     """Decoded records against the reading schema; rejects go to the quarantine, valid text to silver."""
-    lake = _screened(spark, root, "validate_payloads", lake, DEFAULT_CONFIG)
-    L.write_silver(V.type_payloads(V.decode_records(read_table(spark, root, "messages"))), lake, run_ts, 0)
-    return V.validate_payloads(read_table(spark, root, "messages"))
+    lake = lake or L.lake_root(spark, "validate_payloads", root)
+    typed = V.type_payloads(V.decode_records(read_table(spark, root, "messages"))).filter(F.col("payload").isNotNull())
+    seen = _screened(spark, root, "validate_payloads", lake, typed.drop("_v").withColumn(
+        "reject_reason", F.col("schema_reason")))
+    L.write_silver(seen, os.path.join(lake, "validate_payloads"), run_ts, 0)
+    return seen.select("msg_partition", "msg_offset", "reject_reason", *V.TYPED_COLUMNS)
 
 
 def enforce_constraints(spark: SparkSession, root: str, cfg: TerminalConfig = DEFAULT_CONFIG,
                         lake: str | None = None) -> DataFrame:
     """Valid readings against the event table's constraints; rejects go to the quarantine."""
-    _screened(spark, root, "enforce_constraints", lake, cfg)
-    return V.enforce_constraints(read_table(spark, root, "messages"), cfg)
+    messages = read_table(spark, root, "messages")
+    rows = V.enforce_constraints(messages, cfg, carry=V.RECORD_COLUMNS[2:])
+    return _screened(spark, root, "enforce_constraints", lake, rows).select(
+        "msg_partition", "msg_offset", "event_uuid", "reject_reason")
 
 
 def check_vessel_refs(spark: SparkSession, root: str, cfg: TerminalConfig = DEFAULT_CONFIG,
                       lake: str | None = None) -> DataFrame:
     """Readings whose container names an unknown vessel are rejected, into the quarantine."""
-    _screened(spark, root, "check_vessel_refs", lake, cfg)
-    return V.check_vessel_refs(read_table(spark, root, "messages"), read_table(spark, root, "vessels"), cfg)
+    rows = V.check_vessel_refs(read_table(spark, root, "messages"), read_table(spark, root, "vessels"), cfg,
+                               carry=V.RECORD_COLUMNS[2:])
+    return _screened(spark, root, "check_vessel_refs", lake, rows).select("msg_partition", "msg_offset", "reject_reason")
+
+
+def sweep(spark: SparkSession, lake: str, as_of: _dt.datetime, cfg: TerminalConfig = DEFAULT_CONFIG,
+          bot_id: str | None = None, chat_id: str | None = None, send=None) -> None:
+    """Turn the stored sensors that are silent at ``as_of`` inactive, log an anomaly for each and send its alert.
+
+    A sensor swept before stays inactive until it reports, so sweeping twice adds nothing.
+    """
+    batch_id = L.next_batch(spark, lake, "sweep")
+    state = L.read_state(spark, lake, "sensors", L.last_commit(spark, lake))
+    fired = K.offline_sweep(state, as_of, cfg)
+    nothing = {"msg_partition": "long", "msg_offset": "long", "event_id": "string", "container_id": "string",
+               "detected_value": "decimal(12,4)", "threshold_value": "decimal(12,4)", "raw_payload": "string"}
+    anomalies = L.write_anomalies(fired.select(
+        stable_uuid(F.lit("sweep"), F.col("sensor_id"), F.col("detected_at")).alias("anomaly_id"), *fired.columns,
+        *[F.lit(None).cast(kind).alias(name) for name, kind in nothing.items()]), lake, batch_id)
+    silent = K.apply_sweep(state, as_of, cfg).join(fired.select("sensor_id"), "sensor_id", "left_semi")
+    L.write_state(silent.withColumn("updated_at", ts_lit(as_of)), lake, "sensors", batch_id, full=False)
+    L.commit_batch(spark, lake, batch_id, base=False)
+    I.deliver_alerts(L.read_batch(anomalies, lake, "anomalies", batch_id), lake, batch_id, cfg, bot_id, chat_id, send)
 
 
 def offline_sweep(spark: SparkSession, root: str, as_of: _dt.datetime = DEFAULT_AS_OF,
                   cfg: TerminalConfig = DEFAULT_CONFIG, lake: str | None = None) -> DataFrame:
-    """One offline sweep; the sensor state is stored with the silent sensors inactive."""
+    """One offline sweep over the stored sensor state; returns the anomalies it logged at ``as_of``.
+
+    A lake without any state gets that of the stored readings first.
+    """
     lake = lake or L.lake_root(spark, "offline_sweep", root)
-    L.write_state(K.apply_sweep(B.sensor_state(spark, root), as_of, cfg), lake, "sensors", 0, full=True)
-    return B.offline_sweep(spark, root, as_of, cfg)
+    if L.last_commit(spark, lake) is None:
+        sensors = B.sensor_state(spark, root).join(
+            read_table(spark, root, "sensors").select("sensor_id", "created_at", "updated_at"), "sensor_id", "left")
+        L.write_state(sensors, lake, "sensors", 0, full=True)
+        L.write_state(read_table(spark, root, "containers"), lake, "containers", 0, full=True)
+        L.commit_batch(spark, lake, 0)
+    sweep(spark, lake, as_of, cfg)
+    logged = L.current(spark, lake, "anomalies").filter(
+        (F.col("anomaly_type") == "SENSOR_OFFLINE") & (F.col("detected_at") == F.lit(as_of)))
+    return logged.select("sensor_id", "zone", "anomaly_type", "severity", "detected_at", "description")
 
 
 def resolve_anomalies(spark: SparkSession, root: str, lake: str | None = None) -> DataFrame:

@@ -9,7 +9,8 @@ import os
 from pyspark.sql import functions as F
 
 from quaystream.operators import validate as V
-from quaystream.plans import ingest, lake_jobs
+from quaystream.plans import batch, ingest, lake_jobs
+from quaystream.plans.stored_reports import committed_state
 from quaystream.sources import lake as L
 from quaystream.sources.tables import read_table
 
@@ -82,8 +83,8 @@ def test_dispatch_sends_each_alert_once(spark, small_dir, scratch_dir):
 
 def test_stages_store_what_they_reject(spark, small_dir, scratch_dir):
     for job in ("parse_payloads", "validate_payloads", "enforce_constraints", "check_vessel_refs"):
-        lake = os.path.join(scratch_dir, job)
-        rows = getattr(lake_jobs, job)(spark, small_dir, lake=lake)
+        lake = os.path.join(scratch_dir, job)  # one lake for all: a stage's rejects must not replace another's
+        rows = getattr(lake_jobs, job)(spark, small_dir, lake=scratch_dir)
         want = {(r.msg_partition, r.msg_offset, r.reject_reason) for r in rows.filter("reject_reason is not null").collect()}
         kept = L.read_tier(spark, lake, "quarantine")
         assert want == {(r.msg_partition, r.msg_offset, r.reject_reason) for r in (kept.collect() if kept else [])}
@@ -91,8 +92,10 @@ def test_stages_store_what_they_reject(spark, small_dir, scratch_dir):
 
 
 def test_sweep_and_resolutions_store_their_side_results(spark, small_dir, scratch_dir):
-    fired = {r.sensor_id for r in lake_jobs.offline_sweep(spark, small_dir, lake=scratch_dir).collect()}
-    state = L.read_tier(spark, scratch_dir, "state_sensors_base")
+    swept = lake_jobs.offline_sweep(spark, small_dir, lake=scratch_dir)
+    assert sorted(swept.collect()) == sorted(batch.offline_sweep(spark, small_dir).select(*swept.columns).collect())
+    fired = {r.sensor_id for r in swept.collect()}
+    state = committed_state(spark, scratch_dir, "sensors")
     assert fired and state.filter(F.col("sensor_id").isin(*fired) & F.col("is_active")).count() == 0
     lake_jobs.resolve_anomalies(spark, small_dir, lake=scratch_dir)
     reasons = {r.reason for r in L.read_tier(spark, scratch_dir, "resolution_rejects").select("reason").collect()}
