@@ -170,7 +170,8 @@ def benchmark_leaks(docs: DataFrame, benchmark: DataFrame, key: str = "doc_id",
 def drop_leaks(docs: DataFrame, benchmark: DataFrame, key: str = "doc_id", text: str = "text",
                min_words: int = 12) -> DataFrame:
     """``docs`` without those that quote the benchmark; rows with a null key are kept."""
-    quoting = benchmark_leaks(docs, benchmark, key, text, min_words=min_words).select(key).distinct()
+    # stored, so that the planner knows its size and moves it, not the texts, where it is small
+    quoting = stored(benchmark_leaks(docs, benchmark, key, text, min_words=min_words).select(key).distinct())
     return docs.join(quoting, key, "left_anti")
 
 

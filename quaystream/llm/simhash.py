@@ -154,7 +154,8 @@ def drop_near_copies(docs: DataFrame, key: str = "doc_id", text: str = "text", s
     Rows with a null key cannot be told apart and are kept; so are repeated rows of the kept key.
     """
     groups = simhash_groups(docs, key, text, shingle_words, max_bits)
-    later = groups.filter(F.col(key) != F.col("component_id")).select(key).distinct()
+    # stored, so that the planner knows its size and moves it, not the texts, where it is small
+    later = stored(groups.filter(F.col(key) != F.col("component_id")).select(key).distinct())
     return docs.join(later, key, "left_anti")
 
 

@@ -66,7 +66,7 @@ class ToxicityModel:
 class _Classes(dict):
     """Word to class letter; remembers each word it has classified."""
 
-    LIMIT = 1_000_000
+    LIMIT = 200_000
 
     def __init__(self, words: frozenset[str], beginnings: frozenset[str]):
         super().__init__()
