@@ -13,35 +13,23 @@ per range give every document its place in the whole stream.
 
 from __future__ import annotations
 
-import base64
-import functools
 import os
 from collections.abc import Iterator
 
 import numpy as np
 import pyarrow as pa
-import tiktoken
 from pyspark import TaskContext
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
+from quaystream.llm.byte_tokens import byte_tokens
 from quaystream.llm.storage import stored
+from quaystream.llm.texts import portions
 from quaystream.sources.tables import read_table
 
-#: Splits text before byte pairs are merged, as the vocabulary file expects.
-SPLIT_PATTERN = r"""'s|'t|'re|'ve|'m|'ll|'d| ?\p{L}+| ?\p{N}+| ?[^\s\p{L}\p{N}]+|\s+(?!\S)|\s+"""
 DIMENSIONS, BITS = 4, 15
 
 
-@functools.lru_cache(maxsize=2)
-def byte_pair_encoder(rank_file: str) -> tiktoken.Encoding:
-    """A byte-level BPE encoder from a file of base64 tokens and ranks."""
-    with open(rank_file, "rb") as lines:
-        ranks = {base64.b64decode(token): int(rank) for token, rank in map(bytes.split, lines)}
-    return tiktoken.Encoding(os.path.basename(rank_file), pat_str=SPLIT_PATTERN, mergeable_ranks=ranks,
-                             special_tokens={})
-
-
 def hilbert_keys(points: np.ndarray, bits: int = BITS) -> np.ndarray:
     """Places on the Hilbert curve of integer points (one row per dimension, ``bits`` bits each).
 
@@ -85,22 +73,20 @@ def curve_keys(token_lists: list[np.ndarray], vocabulary: int) -> np.ndarray:
     return hilbert_keys(cells.T)
 
 
-def _tokens(docs: DataFrame, rank_file: str, end_id: int) -> DataFrame:
+def _tokens(docs: DataFrame, vocabulary: str, end_id: int) -> DataFrame:
     kind = docs.schema["id"].dataType.simpleString()
 
     def encode(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        encoder = byte_pair_encoder(rank_file)
-        width = np.uint16 if encoder.n_vocab <= 1 << 16 else np.uint32
-        for batch in batches:
-            for at in range(0, batch.num_rows, 1000):
-                part = batch.slice(at, 1000)
-                ids = [np.array([*encoder.encode_ordinary(t or ""), end_id], width)
-                       for t in part.column("_text").to_pylist()]
-                yield pa.RecordBatch.from_arrays(
-                    [part.column("id"), pa.array([i.tobytes() for i in ids], pa.binary()),
-                     pa.array([len(i) for i in ids], pa.int64()), pa.array(curve_keys(ids, encoder.n_vocab)),
-                     pa.array(np.full(len(ids), width().itemsize, np.int32))],
-                    ["id", "ids", "n", "curve", "width"])
+        tokens = byte_tokens(vocabulary)
+        width = np.uint16 if len(tokens.pieces) <= 1 << 16 else np.uint32
+        for part in portions(batches, "_text"):
+            ids = [np.array([*tokens.encode(t or "", added=True), end_id], width)
+                   for t in part.column("_text").to_pylist()]
+            yield pa.RecordBatch.from_arrays(
+                [part.column("id"), pa.array([i.tobytes() for i in ids], pa.binary()),
+                 pa.array([len(i) for i in ids], pa.int64()), pa.array(curve_keys(ids, len(tokens.pieces))),
+                 pa.array(np.full(len(ids), width().itemsize, np.int32))],
+                ["id", "ids", "n", "curve", "width"])
 
     return docs.mapInArrow(encode, f"id {kind}, ids binary, n long, curve long, width int")
 
@@ -127,10 +113,11 @@ def _places(lengths: DataFrame) -> DataFrame:
         "row", (F.col("offset") + F.col("before")).alias("start"))
 
 
-def pack(docs: DataFrame, rank_file: str, key: str = "doc_id", text: str = "text", length: int = 2048,
+def pack(docs: DataFrame, vocabulary: str, key: str = "doc_id", text: str = "text", length: int = 2048,
          end_id: int = 1) -> DataFrame:
     """Pieces of documents in sequences of ``length`` tokens: (key, start, ids, doc_tokens, sequence_id, offset).
 
+    ``vocabulary`` is a byte-level vocabulary file of the ``tokenizers`` library, whose ids these are.
     ``ids`` are the piece's token ids as unsigned 32-bit little-endian numbers,
     ``start`` its place in its document, whose ``doc_tokens`` include the closing
     ``end_id``; ``offset`` is its place in the sequence. A document longer than the
@@ -139,7 +126,7 @@ def pack(docs: DataFrame, rank_file: str, key: str = "doc_id", text: str = "text
     keys are documents of their own; an empty table gives an empty result, and
     other columns are ignored.
     """
-    tokens = stored(_tokens(docs.select(F.col(key).alias("id"), F.col(text).alias("_text")), rank_file, end_id)
+    tokens = stored(_tokens(docs.select(F.col(key).alias("id"), F.col(text).alias("_text")), vocabulary, end_id)
                     .withColumn("row", F.monotonically_increasing_id()), compression="zstd")
     placed = tokens.join(stored(_places(tokens.select("row", "curve", "n"))), "row").select(
         "id", "ids", "width", F.col("start").alias("at"))
@@ -169,13 +156,13 @@ def pack(docs: DataFrame, rank_file: str, key: str = "doc_id", text: str = "text
                                   "offset long").withColumnRenamed("id", key)
 
 
-def default_rank_file() -> str:
-    return os.path.join(os.environ["TOKENIZER_DIR"], "byte_bpe_50k.tiktoken")
+def default_vocabulary() -> str:
+    return os.path.join(os.environ["TOKENIZER_DIR"], "byte_bpe_50k.json")
 
 
 def piece_table(docs: DataFrame) -> DataFrame:
     """Packed pieces with a checksum in place of their ids."""
-    return pack(docs, default_rank_file()).select(
+    return pack(docs, default_vocabulary()).select(
         "doc_id", "start", (F.octet_length("ids") / 4).cast("long").alias("length"),
         F.crc32("ids").alias("ids_crc32"), "doc_tokens", "sequence_id", "offset")
 

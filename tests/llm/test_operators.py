@@ -5,6 +5,7 @@ from __future__ import annotations
 import json
 import os
 import random
+import time
 
 import numpy as np
 import pytest
@@ -112,8 +113,9 @@ def test_benchmark_leaks_tolerate_replaced_words(spark):
 
 def test_packing_is_gapless_and_equals_the_tokenizer(spark):
     tokenizer = Tokenizer.from_file(os.path.join(os.environ["TOKENIZER_DIR"], "byte_bpe_50k.json"))
-    texts = ODD + [(30 + k, words(30 + k, 200)) for k in range(20)] + [(60, "it's  two   spaces\n\n12½ ñandú")]
-    rows = packing.pack(documents(spark, texts), packing.default_rank_file(), length=512).collect()
+    texts = ODD + [(30 + k, words(30 + k, 200)) for k in range(20)] + [(60, "it's  two   spaces\n\n12½ ñandú"),
+                                                                             (61, "a<|endoftext|>b"), (62, "x" + " " * 2_000_000)]
+    rows = packing.pack(documents(spark, texts), packing.default_vocabulary(), length=512).collect()
     got: dict = {}
     for r in sorted(rows, key=lambda r: r.start):
         assert r.start == len(got.setdefault(r.doc_id, []))
@@ -190,6 +192,30 @@ def test_main_text_drops_marked_and_shared_lines(spark):
     assert got == {1: "First & only", 2: "Second", 3: "T a bc", 4: "", 5: "", 6: "text <p"}
 
 
+def test_main_text_of_careless_pages():
+    text = lambda page: " ".join(line for line, _ in main_text.page_lines(page))
+    assert text('<body class="has-sidebar"><p>One<main class="content social"><p>Two</main>') == "One Two"
+    assert text('<p class="ad">buy<p>One<ul><li class="ad">buy<li>Two<ul><li>Three</ul></ul><div class="with-menu">Four') == (
+        "One Two Three Four")
+    for part in ("<a ", "<script ", "<!", "<a '", "<!--", "<p class=ad>x"):  # a megabyte of each must not take long
+        start = time.time()
+        main_text.page_lines(part * (1_000_000 // len(part)))
+        assert time.time() - start < 20, part
+
+
+def test_common_lines_equal_the_table_method():
+    rng = random.Random(6)
+    for _ in range(300):
+        a, b = ([rng.choice("abcd") for _ in range(rng.randrange(12))] for _ in range(2))
+        best = [[0] * (len(b) + 1) for _ in range(len(a) + 1)]
+        for i, x in enumerate(a):
+            for j, y in enumerate(b):
+                best[i + 1][j + 1] = best[i][j] + 1 if x == y else max(best[i][j + 1], best[i + 1][j])
+        got, rest = main_text.common_lines(a, b), iter(b)
+        assert len(got) == best[-1][-1] and got == sorted(set(got)) and all(a[k] in rest for k in got)
+    assert len(main_text.common_lines([1] * 4000, [1] * 3999)) == 3999
+
+
 def test_main_text_keeps_the_article_of_copied_pages(spark):
     frame = "<div>Site name</div><p>{}</p><div>All rights reserved</div>"
     rows = [(k, f"http://h/a?copy={k}", frame.format("First")) for k in range(3)] + [
