@@ -35,13 +35,14 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from quaystream.llm.storage import stored
+from quaystream.llm.texts import portions
 from quaystream.sources.tables import read_table
 
 GRAM = 64
 #: Different stretches around one gram up to which a single task compares them.
 GROUP_LIMIT = 500
 #: Bytes of text whose suffixes are sorted at once.
-SORT_BYTES = 4 << 20
+SORT_BYTES = 1 << 20
 WORD_BYTES = 8
 #: Chinese and Japanese characters, written without spaces, count as a word each.
 _SINGLE = "\u3040-\u30ff\u3400-\u4dbf\u4e00-\u9fff\uf900-\ufaff\U00020000-\U000323af"
@@ -123,7 +124,7 @@ def _text_bytes(column: pa.Array) -> list[bytes]:
 
 def _runs(docs: DataFrame, length: int) -> DataFrame:
     def find(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for batch in batches:
+        for batch in portions(batches, "text"):
             for k, data in enumerate(_text_bytes(batch.column("text"))):
                 gram, stretch, first, n = runs_of(data, length)
                 if len(gram):
@@ -161,7 +162,7 @@ def _compare(pieces: DataFrame, length: int, keep_first: bool) -> DataFrame:
         held, size, schema, place = [], 0, None, None
         for batch in batches:
             schema = pa.schema([("doc", batch.schema.field("doc").type), ("a", pa.int64()), ("b", pa.int64())])
-            for row in batch.to_pylist():
+            for row in (r for part in portions([batch], "piece") for r in part.to_pylist()):
                 if place == (place := (row["gram"], row["doc"], row["first"])):
                     continue  # a repeated row of the table, not another place
                 if size >= SORT_BYTES and row["gram"] != held[-1]["gram"]:
@@ -239,7 +240,7 @@ def _hashed_words(docs: DataFrame) -> DataFrame:
     """``docs`` with the hashes of its words in place of the text."""
 
     def convert(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for batch in batches:
+        for batch in portions(batches, "text"):
             texts = (data.decode("utf-8", "surrogateescape") for data in _text_bytes(batch.column("text")))
             hashes = [b"".join(map(_word_hash, _WORD.findall(t))) for t in texts]
             yield pa.RecordBatch.from_arrays([batch.column("doc"), pa.array(hashes, pa.binary())], ["doc", "text"])
