@@ -15,8 +15,11 @@ first dealt to groups that hold every copy of a string:
    longest previous factor reaches ``length``, and the next position tells the
    same of later copies.
 4. Grams with very many different stretches (the edge of a passage that a large
-   part of the corpus quotes) would put them all in one task. Their positions are
-   spread by a 128-bit hash of the string itself and compared by counting.
+   part of the corpus quotes) are dealt further first. Their stretches are cut into
+   ranges by distance from the gram; all strings of a range share its core, so the
+   hash of the core parts them again. Steps 2 and 3 then apply to these smaller
+   groups. The narrowest range is one position, whose core is the whole string, so
+   every group ends up small enough for one task or equal.
 
 Passages can be measured in words instead: then each word is replaced by a hash of
 WORD_BYTES bytes, and the same search runs on the hashes.
@@ -39,7 +42,7 @@ from quaystream.llm.texts import portions
 from quaystream.sources.tables import read_table
 
 GRAM = 64
-#: Different stretches around one gram up to which a single task compares them.
+#: Different stretches up to which a group is compared by a single task.
 GROUP_LIMIT = 500
 #: Bytes of text whose suffixes are sorted at once.
 SORT_BYTES = 1 << 20
@@ -76,9 +79,10 @@ def _hashes(data: bytes, length: int) -> tuple[np.ndarray, np.ndarray]:
 
 
 def runs_of(data: bytes, length: int) -> tuple[np.ndarray, ...]:
-    """Runs of positions represented by the same gram: (gram, hash of the stretch, first position, positions)."""
+    """Runs of positions represented by the same gram: (gram, hash of the stretch, first position,
+    positions, distance from the first position to the gram)."""
     if len(data) < length:
-        return tuple(np.zeros(0, t) for t in (np.int64, np.int64, np.int64, np.int32))
+        return tuple(np.zeros(0, t) for t in (np.int64, np.int64, np.int64, np.int32, np.int32))
     gram, whole = _hashes(data, length)
     low = gram & np.uint64(0xFFFFFFFF00000000) | np.arange(len(gram), dtype=np.uint64)
     window, size = length - GRAM + 1, 1
@@ -90,7 +94,22 @@ def runs_of(data: bytes, length: int) -> tuple[np.ndarray, ...]:
     first = np.flatnonzero(np.concatenate(([True], place[1:] != place[:-1])))
     last = np.concatenate((first[1:], [len(place)])) - 1
     stretch = _mix(whole[first], whole[last]) + (last - first).astype(np.uint64)
-    return gram[place[first]].view(np.int64), stretch.view(np.int64), first, (last - first + 1).astype(np.int32)
+    return (gram[place[first]].view(np.int64), stretch.view(np.int64), first, (last - first + 1).astype(np.int32),
+            (place[first] - first).astype(np.int32))
+
+
+def narrower(data: bytes, group: int, lead: int, length: int, width: int) -> tuple[np.ndarray, ...]:
+    """A stretch cut into ranges of up to ``width`` positions by their distance from the gram, which lies
+    ``lead`` bytes behind the first: (group, hash of the range's stretch, first position, positions).
+
+    Equal strings of a group lie in the same range and share the bytes common to all its strings."""
+    whole, core = _hashes(data, length)[1], _hashes(data, length - width + 1)[1]
+    cell = (lead - np.arange(len(whole))) // width
+    first = np.flatnonzero(np.concatenate(([True], cell[1:] != cell[:-1])))
+    last = np.concatenate((first[1:], [len(whole)])) - 1
+    key = _mix(core[lead - cell[first] * width], np.uint64(group & (1 << 64) - 1) + cell[first].astype(np.uint64))
+    stretch = _mix(whole[first], whole[last]) + (last - first).astype(np.uint64)
+    return key.view(np.int64), stretch.view(np.int64), first, (last - first + 1).astype(np.int32)
 
 
 def suffix_matches(pieces: list[bytes], length: int) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
@@ -126,21 +145,21 @@ def _runs(docs: DataFrame, length: int) -> DataFrame:
     def find(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in portions(batches, "text"):
             for k, data in enumerate(_text_bytes(batch.column("text"))):
-                gram, stretch, first, n = runs_of(data, length)
-                if len(gram):
-                    doc = batch.column("doc").take(pa.array(np.full(len(gram), k)))
-                    yield pa.RecordBatch.from_arrays([doc, *map(pa.array, (gram, stretch, first, n))],
-                                                     ["doc", "gram", "stretch", "first", "n"])
+                runs = runs_of(data, length)
+                if len(runs[0]):
+                    doc = batch.column("doc").take(pa.array(np.full(len(runs[0]), k)))
+                    yield pa.RecordBatch.from_arrays([doc, *map(pa.array, runs)],
+                                                     ["doc", "gram", "stretch", "first", "n", "lead"])
 
     doc_type = docs.schema["doc"].dataType.simpleString()
-    return docs.mapInArrow(find, f"doc {doc_type}, gram long, stretch long, first long, n int")
+    return docs.mapInArrow(find, f"doc {doc_type}, gram long, stretch long, first long, n int, lead int")
 
 
 def _cut(docs: DataFrame, wanted: DataFrame, length: int) -> DataFrame:
     """The bytes of the wanted stretches."""
-    lists = wanted.groupBy("doc").agg(F.collect_list(F.struct("gram", "first", "n", "hot", "times")).alias("cuts"))
+    lists = wanted.groupBy("doc").agg(F.collect_list(F.struct("gram", "first", "n", "lead", "hot")).alias("cuts"))
     return docs.join(lists, "doc").select("doc", F.col("text").cast("binary").alias("data"), F.explode("cuts").alias("c")).select(
-        "doc", "c.gram", "c.first", "c.hot", "c.times",
+        "doc", "c.gram", "c.first", "c.lead", "c.hot",
         F.expr(f"substring(data, int(c.first) + 1, c.n + {length - 1})").alias("piece"))
 
 
@@ -178,45 +197,53 @@ def _compare(pieces: DataFrame, length: int, keep_first: bool) -> DataFrame:
             .mapInArrow(compare, f"doc {doc_type}, a long, b long"))
 
 
-def _count(pieces: DataFrame, length: int, keep_first: bool) -> DataFrame:
-    """The same for grams with too many stretches for one task, by counting hashed strings."""
+def _narrowed(pieces: DataFrame, length: int, width: int) -> DataFrame:
+    """The stretches of groups too large for one task, as runs of smaller groups with their bytes."""
 
-    def starts(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for batch in batches:
-            for k, row in enumerate(batch.select(["gram", "first", "piece", "times"]).to_pylist()):
-                whole = _hashes(row["piece"], length)[1].view(np.int64)
-                doc = batch.column("doc").take(pa.array(np.full(len(whole), k)))
-                yield pa.RecordBatch.from_arrays(
-                    [doc, pa.array(np.full(len(whole), row["gram"])), pa.array(whole),
-                     pa.array(row["first"] + np.arange(len(whole))), pa.array(np.full(len(whole), row["times"]))],
-                    ["doc", "gram", "whole", "a", "copies"])
+    def split(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for batch in (part for whole in batches for part in portions([whole], "piece")):
+            docs, parts, leads, cuts = [], [], [], []
+            for k, row in enumerate(batch.select(["gram", "first", "lead", "piece"]).to_pylist()):
+                gram, stretch, first, n = narrower(row["piece"], row["gram"], row["lead"], length, width)
+                docs.append(np.full(len(gram), k))
+                parts.append((gram, stretch, row["first"] + first, n))
+                leads.append((row["lead"] - first).astype(np.int32))
+                cuts += [row["piece"][a:a + m + length - 1] for a, m in zip(first.tolist(), n.tolist())]
+            yield pa.RecordBatch.from_arrays(
+                [batch.column("doc").take(pa.array(np.concatenate(docs))), *(pa.array(np.concatenate(c)) for c in zip(*parts)),
+                 pa.array(np.concatenate(leads)), pa.array(cuts, pa.binary())],
+                ["doc", "gram", "stretch", "first", "n", "lead", "piece"])
 
     doc_type = pieces.schema["doc"].dataType.simpleString()
-    found = pieces.filter("hot").dropDuplicates(["doc", "gram", "first"]).mapInArrow(
-        starts, f"doc {doc_type}, gram long, whole long, a long, copies long")
-    again = stored(found.groupBy("gram", "whole").agg(F.count(F.lit(1)).alias("times"),
-                                                      F.min(F.struct("doc", "a")).alias("earliest"))
-                   .filter("times > 1"))
-    # A stretch with equal copies is known to repeat; only which copy is first is still open.
-    hits = (found if keep_first else found.filter("copies = 1")).join(again, ["gram", "whole"])
-    if keep_first:
-        hits = hits.filter(F.struct("doc", "a") != F.col("earliest"))
-    return hits.select("doc", "a", F.col("a").alias("b"))
+    # a repeated row of the table is not another place
+    return pieces.dropDuplicates(["doc", "gram", "first"]).mapInArrow(
+        split, f"doc {doc_type}, gram long, stretch long, first long, n int, lead int, piece binary")
 
 
-def repeated_starts(docs: DataFrame, length: int, keep_first: bool) -> DataFrame:
-    """(doc, starts): for each document with repeats, ranges of positions where a repeated string starts."""
-    runs = stored(_runs(docs, length))
+def _sorted_out(runs: DataFrame, keep_first: bool) -> tuple[DataFrame, DataFrame]:
+    """Ranges of positions in equal stretches, and one run of each stretch that shares its gram with others."""
     kinds = stored(runs.groupBy("gram", "stretch").agg(
-        F.count(F.lit(1)).alias("times"), F.min(F.struct("doc", "first", "n")).alias("earliest")))
+        F.count(F.lit(1)).alias("times"), F.min(F.struct("doc", "first", "n", "lead")).alias("earliest")))
     grams = stored(kinds.groupBy("gram").agg(F.count(F.lit(1)).alias("kinds")).filter("kinds > 1"))
-    wanted = kinds.join(grams, "gram").select("gram", "earliest.*", "times", (F.col("kinds") > GROUP_LIMIT).alias("hot"))
-    pieces = stored(_cut(docs, wanted, length))
+    several = kinds.join(grams, "gram").select("gram", "earliest.*", (F.col("kinds") > GROUP_LIMIT).alias("hot"))
     equal = runs.join(kinds.filter("times > 1"), ["gram", "stretch"])
     if keep_first:
-        equal = equal.filter(F.struct("doc", "first", "n") != F.col("earliest"))
-    hits = (equal.select("doc", F.col("first").alias("a"), (F.col("first") + F.col("n") - 1).alias("b"))
-            .union(_compare(pieces, length, keep_first)).union(_count(pieces, length, keep_first)))
+        equal = equal.filter(F.struct("doc", "first", "n", "lead") != F.col("earliest"))
+    return equal.select("doc", F.col("first").alias("a"), (F.col("first") + F.col("n") - 1).alias("b")), several
+
+
+def repeated_starts(docs: DataFrame, length: int, keep_first: bool) -> DataFrame:
+    """(doc, starts): for each document with repeats, ranges of positions where a repeated string starts."""
+    hits, several = _sorted_out(stored(_runs(docs, length)), keep_first)
+    pieces, width = stored(_cut(docs, several, length)), length
+    hits = hits.union(_compare(pieces, length, keep_first))
+    while width > 1 and not (large := pieces.filter("hot")).isEmpty():  # three or four times at most
+        width = max(1, width // 8)
+        runs = stored(_narrowed(large, length, width))
+        equal, several = _sorted_out(runs, keep_first)
+        pieces = stored(runs.select("doc", "gram", "first", "lead", "piece").join(
+            several.select("doc", "gram", "first", "hot"), ["doc", "gram", "first"]))
+        hits = hits.union(equal).union(_compare(pieces, length, keep_first))
     return hits.groupBy("doc").agg(F.collect_list(F.struct("a", "b")).alias("starts"))
 
 
