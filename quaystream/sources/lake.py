@@ -24,6 +24,10 @@ from quaystream.functions.timegrid import ts_lit, utc_date
 LAKE_ROOT_CONF = "spark.quaystream.lake.root"
 # JSON tiers keep full microsecond precision (Spark's default keeps milliseconds).
 JSON_TIMESTAMP_FORMAT = "yyyy-MM-dd'T'HH:mm:ss.SSSSSSXXX"
+#: Given to readers, which would otherwise read all of bronze to infer it.
+BRONZE_SCHEMA = ("msg_partition long, msg_offset long, msg_ts string, payload string, ingest_date date, batch long")
+#: Partition folders that this process wrote.
+written: set[str] = set()
 
 
 def lake_root(spark: SparkSession, job: str, source: str) -> str:
@@ -71,7 +75,9 @@ def _replace_partition(df: DataFrame, path: str, partition: str, value, inner: t
     if fmt == "json":
         writer = writer.option("ignoreNullFields", "false").option("timeZone", "UTC").option(
             "timestampFormat", JSON_TIMESTAMP_FORMAT)
-    writer.format(fmt).save(os.path.join(path, f"{partition}={value}"))
+    target = os.path.join(path, f"{partition}={value}")
+    writer.format(fmt).save(target)
+    written.add(target)
 
 
 def read_tier(spark: SparkSession, root: str, name: str, fmt: str = "parquet", schema=None) -> DataFrame | None:
@@ -276,6 +282,91 @@ def next_batch(spark: SparkSession, root: str, lane: str, source: str | None = N
     return (0 if last is None else (int(last) // len(LANES) + 1) * len(LANES)) + LANES.index(lane)
 
 
+# -- merged files ---------------------------------------------------------------
+#
+# Compaction gathers the files of many batches into one set per day or month,
+# under ``merged``, and then writes a list in a single file: which merged
+# partitions count and which batches they hold. Until that file is there, readers
+# use the batches' own files, and from then on the merged ones. A batch written
+# again after that has a new commit time, so its own files count once more.
+
+#: Tables that compaction merges, with the column that divides them.
+MERGED_BY = {"bronze": "ingest_date", "silver": "ingest_date", "events": "event_month", "anomalies": "detected_date"}
+MERGE_SCHEMA = "tier string, part date, generation long, batch long, committed_at timestamp, version long"
+
+
+def merge_list(spark: SparkSession, root: str) -> DataFrame | None:
+    """The newest compaction's list, or None: a row per merged partition (tier, part and the
+    generation of its files) and one per batch that these hold (batch, committed_at)."""
+    lists = read_tier(spark, root, "merges", schema=MERGE_SCHEMA)
+    newest = None if lists is None else lists.agg(F.max("version")).first()[0]
+    return None if newest is None else lists.filter(F.col("version") == newest)
+
+
+def held_batches(spark: SparkSession, root: str, merges: DataFrame, upto: int | None = None) -> DataFrame:
+    """The batches (up to one) whose rows are read from merged files."""
+    return merges.join(commit_times(spark, root, upto), ["batch", "committed_at"], "left_semi").select("batch")
+
+
+def stored_rows(spark: SparkSession, root: str, name: str, fmt: str = "parquet", schema=None,
+                upto: int | None = None) -> DataFrame | None:
+    """Every row of a tier once, from merged files and from batches not merged yet; None when there is no tier.
+
+    With ``upto``, rows of later batches may be missing, and those may be committed while the result is in use.
+    """
+    if name == "bronze":
+        schema = schema or BRONZE_SCHEMA
+    rows = read_tier(spark, root, name, fmt, schema)
+    merges = merge_list(spark, root) if name in MERGED_BY else None
+    if merges is None:
+        return rows
+    part, held = MERGED_BY[name], held_batches(spark, root, merges, upto)
+    merged = read_tier(spark, root, os.path.join("merged", name), fmt, schema and f"{schema}, generation long")
+    if merged is None:
+        return rows if rows is None else rows.join(held, "batch", "left_anti")
+    valid = merges.filter(F.col("tier") == name).select(F.col("part").alias(part), "generation")
+    merged = merged.join(valid, [part, "generation"], "left_semi").join(held, "batch", "left_semi").drop("generation")
+    return merged if rows is None else rows.join(held, "batch", "left_anti").unionByName(merged)
+
+
+def commit_times(spark: SparkSession, root: str, upto: int | None = None) -> DataFrame:
+    """The committed batches (up to one) and when each was committed last."""
+    commits = _commits(spark, root)
+    if commits is None:
+        return spark.createDataFrame([], "batch long, committed_at timestamp")
+    return (commits if upto is None else commits.filter(F.col("batch") <= upto)).select(
+        F.col("batch").cast("long"), "committed_at")
+
+
+def write_merged(rows: DataFrame, root: str, name: str, version: int, fmt: str) -> None:
+    """Write one compaction's files of a table; they count once its list is written."""
+    options = {"parquet.bloom.filter.enabled#container_id": "true"} if name == "events" else None
+    _replace_partition(rows, tier_path(root, os.path.join("merged", name)), "generation", version, (MERGED_BY[name],),
+                       fmt, options)
+
+
+def write_merge_list(parts: list[DataFrame], batches: DataFrame, root: str, version: int) -> None:
+    """Make a compaction's files count in place of those of ``batches`` (batch, committed_at)."""
+    rows = batches
+    for part in parts:
+        rows = rows.unionByName(part, allowMissingColumns=True)
+    _replace_partition(rows.coalesce(1), tier_path(root, "merges"), "version", version)
+
+
+def written_under(path: str) -> list[str]:
+    """The partition folders directly under ``path`` that this process wrote."""
+    return sorted(folder for folder in written if os.path.dirname(folder) == path)
+
+
+def remove_written(spark: SparkSession, folder: str) -> None:
+    """Remove a partition folder that this process wrote."""
+    if folder not in written:
+        raise ValueError(f"not written by this process: {folder}")
+    target = spark._jvm.org.apache.hadoop.fs.Path(folder)
+    target.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration()).delete(target, True)
+    written.discard(folder)
+
+
 REVISION_SCHEMA = "msg_partition long, msg_offset long, batch long"
 
 
@@ -285,7 +376,7 @@ def current(spark: SparkSession, root: str, name: str, upto: int | None = None,
 
     A batch may revise records of earlier ones; what those stored about the record is left out.
     """
-    rows = read_tier(spark, root, name, fmt, schema)
+    rows = stored_rows(spark, root, name, fmt, schema, upto)
     if rows is None:
         return None
     batches = committed(spark, root, upto)
@@ -341,7 +432,7 @@ def publish_lake_day(spark: SparkSession, root: str, target: str, day: _dt.date)
     published = []
     for name, key, fmt in (("bronze", "ingest_date", "json"), ("silver", "ingest_date", "parquet"),
                            ("gold", "snapshot_date", "json")):
-        tier = read_tier(spark, root, name, fmt)
+        tier = stored_rows(spark, root, name, fmt)
         if tier is None or key not in tier.columns:
             continue
         part = tier.filter(F.col(key) == F.lit(day))
