@@ -5,7 +5,8 @@ ignores the others, so a copy with a replaced word still shares the seeds whose
 gap falls on it. Documents are joined to the benchmark on equal seeds. Each hit
 fixes how the two texts line up, and the best stretch of that alignment decides:
 it must hold ``min_words`` equal words, with at most one replaced word for every
-four equal ones.
+four equal ones. An item too short for the masks has one seed over all its words,
+so it is found where it stands whole.
 
 Documents are scanned once. A Bloom filter of fixed size over the benchmark's
 seeds, built from at most ``FILTER_WORDS`` rows, lets nearly all positions go
@@ -29,36 +30,57 @@ from quaystream.sources.tables import read_table
 
 #: Seven words each; a 1 selects the word.
 MASKS = ("1101101011", "111001111", "1011101101")
+SHORTEST = min(map(len, MASKS))
 FILTER_BITS = 24
 FILTER_WORDS = 1 << FILTER_BITS - 6
-_WORD = re.compile(rb"[0-9a-z\x80-\xff]+")
+#: Runs of letters and digits; Chinese and Japanese characters, written without spaces, are a word each.
+_WORD = re.compile(rb"[0-9a-z\x80-\xe2\xea-\xff]+|[\xe3-\xe9][\x80-\xbf]{2}")
+#: The punctuation of those scripts.
+_MARKS = re.compile("[\u3000-\u303f\uff01-\uff0f\uff1a-\uff20]")
 _ODD = (np.uint64(0x9E3779B97F4A7C15), np.uint64(0xC2B2AE3D27D4EB4F))
 
 
 def word_hashes(text: str | None) -> np.ndarray:
     """One 32-bit hash per word; case and everything but letters and digits are ignored."""
-    words = _WORD.findall((text or "").lower().encode("utf-8", "surrogatepass"))
+    text = (text or "").lower()
+    if not text.isascii():
+        text = _MARKS.sub(" ", text)
+    words = _WORD.findall(text.encode("utf-8", "surrogatepass"))
     return np.fromiter(map(zlib.crc32, words), np.uint32, len(words))
 
 
-def seeds(words: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+def seeds(words: np.ndarray, masks: tuple[str, ...] = MASKS) -> tuple[np.ndarray, np.ndarray]:
     """(position, seed) of every mask at every position where it fits."""
-    wide, places, found = words.astype(np.uint64), [], []
-    for number, mask in enumerate(MASKS):
+    wide = words.astype(np.uint64)
+    places, found = [np.zeros(0, np.int32)], [np.zeros(0, np.int64)]
+    for mask in masks:
         n = len(words) - len(mask) + 1
         if n > 0:
-            h = np.full(n, number + 1, np.uint64)
+            h = np.full(n, int(mask, 2), np.uint64)
             for offset, bit in enumerate(mask):
                 if bit == "1":
                     h = (h ^ wide[offset:offset + n]) * _ODD[0]
                     h ^= h >> np.uint64(31)
             places.append(np.arange(n, dtype=np.int32))
             found.append((h * _ODD[1]).view(np.int64))
-    if not found:
-        return np.zeros(0, np.int32), np.zeros(0, np.int64)
     return np.concatenate(places), np.concatenate(found)
 
 
+def item_seeds(words: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+    """The seeds of a benchmark item: of all its words at once if no mask fits."""
+    return seeds(words, MASKS if len(words) >= SHORTEST else ("1" * len(words),) if len(words) else ())
+
+
+def text_seeds(words: np.ndarray, short: tuple[int, ...]) -> tuple[np.ndarray, np.ndarray]:
+    """The seeds of a document; whole items of the lengths in ``short`` count where they first stand."""
+    place, seed = seeds(words)
+    for length in short:
+        at, whole = seeds(words, ("1" * length,))
+        whole, first = np.unique(whole, return_index=True)
+        place, seed = np.concatenate([place, at[first]]), np.concatenate([seed, whole])
+    return place, seed
+
+
 def _probes(seed):
     """The two places of a seed in the filter (works on columns)."""
     return F.shiftrightunsigned(seed, 64 - FILTER_BITS), seed.bitwiseAND(F.lit((1 << FILTER_BITS) - 1))
@@ -75,15 +97,15 @@ def _seed_filter(index: DataFrame) -> np.ndarray:
     return out.view(np.uint64)
 
 
-def _scan(table: DataFrame, keep: np.ndarray | None) -> DataFrame:
-    """Word hashes and seeds per text; with a filter, only texts and seeds that pass it."""
+def _scan(table: DataFrame, keep: np.ndarray | None = None, short: tuple[int, ...] = ()) -> DataFrame:
+    """Word hashes and seeds per item or, with a filter, per text, where only what passes it remains."""
 
     def scan(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
             rows, words, places, found = [], [], [], []
             for k, text in enumerate(batch.column("_text").to_pylist()):
                 own = word_hashes(text)
-                place, seed = seeds(own)
+                place, seed = item_seeds(own) if keep is None else text_seeds(own, short)
                 if keep is not None:
                     bits = seed.view(np.uint64)
                     passed = np.ones(len(seed), bool)
@@ -122,17 +144,20 @@ def benchmark_leaks(docs: DataFrame, benchmark: DataFrame, key: str = "doc_id",
     """(key, item, first_word, words, equal_words): one row per document and benchmark item it quotes.
 
     ``first_word`` and ``words`` give the longest quoted stretch in words of the
-    document. An item shorter than ``min_words`` must be quoted whole; one with
-    fewer words than the shortest mask, and a null or empty text on either side,
-    is never found. Rows that share a document key (null too) are one document;
+    document. Of an item shorter than ``min_words``, at least four in five words
+    must be there, and all of them if it has fewer than ``SHORTEST``, down to
+    items of a single word. A text without any word, null or empty, quotes nothing
+    and is never quoted. Texts of any length are read whole. Rows that share a document key (null too) are one document;
     items that share an id are one item. Other columns are ignored, and an empty
     table on either side gives an empty result.
     """
-    items = stored(_scan(benchmark.select(F.col(item).alias("id"), F.col(item_text).alias("_text")), None)
+    items = stored(_scan(benchmark.select(F.col(item).alias("id"), F.col(item_text).alias("_text")))
                    .withColumn("row", F.monotonically_increasing_id()))
     index = items.select(F.col("row").alias("item_row"), F.explode(F.arrays_zip("places", "seeds")).alias("s")).select(
         "item_row", F.col("s.places").alias("item_place"), F.col("s.seeds").alias("seed"))
-    suspects = stored(_scan(docs.select(F.col(key).alias("id"), F.col(text).alias("_text")), _seed_filter(index))
+    lengths = items.select((F.length("words") / 4).cast("int").alias("n")).filter(F.col("n") < SHORTEST).distinct()
+    short = tuple(sorted(r.n for r in lengths.collect()))
+    suspects = stored(_scan(docs.select(F.col(key).alias("id"), F.col(text).alias("_text")), _seed_filter(index), short)
                       .withColumn("row", F.monotonically_increasing_id()))
     places = suspects.select("row", F.explode(F.arrays_zip("places", "seeds")).alias("s")).select(
         "row", F.col("s.places").alias("place"), F.col("s.seeds").alias("seed"))
@@ -146,7 +171,8 @@ def benchmark_leaks(docs: DataFrame, benchmark: DataFrame, key: str = "doc_id",
                     batch.column(c).to_pylist() for c in ("words", "item_words", "shift")))):
                 own = np.frombuffer(item_words, np.uint32)
                 start, length, equal = best_stretch(np.frombuffer(words, np.uint32), own, shift)
-                if equal and equal >= min(min_words, 0.8 * len(own)):
+                needed = len(own) if len(own) < SHORTEST else min(min_words, 0.8 * len(own))
+                if equal >= needed:
                     kept.append(k)
                     found.append((start + shift, length, equal))
             at = pa.array(kept, pa.int32())
@@ -168,10 +194,15 @@ def benchmark_leaks(docs: DataFrame, benchmark: DataFrame, key: str = "doc_id",
 
 
 def drop_leaks(docs: DataFrame, benchmark: DataFrame, key: str = "doc_id", text: str = "text",
-               min_words: int = 12) -> DataFrame:
-    """``docs`` without those that quote the benchmark; rows with a null key are kept."""
+               min_words: int = 12, telling: int = 5) -> DataFrame:
+    """``docs`` without those that quote the benchmark; rows with a null key are kept.
+
+    A quote of fewer than ``telling`` words, such as an item that is just "yes", is
+    ordinary language and costs no document.
+    """
     # stored, so that the planner knows its size and moves it, not the texts, where it is small
-    quoting = stored(benchmark_leaks(docs, benchmark, key, text, min_words=min_words).select(key).distinct())
+    quoting = stored(benchmark_leaks(docs, benchmark, key, text, min_words=min_words)
+                     .filter(F.col("equal_words") >= telling).select(key).distinct())
     return docs.join(quoting, key, "left_anti")
 
 

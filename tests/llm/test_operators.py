@@ -104,13 +104,35 @@ def test_benchmark_leaks_tolerate_replaced_words(spark):
     changed = [w if k % 9 else "other" for k, w in enumerate(item)]
     texts = ODD + [(20, f"{words(10, 50)} {' '.join(item)} tail"), (21, f"x {' '.join(changed).upper()}!"),
                    (22, " ".join(item[:8]) + words(11, 50)), (23, words(12, 200))]
-    bench = spark.createDataFrame([(1, " ".join(item)), (2, None), (3, "too short")], "item_id int, text string")
+    bench = spark.createDataFrame([(1, " ".join(item)), (2, None), (3, "not there")], "item_id int, text string")
     got = {(r.doc_id, r.item_id): r.equal_words for r in
            benchmark_leaks.benchmark_leaks(documents(spark, texts), bench).collect()}
     assert got.keys() == {(20, 1), (21, 1)} and got[20, 1] == 40 and 30 <= got[21, 1] < 40
     assert benchmark_leaks.benchmark_leaks(documents(spark, texts), bench.limit(0)).count() == 0
 
 
+def test_benchmark_items_of_any_length_and_script_are_found(spark):
+    # Made-up items; the documents hold them whole, changed by one word, or not at all.
+    items = [(1, "name the largest moon of this planet now"), (2, "月亮绕着地球转，地球绕着太阳转。"), (3, "yes"), (4, "?!")]
+    texts = [(1, f"{words(1, 30)} Name the largest moon of this planet, now! {words(2, 30)}"),
+             (2, "name the smallest moon of this planet now"), (3, "古人说：月亮绕着地球转、地球绕着太阳转，如此而已"),
+             (4, "太阳很大"), (5, "yes, yes and yes"), (6, None), (7, "")]
+    bench = spark.createDataFrame(items, "item_id int, text string")
+    docs = documents(spark, texts)
+    got = sorted((r.doc_id, r.item_id, r.first_word, r.words) for r in
+                 benchmark_leaks.benchmark_leaks(docs, bench).collect())
+    assert got == [(1, 1, 30, 8), (3, 2, 3, 14), (5, 3, 0, 1)]
+    assert {r.doc_id for r in benchmark_leaks.drop_leaks(docs, bench).collect()} == {2, 4, 5, 6, 7}
+
+
+def test_benchmark_leaks_equal_a_verbatim_search(spark, small_dir):
+    docs, bench = (spark.read.parquet(f"{small_dir}/{t}.parquet") for t in ("documents", "benchmark"))
+    found = {(r.doc_id, r.item_id) for r in benchmark_leaks.benchmark_leaks(docs, bench).collect()}
+    items = bench.collect()
+    verbatim = {(d.doc_id, i.item_id) for d in docs.collect() for i in items if i.text and i.text in (d.text or "")}
+    assert verbatim and verbatim <= found
+
+
 def test_packing_is_gapless_and_equals_the_tokenizer(spark):
     tokenizer = Tokenizer.from_file(os.path.join(os.environ["TOKENIZER_DIR"], "byte_bpe_50k.json"))
     texts = ODD + [(30 + k, words(30 + k, 200)) for k in range(20)] + [(60, "it's  two   spaces\n\n12½ ñandú"),
