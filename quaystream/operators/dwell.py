@@ -1,36 +1,25 @@
 """How long containers stay in each zone.
 
 The time from a reading to the container's next one belongs to the zone of the
-earlier reading. One container can have a large share of all readings, so its
-history is cut into event-time slices: the next reading is looked up inside the
-slice, and the last reading of a slice takes the start of the next one from a
-table with one row per container and slice.
+earlier reading.
 """
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from quaystream.config import DEFAULT_CONFIG, TerminalConfig
-from quaystream.operators.events import ARRIVAL, distinct_records, has_container
+from quaystream.operators.events import ARRIVAL, distinct_records, has_container, with_next_time
 
 
 def container_dwell(telemetry: DataFrame, cfg: TerminalConfig = DEFAULT_CONFIG) -> DataFrame:
     """Per container and zone: readings, seconds until the next reading, and first and last time there."""
-    micros = F.unix_micros("event_ts")
     rows = distinct_records(telemetry.filter(has_container()).select(*ARRIVAL, "container_id", "zone", "event_ts"))
-    rows = rows.withColumn("_slice", F.floor(micros / (cfg.sequence_slice_seconds * 1_000_000)))
-    starts = rows.groupBy("container_id", "_slice").agg(F.min("event_ts").alias("_start")).select(
-        "container_id", "_slice",
-        F.lead("_start").over(Window.partitionBy("container_id").orderBy("_slice")).alias("_next_slice"))
-    inside = Window.partitionBy("container_id", "_slice").orderBy("event_ts", *ARRIVAL)
-    until = F.coalesce("_next", "_next_slice", "event_ts")
-    return (rows.withColumn("_next", F.lead("event_ts").over(inside)).join(starts, ["container_id", "_slice"])
-            .groupBy("container_id", "zone").agg(
-                F.count(F.lit(1)).alias("readings"),
-                (F.sum(F.unix_micros(until) - micros) / 1_000_000).alias("dwell_seconds"),
-                F.min("event_ts").alias("first_reading"), F.max("event_ts").alias("last_reading")))
+    spent = F.unix_micros(F.coalesce("next_ts", "event_ts")) - F.unix_micros("event_ts")
+    return with_next_time(rows, "container_id", cfg).groupBy("container_id", "zone").agg(
+        F.count(F.lit(1)).alias("readings"), (F.sum(spent) / 1_000_000).alias("dwell_seconds"),
+        F.min("event_ts").alias("first_reading"), F.max("event_ts").alias("last_reading"))
 
 
 # Reference SQL (DuckDB) of the time per container and zone.

@@ -53,6 +53,26 @@ def distinct_records(df: DataFrame) -> DataFrame:
     return df.dropDuplicates(list(PLACE))
 
 
+def event_slice(cfg: TerminalConfig = DEFAULT_CONFIG) -> Column:
+    """Index of the event-time slice holding a reading."""
+    return F.floor(F.unix_micros("event_ts") / F.lit(cfg.sequence_slice_seconds * 1_000_000)).cast("long")
+
+
+def with_next_time(rows: DataFrame, key: str, cfg: TerminalConfig = DEFAULT_CONFIG) -> DataFrame:
+    """``rows`` with ``next_ts``: when the key's next reading was, by event time and then arrival.
+
+    The last reading of each key has none. One key can have a large share of all
+    readings, so the next one is looked up inside an event-time slice, and the last
+    reading of a slice takes the start of the next from a table with one row per slice.
+    """
+    rows = rows.withColumn("_slice", event_slice(cfg))
+    starts = rows.groupBy(key, "_slice").agg(F.min("event_ts").alias("_start")).select(
+        key, "_slice", F.lead("_start").over(Window.partitionBy(key).orderBy("_slice")).alias("_next_slice"))
+    inside = Window.partitionBy(key, "_slice").orderBy("event_ts", *ARRIVAL)
+    return (rows.withColumn("next_ts", F.lead("event_ts").over(inside)).join(starts, [key, "_slice"])
+            .withColumn("next_ts", F.coalesce("next_ts", "_next_slice")).drop("_slice", "_next_slice"))
+
+
 def _round7(c: Column) -> Column:
     return F.round(c, 7)
 

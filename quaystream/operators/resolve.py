@@ -10,23 +10,25 @@ def _valid_by():
     return F.col("resolved_by").isNotNull() & F.length("resolved_by").between(1, 100)
 
 
-def resolve_anomalies(anomalies: DataFrame, resolutions: DataFrame) -> DataFrame:
+def resolve_anomalies(anomalies: DataFrame, resolutions: DataFrame, keep: tuple[str, ...] = ()) -> DataFrame:
     """Apply the latest valid resolution request per anomaly.
 
     A request is valid when its id equals an anomaly id exactly and
     ``resolved_by`` has 1 to 100 characters (kept as given). The latest
     ``resolved_at`` wins, ties to the greatest ``resolved_by``; notes are
-    discarded and container flags are untouched.
+    discarded and container flags are untouched. Columns named in ``keep`` are
+    carried along.
     """
     latest = resolutions.filter(_valid_by()).groupBy(F.col("anomaly_id").alias("id")).agg(
         F.max(F.struct("resolved_at", "resolved_by")).alias("_r"))
-    j = anomalies.select("id", "is_resolved", "resolved_at", "resolved_by").join(latest, "id", "left")
+    j = anomalies.select("id", "is_resolved", "resolved_at", "resolved_by", *keep).join(latest, "id", "left")
     hit = F.col("_r").isNotNull()
     return j.select(
         "id",
         F.when(hit, F.lit(True)).otherwise(F.col("is_resolved")).alias("is_resolved"),
         F.when(hit, F.col("_r.resolved_at")).otherwise(F.col("resolved_at")).alias("resolved_at"),
         F.when(hit, F.col("_r.resolved_by")).otherwise(F.col("resolved_by")).alias("resolved_by"),
+        *keep,
     )
 
 

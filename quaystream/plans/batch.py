@@ -15,8 +15,11 @@ from pyspark.sql import functions as F
 from quaystream.config import DEFAULT_AS_OF, DEFAULT_CONFIG, TerminalConfig
 from quaystream.operators import alerts as A
 from quaystream.operators import backtest
+from quaystream.operators import battery
+from quaystream.operators import cold_chain
 from quaystream.operators import dwell
 from quaystream.operators import history
+from quaystream.operators import incidents
 from quaystream.operators import lookups as Q
 from quaystream.operators import offline as K
 from quaystream.operators import project as P
@@ -25,6 +28,7 @@ from quaystream.operators import resolve as S
 from quaystream.operators import rules as RU
 from quaystream.operators import state as ST
 from quaystream.operators import status as D
+from quaystream.operators import utilisation
 from quaystream.functions.timegrid import ts_lit
 from quaystream.sources.tables import read_table
 
@@ -274,6 +278,20 @@ def container_dwell(spark: SparkSession, root: str, cfg: TerminalConfig = DEFAUL
     return dwell.container_dwell(_t(spark, root, "telemetry"), cfg)
 
 
+def crane_utilisation(spark: SparkSession, root: str, cfg: TerminalConfig = DEFAULT_CONFIG) -> DataFrame:
+    return utilisation.crane_utilisation(_t(spark, root, "sensors"), _t(spark, root, "telemetry"), cfg)
+
+
+def cold_chain_excursions(spark: SparkSession, root: str, limit: float = 8.0,
+                          cfg: TerminalConfig = DEFAULT_CONFIG) -> DataFrame:
+    return cold_chain.cold_chain_excursions(_t(spark, root, "telemetry"), limit, cfg)
+
+
+def battery_forecast(spark: SparkSession, root: str, as_of: _dt.datetime = DEFAULT_AS_OF,
+                     limit: float = DEFAULT_CONFIG.low_battery) -> DataFrame:
+    return battery.battery_forecast(_t(spark, root, "telemetry"), as_of, limit)
+
+
 # -- alerts and the anomaly log ------------------------------------------------
 
 def anomaly_alerts(spark: SparkSession, root: str) -> DataFrame:
@@ -302,6 +320,21 @@ def anomaly_log(spark: SparkSession, root: str, as_of: _dt.datetime = DEFAULT_AS
     return anomaly_log_rows(_t(spark, root, "telemetry"), _t(spark, root, "containers"), as_of, cfg)
 
 
+def incident_log(spark: SparkSession, root: str, as_of: _dt.datetime = DEFAULT_AS_OF,
+                 cfg: TerminalConfig = DEFAULT_CONFIG) -> DataFrame:
+    """All anomalies: those already logged, with their resolutions, and those of the readings."""
+    shared = ("sensor_id", "anomaly_type", "severity", "detected_at")
+    logged = S.resolve_anomalies(_t(spark, root, "anomalies"), _t(spark, root, "resolutions"), keep=shared)
+    fresh = anomaly_log(spark, root, as_of, cfg).withColumn("resolved_at", F.lit(None).cast("timestamp"))
+    columns = (*shared, "is_resolved", "resolved_at")
+    return logged.select(*columns).unionByName(fresh.select(*columns))
+
+
+def incident_report(spark: SparkSession, root: str, as_of: _dt.datetime = DEFAULT_AS_OF, gap_hours: float = 6,
+                    cfg: TerminalConfig = DEFAULT_CONFIG) -> DataFrame:
+    return incidents.incidents(incident_log(spark, root, as_of, cfg), gap_hours)
+
+
 def alert_outbox(spark: SparkSession, root: str, as_of: _dt.datetime = DEFAULT_AS_OF, bot_id: str = "bot-0",
                  chat_id: str = "chat-0", cfg: TerminalConfig = DEFAULT_CONFIG) -> DataFrame:
     return A.outbox_rows(anomaly_log(spark, root, as_of, cfg), bot_id, chat_id, cfg)

@@ -8,7 +8,8 @@ import math
 import duckdb
 import pytest
 
-from quaystream.operators import alerts, dwell, lookups, offline, project, reports, resolve, rules, state, status
+from quaystream.operators import (alerts, battery, cold_chain, dwell, lookups, offline, project, reports, resolve, rules,
+                                  state, status, utilisation)
 from quaystream.plans import batch as B
 from tests.conftest import data_dir
 
@@ -46,6 +47,9 @@ CONTAINERS = state.CONTAINER_STATE_SQL.format(flags=rules.FLAG_EVENTS_SQL)
 CASES = {
     "stale_positions": (lambda s, r: B.stale_positions(s, r), lookups.STALE_POSITIONS_SQL.format(as_of=AS_OF)),
     "container_dwell": (lambda s, r: B.container_dwell(s, r), dwell.CONTAINER_DWELL_SQL),
+    "crane_utilisation": (lambda s, r: B.crane_utilisation(s, r), utilisation.CRANE_UTILISATION_SQL),
+    "cold_chain_excursions": (lambda s, r: B.cold_chain_excursions(s, r), cold_chain.COLD_CHAIN_EXCURSIONS_SQL),
+    "battery_forecast": (lambda s, r: B.battery_forecast(s, r), battery.BATTERY_FORECAST_SQL.format(as_of=AS_OF)),
     "open_anomaly_feed_by_zone": (lambda s, r: B.open_anomaly_feed_by_zone(s, r).drop("age"), status.ZONE_FEED_SQL),
     "flag_events": (lambda s, r: B.flag_events(s, r), rules.FLAG_EVENTS_SQL),
     "sensor_state": (lambda s, r: B.sensor_state(s, r), state.SENSOR_STATE_SQL),
