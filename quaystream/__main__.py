@@ -17,11 +17,11 @@ import sys
 
 from pyspark.sql import SparkSession
 
-from quaystream.plans import batch, compaction, cycle, dashboard, ingest, lake_jobs
+from quaystream.plans import audit, batch, compaction, cycle, dashboard, ingest, lake_jobs
 from quaystream.streaming import containers as container_streams
 from quaystream.streaming import jobs as stream_jobs
 
-MODULES = (batch, ingest, lake_jobs, cycle, dashboard, compaction, stream_jobs, container_streams)
+MODULES = (batch, ingest, lake_jobs, cycle, dashboard, compaction, audit, stream_jobs, container_streams)
 
 
 def jobs() -> dict:
