@@ -1,16 +1,16 @@
 """Toxicity by a weighted finite-state grammar over clauses.
 
-A first transducer turns each word into a class: insult, threat, target,
-negation, reporting verb or nothing. Five patterns over these classes then read
-each clause as a whole: an insult that is reported ("he said ... idiot") or
-negated ("not an idiot") is told apart from one aimed at somebody, from a plain
-one and from a threat. A document's score weighs how many clauses of each kind
-it has.
+A first transducer turns each word into a class (insult, threat, target, negation,
+reporting verb or nothing) and a weight. Context transducers read the classes of a
+clause and mark the words on which a report, a negation or a target bears. Composed,
+they give every insult and threat its kind: reported ("he said ... idiot"), negated
+("not an idiot"), a threat to somebody, an insult aimed at somebody or a plain one.
+A document's score weighs the summed word weights of each kind.
 
 Function words and threats are listed below. Insults, whole words or word
-beginnings, are learned from labelled documents by how strongly they go with the
-label, and so are the weights of the five kinds, starting from values that
-already state what the kinds mean.
+beginnings, are learned from labelled documents and weigh as much as they tell
+toxic documents from clean ones, in which they may occur too. The weights of the five
+kinds are learned as well, starting from values that already state what they mean.
 """
 
 from __future__ import annotations
@@ -39,65 +39,91 @@ NEGATIONS = "not no never nobody without isn aren wasn don nicht kein keine nie
 REPORTING = ("said says saying told claimed wrote quoted called according "
              "sagte sagt schrieb laut dit écrit selon dijo dice escribió según")
 
-#: Clause kinds in the order they are tried, as patterns over class letters (I insult, T threat,
-#: Y target, N negation, R reporting verb, x other), and the weight each starts from.
-KINDS = (
-    ("reported", r"R.*[IT]", 0.5),
-    ("negated", r"N.{0,2}I", 0.5),
-    ("threat", r"T.{0,4}Y|Y.{0,4}T", 4.0),
-    ("aimed", r"Y.{0,3}I|I.{0,3}Y", 4.0),
-    ("plain", r"I", 3.0),
-)
+#: Kinds of insults and threats, and the weight each starts from.
+KINDS = (("reported", 0.5), ("negated", 0.5), ("threat", 4.0), ("aimed", 4.0), ("plain", 3.0))
+#: For how many words a class bears on those beside it (R reporting verb, N negation, Y target):
+#: a report to the end of its clause, the others nearby.
+REACH = {"R": math.inf, "N": 3, "Y": 4}
+#: How many times as frequent in toxic documents a word must be to count as an insult, and to weigh 1.
+LEAST_RATIO, FULL_RATIO = 8.0, 50.0
 START_BIAS = -3.0
-_PATTERNS = [re.compile(pattern) for _, pattern, _ in KINDS]
 _TOKEN = re.compile(r"\w+|[.!?;\n]")
+_ENDS = frozenset(".!?;\n")
 _PREFIXES = (4, 5, 6)
 
 
 @dataclass(frozen=True)
 class ToxicityModel:
-    """Learned insults (words, and word beginnings) and the weights of bias and clause kinds."""
+    """Weights of the learned insults (words, and word beginnings), of the bias and of the five kinds."""
 
-    words: frozenset[str]
-    beginnings: frozenset[str]
+    words: dict[str, float]
+    beginnings: dict[str, float]
     weights: tuple[float, ...]
 
 
 class _Classes(dict):
-    """Word to class letter; remembers each word it has classified."""
+    """Word to class letter (I insult, T threat, x other); remembers the words it has classified."""
 
     LIMIT = 200_000
 
-    def __init__(self, words: frozenset[str], beginnings: frozenset[str]):
+    def __init__(self, words: dict[str, float], beginnings: dict[str, float]):
         super().__init__()
-        self.insults, self.beginnings = words, beginnings
+        self.words, self.beginnings = words, beginnings
         self.fixed = {w: letter for letter, group in
                       (("R", REPORTING), ("Y", TARGETS), ("N", NEGATIONS), ("T", THREATS)) for w in group.split()}
-        self.fixed |= dict.fromkeys(".!?;\n", " ")
+        self.fixed |= dict.fromkeys(_ENDS, " ")
 
     def __missing__(self, word: str) -> str:
         if len(self) > self.LIMIT:
             self.clear()
-        insult = word in self.insults or any(word[:n] in self.beginnings for n in _PREFIXES)
-        self[word] = letter = "I" if insult else self.fixed.get(word, "x")
+        self[word] = letter = self.fixed.get(word) or ("I" if self.weight(word) else "x")
         return letter
 
+    def weight(self, word: str) -> float:
+        """How much an insult weighs; 0 for other words."""
+        return max(self.words.get(word, 0.0), *(self.beginnings.get(word[:n], 0.0) for n in _PREFIXES))
+
+
+def _under(letters: str, mark: str) -> list[bool]:
+    """One context transducer: for each word, whether one of class ``mark`` before it bears on it."""
+    out, left = [], 0
+    for letter in letters:
+        out.append(left > 0)
+        left = REACH[mark] if letter == mark else left - 1
+    return out
+
+
+def _kinds_of(letters: str) -> Iterator[tuple[int, int]]:
+    """The composed transducers on one clause: (place, number of its kind) of each insult and threat."""
+    reported, negated, target = (_under(letters, mark) for mark in "RNY")
+    targeted = [a or b for a, b in zip(target, reversed(_under(letters[::-1], "Y")))]
+    for k, letter in enumerate(letters):
+        if letter in "IT":
+            if reported[k] or negated[k]:
+                yield k, 0 if reported[k] else 1
+            elif targeted[k]:
+                yield k, 2 if letter == "T" else 3
+            elif letter == "I":
+                yield k, 4
+
 
 def clause_kinds(text: str | None, classes: _Classes) -> list[float]:
-    """How many clauses of each kind a text has, on a logarithmic scale."""
-    found = [0] * len(KINDS)
-    letters = "".join(map(classes.__getitem__, _TOKEN.findall((text or "").lower())))
+    """The summed word weights of each kind in a text, on a logarithmic scale."""
+    found = [0.0] * len(KINDS)
+    tokens = _TOKEN.findall((text or "").lower())
+    letters = "".join(map(classes.__getitem__, tokens))
     if "I" in letters or "T" in letters:
+        start = 0
         for clause in letters.split(" "):
-            for k, pattern in enumerate(_PATTERNS):
-                if pattern.search(clause):
-                    found[k] += 1
-                    break
+            if "I" in clause or "T" in clause:
+                for k, kind in _kinds_of(clause):
+                    found[kind] += classes.weight(tokens[start + k]) if clause[k] == "I" else 1.0
+            start += len(clause) + 1
     return [math.log1p(n) for n in found]
 
 
 def _terms(text: str | None) -> set[str]:
-    words = {w for w in _TOKEN.findall((text or "").lower()) if len(w) > 2}
+    words = set(_TOKEN.findall((text or "").lower())) - _ENDS
     return words | {w[:n] + "*" for w in words for n in _PREFIXES if len(w) > n}
 
 
@@ -133,7 +159,7 @@ def _association(hits: Column, others: Column, toxic: int, clean: int):
 
 def _fit_weights(rows: np.ndarray, labels: np.ndarray) -> tuple[float, ...]:
     """Logistic regression by Newton steps, pulled towards the starting weights."""
-    start = np.array([START_BIAS, *(w for _, _, w in KINDS)])
+    start = np.array([START_BIAS, *(w for _, w in KINDS)])
     x, w = np.column_stack([np.ones(len(rows)), rows]), start.copy()
     for _ in range(30):
         p = 1 / (1 + np.exp(-np.clip(x @ w, -30, 30)))
@@ -171,21 +197,24 @@ def fit(labelled: DataFrame, text: str = "text", label: str = "toxic", key: str
                  pa.array([*(hits[t] for t in terms), *[0] * len(others)], pa.int64()),
                  pa.array([*[0] * len(terms), *others.values()], pa.int64())], ["term", "hits", "others"])
 
-    words: set[str] = set()
+    weights: dict[str, float] = {}
     if toxic and clean:
         terms = chosen.mapInArrow(count, "term string, hits long, others long").groupBy("term").agg(
             F.sum("hits").alias("hits"), F.sum("others").alias("others"))
-        strong = terms.filter((F.col("hits") > 50 * F.col("others"))
-                              & (_association(F.col("hits"), F.col("others"), toxic, clean) > min_association))
-        words = {r.term for r in strong.select("term").collect()}  # bounded by the sample
-        words = _independent(chosen.filter("_label = 1"), words, least=5)
-    beginnings = frozenset(w[:-1] for w in words if w.endswith("*"))
-    model = ToxicityModel(frozenset(w for w in words if not w.endswith("*")), beginnings,
-                          (START_BIAS, *(w for _, _, w in KINDS)))
-    if not words:
+        ratio = (F.col("hits") + 0.5) / (toxic + 1) / ((F.col("others") + 0.5) / (clean + 1))
+        strong = terms.withColumn("ratio", ratio).filter(
+            (F.col("ratio") > LEAST_RATIO)
+            & (_association(F.col("hits"), F.col("others"), toxic, clean) > min_association))
+        found = {r.term: r.ratio for r in strong.select("term", "ratio").collect()}  # bounded by the sample
+        weights = {t: math.log(found[t]) / math.log(FULL_RATIO)
+                   for t in _independent(chosen.filter("_label = 1"), set(found), least=5)}
+    model = ToxicityModel({t: w for t, w in weights.items() if not t.endswith("*")},
+                          {t[:-1]: w for t, w in weights.items() if t.endswith("*")},
+                          (START_BIAS, *(w for _, w in KINDS)))
+    if not weights:
         return model
     kinds = np.array([[*r._kinds, r._label] for r in _kinds(chosen, "_text", model).select("_kinds", "_label").collect()])
-    return ToxicityModel(model.words, beginnings, _fit_weights(kinds[:, :-1], kinds[:, -1]))
+    return ToxicityModel(model.words, model.beginnings, _fit_weights(kinds[:, :-1], kinds[:, -1]))
 
 
 def _kinds(docs: DataFrame, text: str, model: ToxicityModel) -> DataFrame:
@@ -198,16 +227,17 @@ def _kinds(docs: DataFrame, text: str, model: ToxicityModel) -> DataFrame:
     return docs.withColumn("_kinds", kinds(F.col(text)))
 
 
-def score(docs: DataFrame, model: ToxicityModel, text: str = "text") -> DataFrame:
-    """``docs`` with ``score`` from 0 to 1; a null or empty text scores as one without any match.
+def score(docs: DataFrame, model: ToxicityModel, text: str = "text", column: str = "score") -> DataFrame:
+    """``docs`` with a score from 0 to 1; a null or empty text scores as one without any match.
 
-    Every row is scored by itself, so repeated rows and null keys need no care;
-    a column named ``score`` is replaced, and an empty table stays empty.
+    Every row is scored by itself, so repeated rows and null keys need no care, and
+    texts of any length are read whole. A column named like ``column`` is replaced,
+    and an empty table stays empty.
     """
     total = F.lit(model.weights[0])
     for k, weight in enumerate(model.weights[1:]):
         total = total + F.col("_kinds")[k] * weight
-    return _kinds(docs, text, model).withColumn("score", 1 / (1 + F.exp(-total))).drop("_kinds")
+    return _kinds(docs, text, model).withColumn(column, 1 / (1 + F.exp(-total))).drop("_kinds")
 
 
 def held_out(key: str = "doc_id"):

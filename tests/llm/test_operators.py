@@ -193,17 +193,41 @@ def test_toxicity_tells_aimed_from_negated_and_learns_from_labels(spark):
         rows.append((k, " ".join(body), int(toxic)))
     table = spark.createDataFrame(rows, "doc_id int, text string, toxic int")
     model = toxicity.fit(table.filter("doc_id < 450"))
-    assert {"zorgling", "quibbat"} <= model.words
+    assert {"zorgling", "quibbat"} <= model.words.keys()
     scored = toxicity.score(table.filter("doc_id >= 450"), model).collect()
     assert sum((r.score >= 0.5) == bool(r.toxic) for r in scored) >= 0.97 * len(scored)
     classes = toxicity._Classes(model.words, model.beginnings)
-    kind = lambda text: [n for (n, _, _), v in zip(toxicity.KINDS, toxicity.clause_kinds(text, classes)) if v]
+    kind = lambda text: [n for (n, _), v in zip(toxicity.KINDS, toxicity.clause_kinds(text, classes)) if v]
     assert kind("You zorgling!") == ["aimed"] and kind("not a zorgling") == ["negated"]
     assert kind("he said zorgling. I will hurt you") == ["reported", "threat"] and kind(None) == []
+    assert kind("zorgling, all of you") == ["aimed"] and kind("I will not hurt you") == ["negated"]
+    assert kind("what a zorgling") == ["plain"] and kind("it can hurt") == []
     untaught = toxicity.fit(table.limit(0))
     assert all(0 <= r.score < 0.5 for r in toxicity.score(documents(spark, ODD), untaught).collect())
 
 
+def test_toxicity_separates_texts_that_share_their_insult_words(spark):
+    # Made-up insult words: hurled at somebody in toxic texts, quoted, denied or rarely just used in clean ones.
+    rng, rows = random.Random(2), []
+    for k in range(1500):
+        body, toxic = words(3000 + k, 40).split(), k % 5 == 0
+        word = rng.choice(["zorgling", "quibbat", "ux"])
+        if toxic:
+            said = [f". you {words(k + n, 1)} {word} {words(k - n, 1)} ." for n in (1, 2)]
+        else:
+            said = {1: [f". she said {word} ."], 2: [f". he is not a {word} ."], 3: [f". the {word} ."]}.get(k % 40, [])
+        for part in said:
+            body.insert(rng.randrange(len(body)), part)
+        rows.append((k, " ".join(body), int(toxic)))
+    table = spark.createDataFrame(rows, "doc_id int, text string, toxic int")
+    model = toxicity.fit(table.filter("doc_id < 1000"))
+    assert {"zorgling", "quibbat", "ux"} <= model.words.keys()
+    scored = toxicity.score(table.filter("doc_id >= 1000"), model).collect()
+    wrong = [r.doc_id for r in scored if (r.score >= 0.5) != bool(r.toxic)]
+    assert len(wrong) <= 0.02 * len(scored)
+    assert not any(r.score >= 0.5 for r in scored if r.doc_id % 40 in (1, 2) and not r.toxic)
+
+
 def test_main_text_drops_marked_and_shared_lines(spark):
     frame = "<div>Site name</div>{}<div>All rights reserved</div>"
     rows = [(1, "http://h/a", frame.format("<p>First &amp; only</p>")), (2, "http://h/b", frame.format("<p>Second</p>")),
