@@ -19,7 +19,7 @@ from quaystream.sources.tables import read_table
 def drop_toxic(spark: SparkSession, docs: DataFrame, root: str) -> DataFrame:
     """Documents that the toxicity grammar, learned from the corpus's own labels, does not reject."""
     model = toxicity.fit_on_tables(docs, read_table(spark, root, "labels"))
-    return toxicity.score(docs, model).filter("score < 0.5").drop("score")
+    return toxicity.score(docs, model, column="_toxicity").filter("_toxicity < 0.5").drop("_toxicity")
 
 
 def drop_near_copies(spark: SparkSession, docs: DataFrame, root: str) -> DataFrame:
