@@ -238,6 +238,20 @@ def test_main_text_drops_marked_and_shared_lines(spark):
     assert got == {1: "First & only", 2: "Second", 3: "T a bc", 4: "", 5: "", 6: "text <p"}
 
 
+def test_main_text_is_the_same_however_pages_are_divided(spark):
+    pages = [(k, f"http://h{k % 2}/{k:03}", f"<div>Site {k % 2}</div><p>Page {k}</p><div>Legal</div>") for k in range(40)]
+    table = spark.createDataFrame(pages, "id int, url string, html string")
+    before = {c: spark.conf.get(c) for c in ("spark.sql.shuffle.partitions", "spark.sql.adaptive.enabled")}
+    try:
+        spark.conf.set("spark.sql.adaptive.enabled", "false")
+        for parts in ("1", "7", "60"):
+            spark.conf.set("spark.sql.shuffle.partitions", parts)
+            assert {r.id: r.text for r in main_text.main_text(table).collect()} == {k: f"Page {k}" for k in range(40)}
+    finally:
+        for name, value in before.items():
+            spark.conf.set(name, value)
+
+
 def test_main_text_of_careless_pages():
     text = lambda page: " ".join(line for line, _ in main_text.page_lines(page))
     assert text('<body class="has-sidebar"><p>One<main class="content social"><p>Two</main>') == "One Two"
