@@ -88,18 +88,18 @@ def weigh(trusted: np.ndarray, corpus: np.ndarray) -> np.ndarray:
     return np.rint(MILLION * np.log((trusted + 1) / (expected + 1))).astype(np.int64)
 
 
-def best_threshold(scores: np.ndarray, good: np.ndarray, loss: float) -> int:
+def best_threshold(scores: np.ndarray, good: np.ndarray, loss: float, rows: np.ndarray | int = 1) -> int:
     """The threshold with the least cost: the share of bad rows kept and ``loss`` times that of good rows lost.
 
-    It lies halfway between the two neighbouring scores. Without rows of both
+    ``rows`` tells how many rows each score stands for. The threshold lies halfway between the two neighbouring scores. Without rows of both
     kinds nothing is rejected.
     """
     if good.all() or not good.any():
         return int(np.iinfo(np.int64).min)
     order = np.argsort(scores, kind="stable")
-    scores, good = scores[order], good[order]
-    lost = np.concatenate([[0], np.cumsum(good)]) / good.sum()
-    kept = 1 - np.concatenate([[0], np.cumsum(~good)]) / (~good).sum()
+    scores, n_good, n_bad = scores[order], (good * rows)[order], (~good * rows)[order]
+    lost = np.concatenate([[0], np.cumsum(n_good)]) / n_good.sum()
+    kept = 1 - np.concatenate([[0], np.cumsum(n_bad)]) / n_bad.sum()
     possible = np.concatenate([[True], scores[1:] > scores[:-1], [True]])
     at = int(np.argmin(np.where(possible, loss * lost + kept, np.inf)))
     around = [scores[0] - 1, *scores, scores[-1] + 2][at:at + 2]
@@ -113,28 +113,28 @@ def _scores(data: np.ndarray, edges: np.ndarray, model: QualityModel) -> np.ndar
 
 
 def fit(docs: DataFrame, labels: DataFrame, key: str = "doc_id", text: str = "text", label: str = "quality",
-        sample: int = 20_000, gram: int = 4, buckets: int = 1 << 18, loss: float = 10.0) -> QualityModel:
+        gram: int = 4, buckets: int = 1 << 18, loss: float = 10.0) -> QualityModel:
     """Learn n-gram weights and the threshold from documents labelled 1 (trusted) or 0.
 
-    About ``sample`` labelled rows are used if there are more, chosen by a hash of
-    ``key``. Trusted rows of one half give the weights, against the n-grams of all
-    of ``docs``; the other half sets the threshold, where losing a trusted text
-    counts ``loss`` times as much as keeping a bad one. Rows with another label or a
+    Every labelled row is used; a hash of ``key`` parts them in halves. Trusted rows of
+    one half give the weights, against the n-grams of all of ``docs``; the other half
+    sets the threshold, where losing a trusted text counts ``loss`` times as much as
+    keeping a bad one. Rows with another label or a
     null key are left out, and of repeated keys the smaller label counts. Without
     labels of both kinds no document is rejected.
     """
     known = labels.filter(F.col(label).isin(0, 1) & F.col(key).isNotNull()).groupBy(key).agg(
         (F.min(label) == 1).alias("_good"))
-    share = min(1.0, sample / max(1, known.count()))
-    hashed = F.pmod(F.xxhash64(F.col(key).cast("string")), F.lit(1 << 20))
-    chosen = known.filter(hashed < share * (1 << 20)).withColumn("_weighs", hashed % 2 == 0)
-    rows = stored(docs.select(key, text).join(F.broadcast(chosen), key))  # bounded by ``sample``
+    weighs = F.pmod(F.xxhash64(F.col(key).cast("string")), F.lit(2)) == 0
+    rows = stored(docs.select(key, text).join(known.withColumn("_weighs", weighs), key))
     corpus = _gram_counts(docs, text, gram, buckets)
     trusted = _gram_counts(rows.filter("_weighs AND _good"), text, gram, buckets)
     model = QualityModel(weigh(trusted, corpus), gram, 0)
-    judged = judge(rows.filter("NOT _weighs"), model, "_good", text).filter("NOT base_failed").toArrow()
-    scores = np.rint(judged["score"].to_numpy() * MILLION).astype(np.int64)
-    return QualityModel(model.weights, gram, best_threshold(scores, judged["_good"].to_numpy(), loss))
+    judged = judge(rows.filter("NOT _weighs"), model, "_good", text).filter("NOT base_failed")
+    millionths = F.rint(F.col("score") * MILLION).cast("long").alias("score")
+    counts = judged.groupBy("_good", millionths).count().toArrow()  # at most two rows per millionth of a score
+    threshold = best_threshold(*(counts[c].to_numpy() for c in ("score", "_good")), loss, counts["count"].to_numpy())
+    return QualityModel(model.weights, gram, threshold)
 
 
 def repeated_words(words: list[bytes], window: int = 8) -> int:

@@ -79,3 +79,21 @@ def test_threshold_prefers_keeping_good_rows():
     assert -8 < quality.best_threshold(scores, good, loss=10.0) <= -3
     assert -2 < quality.best_threshold(scores, good, loss=0.1) <= 5
     assert quality.best_threshold(scores, good | True, loss=1.0) < -(1 << 60)
+
+
+def test_every_labelled_row_counts(spark, monkeypatch):
+    """However many rows are labelled, one half gives the weights and the other the threshold."""
+    docs = spark.range(30_000).selectExpr("id AS doc_id", "concat('text ', id) AS text")
+    used, count, judge = [], quality._gram_counts, quality.judge
+    monkeypatch.setattr(quality, "_gram_counts", lambda rows, *a: used.append(rows.count()) or count(rows, *a))
+    monkeypatch.setattr(quality, "judge", lambda rows, *a: used.append(rows.count()) or judge(rows, *a))
+    quality.fit(docs, docs.selectExpr("doc_id", "1 AS quality"))
+    corpus, weighed, judged = used
+    assert corpus == weighed + judged == 30_000 and abs(weighed - judged) < 1_000
+
+
+def test_threshold_of_counted_scores():
+    scores, good, rows = np.array([-9, -3, -3, 5]), np.array([0, 0, 1, 1], bool), np.array([4, 2, 1, 7])
+    for loss in (0.1, 10.0):
+        assert quality.best_threshold(scores, good, loss, rows) == quality.best_threshold(
+            np.repeat(scores, rows), np.repeat(good, rows), loss)
