@@ -3,9 +3,11 @@
 Pages of one site share their frame. Pages are sorted by host and path, and each
 is aligned with the page next to it: lines in their longest common subsequence
 belong to the frame and go. Pages of one host with equal lines are compared as
-one, else copies of a page would delete each other's article. What the markup itself settles is not left to the
-comparison: menus, forms, scripts and the like are never text, and lines inside
-an element marked as the article are kept even if a neighbour quotes them.
+one, else copies of a page would delete each other's article. Markup then checks what the comparison found: menus,
+forms, scripts and the like are never text, and single lines inside an element
+marked as the article are kept even if a neighbour quotes them. Where a page marks
+several elements so, such as teasers beside its story, those that the neighbour
+repeats whole belong to the frame.
 """
 
 from __future__ import annotations
@@ -42,7 +44,7 @@ _TAG = re.compile(r"<!--.*?(?:-->|$)|<[!?][^<>]*>|<(script|style|textarea|title)
 _NAMED = re.compile(r"(?i)\b(?:class|id|role)\s*=\s*(?:\"([^\"]*)\"|'([^']*)'|([^\s>]+))")
 
 
-def _left_open(opened: list[tuple[str, bool, bool]], name: str) -> int | None:
+def _left_open(opened: list[tuple[str, bool, int]], name: str) -> int | None:
     """The place in ``opened`` of an element without an end tag that a new element ``name`` ends."""
     group = ENDED_BY_NEXT.get(name, ())
     for k in range(len(opened) - 1, -1, -1):
@@ -54,12 +56,12 @@ def _left_open(opened: list[tuple[str, bool, bool]], name: str) -> int | None:
     return None
 
 
-def page_lines(page: str | None) -> list[tuple[str, bool]]:
-    """(line, inside the article element) for every block of text that isn't marked as frame."""
-    lines: list[tuple[str, bool]] = []
+def page_lines(page: str | None) -> list[tuple[str, int]]:
+    """(line, number of the article element around it or 0) for every block of text that isn't marked as frame."""
+    lines: list[tuple[str, int]] = []
     parts: list[str] = []
-    opened: list[tuple[str, bool, bool]] = []  # element, whether its text is frame, whether it is article
-    frame = article = False
+    opened: list[tuple[str, bool, int]] = []  # element, whether its text is frame, the article it lies in
+    frame, article, articles = False, 0, 0
 
     def end_line() -> None:
         line = " ".join(html.unescape("".join(parts)).split())
@@ -83,11 +85,13 @@ def page_lines(page: str | None) -> list[tuple[str, bool]]:
         elif name not in VOID and not tag[4].endswith("/"):
             if name not in INLINE:
                 del opened[len(opened) if (k := _left_open(opened, name)) is None else k:]
-                frame, article = opened[-1][1:] if opened else (False, False)
+                frame, article = opened[-1][1:] if opened else (False, 0)
             marked = name not in WRAPPERS and any(FRAME_WORDS.search(" ".join(filter(None, m.groups()))) for m in _NAMED.finditer(tag[4]))
             hidden = name in FRAME or marked or name == "header" and not article
-            opened.append((name, frame or hidden, article or name in ("article", "main")))
-        frame, article = opened[-1][1:] if opened else (False, False)
+            if name in ("article", "main") and not article:
+                article = articles = articles + 1
+            opened.append((name, frame or hidden, article))
+        frame, article = opened[-1][1:] if opened else (False, 0)
     if not frame:
         parts.append(page[at:])
     end_line()
@@ -120,8 +124,23 @@ def common_lines(a: list, b: list) -> list[int]:
     return out[::-1]
 
 
+def frame_lines(articles: list[int], common: list[int]) -> list[int]:
+    """Which of the lines that a page has in ``common`` with its neighbour belong to the frame.
+
+    ``articles`` has the number of the article element around each line, or 0. Without such
+    elements all common lines do. Else only whole elements do, and none if they are the greater
+    part of the page: then the neighbour is another version of it.
+    """
+    if not any(articles):
+        return common
+    met = set(common)
+    own = {a for k, a in enumerate(articles) if k not in met}
+    whole = [k for k in common if articles[k] not in own]
+    return whole if 2 * len(whole) < len(articles) else []
+
+
 def _parse(pages: DataFrame) -> DataFrame:
-    """``pages`` with their lines, and whether comparison has to decide them, in place of the HTML."""
+    """``pages`` with their lines and the article element around each, in place of the HTML."""
 
     def parse(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
@@ -132,10 +151,10 @@ def _parse(pages: DataFrame) -> DataFrame:
             yield pa.RecordBatch.from_arrays(
                 [*(batch.column(c) for c in others),
                  pa.array([[x[0] for x in f] for f in found], pa.list_(pa.string())),
-                 pa.array([bool(f) and not f[0][1] for f in found], pa.bool_())], [*others, "lines", "open"])
+                 pa.array([[x[1] for x in f] for f in found], pa.list_(pa.int32()))], [*others, "lines", "articles"])
 
     kinds = ", ".join(f"{f.name} {f.dataType.simpleString()}" for f in pages.schema if f.name != "_html")
-    return pages.mapInArrow(parse, f"{kinds}, lines array<string>, open boolean")
+    return pages.mapInArrow(parse, f"{kinds}, lines array<string>, articles array<int>")
 
 
 def _with_edges(pages: DataFrame) -> DataFrame:
@@ -154,13 +173,17 @@ def _with_edges(pages: DataFrame) -> DataFrame:
 
 
 def _shared(pages: DataFrame) -> DataFrame:
-    """(row, shared): indexes of the lines that a page has in common with the page before it on
+    """(row, shared): indexes of the frame lines that a page has in common with the page before it on
     its host or, for the first one, with the page after it."""
 
     def align(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         def beside(a, b):
             return a is not None and (a["part"], a["host"]) == (b["part"], b["host"])
 
+        def frame(page, other):
+            return {"row": page["row"],
+                    "shared": frame_lines(page["articles"], common_lines(page["hashes"], other["hashes"]))}
+
         schema = pa.schema([("row", pa.int64()), ("shared", pa.list_(pa.int32()))])
         before = None
         first = False  # whether ``before`` is the first page of its host
@@ -169,9 +192,9 @@ def _shared(pages: DataFrame) -> DataFrame:
             for page in batch.to_pylist():
                 known = beside(before, page)
                 if known and first and not before["edge"]:
-                    out.append({"row": before["row"], "shared": common_lines(before["hashes"], page["hashes"])})
+                    out.append(frame(before, page))
                 if known and not page["edge"]:
-                    out.append({"row": page["row"], "shared": common_lines(page["hashes"], before["hashes"])})
+                    out.append(frame(page, before))
                 before, first = page, not known
             yield pa.RecordBatch.from_pylist(out, schema)
 
@@ -193,12 +216,12 @@ def main_text(pages: DataFrame, url: str = "url", page: str = "html") -> DataFra
     lines = stored(_parse(rows.select("row", F.col(page).alias("_html"), host.alias("host"), path.alias("path"),
                                       F.struct(*others).alias("own"))), compression="zstd")
     copy = F.struct("host", F.sha2(F.array_join("lines", "\n"), 256).alias("lines"))
-    undecided = lines.filter("open").withColumn("copy", copy)
+    compared = lines.filter(F.size("lines") > 0).withColumn("copy", copy)
     hashes = F.transform("lines", lambda x: F.xxhash64(x))
-    firsts = stored(undecided.groupBy("copy").agg(F.min(F.struct("path", "row", hashes.alias("hashes"))).alias("first"))
-                    .select("copy", "copy.host", "first.*"))
-    found = _shared(firsts.select("row", "host", "path", "hashes")).join(firsts.select("row", "copy"), "row").drop("row")
-    shared = stored(undecided.select("row", "copy").join(found, "copy").select("row", "shared"))
+    first = F.min(F.struct("path", "row", hashes.alias("hashes"), "articles")).alias("first")
+    firsts = stored(compared.groupBy("copy").agg(first).select("copy", "copy.host", "first.*"))
+    found = _shared(firsts.drop("copy")).join(firsts.select("row", "copy"), "row").drop("row")
+    shared = stored(compared.select("row", "copy").join(found, "copy").select("row", "shared"))
     left = F.when(F.col("shared").isNull(), F.col("lines")).otherwise(
         F.filter("lines", lambda x, k: ~F.array_contains("shared", k)))
     return lines.join(shared, "row", "left").select("own.*", F.array_join(left, " ").alias("text"))

@@ -288,6 +288,20 @@ def test_main_text_keeps_the_article_of_copied_pages(spark):
                    7: "Third", 8: "Third", 9: "Fourth"}
 
 
+def test_main_text_compares_marked_articles_too(spark):
+    page = "<article><h1>{0}</h1><p>Quoted<p>End of {0}</article><article><p>Also on this site</article>"
+    rows = [(1, "http://h/a", page.format("First")), (2, "http://h/b", page.format("Second")),
+            (3, "http://g/a", "<article>Story<p>Same</article><article>x</article>"),
+            (4, "http://g/b", "<article>Story, corrected<p>Same</article><article>x</article><article>y</article>"),
+            (5, "http://k/a", "<article>One</article><article>Two</article><article>Three</article>"),
+            (6, "http://k/b", "<article>One</article><article>Two</article><article>Four</article>")]
+    got = {r.id: r.text for r in main_text.main_text(
+        spark.createDataFrame(rows, "id int, url string, html string")).collect()}
+    # 5 and 6 are mostly the same, so neither loses what they share
+    assert got == {1: "First Quoted End of First", 2: "Second Quoted End of Second", 3: "Story Same",
+                   4: "Story, corrected Same y", 5: "One Two Three", 6: "One Two Four"}
+
+
 def test_vector_links_equal_brute_force(spark):
     rng = np.random.default_rng(3)
     centres = rng.standard_normal((12, 16))
