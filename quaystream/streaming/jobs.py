@@ -79,7 +79,7 @@ def ingest_stream(spark: SparkSession, root: str, lake: str | None = None, max_f
     return I.stored_events(spark, lake)
 
 
-def start_lake_tier_stream(spark: SparkSession, root: str, lake: str, max_files_per_trigger: int = 1,
+def start_lake_tier_stream(spark: SparkSession, root: str, lake: str, max_files_per_trigger: int | None = None,
                            cfg: TerminalConfig = DEFAULT_CONFIG, trigger: dict | None = None) -> StreamingQuery:
     """Start writing raw records to bronze, silver and the quarantine; returns the running query."""
     vessels = read_table(spark, root, "vessels")
@@ -97,7 +97,7 @@ def start_lake_tier_stream(spark: SparkSession, root: str, lake: str, max_files_
     return start(read_table_stream(spark, root, "messages", max_files_per_trigger), "lake_tiers", lake, handle, trigger)
 
 
-def lake_tier_stream(spark: SparkSession, root: str, lake: str | None = None, max_files_per_trigger: int = 1,
+def lake_tier_stream(spark: SparkSession, root: str, lake: str | None = None, max_files_per_trigger: int | None = None,
                      cfg: TerminalConfig = DEFAULT_CONFIG) -> DataFrame:
     """Raw records into bronze, silver and the quarantine as they arrive; returns silver's records."""
     lake = lake or L.lake_root(spark, "lake_tier_stream", root)
