@@ -32,7 +32,7 @@ def walk_touched(batch: DataFrame, batch_id: int, containers: DataFrame, lake: s
     return walk_changed(new, batch_id, containers, lake, cfg).drop("is_new", "revised")
 
 
-def _follow(spark: SparkSession, root: str, lake: str, name: str, max_files_per_trigger: int, cfg: TerminalConfig,
+def _follow(spark: SparkSession, root: str, lake: str, name: str, max_files_per_trigger: int | None, cfg: TerminalConfig,
             trigger: dict | None, then: Callable[[DataFrame, DataFrame, int], None]) -> StreamingQuery:
     """Per micro-batch, walk the changed slices, do ``then(batch, walked, batch_id)`` and store the slices."""
     containers = read_table(spark, root, "containers")
@@ -76,7 +76,7 @@ def container_state_stream(spark: SparkSession, root: str, lake: str | None = No
     return L.read_state(spark, lake, "containers", L.last_commit(spark, lake)).select(*ST.CONTAINER_STATE_COLUMNS)
 
 
-def start_movement_stream(spark: SparkSession, root: str, lake: str, max_files_per_trigger: int = 1,
+def start_movement_stream(spark: SparkSession, root: str, lake: str, max_files_per_trigger: int | None = None,
                           cfg: TerminalConfig = DEFAULT_CONFIG, trigger: dict | None = None) -> StreamingQuery:
     """Start storing unexpected movements; returns the running query."""
     distance = RU.rule_hits(cfg)["UNEXPECTED_MOVEMENT"][1]
@@ -88,7 +88,7 @@ def start_movement_stream(spark: SparkSession, root: str, lake: str, max_files_p
     return _follow(spark, root, lake, "movement", max_files_per_trigger, cfg, trigger, store)
 
 
-def movement_stream(spark: SparkSession, root: str, lake: str | None = None, max_files_per_trigger: int = 1,
+def movement_stream(spark: SparkSession, root: str, lake: str | None = None, max_files_per_trigger: int | None = None,
                     cfg: TerminalConfig = DEFAULT_CONFIG) -> DataFrame:
     """Unexpected movements on the reading stream; returns all firing readings."""
     lake = lake or L.lake_root(spark, "movement_stream", root)
