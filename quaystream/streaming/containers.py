@@ -105,7 +105,7 @@ def _alert_rows(hits: DataFrame) -> DataFrame:
         F.col("description")).alias("message"))
 
 
-def start_alert_stream(spark: SparkSession, root: str, lake: str, max_files_per_trigger: int = 1,
+def start_alert_stream(spark: SparkSession, root: str, lake: str, max_files_per_trigger: int | None = None,
                        cfg: TerminalConfig = DEFAULT_CONFIG, trigger: dict | None = None, bot_id: str | None = None,
                        chat_id: str | None = None, send=None) -> StreamingQuery:
     """Start sending the alerts of rule hits; returns the running query.
@@ -134,7 +134,7 @@ def start_alert_stream(spark: SparkSession, root: str, lake: str, max_files_per_
     return _follow(spark, root, lake, "alerts", max_files_per_trigger, cfg, trigger, store)
 
 
-def alert_stream(spark: SparkSession, root: str, lake: str | None = None, max_files_per_trigger: int = 1,
+def alert_stream(spark: SparkSession, root: str, lake: str | None = None, max_files_per_trigger: int | None = None,
                  cfg: TerminalConfig = DEFAULT_CONFIG, bot_id: str | None = None, chat_id: str | None = None,
                  send=None) -> DataFrame:
     """Rule-hit alerts from the reading stream; returns the alerts that hold after all batches."""
