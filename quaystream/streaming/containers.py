@@ -48,7 +48,7 @@ def _follow(spark: SparkSession, root: str, lake: str, name: str, max_files_per_
     return start(read_table_stream(spark, root, "telemetry", max_files_per_trigger), name, lake, handle, trigger)
 
 
-def start_container_state_stream(spark: SparkSession, root: str, lake: str, max_files_per_trigger: int = 1,
+def start_container_state_stream(spark: SparkSession, root: str, lake: str, max_files_per_trigger: int | None = None,
                                  cfg: TerminalConfig = DEFAULT_CONFIG, trigger: dict | None = None) -> StreamingQuery:
     """Start keeping the container state current; returns the running query."""
     containers = read_table(spark, root, "containers")
@@ -68,7 +68,7 @@ def start_container_state_stream(spark: SparkSession, root: str, lake: str, max_
     return _follow(spark, root, lake, "state_containers", max_files_per_trigger, cfg, trigger, store)
 
 
-def container_state_stream(spark: SparkSession, root: str, lake: str | None = None, max_files_per_trigger: int = 1,
+def container_state_stream(spark: SparkSession, root: str, lake: str | None = None, max_files_per_trigger: int | None = None,
                            cfg: TerminalConfig = DEFAULT_CONFIG) -> DataFrame:
     """Container state kept current as readings stream in; returns the newest committed state."""
     lake = lake or L.lake_root(spark, "container_state_stream", root)
