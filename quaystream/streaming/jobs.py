@@ -138,7 +138,7 @@ SILENCE_SCHEMA = ("sensor_id string, slice long, last_event_ts timestamp, detect
                   "head_ts timestamp, latest_ts timestamp, batch long")
 
 
-def start_offline_stream(spark: SparkSession, lake: str, root: str, max_files_per_trigger: int = 1,
+def start_offline_stream(spark: SparkSession, lake: str, root: str, max_files_per_trigger: int | None = None,
                          cfg: TerminalConfig = DEFAULT_CONFIG, trigger: dict | None = None) -> StreamingQuery:
     """Start keeping the silences of the reading stream; returns the running query.
 
@@ -171,7 +171,7 @@ def stored_silences(spark: SparkSession, lake: str) -> DataFrame:
     return O.join_slices(stored.join(newest, ["sensor_id", "slice", "batch"], "left_semi"))
 
 
-def offline_stream(spark: SparkSession, root: str, lake: str | None = None, max_files_per_trigger: int = 1,
+def offline_stream(spark: SparkSession, root: str, lake: str | None = None, max_files_per_trigger: int | None = None,
                    cfg: TerminalConfig = DEFAULT_CONFIG) -> DataFrame:
     """Silences over five minutes on the reading stream, read to its present end."""
     lake = lake or L.lake_root(spark, "offline_stream", root)
