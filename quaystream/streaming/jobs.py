@@ -105,7 +105,7 @@ def lake_tier_stream(spark: SparkSession, root: str, lake: str | None = None, ma
     return L.read_tier(spark, lake, "silver").select("msg_partition", "msg_offset", "payload")
 
 
-def start_sensor_state_stream(spark: SparkSession, root: str, lake: str, max_files_per_trigger: int = 1,
+def start_sensor_state_stream(spark: SparkSession, root: str, lake: str, max_files_per_trigger: int | None = None,
                               trigger: dict | None = None) -> StreamingQuery:
     """Start keeping the sensor state current; returns the running query."""
     sensors = read_table(spark, root, "sensors")
@@ -124,7 +124,7 @@ def start_sensor_state_stream(spark: SparkSession, root: str, lake: str, max_fil
 
 
 def sensor_state_stream(spark: SparkSession, root: str, lake: str | None = None,
-                        max_files_per_trigger: int = 1) -> DataFrame:
+                        max_files_per_trigger: int | None = None) -> DataFrame:
     """Sensor state kept current as readings stream in; returns the newest committed state.
 
     Readings may come in any order and more than once: the latest arrival wins.

@@ -187,3 +187,21 @@ def test_movement_and_ingest_streams_over_several_batches(spark, odd_dir, scratc
                                   L.last_commit(spark, os.path.join(scratch_dir, "lake-i")))
     cols = ["container_id", "vessel_id", "current_lat", "current_lon", "prev_lat", "prev_lon", "is_flagged"]
     assert _same(streamed_state.select(*cols), state_s.select(*cols))
+
+
+def test_a_backlog_is_taken_by_size_not_by_file(spark, odd_dir, scratch_dir):
+    from quaystream.sources import lake as L
+    from quaystream.sources.topic import BATCH_BYTES, BATCH_BYTES_CONF
+
+    root = os.path.join(scratch_dir, "tables")
+    spark.read.parquet(f"{odd_dir}/telemetry.parquet").repartition(6).write.parquet(f"{root}/telemetry.parquet")
+    shutil.copy(f"{odd_dir}/sensors.parquet", f"{root}/sensors.parquet")
+    before = spark.conf.get(BATCH_BYTES_CONF)
+    try:
+        for size, batches in ((BATCH_BYTES, 1), (1, 6)):
+            spark.conf.set(BATCH_BYTES_CONF, str(size))
+            lake = os.path.join(scratch_dir, str(size))
+            assert _same(J.sensor_state_stream(spark, root, lake), B.sensor_state(spark, odd_dir))
+            assert L.committed(spark, lake).count() == batches
+    finally:
+        spark.conf.set(BATCH_BYTES_CONF, before)
