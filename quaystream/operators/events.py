@@ -103,9 +103,13 @@ def slice_carries(tails: DataFrame, containers: DataFrame) -> DataFrame:
             .drop("_before", "_seed", "tail"))
 
 
-def walk_slices(rows: DataFrame, carries: DataFrame, cfg: TerminalConfig = DEFAULT_CONFIG) -> DataFrame:
-    """Walk whole slices, each from the position carried into it; see :func:`walk_containers`."""
-    w = Window.partitionBy("container_id", "slice").orderBy(*ARRIVAL)
+def walk_slices(rows: DataFrame, carries: DataFrame, cfg: TerminalConfig = DEFAULT_CONFIG,
+                keys: tuple[str, ...] = ("container_id", "slice")) -> DataFrame:
+    """Walk whole slices, each from the position carried into it; see :func:`walk_containers`.
+
+    ``keys`` name a slice. Rows that are already divided by them are not moved again.
+    """
+    w = Window.partitionBy(*keys).orderBy(*ARRIVAL)
     prev = F.lag(F.struct(F.col("msg_partition").alias("p"), F.col("msg_offset").alias("o"),
                           _position().alias("pos"))).over(w)
     walked = (
@@ -118,8 +122,7 @@ def walk_slices(rows: DataFrame, carries: DataFrame, cfg: TerminalConfig = DEFAU
                 | (F.col("_prev.o") != F.col("msg_offset")))
     )
     stored = F.when(F.col("_first"), F.col("carry")).otherwise(F.col("_prev.pos"))
-    joined = walked.join(carries.select("container_id", "slice", "carry"), ["container_id", "slice"],
-                         "left").withColumn("_stored", stored)
+    joined = walked.join(carries.select(*keys, "carry"), list(keys), "left").withColumn("_stored", stored)
     s_lat, s_lon = F.col("_stored.lat"), F.col("_stored.lon")
     usable = (
         F.col("latitude").isNotNull() & F.col("longitude").isNotNull()

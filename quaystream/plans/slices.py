@@ -71,8 +71,10 @@ def walk_changed(new: DataFrame, batch_id: int, containers: DataFrame, lake: str
     in_order = Window.partitionBy("container_id").orderBy("slice")
     changed = tails.unionByName(others).withColumn("_carried", F.coalesce(F.lag("_new").over(in_order), F.lit(False)))
     carries = E.slice_carries(changed, containers).filter("_new OR _carried").withColumn("day", _slice_day(cfg))
-    # joined on the day too, so that only the partitions of changed slices are read
-    rows = stored.join(carries.select(*PAIR, "day", "_carried"), [*PAIR, "day"])
-    after_new = F.lag(own).over(Window.partitionBy(*PAIR).orderBy(*E.ARRIVAL))
+    # joined on the day too, so that only the partitions of changed slices are read; the later steps
+    # have the same keys, so that whole readings are shuffled once
+    keys = (*PAIR, "day")
+    rows = stored.join(carries.select(*keys, "_carried"), list(keys))
+    after_new = F.lag(own).over(Window.partitionBy(*keys).orderBy(*E.ARRIVAL))
     rows = rows.withColumns({"is_new": own, "revised": ~own & F.coalesce(after_new, F.col("_carried"))})
-    return RU.with_hits(E.walk_slices(rows.drop("batch", "_carried"), carries, cfg), cfg)
+    return RU.with_hits(E.walk_slices(rows.drop("batch", "_carried"), carries, cfg, keys), cfg)
