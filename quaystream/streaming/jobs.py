@@ -71,7 +71,7 @@ def start_ingest_stream(spark: SparkSession, root: str, lake: str, records: Data
     return start(messages, "ingest", lake, handle, trigger)
 
 
-def ingest_stream(spark: SparkSession, root: str, lake: str | None = None, max_files_per_trigger: int = 1,
+def ingest_stream(spark: SparkSession, root: str, lake: str | None = None, max_files_per_trigger: int | None = None,
                   cfg: TerminalConfig = DEFAULT_CONFIG) -> DataFrame:
     """Ingest the topic dump to its present end; returns the accepted events of all batches."""
     lake = lake or L.lake_root(spark, "ingest_stream", root)
