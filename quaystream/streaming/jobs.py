@@ -50,7 +50,7 @@ def start(stream: DataFrame, name: str, lake: str, handler, trigger: dict | None
 
 
 def start_ingest_stream(spark: SparkSession, root: str, lake: str, records: DataFrame | None = None,
-                        max_files_per_trigger: int = 1, cfg: TerminalConfig = DEFAULT_CONFIG,
+                        max_files_per_trigger: int | None = None, cfg: TerminalConfig = DEFAULT_CONFIG,
                         trigger: dict | None = None, alerts: tuple | None = None) -> StreamingQuery:
     """Start ingesting the telemetry topic; returns the running query.
 
