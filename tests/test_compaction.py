@@ -101,3 +101,19 @@ def test_batch_written_again_after_compaction(spark, odd_dir, whole):
     C.compact(spark, whole)
     C.remove_replaced(spark, whole)
     assert contents(spark, whole) == again
+
+
+def test_a_backlog_in_many_files_is_ingested_at_once(spark, pieces, whole, scratch_dir):
+    from quaystream.sources.topic import BATCH_BYTES, BATCH_BYTES_CONF
+
+    root, parts = pieces
+    for part in parts:
+        part.write.mode("append").parquet(f"{root}/messages.parquet")
+    before, lake = spark.conf.get(BATCH_BYTES_CONF), os.path.join(scratch_dir, "lake")
+    try:
+        spark.conf.set(BATCH_BYTES_CONF, str(BATCH_BYTES))
+        stored = C.compact_lake(spark, root, lake)
+    finally:
+        spark.conf.set(BATCH_BYTES_CONF, before)
+    assert L.committed(spark, lake).count() == 1
+    assert sorted(map(str, stored.collect())) == sorted(map(str, C.lake_rows(spark, whole).collect()))
