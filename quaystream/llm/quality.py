@@ -28,6 +28,8 @@ from quaystream.sources.tables import read_table
 SPACES = b" \t\n\v\f\r"
 SYMBOLS = b"#*$%&|<>"
 MILLION = 1_000_000
+#: Keys are marked in two to this power words of 64 bits.
+MARK_BITS = 20
 
 
 @dataclass(frozen=True)
@@ -112,6 +114,19 @@ def _scores(data: np.ndarray, edges: np.ndarray, model: QualityModel) -> np.ndar
     return total // np.maximum(number, 1)
 
 
+def likely_matches(docs: DataFrame, keys: DataFrame, key: str = "doc_id") -> DataFrame:
+    """The rows of ``docs`` whose key is in ``keys``, and a few others.
+
+    One bit per hash of a key tells, and all the bits go to every task. So a join that
+    follows moves the texts of its matches, not those of the whole corpus.
+    """
+    hashed = F.xxhash64(F.col(key).cast("string"))
+    word, bit = F.shiftrightunsigned(hashed, 64 - MARK_BITS).alias("_word"), hashed.bitwiseAND(F.lit(63)).cast("int")
+    marks = keys.select(word, bit.alias("_bit")).groupBy("_word").agg(F.bit_or(F.expr("shiftleft(1L, _bit)")).alias("_marks"))
+    return (docs.select("*", word).join(F.broadcast(marks), "_word")  # a row per 64 bits, however many keys there are
+            .filter(F.getbit("_marks", bit) == 1).select(*docs.columns))
+
+
 def fit(docs: DataFrame, labels: DataFrame, key: str = "doc_id", text: str = "text", label: str = "quality",
         gram: int = 4, buckets: int = 1 << 18, loss: float = 10.0) -> QualityModel:
     """Learn n-gram weights and the threshold from documents labelled 1 (trusted) or 0.
@@ -125,12 +140,15 @@ def fit(docs: DataFrame, labels: DataFrame, key: str = "doc_id", text: str = "te
     """
     known = labels.filter(F.col(label).isin(0, 1) & F.col(key).isNotNull()).groupBy(key).agg(
         (F.min(label) == 1).alias("_good"))
+    known, texts = stored(known), docs.select(key, text)
     weighs = F.pmod(F.xxhash64(F.col(key).cast("string")), F.lit(2)) == 0
-    rows = stored(docs.select(key, text).join(known.withColumn("_weighs", weighs), key))
+    good = known.filter("_good").filter(weighs)
     corpus = _gram_counts(docs, text, gram, buckets)
-    trusted = _gram_counts(rows.filter("_weighs AND _good"), text, gram, buckets)
+    trusted = _gram_counts(likely_matches(texts, good, key).join(good.select(key), key), text, gram, buckets)
     model = QualityModel(weigh(trusted, corpus), gram, 0)
-    judged = judge(rows.filter("NOT _weighs"), model, "_good", text).filter("NOT base_failed")
+    others = known.filter(~weighs)
+    # judged first, so that the join moves scores and no texts
+    judged = judge(likely_matches(texts, others, key), model, key, text).filter("NOT base_failed").join(others, key)
     millionths = F.rint(F.col("score") * MILLION).cast("long").alias("score")
     counts = judged.groupBy("_good", millionths).count().toArrow()  # at most two rows per millionth of a score
     threshold = best_threshold(*(counts[c].to_numpy() for c in ("score", "_good")), loss, counts["count"].to_numpy())

@@ -97,3 +97,13 @@ def test_threshold_of_counted_scores():
     for loss in (0.1, 10.0):
         assert quality.best_threshold(scores, good, loss, rows) == quality.best_threshold(
             np.repeat(scores, rows), np.repeat(good, rows), loss)
+
+
+def test_few_texts_without_a_label_reach_the_join(spark):
+    """All rows with a wanted key stay, repeated ones too, and hardly any other text has to move."""
+    docs = spark.range(20_000).selectExpr("id AS doc_id", "'text' AS text").union(
+        spark.createDataFrame([(5, "again"), (None, "no key")], "doc_id long, text string"))
+    near = quality.likely_matches(docs, docs.filter("doc_id % 5 = 0").select("doc_id"))
+    found = [r.doc_id for r in near.collect()]
+    assert near.columns == docs.columns and found.count(5) == 2
+    assert set(range(0, 20_000, 5)) <= set(found) and len(found) < 4_100
