@@ -10,6 +10,8 @@ _HEX_DASHED = "[0-9a-fA-F]{8}-[0-9a-fA-F]{4}-[0-9a-fA-F]{4}-[0-9a-fA-F]{4}-[0-9a
 _UUID_BODY = f"(?:{_HEX32}|{_HEX_DASHED})"
 # Accepted spellings: bare, in braces, or after the urn:uuid: prefix.
 UUID_PATTERN = rf"^(?:\{{({_UUID_BODY})\}}|urn:uuid:({_UUID_BODY})|({_UUID_BODY}))\z"
+#: The spelling that needs no change.
+CANONICAL = r"^[0-9a-f]{8}-[0-9a-f]{4}-[0-9a-f]{4}-[0-9a-f]{4}-[0-9a-f]{12}\z"
 
 
 def _dashed(hex32: Column) -> Column:
@@ -27,7 +29,7 @@ def canonical_uuid(col: Column) -> Column:
         F.nullif(F.regexp_extract(col, UUID_PATTERN, 3), F.lit("")),
     )
     hex32 = F.lower(F.regexp_replace(body, "-", ""))
-    return F.when(col.rlike(UUID_PATTERN), _dashed(hex32))
+    return F.when(col.rlike(CANONICAL), col).when(col.rlike(UUID_PATTERN), _dashed(hex32))
 
 
 def stable_uuid(*parts: Column) -> Column:

@@ -48,6 +48,7 @@ _EPOCH_TEXT = r"^[+-]?[0-9]+(\.[0-9]+)?$"
 # date, hours and minutes, seconds, offset
 _ISO_TEXT = (r"^([0-9]{4}-[0-9]{2}-[0-9]{2})(?:[Tt ]([0-9]{2}:[0-9]{2})(:[0-9]{2}(?:\.[0-9]{1,9})?)?"
              r"([Zz]|[+-][0-9]{2}(?::?[0-9]{2})?)?)?$")
+_FULL_ISO_TEXT = r"^[0-9]{4}-[0-9]{2}-[0-9]{2}T[0-9]{2}:[0-9]{2}:[0-9]{2}(\.[0-9]{1,9})?Z$"
 _MS_THRESHOLD = 2e10
 _TIMESTAMP_MICROS = (-62_135_596_800_000_000.0, 253_402_300_799_000_000.0)
 
@@ -126,16 +127,22 @@ def _number_from_json(j: Column) -> Column:
             .when(j.rlike(_QUOTED) & inner.rlike(_DECIMAL_TEXT), inner.try_cast("double")))
 
 
-def _timestamp_from_json(j: Column) -> Column:
-    """The timestamp field's value from its JSON text: epoch numbers or numeric strings
-    (milliseconds above 2e10), or ISO-8601 text where no offset means UTC."""
-    text = F.when(j.rlike(_QUOTED), _unquote(j)).when(j.rlike(_JSON_NUMBER), j)
+def _timestamp_from_json(j: Column, text: Column) -> Column:
+    """The timestamp field's value from its JSON text and the text inside its quotes: epoch numbers or
+    numeric strings (milliseconds above 2e10), or ISO-8601 text where no offset means UTC."""
     part = lambda k, default: F.coalesce(F.nullif(F.regexp_extract(text, _ISO_TEXT, k), F.lit("")), F.lit(default))
     iso = F.concat(part(1, ""), F.lit("T"), part(2, "00:00"), part(3, ":00"), F.upper(part(4, "Z")))
-    return (F.when(text.rlike(_EPOCH_TEXT) | (j.rlike(_JSON_NUMBER)), _epoch(text.try_cast("double")))
+    return (F.when(text.rlike(_FULL_ISO_TEXT), text.try_cast("timestamp"))  # most readings: nothing to fill in
+            .when(text.rlike(_EPOCH_TEXT) | (j.rlike(_JSON_NUMBER)), _epoch(text.try_cast("double")))
             .when(text.rlike(_ISO_TEXT), iso.try_cast("timestamp")))
 
 
+def _string_from_json(name: str) -> Column:
+    """A string field's value: its JSON text without the quotes, unless that has escapes."""
+    j = F.col(f"_j_{name}")
+    return F.when(j.contains("\\"), _get(name, "string")).when(j != "null", F.substring(j, F.lit(2), F.length(j) - 2))
+
+
 def type_payloads(decoded: DataFrame) -> DataFrame:
     """Add ``schema_reason`` and the seventeen typed fields (null unless valid) to decoded records.
 
@@ -145,8 +152,10 @@ def type_payloads(decoded: DataFrame) -> DataFrame:
     """
     fields = STRING_FIELDS + NUMBER_FIELDS + ("timestamp",)
     d = computed_once(decoded, {f"_j_{n}": F.to_json(_get(n)) for n in fields})
+    j = F.col("_j_timestamp")
+    d = computed_once(d, {"_j_text": F.when(j.rlike(_QUOTED), _unquote(j)).when(j.rlike(_JSON_NUMBER), j)})
     values = {f"_x_{n}": _number_from_json(F.col(f"_j_{n}")) for n in NUMBER_FIELDS}
-    values["_x_timestamp"] = _timestamp_from_json(F.col("_j_timestamp"))
+    values["_x_timestamp"] = _timestamp_from_json(j, F.col("_j_text"))
     d = computed_once(d, values)
 
     def absent_or_null(n: str) -> Column:
@@ -168,17 +177,18 @@ def type_payloads(decoded: DataFrame) -> DataFrame:
     reason = (F.when(~is_object, F.lit("not_object"))
               .when(missing, F.lit("missing_field"))
               .when(~F.coalesce(all_ok, F.lit(False)), F.lit("bad_type")))
-    d = d.withColumn("schema_reason", F.when(F.col("payload").isNotNull(), reason))
+    d = computed_once(d, {"schema_reason": F.when(F.col("payload").isNotNull(), reason)})
     valid = F.col("payload").isNotNull() & F.col("schema_reason").isNull()
-    typed = {n: F.when(valid, _get(n, "string")) for n in STRING_FIELDS}
+    typed = {n: F.when(valid, _string_from_json(n)) for n in STRING_FIELDS}
     typed.update({n: F.when(valid & _finite(F.col(f"_x_{n}")), F.col(f"_x_{n}")) for n in NUMBER_FIELDS})
     typed["event_ts"] = F.when(valid, F.col("_x_timestamp"))
     d = d.withColumns(typed)
     return d.drop(*[c for c in d.columns if c.startswith(("_j_", "_x_"))])
 
 
-def constraint_reason(cfg: TerminalConfig = DEFAULT_CONFIG) -> Column:
-    """First event-table constraint a typed reading breaks, else null."""
+def constraint_reason(cfg: TerminalConfig = DEFAULT_CONFIG, uuid: Column | None = None) -> Column:
+    """First event-table constraint a typed reading breaks, else null; ``uuid`` is its canonical id, if at hand."""
+    uuid = canonical_uuid(F.col("event_id")) if uuid is None else uuid
     overflow = None
     for name, precision, scale in STORED_MEASURES:
         limit = 10 ** (precision - scale)
@@ -190,7 +200,7 @@ def constraint_reason(cfg: TerminalConfig = DEFAULT_CONFIG) -> Column:
         | F.coalesce(F.length("vessel_id") > cfg.max_ref_id_len, F.lit(False))
     )
     return (
-        F.when(canonical_uuid(F.col("event_id")).isNull(), F.lit("bad_event_id"))
+        F.when(uuid.isNull(), F.lit("bad_event_id"))
         .when(F.col("zone").isNotNull() & ~F.col("zone").isin(*cfg.zones), F.lit("bad_zone"))
         .when(F.col("equipment_status").isNotNull() & ~F.col("equipment_status").isin(*cfg.statuses),
               F.lit("bad_status"))
@@ -202,10 +212,9 @@ def constraint_reason(cfg: TerminalConfig = DEFAULT_CONFIG) -> Column:
 def screen_messages(messages: DataFrame, vessels: DataFrame, cfg: TerminalConfig = DEFAULT_CONFIG) -> DataFrame:
     """Every record with ``stage`` (the rejecting stage, or ``accepted``), ``reject_reason``,
     the decoded ``payload``, the typed fields and ``event_uuid`` (canonical id of accepted ones)."""
-    typed = type_payloads(decode_records(messages))
-    typed = typed.withColumn(
-        "constraint_reason",
-        F.when(F.col("payload").isNotNull() & F.col("schema_reason").isNull(), constraint_reason(cfg)))
+    typed = computed_once(type_payloads(decode_records(messages)), {"_uuid": canonical_uuid(F.col("event_id"))})
+    typed = computed_once(typed, {"constraint_reason": F.when(
+        F.col("payload").isNotNull() & F.col("schema_reason").isNull(), constraint_reason(cfg, F.col("_uuid")))})
     known = vessels.select(F.col("vessel_id").alias("_known_vessel")).distinct()
     # vessels is a small dimension table: the adaptive planner broadcasts it after measuring it
     j = typed.join(known, typed["vessel_id"] == known["_known_vessel"], "left")
@@ -222,8 +231,8 @@ def screen_messages(messages: DataFrame, vessels: DataFrame, cfg: TerminalConfig
                         F.col("vessel_reason"))
     return (j.withColumn("vessel_reason", vessel_reason)
             .withColumn("stage", stage).withColumn("reject_reason", reason)
-            .withColumn("event_uuid", F.when(passed_constraints, canonical_uuid(F.col("event_id"))))
-            .drop("_known_vessel", "_v"))
+            .withColumn("event_uuid", F.when(passed_constraints, F.col("_uuid")))
+            .drop("_known_vessel", "_v", "_uuid"))
 
 
 def parse_payloads(messages: DataFrame) -> DataFrame:

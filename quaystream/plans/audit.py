@@ -54,13 +54,16 @@ def audited_records(spark: SparkSession, lake: str, messages: DataFrame, vessels
                           tables({t: F.col(t) > 1 for t in AUDITED}).alias("repeated"))
 
 
-def _missing_before(records: DataFrame) -> DataFrame:
-    """``records`` with the number of offsets between each and its partition's next lower one.
+def _missing_before(records: DataFrame, messages: DataFrame) -> DataFrame:
+    """``records`` of the topic's ``messages`` with the number of offsets between each and its partition's next lower one.
 
     A busy partition is put in order in pieces of ``OFFSETS``; the end of one is carried to the next.
+    The ends are taken from the topic itself, so that its records are screened once.
     """
-    rows = records.withColumn("_piece", F.floor(F.col("msg_offset") / OFFSETS))
-    ends = rows.groupBy("msg_partition", "_piece").agg(F.max("msg_offset").alias("_end")).select(
+    piece = F.floor(F.col("msg_offset") / OFFSETS)
+    rows = records.withColumn("_piece", piece)
+    ends = messages.filter("msg_ts IS NOT NULL").withColumn("_piece", piece).groupBy("msg_partition", "_piece").agg(
+        F.max("msg_offset").alias("_end")).select(
         "msg_partition", "_piece", F.lag("_end").over(Window.partitionBy("msg_partition").orderBy("_piece")).alias("_end"))
     before = F.lag("msg_offset").over(Window.partitionBy("msg_partition", "_piece").orderBy("msg_offset"))
     return (rows.withColumn("_before", before).join(ends, ["msg_partition", "_piece"])
@@ -84,9 +87,9 @@ def lake_audit(spark: SparkSession, root: str, lake: str | None = None, cfg: Ter
     The lake is only read; without one, the topic is ingested into the job's own first.
     :func:`lake_faults` lists the records behind the figures.
     """
-    rows = audited_records(spark, _audited_lake(spark, root, lake, cfg), read_table(spark, root, "messages"),
-                           read_table(spark, root, "vessels"), cfg)
-    return _missing_before(rows).groupBy("msg_partition", "day").agg(
+    messages = read_table(spark, root, "messages")
+    rows = audited_records(spark, _audited_lake(spark, root, lake, cfg), messages, read_table(spark, root, "vessels"), cfg)
+    return _missing_before(rows, messages).groupBy("msg_partition", "day").agg(
         F.count(F.lit(1)).alias("received"), F.count_if(F.col("bronze") > 0).alias("bronze"),
         F.count_if(F.col("silver") > 0).alias("silver"), F.count_if(F.col("events") > 0).alias("events"),
         F.count_if(F.col("quarantine") > 0).alias("quarantined"), F.count_if(F.size("lost") > 0).alias("lost"),

@@ -56,3 +56,11 @@ def test_recovered_readings_are_not_lost(spark, odd_dir, scratch_dir):
     cycle.recover_quarantine(spark, odd_dir, lake)
     found = totals(audit.lake_audit(spark, odd_dir, lake).collect())
     assert found["lost"] == found["repeated"] == 0 and found["received"] == found["events"] + found["quarantined"]
+
+
+def test_the_topic_is_screened_once(spark, odd_dir, scratch_dir):
+    """Only one scan of the topic reads the records' bytes; the other needs their offsets alone."""
+    ingest.ingest_batch(spark, odd_dir, scratch_dir)
+    plan = audit.lake_audit(spark, odd_dir, scratch_dir)._jdf.queryExecution().executedPlan().toString()
+    scans = [line for line in plan.splitlines() if "messages.parquet" in line]
+    assert len(scans) == 2 and sum("msg_value" in line for line in scans) == 1
