@@ -103,12 +103,14 @@ def test_batch_written_again_after_compaction(spark, odd_dir, whole):
     assert contents(spark, whole) == again
 
 
-def test_a_backlog_in_many_files_is_ingested_at_once(spark, pieces, whole, scratch_dir):
+def test_a_backlog_in_many_files_is_ingested_at_once(spark, pieces, scratch_dir):
     from quaystream.sources.topic import BATCH_BYTES, BATCH_BYTES_CONF
 
     root, parts = pieces
     for part in parts:
         part.write.mode("append").parquet(f"{root}/messages.parquet")
+    whole = os.path.join(scratch_dir, "whole")
+    I.ingest_batch(spark, root, whole)
     before, lake = spark.conf.get(BATCH_BYTES_CONF), os.path.join(scratch_dir, "lake")
     try:
         spark.conf.set(BATCH_BYTES_CONF, str(BATCH_BYTES))
