@@ -43,7 +43,7 @@ STORED_MEASURES = (
 STAGES = ("parse_payloads", "validate_payloads", "enforce_constraints", "check_vessel_refs")
 
 _JSON_WS = "^[ \\t\\n\\r]+"
-_DECIMAL_TEXT = r"^[+-]?([0-9]+(\.[0-9]*)?|\.[0-9]+)([eE][+-]?[0-9]+)?$"
+_DECIMAL_TEXT = r"^[+-]?([0-9]+(\.[0-9]*)?|\.[0-9]+)([eE][+-]?[0-9]+)?\z"
 _EPOCH_TEXT = r"^[+-]?[0-9]+(\.[0-9]+)?$"
 # date, hours and minutes, seconds, offset
 _ISO_TEXT = (r"^([0-9]{4}-[0-9]{2}-[0-9]{2})(?:[Tt ]([0-9]{2}:[0-9]{2})(:[0-9]{2}(?:\.[0-9]{1,9})?)?"
@@ -119,12 +119,11 @@ def _unquote(j: Column) -> Column:
     return F.regexp_extract(j, r'^"(.*)"$', 1)
 
 
-def _number_from_json(j: Column) -> Column:
-    """A number field's value from its JSON text: numbers, decimal strings, booleans."""
-    inner = _unquote(j)
-    return (F.when(j.rlike(_JSON_NUMBER), j.try_cast("double"))
-            .when(j == "true", F.lit(1.0)).when(j == "false", F.lit(0.0))
-            .when(j.rlike(_QUOTED) & inner.rlike(_DECIMAL_TEXT), inner.try_cast("double")))
+def _number(name: str) -> Column:
+    """A number field's value from its plain text: numbers, decimal strings, booleans (but not the word in quotes)."""
+    text = F.col(f"_j_{name}")
+    return (F.when(text.rlike(_DECIMAL_TEXT), text.try_cast("double"))
+            .when(text.isin("true", "false") & (text == F.to_json(_get(name))), (text == "true").cast("double")))
 
 
 def _timestamp_from_json(j: Column, text: Column) -> Column:
@@ -148,13 +147,14 @@ def type_payloads(decoded: DataFrame) -> DataFrame:
 
     Each known field is taken once as its JSON text (null when the key is
     absent, ``null`` for a JSON null), and its type check and typed value are
-    small expressions over that text.
+    small expressions over that text. Number fields are taken as plain text, null
+    in both cases, which costs less.
     """
-    fields = STRING_FIELDS + NUMBER_FIELDS + ("timestamp",)
-    d = computed_once(decoded, {f"_j_{n}": F.to_json(_get(n)) for n in fields})
+    texts = {f"_j_{n}": F.to_json(_get(n)) for n in (*STRING_FIELDS, "timestamp")}
+    d = computed_once(decoded, texts | {f"_j_{n}": _get(n, "string") for n in NUMBER_FIELDS})
     j = F.col("_j_timestamp")
     d = computed_once(d, {"_j_text": F.when(j.rlike(_QUOTED), _unquote(j)).when(j.rlike(_JSON_NUMBER), j)})
-    values = {f"_x_{n}": _number_from_json(F.col(f"_j_{n}")) for n in NUMBER_FIELDS}
+    values = {f"_x_{n}": _number(n) for n in NUMBER_FIELDS}
     values["_x_timestamp"] = _timestamp_from_json(j, F.col("_j_text"))
     d = computed_once(d, values)
 
@@ -167,7 +167,7 @@ def type_payloads(decoded: DataFrame) -> DataFrame:
         is_text = F.col(f"_j_{n}").startswith('"')
         checks.append(is_text if n in REQUIRED_FIELDS else (absent_or_null(n) | is_text))
     for n in NUMBER_FIELDS:
-        checks.append(absent_or_null(n) | _finite(F.col(f"_x_{n}")))
+        checks.append(F.col(f"_j_{n}").isNull() | _finite(F.col(f"_x_{n}")))
     checks.append(F.col("_x_timestamp").isNotNull())
     all_ok = checks[0]
     for c in checks[1:]:

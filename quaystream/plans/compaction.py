@@ -14,7 +14,9 @@ reads; one that stops after it leaves replaced files that nobody reads.
 from __future__ import annotations
 
 import os
+from concurrent.futures import ThreadPoolExecutor
 
+from pyspark import inheritable_thread_target
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -39,7 +41,7 @@ def _file_counts(tables: list[DataFrame], part: str, file_bytes: int) -> DataFra
 def _merge_tier(spark: SparkSession, lake: str, name: str, fresh: DataFrame, version: int,
                 file_bytes: int) -> DataFrame:
     """Write anew the partitions of a table that ``fresh`` batches change; returns the table's part of the merge list."""
-    part, fmt, none = L.MERGED_BY[name], FORMATS.get(name, "parquet"), spark.createDataFrame([], "part date, generation long")
+    part, fmt, none = L.MERGED_BY[name], FORMATS.get(name, "parquet"), L.empty(spark, "part date, generation long")
     schema = L.BRONZE_SCHEMA if name == "bronze" else None
     merges = L.merge_list(spark, lake)
     listed = none if merges is None else merges.filter(F.col("tier") == name).select("part", "generation")
@@ -90,8 +92,13 @@ def compact(spark: SparkSession, lake: str, file_bytes: int = FILE_BYTES) -> boo
     if fresh.isEmpty():
         return False
     version = 1 if merges is None else merges.first()["version"] + 1
-    parts = [_merge_tier(spark, lake, name, fresh, version, file_bytes).withColumn("tier", F.lit(name))
-             for name in L.MERGED_BY]
+
+    def merge(name: str) -> DataFrame:
+        return _merge_tier(spark, lake, name, fresh, version, file_bytes).withColumn("tier", F.lit(name))
+
+    # the tables don't depend on each other, and one alone rarely keeps a cluster busy
+    with ThreadPoolExecutor(len(L.MERGED_BY)) as pool:
+        parts = list(pool.map(inheritable_thread_target(spark)(merge), L.MERGED_BY))
     L.write_merge_list(parts, commits, lake, version)
     return True
 
@@ -133,7 +140,7 @@ def lake_rows(spark: SparkSession, lake: str) -> DataFrame:
         rows = rows.select(F.lit(name).alias("tier"), "msg_partition", "msg_offset", kind.alias("anomaly_type"))
         out = rows if out is None else out.unionByName(rows)
     if out is None:
-        return spark.createDataFrame([], "tier string, msg_partition long, msg_offset long, anomaly_type string")
+        return L.empty(spark, "tier string, msg_partition long, msg_offset long, anomaly_type string")
     return out
 
 

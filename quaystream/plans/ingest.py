@@ -161,7 +161,7 @@ def stored_events(spark: SparkSession, lake: str) -> DataFrame:
     """The accepted records of all committed batches, each as last judged."""
     events = L.current(spark, lake, "events")
     if events is None:  # no record was ever accepted
-        return spark.createDataFrame([], EVENT_RESULT_SCHEMA)
+        return L.empty(spark, EVENT_RESULT_SCHEMA)
     return events.select(*EVENT_RESULT)
 
 

@@ -37,7 +37,7 @@ def newest_slices(spark: SparkSession, lake: str, before: int | None = None,
     """The newest walk of every (container, slice), optionally of batches before one or of given ``batches``."""
     stored = L.read_tier(spark, lake, "slices", schema=SLICE_SCHEMA)
     if stored is None:
-        return spark.createDataFrame([], SLICE_SCHEMA)
+        return L.empty(spark, SLICE_SCHEMA)
     if before is not None:
         stored = stored.filter(F.col("batch") < before)
     if batches is not None:

@@ -142,7 +142,7 @@ def alert_stream(spark: SparkSession, root: str, lake: str | None = None, max_fi
     start_alert_stream(spark, root, lake, max_files_per_trigger, cfg, None, bot_id, chat_id, send).awaitTermination()
     stored = L.read_tier(spark, lake, "anomalies")
     if stored is None:
-        return spark.createDataFrame([], "msg_partition long, msg_offset long, sensor_id string, anomaly_type string, "
+        return L.empty(spark, "msg_partition long, msg_offset long, sensor_id string, anomaly_type string, "
                                          "message string")
     current = stored.filter(E.has_container()).join(newest_slices(spark, lake), [*PAIR, "batch"], "left_semi")
     loose = stored.filter(~E.has_container()).dropDuplicates(["anomaly_id"])

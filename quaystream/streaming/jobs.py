@@ -166,7 +166,7 @@ def stored_silences(spark: SparkSession, lake: str) -> DataFrame:
     """The silences known so far, as of the largest event time seen."""
     stored = L.read_tier(spark, lake, "offline", schema=SILENCE_SCHEMA)
     if stored is None:
-        stored = spark.createDataFrame([], SILENCE_SCHEMA)
+        stored = L.empty(spark, SILENCE_SCHEMA)
     newest = stored.groupBy("sensor_id", "slice").agg(F.max("batch").alias("batch"))
     return O.join_slices(stored.join(newest, ["sensor_id", "slice", "batch"], "left_semi"))
 
@@ -197,7 +197,7 @@ def gold_documents(spark: SparkSession, lake: str) -> DataFrame:
     """The stored gold documents; none before the first is written."""
     stored = L.read_tier(spark, lake, "gold", "json", schema=R.GOLD_JSON_SCHEMA)
     if stored is None:
-        stored = spark.createDataFrame([], R.GOLD_JSON_SCHEMA)
+        stored = L.empty(spark, R.GOLD_JSON_SCHEMA)
     return stored.select(F.col("snapshot_ts").cast("timestamp").alias("snapshot_ts"), "zone_statistics",
                          "anomalies_summary", "containers_summary")
 

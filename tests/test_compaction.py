@@ -4,6 +4,7 @@ from __future__ import annotations
 
 import os
 import shutil
+import threading
 
 import pytest
 from pyspark.sql import functions as F
@@ -119,3 +120,22 @@ def test_a_backlog_in_many_files_is_ingested_at_once(spark, pieces, scratch_dir)
         spark.conf.set(BATCH_BYTES_CONF, before)
     assert L.committed(spark, lake).count() == 1
     assert sorted(map(str, stored.collect())) == sorted(map(str, C.lake_rows(spark, whole).collect()))
+
+
+def test_tables_are_merged_at_the_same_time(spark, odd_dir, scratch_dir, monkeypatch):
+    lake, merge = os.path.join(scratch_dir, "lake"), C._merge_tier
+    I.ingest_batch(spark, odd_dir, lake)
+    before, all_there = contents(spark, lake), threading.Barrier(len(L.MERGED_BY), timeout=60)
+
+    def meet(*args):
+        all_there.wait()  # fails if a table waits for another's end
+        return merge(*args)
+
+    monkeypatch.setattr(C, "_merge_tier", meet)
+    assert C.compact(spark, lake) and contents(spark, lake) == before
+
+
+def test_a_table_without_rows_needs_no_python(spark):
+    none = L.empty(spark, "batch long, day date")
+    assert none.dtypes == [("batch", "bigint"), ("day", "date")] and none.count() == 0
+    assert "ExistingRDD" not in none._jdf.queryExecution().toString()

@@ -68,3 +68,15 @@ def test_hand_cases(spark):
     for i, (_, stage, reason) in enumerate(cases):
         assert got[i][:2] == (stage, reason), (i, got[i])
     assert got[len(cases) - 1][2] == "6ba7b810-9dad-11d1-80b4-00c04fd430c8"
+
+
+def test_numbers_in_other_spellings(spark):
+    # made-up values of a number field: JSON text, and the number read from it (None: refused)
+    values = [("5", 5.0), ("1e2", 100.0), ("true", 1.0), ("false", 0.0), ('"5.5"', 5.5), ('"+5"', 5.0), ('".5"', 0.5),
+              ('"true"', None), ('"5\\n"', None), ('" 5"', None), ('"NaN"', None), ('""', None), ("[5]", None), ("{}", None),
+              ("1e400", None)]
+    rows = [(0, k, '{"event_id": "e", "sensor_id": "s", "timestamp": 1, "humidity": %s}' % text)
+            for k, (text, _) in enumerate(values)]
+    messages = spark.createDataFrame(rows, "msg_partition long, msg_offset long, msg_value string")
+    got = {r.msg_offset: (r.humidity, r.reject_reason) for r in V.validate_payloads(messages).collect()}
+    assert got == {k: (n, "bad_type" if n is None else None) for k, (_, n) in enumerate(values)}
