@@ -22,12 +22,12 @@ from collections.abc import Iterator
 from dataclasses import dataclass
 
 import numpy as np
-import pandas as pd
 import pyarrow as pa
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from quaystream.llm.storage import stored
+from quaystream.llm.texts import one_by_one
 from quaystream.sources.tables import read_table
 
 #: Word classes in English, German, French and Spanish.
@@ -64,7 +64,7 @@ class ToxicityModel:
 class _Classes(dict):
     """Word to class letter (I insult, T threat, x other); remembers the words it has classified."""
 
-    LIMIT = 200_000
+    LIMIT = 50_000
 
     def __init__(self, words: dict[str, float], beginnings: dict[str, float]):
         super().__init__()
@@ -136,7 +136,7 @@ def _independent(docs: DataFrame, terms: set[str], least: int) -> set[str]:
     def look(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
             seen = []
-            for body in batch.column("_text").to_pylist():
+            for body in one_by_one(batch.column("_text")):
                 words = ["", *_TOKEN.findall((body or "").lower()), ""]
                 for before, word, after in zip(words, words[1:], words[2:]):
                     for term in (word, *(word[:n] + "*" for n in _PREFIXES if len(word) > n)):
@@ -189,7 +189,7 @@ def fit(labelled: DataFrame, text: str = "text", label: str = "toxic", key: str
     def count(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
             hits, others = Counter(), Counter()
-            for body, mark in zip(batch.column("_text").to_pylist(), batch.column("_label").to_pylist()):
+            for body, mark in zip(one_by_one(batch.column("_text")), batch.column("_label").to_pylist()):
                 (hits if mark else others).update(_terms(body))
             terms = list(hits)
             yield pa.RecordBatch.from_arrays(
@@ -218,11 +218,11 @@ def fit(labelled: DataFrame, text: str = "text", label: str = "toxic", key: str
 
 
 def _kinds(docs: DataFrame, text: str, model: ToxicityModel) -> DataFrame:
-    @F.pandas_udf("array<double>")
-    def kinds(batches: Iterator[pd.Series]) -> Iterator[pd.Series]:
+    @F.arrow_udf("array<double>")
+    def kinds(batches: Iterator[pa.Array]) -> Iterator[pa.Array]:
         classes = _Classes(model.words, model.beginnings)
         for texts in batches:
-            yield pd.Series([clause_kinds(t, classes) for t in texts])
+            yield pa.array([clause_kinds(t, classes) for t in one_by_one(texts)], pa.list_(pa.float64()))
 
     return docs.withColumn("_kinds", kinds(F.col(text)))
 

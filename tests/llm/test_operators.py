@@ -6,14 +6,17 @@ import json
 import os
 import random
 import time
+import tracemalloc
 
 import numpy as np
+import pyarrow as pa
 import pytest
 from tokenizers import Tokenizer
 
 import corpus_pipeline
 from quaystream.llm import (benchmark_leaks, components, main_text, near_vectors, packing, repeats, ring, simhash,
                             toxicity, url_rules, web_archive)
+from quaystream.llm.texts import one_by_one
 
 DOCS = "doc_id long, text string, shard string, removed int"
 
@@ -206,6 +209,15 @@ def test_toxicity_tells_aimed_from_negated_and_learns_from_labels(spark):
     assert all(0 <= r.score < 0.5 for r in toxicity.score(documents(spark, ODD), untaught).collect())
 
 
+def test_texts_of_a_column_are_not_all_held_at_once():
+    column = pa.array([letter * 1_000_000 for letter in "abcdefghij"] + [None, ""])
+    tracemalloc.start()
+    sizes = [len(t or "") for t in one_by_one(column)]
+    peak = tracemalloc.get_traced_memory()[1]
+    tracemalloc.stop()
+    assert sizes == [1_000_000] * 10 + [0, 0] and peak < 4_000_000
+
+
 def test_toxicity_separates_texts_that_share_their_insult_words(spark):
     # Made-up insult words: hurled at somebody in toxic texts, quoted, denied or rarely just used in clean ones.
     rng, rows = random.Random(2), []
