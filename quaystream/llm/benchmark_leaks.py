@@ -26,6 +26,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from quaystream.llm.storage import stored
+from quaystream.llm.texts import one_by_one, portions
 from quaystream.sources.tables import read_table
 
 #: Seven words each; a 1 selects the word.
@@ -101,9 +102,9 @@ def _scan(table: DataFrame, keep: np.ndarray | None = None, short: tuple[int, ..
     """Word hashes and seeds per item or, with a filter, per text, where only what passes it remains."""
 
     def scan(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for batch in batches:
+        for batch in portions(batches, "_text"):
             rows, words, places, found = [], [], [], []
-            for k, text in enumerate(batch.column("_text").to_pylist()):
+            for k, text in enumerate(one_by_one(batch.column("_text"))):
                 own = word_hashes(text)
                 place, seed = item_seeds(own) if keep is None else text_seeds(own, short)
                 if keep is not None:

@@ -31,8 +31,7 @@ class ByteTokens:
     """Encodes texts; ``pieces`` holds the bytes of every id, ``lengths`` their numbers."""
 
     def __init__(self, vocabulary: str):
-        self._exact, self._plain = Tokenizer.from_file(vocabulary), Tokenizer.from_file(vocabulary)
-        self._plain.encode_special_tokens = True
+        self._exact = Tokenizer.from_file(vocabulary)
         letters = _byte_letters()
         ranks = {bytes(letters[c] for c in token): k for token, k in self._exact.get_vocab(False).items()
                  if all(c in letters for c in token)}
@@ -48,11 +47,15 @@ class ByteTokens:
     def encode(self, text: str, added: bool = False) -> list[int]:
         """The ids of ``text``; with ``added``, the strings of added tokens in it become those tokens."""
         if added and any(token in text for token in self._added):
-            return self._exact.encode(text, add_special_tokens=False).ids
+            return self._slowly(text, added=True)
         if len(text) >= 20_000 and _LONG_SPACE.search(text):
-            return self._plain.encode(text, add_special_tokens=False).ids
+            return self._slowly(text, added=False)
         return self._fast.encode_ordinary(text)
 
+    def _slowly(self, text: str, added: bool) -> list[int]:
+        self._exact.encode_special_tokens = not added
+        return self._exact.encode(text, add_special_tokens=False).ids
+
 
 @functools.lru_cache(maxsize=2)
 def byte_tokens(vocabulary: str) -> ByteTokens:

@@ -134,7 +134,7 @@ def pack(docs: DataFrame, vocabulary: str, key: str = "doc_id", text: str = "tex
 
     def cut(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         names = ["id", "start", "ids", "doc_tokens", "sequence_id", "offset"]
-        for batch in batches:
+        for batch in portions(batches, "ids"):
             rows, starts, pieces, totals, places = [], [], [], [], []
             for k, (data, width, at) in enumerate(zip(*(
                     batch.column(c).to_pylist() for c in ("ids", "width", "at")))):

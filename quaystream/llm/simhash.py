@@ -19,13 +19,14 @@ from __future__ import annotations
 from collections.abc import Iterator
 
 import numpy as np
-import pandas as pd
+import pyarrow as pa
 import xxhash
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from quaystream.llm.components import components
 from quaystream.llm.storage import Stored, stored
+from quaystream.llm.texts import one_by_one
 from quaystream.sources.tables import read_table
 
 BITS = 64
@@ -54,10 +55,10 @@ def fingerprint(text: str | None, shingle_words: int) -> int:
 def fingerprints(docs: DataFrame, text: str = "text", shingle_words: int = 4) -> DataFrame:
     """``docs`` with a long column ``fingerprint`` in place of its text."""
 
-    @F.pandas_udf("long")
-    def simhash(batches: Iterator[pd.Series]) -> Iterator[pd.Series]:
+    @F.arrow_udf("long")
+    def simhash(batches: Iterator[pa.Array]) -> Iterator[pa.Array]:
         for texts in batches:
-            yield pd.Series([fingerprint(t, shingle_words) for t in texts], dtype="int64")
+            yield pa.array([fingerprint(t, shingle_words) for t in one_by_one(texts)], pa.int64())
 
     return docs.withColumn("fingerprint", simhash(F.col(text).cast("string"))).drop(text)
 

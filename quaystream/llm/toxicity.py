@@ -27,7 +27,7 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from quaystream.llm.storage import stored
-from quaystream.llm.texts import one_by_one
+from quaystream.llm.texts import one_by_one, portions
 from quaystream.sources.tables import read_table
 
 #: Word classes in English, German, French and Spanish.
@@ -134,7 +134,7 @@ def _independent(docs: DataFrame, terms: set[str], least: int) -> set[str]:
     """
 
     def look(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for batch in batches:
+        for batch in portions(batches, "_text"):
             seen = []
             for body in one_by_one(batch.column("_text")):
                 words = ["", *_TOKEN.findall((body or "").lower()), ""]
@@ -187,7 +187,7 @@ def fit(labelled: DataFrame, text: str = "text", label: str = "toxic", key: str
     toxic, clean = sizes.get(1, 0), sizes.get(0, 0)
 
     def count(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for batch in batches:
+        for batch in portions(batches, "_text"):
             hits, others = Counter(), Counter()
             for body, mark in zip(one_by_one(batch.column("_text")), batch.column("_label").to_pylist()):
                 (hits if mark else others).update(_terms(body))

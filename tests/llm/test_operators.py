@@ -102,6 +102,16 @@ def test_corpus_loses_repeated_passages_of_over_50_words(spark):
     assert got == {k: (t, len(t)) for k, t in left.items() if k != 5}
 
 
+def test_words_are_hashed_and_searched_by_the_same_python_worker(spark, monkeypatch):
+    plans, store = [], repeats.stored
+    monkeypatch.setattr(repeats, "stored", lambda df: plans.append(df._jdf.queryExecution().executedPlan().toString())
+                        or store(df))
+    passage = words(13, 51)
+    got = repeats.remove_repeats(documents(spark, [(1, passage), (2, passage), (3, "other")]), words=51).collect()
+    assert {r.doc_id: r.text for r in got} == {1: passage, 2: "", 3: "other"}
+    assert plans[0].count("MapInArrow") == 1
+
+
 def test_benchmark_leaks_tolerate_replaced_words(spark):
     item = words(9, 40).split()
     changed = [w if k % 9 else "other" for k, w in enumerate(item)]
